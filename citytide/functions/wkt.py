@@ -55,11 +55,9 @@ def _is_collection(wkt: Column) -> Column:
     def nest(depth: Column, mark: Column) -> Column:
         return F.when(mark == "[", depth + 1).when(depth > 0, depth - (mark == ")").cast("int"))
 
-    return (
-        ~wkt.rlike(r"[#\[]")
-        & outline.rlike(r"^\[++#\)*+(?:,\[*+#\)*+)*+\z")
-        & (F.aggregate(F.regexp_extract_all(outline, F.lit("."), 0), F.lit(0), nest) == 0)
-    )
+    is_balanced = F.aggregate(F.regexp_extract_all(outline, F.lit("."), 0), F.lit(0), nest) == 0
+    has_members = outline.rlike(r"^\[++#\)*+(?:,\[*+#\)*+)*+\z") & is_balanced
+    return ~wkt.rlike(r"[#\[]") & ((outline == "#") | has_members)
 
 
 def geometry_type(wkt: Column) -> Column:

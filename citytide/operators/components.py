@@ -29,7 +29,7 @@ def _merge_block(edges: pa.Table) -> pa.Table:
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their labels, where they have one."""
     joined = rows.join(labels.toDF(column, "_label"), column, "left")
-    return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return joined.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def with_component(nodes: DataFrame, edges: DataFrame, block_nodes: int = BLOCK_
     # Composing the contractions from the last to the first joins each only with smaller ones.
     labels = merges.pop()
     while len(merges) > 1:
-        labels = _relabel(merges.pop(), "label", labels).select("node", "label")
+        labels = _relabel(merges.pop(), "label", labels)
     labelled = nodes.withColumn("component", F.col("node"))
     for step in [*merges, labels]:
         labelled = _relabel(labelled, "component", step)

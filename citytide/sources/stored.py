@@ -20,6 +20,8 @@ from citytide.sources.workspace import checkpoint
 # The name of a load, the number of a stream's micro-batch (these ascend), or None for a change that is safe to repeat.
 Step = str | int | None
 
+_LISTING = "_current.json"
+
 
 class StoredTable:
     """A table at ``path`` with one writer at a time.
@@ -33,7 +35,7 @@ class StoredTable:
         self._partition = F.coalesce(partition.cast("string"), F.lit("none")) if self._is_divided else F.lit("all")
         self._empty = spark.range(1).select(F.inline(F.array(F.from_json(F.lit("{}"), schema)))).limit(0)
         self._files = Files(spark, path)
-        self._listing = f"{path}/_current.json"
+        self._listing = f"{path}/{_LISTING}"
         self._own_folders: set[str] = set()
 
     def has(self, step: Step) -> bool:
@@ -98,7 +100,7 @@ class StoredTable:
 
     def _state(self) -> dict:
         if not self._files.exists(self._listing):
-            return {"batch": -1, "loads": [], "folders": {}}
+            return {"schema": self._schema, "batch": -1, "loads": [], "folders": {}}
         return json.loads(self._files.read_text(self._listing))
 
     def _commit(self, step: Step, name: str, dropped: set[str]) -> None:
@@ -117,3 +119,9 @@ class StoredTable:
         for folder in self._own_folders - before:
             self._files.remove_own(f"{self._path}/{folder}")
         self._own_folders = (self._own_folders & before) | written
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the stored table at ``path``, for a reader that does not know how it is written."""
+    schema = json.loads(Files(spark, path).read_text(f"{path}/{_LISTING}"))["schema"]
+    return StoredTable(spark, path, schema).read()

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from citytide.session import local_session
+from tests import rough_town
 from tests.support import write_tables
 
 
@@ -28,6 +29,12 @@ def city(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def rough(tmp_path_factory) -> str:
+    """A folder with small tables full of odd rows."""
+    return write_tables(tmp_path_factory.mktemp("rough"), **rough_town.build(seed=1))
+
+
 @pytest.fixture
 def tables(tmp_path_factory):
     """Write the given rows as input tables into a new folder, and return it. Tables not given are empty."""

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from citytide.plans.sql import sql_for
+from citytide.sources.files import Files
 from citytide.sources.schemas import COLUMNS
 
 ARROW_TYPES = {
@@ -111,6 +115,12 @@ def assert_matches_sql(job, frame, folder: str) -> None:
     assert_same_rows(frame, stated.fetchall())
 
 
+def physical_plan(frame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def parse_script(text: str, name: str):
     """The JSON value that a published script assigns."""
     opening = f"window.{name} = "
@@ -135,3 +145,21 @@ def settings(spark, values: dict):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+class Stop(Exception):
+    """Stands for the end of a process at an awkward moment."""
+
+
+def stopping(at_rename: int, after: bool):
+    """Stop a job right before or after the given one of the renames by which its steps take effect."""
+    rename, calls = Files.move_into_place, count(1)
+
+    def interrupted(files, source, target):
+        is_due = next(calls) == at_rename
+        if after or not is_due:
+            rename(files, source, target)
+        if is_due:
+            raise Stop
+
+    return mock.patch.object(Files, "move_into_place", interrupted)

@@ -7,7 +7,6 @@ import pytest
 from citytide.jobs import all_jobs
 from citytide.operators.ordering import HOT_GROUP_SETTING
 from citytide.plans.sql import sql_path
-from tests import rough_town
 from tests.support import assert_matches_sql, settings, write_tables
 
 JOBS = all_jobs()
@@ -23,11 +22,6 @@ AS_IF_LARGE = {
 }
 
 
-@pytest.fixture(scope="module")
-def rough(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("rough"), **rough_town.build(seed=1))
-
-
 @pytest.fixture(scope="module")
 def empty(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
