@@ -37,7 +37,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[common], help="run any job")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--out-dir", help="folder for what the job stores")
-    run.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder instead of showing it")
+    run.add_argument("--save", metavar="FOLDER", help="save the result in this new Parquet folder; do not show it")
     return parser
 
 

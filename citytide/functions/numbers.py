@@ -18,7 +18,7 @@ def is_finite(value: str) -> Column:
 
 
 def rounded_sql(value: str, places: int) -> str:
-    """SQL that rounds the expression ``value`` to the nearest decimal, true ties going to the even digit.
+    """SQL for the expression ``value`` rounded to the nearest decimal, true ties going to the even digit.
 
     Spark's ``round`` and ``bround`` work on a double's shortest decimal spelling, so they take 3.0035 for a tie
     although the stored number is slightly smaller. Here the value is scaled and rounded with ``rint``. Only when the

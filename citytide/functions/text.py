@@ -1,4 +1,4 @@
-"""Small helpers for codes and names."""
+"""Small helpers for codes, names and long texts."""
 
 from collections.abc import Mapping
 
@@ -13,6 +13,16 @@ def lookup(key: Column, table: Mapping) -> Column:
     return F.try_element_at(F.create_map(*entries), key)
 
 
+def fingerprint(*columns: str) -> list[Column]:
+    """Two numbers, ``print_1`` and ``print_2``, that stand in for long values where only their equality matters.
+
+    With 128 bits, an accidental match is not to be expected even among trillions of rows.
+    """
+    # Spark's hashes skip nulls, so a flag says which of the values is missing.
+    values = ", ".join(f"{column} IS NULL, {column}" for column in columns)
+    return [F.expr(f"xxhash64({seed}, {values}) AS print_{seed}") for seed in (1, 2)]
+
+
 def name_key(name: Column) -> Column:
     """A name without any white space and with its letters composed (NFC), so that spellings of it compare equal."""
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
-MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
@@ -60,11 +59,6 @@ def period_start(number: Column | str, length: timedelta) -> Column:
     return F.expr(_ORIGIN) + F.lit(length) * _column(number)
 
 
-def floor_time(time: Column | str, length: timedelta) -> Column:
-    """``time`` truncated to the start of its period."""
-    return period_start(period_number(time, length), length)
-
-
 def minute_text(time: Column | str) -> Column:
     """``YYYY-MM-DD HH:MM``, seconds cut off. Text input keeps its first sixteen characters."""
     return F.substring(_column(time).cast("string"), 1, 16)

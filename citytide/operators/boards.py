@@ -74,7 +74,7 @@ def station_totals(shown: DataFrame) -> DataFrame:
 
 
 def run_totals(shown: DataFrame, target: Target) -> DataFrame:
-    """One row with a run's ``stations``, ``trains`` and ``snapshot_kst``, which is the target's minute if it is empty."""
+    """One row with a run's ``stations``, ``trains`` and ``snapshot_kst``: the target's minute if it is empty."""
     return station_totals(shown).agg(
         F.count("*").alias("stations"),
         F.expr("coalesce(sum(trains), 0) AS trains"),
@@ -97,17 +97,14 @@ def number_arrivals(shown: DataFrame) -> DataFrame:
 def nested_boards(shown: DataFrame) -> DataFrame:
     """One row per run and station with its trains as an ordered array, repeats included.
 
-    Repeats travel through the shuffle as a count, so only a board's different trains are gathered and sorted.
+    A board is one value here, so it has to fit into one task. :func:`number_arrivals` has no such limit.
     """
-    board = ["dag_run_id", "station"]
-    entries = shown.groupBy(*board, "subway_id", "updn_line", *RECORD_FIELDS).agg(
-        F.count("*").alias("copies"), F.max("event_at").alias("event_at")
-    )
-    keys = [key.alias(f"key{index}") for index, key in enumerate(board_order())]
-    boards = entries.groupBy(*board).agg(
+    # Built ahead of the aggregate, a train is one packed value that is copied whole instead of field by field.
+    packed = shown.withColumn("train", F.struct(*board_order(), "line", "updn"))
+    boards = packed.groupBy("station", "dag_run_id").agg(
         minute_text(F.max("event_at")).alias("received"),
-        F.sum("copies").alias("trains"),
-        F.sort_array(F.collect_list(F.struct(*keys, F.struct(*RECORD_FIELDS).alias("train"), "copies"))).alias("sorted"),
+        F.count("*").alias("trains"),
+        F.sort_array(F.collect_list("train")).alias("sorted"),
     )
-    repeated = "flatten(transform(sorted, entry -> array_repeat(entry.train, int(entry.copies))))"
-    return boards.selectExpr(*board, "received", "trains", f"{repeated} AS arrivals")
+    trains = F.arrays_zip(*[F.col("sorted")[name].alias(name) for name in RECORD_FIELDS])
+    return boards.select("dag_run_id", "station", "received", "trains", trains.alias("arrivals"))

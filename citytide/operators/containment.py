@@ -18,14 +18,28 @@ OUTLINE_EDGES = """
         (a, b) -> struct(a[0] AS x1, a[1] AS y1, b[0] AS x2, b[1] AS y2))))
 """
 
-# A point is inside if a ray to the east crosses the outline an odd number of times. ``edges`` are those near the cell.
-# Further east the outline consists of paths that leave the cell's column and come back, and such a path is crossed an
-# odd number of times exactly if one of its ends is above the point. So the latitudes of the ends, ``exits``, suffice.
-_IS_INSIDE = """(
-    size(filter(edges, e -> (e.y1 > lat) != (e.y2 > lat)
-        AND ((lon - e.x1) * (e.y2 - e.y1) < (lat - e.y1) * (e.x2 - e.x1)) = (e.y2 > e.y1)))
-    + size(filter(exits, y -> y > lat))
-) % 2 = 1"""
+# A cell's edges are kept in short runs with their range of latitudes, so a point skips most of a detailed border.
+_RUN_EDGES = 16
+_RUNS = f"""
+    transform(
+        transform(sequence(1, greatest(size(edges), 1), {_RUN_EDGES}), start -> slice(edges, start, {_RUN_EDGES})),
+        run -> struct(
+            least(array_min(run.y1), array_min(run.y2)) AS south,
+            greatest(array_max(run.y1), array_max(run.y2)) AS north,
+            run AS edges))
+"""
+
+# A point is inside if a ray to the east crosses the outline an odd number of times. Beyond the cell the outline
+# consists of paths that leave the cell's column and come back, and such a path is crossed an odd number of times
+# exactly if one of its ends is above the point. So the ends' latitudes, ``exits``, stand in for all edges further east.
+_IS_INSIDE = """
+    aggregate(
+        filter(runs, run -> run.south <= lat AND lat < run.north),
+        size(filter(exits, y -> y > lat)),
+        (crossed, run) -> crossed + size(filter(run.edges, e -> (e.y1 > lat) != (e.y2 > lat)
+            AND ((lon - e.x1) * (e.y2 - e.y1) < (lat - e.y1) * (e.x2 - e.x1)) = (e.y2 > e.y1)))
+    ) % 2 = 1
+"""
 
 
 class ShapeIndex:
@@ -54,7 +68,8 @@ class ShapeIndex:
             .withColumn("exits", F.expr(f"transform({leaving}, e -> IF(e.x1 > e.x2, e.y1, e.y2))"))
             .withColumn("latitudes", F.expr("concat(edges.y1, edges.y2)"))
             .withColumn("cell_y", cells_between("array_min(latitudes)", "array_max(latitudes)"))
-            .selectExpr(*CELL, "label", f"{reaching('y')} AS edges", "exits")
+            .withColumn("edges", F.expr(reaching("y")))
+            .selectExpr(*CELL, "label", f"{_RUNS} AS runs", "exits")
         )
         self._cells = scratch_table(cells, "shape-index")
 

@@ -17,6 +17,7 @@ from citytide.functions.times import HOUR, period_number
 # The published metrics, in document order, and the fact column behind each.
 METRICS = {"parking": "parking_occupancy_avg", "bus": "bus_congestion_avg", "subway": "subway_wait_avg_s"}
 COUNTS = tuple(f"{metric}_obs" for metric in METRICS)
+TOTALS = (*(f"{metric}_sum" for metric in METRICS), *COUNTS)
 SLOT = ("code", "hour_of_day")
 HOURS_OF_DAY = "sequence(0, 23)"
 

@@ -91,7 +91,7 @@ def shared_borders(shapes: DataFrame) -> DataFrame:
 
     Zones meet through an equi-join on the segment, so only pairs that belong in the result are ever formed.
     """
-    owned = segments(shapes, "code").repartition(*SEGMENT).distinct()
+    owned = segments(shapes, "code").distinct()
     sides = owned.withColumnRenamed("code", "code_a").join(
         owned.withColumnRenamed("code", "code_b").hint("merge"), list(SEGMENT)
     )

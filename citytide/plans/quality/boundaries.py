@@ -37,7 +37,7 @@ def _faulty_texts(rows: DataFrame) -> DataFrame:
     texts = checkpoint(texts.select("text_id", "coordinates", F.expr(_TEXT_FAULT).alias("fault")))
     ring = ["text_id", "polygon_no", "ring_no"]
     edges = shapes.ring_edges(shapes.rings(texts.where("fault IS NULL"), "text_id"), *ring)
-    crossing = crossing_pairs(shapes.undirected(edges), ring).select("text_id").distinct()
+    crossing = crossing_pairs(checkpoint(shapes.undirected(edges)), ring).select("text_id").distinct()
     others = texts.where("fault IS NOT NULL").select("text_id", "fault")
     return others.unionByName(crossing.withColumn("fault", F.lit("self_crossing")))
 
@@ -69,7 +69,7 @@ def zone_border_crossings(spark: SparkSession, location: Location) -> DataFrame:
     usable = shapes.usable_shapes(read_table(spark, location, "zone_boundaries"))
     owned = scratch_table(shapes.segments(usable, "code").distinct(), "segments")
     pairs = (
-        crossing_pairs(owned.select(*SEGMENT).distinct())
+        crossing_pairs(checkpoint(owned.select(*SEGMENT).distinct()))
         .join(owned, list(SEGMENT))
         .join(owned.toDF("other_code", *OTHER_SEGMENT), list(OTHER_SEGMENT))
         .where("code != other_code")

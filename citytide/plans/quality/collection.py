@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from citytide.functions.text import fingerprint
 from citytide.functions.times import SECOND, elapsed, period_number
 from citytide.operators.boards import LOOKBACK
 from citytide.operators.ordering import cumulative_sum, number_rows
@@ -20,10 +21,11 @@ BOARD_ENTRY = ("subway_id", "updn_line", "barvl_dt_sec", "arvl_msg2")
 def collection_run_audit(spark: SparkSession, location: Location) -> DataFrame:
     """Each run's size, repeats and time span, and the stations that it gained or lost since the run before it."""
     arrivals = read_table(spark, location, "subway_arrivals").where("dag_run_id IS NOT NULL")
-    different = arrivals.groupBy(*arrivals.columns).agg(F.count("*").alias("copies"))
+    needed = ["dag_run_id", "statn_nm", "event_at"]
+    different = arrivals.groupBy(*needed, *fingerprint(*arrivals.drop(*needed).columns)).count()
     visits = checkpoint(
         different.groupBy("dag_run_id", "statn_nm").agg(
-            F.sum("copies").alias("row_count"),
+            F.sum("count").alias("row_count"),
             F.count("*").alias("distinct_rows"),
             F.min("event_at").alias("first_event"),
             F.max("event_at").alias("last_event"),
@@ -88,14 +90,12 @@ def frozen_board_streaks(spark: SparkSession, location: Location, min_runs: int
     into an array. The window then holds one row per run of a station.
     """
     arrivals = read_table(spark, location, "subway_arrivals").dropna(subset=["statn_nm", "dag_run_id", "event_at"])
-    # Spark's hashes skip nulls, so a flag says which of the values is missing.
-    hashed = ", ".join(f"{column} IS NULL, {column}" for column in BOARD_ENTRY)
-    halves = [F.expr(f"xxhash64(1, {hashed}) AS low"), F.expr(f"xxhash64(2, {hashed}) AS high")]
-    entries = arrivals.groupBy(F.col("statn_nm").alias("station"), "dag_run_id", *halves).agg(
+    entries = arrivals.groupBy(F.col("statn_nm").alias("station"), "dag_run_id", *fingerprint(*BOARD_ENTRY)).agg(
         F.max("event_at").alias("shown_at")
     )
     boards = entries.groupBy("station", "dag_run_id").agg(
-        F.max("shown_at").alias("shown_at"), F.expr("struct(count(*) AS entries, bit_xor(low), bit_xor(high)) AS board")
+        F.max("shown_at").alias("shown_at"),
+        F.expr("struct(count(*) AS entries, bit_xor(print_1), bit_xor(print_2)) AS board"),
     )
 
     history = Window.partitionBy("station").orderBy("shown_at", "dag_run_id")

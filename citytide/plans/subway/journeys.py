@@ -14,6 +14,8 @@ from citytide.plans.subway.service import SERVICE_DAY_START
 from citytide.sources.tables import Location, read_table
 from citytide.sources.workspace import checkpoint
 
+PLATFORM = ("statn_nm", "subway_id", "updn_line", "train_line_nm")
+
 # What stays the same along a journey.
 ROUTE = ("subway_id", "updn_line", "heading")
 
@@ -23,17 +25,18 @@ SAME_TRAIN_S = 60
 # The seconds from one station to the next: the least possible, the usual, and the most that is still believed.
 SHORTEST_HOP_S, USUAL_HOP_S, LONGEST_HOP_S = 30, 120, 420
 
+# More seconds than any countdown or message can state.
+_COUNTDOWN_RANGE = 2**20
+
 
 def _sightings(arrivals: DataFrame) -> DataFrame:
-    """The different predictions that name a route and a time, as the second at which each was ``made`` and ``due``."""
+    """The predictions that name a route and a time, with the second at which each was ``made`` and is ``due``."""
     said = message_fields(F.col("arvl_msg2"))
     countdown = F.when(F.expr(PLAUSIBLE_COUNTDOWN), F.col("barvl_dt_sec"))
     seconds = F.coalesce(countdown, said["eta_s"], F.when(said["stops"] == 0, 0))
-    platform = ["statn_nm", "subway_id", "updn_line", "train_line_nm"]
-    timed = arrivals.dropna(subset=[*platform, "event_at"]).withColumn("seconds", once(seconds))
-    made = period_number("event_at", SECOND)
-    sightings = timed.where("seconds IS NOT NULL").select(*platform, made.alias("made"), "seconds").distinct()
-    return sightings.withColumn("due", F.expr("made + seconds"))
+    timed = arrivals.dropna(subset=[*PLATFORM, "event_at"]).withColumn("seconds", once(seconds))
+    timed = timed.where("seconds IS NOT NULL").withColumn("made", period_number("event_at", SECOND))
+    return timed.withColumn("due", F.expr("made + seconds"))
 
 
 def _calls(sightings: DataFrame) -> DataFrame:
@@ -41,22 +44,29 @@ def _calls(sightings: DataFrame) -> DataFrame:
 
     Predictions are added up per short period first, so a window holds a bounded number of rows per platform and day.
     """
-    platform = ["statn_nm", "subway_id", "updn_line", "train_line_nm", "day"]
-    day = F.expr(f"(due - {SERVICE_DAY_START // SECOND}) DIV {DAY // SECOND}")
-    periods = sightings.withColumn("day", day).groupBy(*platform, F.expr(f"due DIV {SAME_TRAIN_S}"))
-    periods = periods.agg(
+    # A prediction is packed into one number that sorts by when it was made, so Spark can aggregate by hashing.
+    prediction = F.expr(f"made * {_COUNTDOWN_RANGE} + seconds")
+
+    def made(packed: str) -> str:
+        return f"{packed} DIV {_COUNTDOWN_RANGE}"
+
+    def due(packed: str) -> str:
+        return f"({made(packed)} + {packed} % {_COUNTDOWN_RANGE})"
+
+    day = F.expr(f"(due - {SERVICE_DAY_START // SECOND}) DIV {DAY // SECOND} AS day")
+    periods = sightings.groupBy(*PLATFORM, day, F.expr(f"due DIV {SAME_TRAIN_S}")).agg(
         F.min("due").alias("earliest"),
         F.max("due").alias("latest"),
-        F.count("*").alias("predictions"),
-        F.expr("min((made, due)) AS first"),
-        F.expr("max((made, due)) AS last"),
+        F.count("*").alias("reports"),
+        F.min(prediction).alias("first"),
+        F.max(prediction).alias("last"),
     )
-    in_order = Window.partitionBy(*platform).orderBy("earliest")
+    in_order = Window.partitionBy(*PLATFORM, "day").orderBy("earliest")
     trains = (
         periods.withColumn("is_new", F.col("earliest") - F.lag("latest").over(in_order) > SAME_TRAIN_S)
         .withColumn("train", F.count_if("is_new").over(in_order))
-        .groupBy(*platform, "train")
-        .agg(F.sum("predictions").alias("predictions"), F.min("first").alias("first"), F.max("last").alias("last"))
+        .groupBy(*PLATFORM, "day", "train")
+        .agg(F.sum("reports").alias("reports"), F.min("first").alias("first"), F.max("last").alias("last"))
     )
     service = F.col("train_line_nm")
     return trains.withColumns({"heading": heading(service), "next_station": next_station(service)}).selectExpr(
@@ -64,9 +74,9 @@ def _calls(sightings: DataFrame) -> DataFrame:
         "day",
         "statn_nm AS station",
         "next_station",
-        "last.due AS arrival",
-        "predictions",
-        "IF(first.made < last.made, last.due - first.due, NULL) AS countdown_error_s",
+        f"{due('last')} AS arrival",
+        "reports",
+        f"IF({made('first')} < {made('last')}, {due('last')} - {due('first')}, NULL) AS countdown_error_s",
     )
 
 
@@ -123,7 +133,7 @@ def train_journey_linking(spark: SparkSession, location: Location) -> DataFrame:
             period_start("arrival", SECOND).alias("arrival_at"),
             "hop_s",
             F.coalesce(F.sum("lost_s").over(journey), F.lit(0.0)).alias("delay_s"),
-            "predictions",
+            "reports",
             "countdown_error_s",
         )
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citytide.functions.text import fingerprint
 from citytide.functions.times import HOUR, period_number, period_start
 from citytide.operators.containment import ShapeIndex
 from citytide.operators.profiles import METRICS, added_totals, means_of_totals
@@ -39,6 +40,8 @@ def zone_hourly_build(spark: SparkSession, location: Location, out_dir: str | No
     predictions = read_table(spark, location, "subway_arrivals").where("event_at IS NOT NULL AND barvl_dt_sec > 0")
     sites = read_table(spark, location, "subway_stations").groupBy("statn_nm")
     stations = zones.locate(sites.agg(*[F.min_by(axis, "station_id").alias(axis) for axis in ("lon", "lat")]))
+    needed = ["statn_nm", "event_at", "barvl_dt_sec"]
+    predictions = predictions.select(*needed, *fingerprint(*predictions.drop(*needed).columns))
     subway = _hourly_totals(predictions.distinct(), "statn_nm", "subway", "barvl_dt_sec")
     subway = subway.join(stations.select("statn_nm", "code"), "statn_nm", "left").drop("statn_nm")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citytide.functions.numbers import rounded
@@ -13,6 +13,7 @@ from citytide.functions.times import wall_clock
 from citytide.operators.profiles import (
     METRICS,
     SLOT,
+    TOTALS,
     added_totals,
     by_metric,
     keyed_facts,
@@ -101,16 +102,20 @@ def profile_trailing_week(
 
     The table ``profile_history`` is divided by ``as_of``, and a rerun replaces the dates that it computes.
     """
-    facts = keyed_facts(read_table(spark, location, "zone_hourly")).withColumn("day", F.to_date("hour_at"))
+    facts = keyed_facts(read_table(spark, location, "zone_hourly")).withColumn("day", F.unix_date(F.to_date("hour_at")))
     dates = F.broadcast(facts.selectExpr("day AS as_of").distinct())  # at most 366 rows a year
-    # With a slot's dates in one task, copying each into its windows and adding them up needs no further shuffle.
-    daily = facts.groupBy(*SLOT, "day").agg(*totals()).repartition(*SLOT)
+    by_date = Window.partitionBy(*SLOT).orderBy("day")
+    # Each date of a slot brings along the later dates that still see it and have no row of their own.
+    reach = F.least(F.lead("day").over(by_date) - 1, F.col("day") + (days - 1))
+    window = Window.partitionBy(*SLOT).orderBy("as_of").rangeBetween(1 - days, 0)
+    daily = facts.groupBy(*SLOT, "day").agg(*totals())
+    sums = {name: F.sum(F.expr(f"IF(as_of = day, {name}, NULL)")).over(window) for name in TOTALS}
     history = (
-        daily.withColumn("as_of", F.explode(F.array(*[F.date_add("day", later) for later in range(days)])))
+        daily.withColumn("reach", reach)
+        .withColumn("as_of", F.explode(F.sequence("day", "reach")))
+        .withColumns(sums)
         .join(dates, "as_of", "left_semi")
-        .groupBy("as_of", *SLOT)
-        .agg(*added_totals())
-        .select("as_of", *SLOT, *means_of_totals())
+        .select(F.date_from_unix_date("as_of").alias("as_of"), *SLOT, *means_of_totals())
     )
     path = f"{output_folder(spark, out_dir, 'tables')}/profile_history"
     return replace_partitions(history.hint("rebalance", "as_of"), path, "as_of")

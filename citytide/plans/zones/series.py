@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citytide.functions.barriers import once
 from citytide.functions.times import HOUR, period_start
 from citytide.operators.profiles import clock_hour_levels, keyed_facts, metric_values
 from citytide.sources.tables import Location, read_table
@@ -39,27 +38,26 @@ def hourly_anomalies(
 ) -> DataFrame:
     """The zone hours more than ``limit`` standard deviations from the same zone and hour of day on all other dates.
 
-    A value is left out of its own yardstick. Subtracting it from the slot's totals is cheap but loses precision after a
-    large spike, so that only picks suspects, with a margin; their peers are then measured directly.
+    A value is left out of its own yardstick by subtracting it from the slot's totals. That would lose precision for a
+    spike that makes up most of the variance; a slot can have only one, and its peers are measured directly.
     """
     levels = clock_hour_levels(keyed_facts(read_table(spark, location, "zone_hourly")))
-    # Clustering first spares a partial aggregate that would only wrap each value in a list of its own.
-    values = metric_values(levels.repartition("code"), ["code", "clock_hour"])
-    slots = values.groupBy("code", "metric", F.expr("clock_hour % 24")).agg(
-        F.expr("collect_list(struct(clock_hour, metric_value)) AS dates"),
-        F.expr("count(*) - 1 AS peers"),
-        F.expr("avg(metric_value) AS mean"),
-        F.expr("var_pop(metric_value) * count(*) AS squares"),
-    )
-    own_squares = "pow(d.metric_value - mean, 2) * (peers + 1) / peers"
-    is_suspect = f"{own_squares} * peers > {(0.9 * limit) ** 2}D * (squares - {own_squares})"
-    suspects = slots.where(f"peers >= {max(min_peers, 2)}").selectExpr(
-        "code", "metric", "peers", "dates", f"inline(filter(dates, d -> {is_suspect}))"
-    )
+    slot = Window.partitionBy("code", "metric", "hour_of_day")
+    value, ordinary = F.col("metric_value"), F.expr("IF(is_spike, NULL, metric_value)")
+    totals = {"dates": F.count(value), "mean": F.avg(value), "var": F.var_pop(value)}
     scored = (
-        suspects.withColumn("others", once("filter(dates, d -> d.clock_hour != clock_hour).metric_value"))
-        .withColumn("typical", once("aggregate(others, 0D, (total, v) -> total + v) / peers"))
-        .withColumn("spread", once("sqrt(aggregate(others, 0D, (s, v) -> s + pow(v - typical, 2)) / (peers - 1))"))
+        metric_values(levels, ["code", "clock_hour", "clock_hour % 24 AS hour_of_day"])
+        .withColumns({name: total.over(slot) for name, total in totals.items()})
+        .where(F.col("dates") > max(min_peers, 2))
+        .selectExpr(
+            "*",
+            "dates - 1 AS peers",
+            "mean - (metric_value - mean) / peers AS typical",
+            "(var - pow(metric_value - mean, 2) / peers) * dates AS peer_squares",
+            "peer_squares < var * dates / 4 AS is_spike",
+        )
+        .withColumn("without_spike", F.var_samp(ordinary).over(slot))
+        .withColumn("spread", F.expr("sqrt(IF(is_spike, without_spike, peer_squares / (peers - 1)))"))
         .withColumn("score", F.expr("try_divide(metric_value - typical, spread)"))
     )
     flagged = scored.where((F.col("spread") > min_spread) & (F.abs("score") > limit) & ~F.isnan("score"))

@@ -67,18 +67,13 @@ class StoredTable:
         return self.read(self.partitions_of(rows))
 
     def append(self, step: Step, rows: DataFrame) -> None:
-        """Add rows."""
-        self.replace(step, rows, [])
+        """Add rows as they are spread over their tasks, without a shuffle."""
+        self._write(step, self._placed(rows), set())
 
     def replace(self, step: Step, rows: DataFrame, partitions: Iterable[str]) -> None:
-        """Drop the present contents of ``partitions`` and add ``rows``."""
-        if self.has(step):
-            return
-        name = f"step-{uuid.uuid4().hex}"
-        placed = rows.select(*self._empty.columns, self._partition.alias("part"))
-        placed = placed.hint("rebalance", "part") if self._is_divided else placed
-        placed.write.partitionBy("part").parquet(f"{self._path}/{name}")
-        self._commit(step, name, set(partitions))
+        """Drop the present contents of ``partitions`` and add ``rows``, gathered into files of an even size."""
+        placed = self._placed(rows)
+        self._write(step, placed.hint("rebalance", "part") if self._is_divided else placed, set(partitions))
 
     def merge(self, step: Step, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored rows, changes)``; no others are read."""
@@ -103,6 +98,15 @@ class StoredTable:
             return {"schema": self._schema, "batch": -1, "loads": [], "folders": {}}
         return json.loads(self._files.read_text(self._listing))
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self._empty.columns, self._partition.alias("part"))
+
+    def _write(self, step: Step, placed: DataFrame, dropped: set[str]) -> None:
+        if not self.has(step):
+            name = f"step-{uuid.uuid4().hex}"
+            placed.write.partitionBy("part").parquet(f"{self._path}/{name}")
+            self._commit(step, name, dropped)
+
     def _commit(self, step: Step, name: str, dropped: set[str]) -> None:
         state = self._state()
         before = {folder for folders in state["folders"].values() for folder in folders}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytide.functions.times import HOUR, minute_text, period_number, period_start
@@ -23,10 +23,6 @@ _BOARD_SCHEMA = """
 """
 
 
-def _bucket(column: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(buckets))
-
-
 def stream_arrival_ingest(
     spark: SparkSession, location: Location, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -54,28 +50,33 @@ def stream_latest_station_board(
 ) -> DataFrame:
     """Keep every station's current board: its rows in the run that owns its newest event.
 
-    A late row can make an earlier run current again, so all rows are kept, filed in ``buckets`` by run. A batch
-    rebuilds the boards of its own stations from their current runs. ``buckets`` must stay as it was at the first start.
+    A late row can make an earlier run current again, so all rows are kept by batch, with a list of the batches that
+    hold each run. A batch rebuilds the boards of its own stations, and reads only the batches of their current runs.
+    The boards are filed in ``buckets``, whose number must stay as it was at the first start.
     """
     folder = f"{output_folder(spark, out_dir, 'live')}/station_boards"
-    seen = StoredTable(spark, f"{folder}/rows", schema_of("subway_arrivals"), _bucket("dag_run_id", buckets))
-    boards = StoredTable(spark, f"{folder}/table", _BOARD_SCHEMA, _bucket("station", buckets))
+    seen = StoredTable(spark, f"{folder}/rows", f"{schema_of('subway_arrivals')}, batch bigint", F.col("batch"))
+    runs = StoredTable(spark, f"{folder}/runs", "dag_run_id string, batch bigint")
+    boards = StoredTable(spark, f"{folder}/table", _BOARD_SCHEMA, F.pmod(F.xxhash64("station"), F.lit(buckets)))
 
     def fold(rows: DataFrame, batch: int) -> None:
-        seen.append(batch, rows)
         if boards.has(batch):
             return
+        rows = rows.withColumn("batch", F.lit(batch).cast("bigint"))
+        seen.append(batch, rows)
+        runs.upsert(batch, rows.select("dag_run_id", "batch").distinct(), ["batch"])
+
         visits = rows.groupBy(F.col("statn_nm").alias("station"), "dag_run_id")
-        offered = visits.agg(F.max("event_at").alias("newest_at"))
-        standing = boards.read_around(offered).where("arrival_pos = 1").join(offered, "station", "left_semi")
-        heads = offered.unionByName(standing.select(*offered.columns)).groupBy(F.col("station").alias("statn_nm"))
+        visits = visits.agg(F.max("event_at").alias("newest_at"))
+        standing = boards.read_around(visits).where("arrival_pos = 1").join(visits, "station", "left_semi")
+        heads = visits.unionByName(standing.select(*visits.columns)).groupBy(F.col("station").alias("statn_nm"))
         heads = heads.agg(F.expr("max((newest_at, dag_run_id)) AS head")).select("statn_nm", "head.*")
         heads = scratch_table(heads, "heads")
 
-        current = seen.read_around(heads).join(heads, ["statn_nm", "dag_run_id"])
-        shown = checkpoint(display_rows(current.withColumn("event_at", F.col("newest_at"))))
+        held = seen.read_around(runs.read().join(heads, "dag_run_id", "left_semi"))
+        current = held.join(heads, ["statn_nm", "dag_run_id"]).withColumn("event_at", F.col("newest_at"))
         times = {"newest_at": F.col("event_at"), "received": minute_text("event_at")}
-        boards.upsert(batch, number_arrivals(shown).withColumns(times), ["station"])
+        boards.upsert(batch, number_arrivals(checkpoint(display_rows(current))).withColumns(times), ["station"])
 
     feed = stream_table(spark, location, "subway_arrivals", pace.files_per_batch)
     run_stream(feed.dropna(subset=list(REQUIRED.values())), fold, folder, pace)

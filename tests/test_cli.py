@@ -15,7 +15,8 @@ def test_refresh_takes_a_target_and_an_arrivals_only_switch(spark, tables, tmp_p
     command = ["refresh", "--input", folder, "--out-dir", str(tmp_path), "--target", "2026-07-13 07:30"]
     main([*command, "--arrivals-only", "--featured", "나루"])
     assert [path.name for path in tmp_path.iterdir()] == ["arrivals.js"]
-    assert [station["name"] for station in read_script(tmp_path / "arrivals.js", "ARRIVALS")["stations"]] == ["나루", "가람"]
+    document = read_script(tmp_path / "arrivals.js", "ARRIVALS")
+    assert [station["name"] for station in document["stations"]] == ["나루", "가람"]
     assert "2026-07-13 07:00" in capsys.readouterr().out
     main(command)
     assert len(list(tmp_path.iterdir())) == 3

@@ -167,7 +167,7 @@ def test_a_refresh_joins_the_work_of_many_tasks_in_order(spark, city, tmp_path,
 
 
 def test_an_arrivals_refresh_needs_and_touches_nothing_else(spark, tables, site, tmp_path_factory):
-    full = tables(subway_arrivals=[arrival("r", at("18:00")), arrival("r", at("18:00")), arrival("r", at("19:01"), None)])
+    full = tables(subway_arrivals=[arrival("r", at("18:00"))] * 2 + [arrival("r", at("19:01"), None)])
     alone = tmp_path_factory.mktemp("alone")
     (alone / "subway_arrivals.parquet").write_bytes(Path(full, "subway_arrivals.parquet").read_bytes())
     before = contents(site)

@@ -49,8 +49,9 @@ def test_rounding_keeps_null_and_nan(spark):
 def test_wall_clock_arithmetic_ignores_the_sessions_daylight_saving(spark):
     texts = ["2026-03-08 02:30:59.999999", "2026-11-01 01:00:00", "1969-12-31 23:59:59.5", None]
     time = F.col("v").cast("timestamp_ntz")
+    floor = times.period_start(times.period_number(time, times.HOUR), times.HOUR)
     ceiling = times.period_start(times.next_period_number(time, times.HOUR), times.HOUR)
-    assert evaluate(spark, texts, times.floor_time(time, times.HOUR), ceiling, times.minute_text(time)) == [
+    assert evaluate(spark, texts, floor, ceiling, times.minute_text(time)) == [
         (datetime(2026, 3, 8, 2), datetime(2026, 3, 8, 3), "2026-03-08 02:30"),
         (datetime(2026, 11, 1, 1), datetime(2026, 11, 1, 1), "2026-11-01 01:00"),
         (datetime(1969, 12, 31, 23), datetime(1970, 1, 1), "1969-12-31 23:59"),
@@ -161,7 +162,8 @@ def test_services_name_their_heading_and_next_station(spark):
 
 
 def test_unknown_lines_have_an_empty_label(spark):
-    assert evaluate(spark, ["1002", "1093", "1002 ", "9999", None], line_label(F.col("v"))) == ["2호선", "서해선", "", "", ""]
+    codes = ["1002", "1093", "1002 ", "9999", None]
+    assert evaluate(spark, codes, line_label(F.col("v"))) == ["2호선", "서해선", "", "", ""]
 
 
 def test_an_envelope_needs_a_place_for_its_items_and_a_usable_name():

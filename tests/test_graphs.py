@@ -37,7 +37,8 @@ def test_components(spark, block_nodes):
     edges += [tuple(pick.sample(nodes[600:], 2)) for _ in range(130)] + edges[:5]
 
     members = defaultdict(set)
-    for node, component in with_component(frame(spark, zip(nodes), "node"), frame(spark, edges, "a", "b"), block_nodes).collect():
+    labelled = with_component(frame(spark, zip(nodes), "node"), frame(spark, edges, "a", "b"), block_nodes)
+    for node, component in labelled.collect():
         members[component].add(node)
     both_ways = edges + [edge[::-1] for edge in edges]
     assert sum(map(len, members.values())) == 900

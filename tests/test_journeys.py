@@ -64,4 +64,5 @@ def test_journeys_of_a_real_log_are_consistent(spark, city):
         assert [call.stop_no for call in calls] == list(range(1, len(calls) + 1)) and calls[0].hop_s is None
         assert len({(call.subway_id, call.updn_line, call.heading) for call in calls}) == 1
         for before, call in pairwise(calls):
-            assert SHORTEST_HOP_S <= call.hop_s == (call.arrival_at - before.arrival_at).total_seconds() <= LONGEST_HOP_S
+            assert call.arrival_at - before.arrival_at == timedelta(seconds=call.hop_s)
+            assert SHORTEST_HOP_S <= call.hop_s <= LONGEST_HOP_S

@@ -139,8 +139,8 @@ def test_the_parking_forecast_does_not_look_at_its_own_or_later_hours(spark, cit
     facts, turn = query(city, "SELECT * FROM zone_hourly").fetchall(), at("12:00", 10)
     spoiled = [(*row[:4], math.nan) if row[1] and row[1] >= turn and row[4] is not None else row for row in facts]
     before, after = (parking_occupancy_forecast(spark, folder) for folder in (city, tables(zone_hourly=spoiled)))
-    unchanged = [rows_of(frame.where(frame.hour_at.cast("string") <= str(turn)), "code", "hour_at", "forecast") for frame in (before, after)]
-    assert [row[2] for row in unchanged[0]] == pytest.approx([row[2] for row in unchanged[1]])
+    early = [rows_of(frame.where(f"hour_at <= '{turn}'"), "code", "hour_at", "forecast") for frame in (before, after)]
+    assert [row[2] for row in early[0]] == pytest.approx([row[2] for row in early[1]])
     assert np.isfinite(rows_of(after, "forecast")).all()
 
 

@@ -58,7 +58,8 @@ def test_a_heap_of_tangled_shapes_keeps_its_ground_and_loses_its_overlaps(spark,
 def test_a_whole_town(spark, city, tmp_path):
     repaired = rows_of(boundary_repair(spark, city, str(tmp_path)), "admin_dong_code", "boundary_wkt")
     drawn = "SELECT DISTINCT admin_dong_code FROM zone_boundaries WHERE boundary_wkt ILIKE '%polygon%(%'"
-    assert Counter(code for code, _ in repaired if code) == {code: 1 for (code,) in query(city, drawn).fetchall() if code}
+    once_each = {code: 1 for (code,) in query(city, drawn).fetchall() if code}
+    assert Counter(code for code, _ in repaired if code) == once_each
     assert_valid(spark, str(tmp_path))
 
     corners = np.array([point for _, text in repaired for ring in plane.rings_of(text) for point in ring])

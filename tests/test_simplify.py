@@ -64,7 +64,8 @@ def test_odd_rings(spark, tables):
         "pinched": polygon([(20, 0), (21, 1), (22, 0), (22, 2), (21, 1), (20, 2)]),
     }
     rows = [(code, None, None, text) for code, text in texts.items()]
-    folder = tables(zone_boundaries=[*rows, *rows, ("lake", None, None, "ZZZ"), (None, None, None, polygon(island[:3]))])
+    skipped = [("lake", None, None, "ZZZ"), (None, None, None, polygon(island[:3]))]
+    folder = tables(zone_boundaries=rows + rows + skipped)
     assert_same_rows(boundary_simplify(spark, folder), simplified(texts))
 
 

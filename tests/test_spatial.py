@@ -77,7 +77,7 @@ def test_a_hole_takes_area_away_and_moves_the_centre(spark, tables):
 def test_walks_cross_the_date_line_and_the_pole(spark, tables):
     folder = tables(
         subway_stations=[(1, "날짜선", 179.999, 0.0), (2, "극", 0.0, 89.999), (3, "모름", 0.0, 0.0)],
-        parking_lots=[(1, None, -179.999, 0.0), (2, None, 180.0, 89.999), (3, None, 0.001, 0.0), (4, None, 179.99, 0.0)],
+        parking_lots=[(1, None, -179.999, 0), (2, None, 180, 89.999), (3, None, 0.001, 0), (4, None, 179.99, 0)],
     )
     metres = pytest.approx(222.39, abs=0.01)
     pairs = rows_of(station_nearby_parking(spark, folder), "station_id", "lot_id", "distance_m")

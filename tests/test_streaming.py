@@ -63,7 +63,8 @@ def test_late_rows_and_stops_change_nothing(spark, tmp_path, job):
 
 
 def test_incomplete_arrivals_are_quarantined_once_with_their_reasons(spark, tmp_path):
-    deliver(tmp_path, "subway_arrivals", [arrival(None, None), arrival("r", at("08:00"), None), arrival("", at("08:00"))])
+    rows = [arrival(None, None), arrival("r", at("08:00"), None), arrival("", at("08:00"))]
+    deliver(tmp_path, "subway_arrivals", rows)
     with stopping(at_rename=2, after=False), pytest.raises(StreamingQueryException):
         stream_arrival_ingest(spark, str(tmp_path), str(tmp_path))
     assert rows_of(stream_arrival_ingest(spark, str(tmp_path), str(tmp_path)), "dag_run_id") == [("",)]
@@ -85,7 +86,8 @@ def test_a_late_report_joins_two_trips_over_midnight(spark, tmp_path):
     deliver(tmp_path, "bus_positions", [(1, 1, at("23:51", 12), None, None, 3), (1, 1, at("00:11"), None, None, 0)])
     assert stream_bus_trips(spark, str(tmp_path), str(tmp_path)).count() == 2
     deliver(tmp_path, "bus_positions", [(1, 1, at("00:01"), None, None, 5)])
-    assert rows_of(stream_bus_trips(spark, str(tmp_path), str(tmp_path))) == [(1, at("23:51", 12), at("00:11"), 3, 4, 5)]
+    joined = stream_bus_trips(spark, str(tmp_path), str(tmp_path))
+    assert rows_of(joined) == [(1, at("23:51", 12), at("00:11"), 3, 4, 5)]
 
 
 def test_late_readings_move_and_withdraw_alerts(spark, tmp_path):
