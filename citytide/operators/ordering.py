@@ -7,12 +7,14 @@ checkpointed, so a retried task sees the same ranges as the attempt that it repl
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from citytide.functions.text import fingerprint
 from citytide.operators.joins import null_safe_join
 from citytide.sources.workspace import checkpoint
 
@@ -26,6 +28,9 @@ HOT_GROUP_ROWS = 250_000
 # and gets the same result from a plain window.
 MAX_HOT_GROUPS = 10_000
 
+# Beyond this many slices, they grow instead; their summary rows are broadcast too.
+MAX_SLICES = 100_000
+
 # ``monotonically_increasing_id`` counts a partition's rows in its low 33 bits.
 _ROW_MASK = 2**33 - 1
 
@@ -57,25 +62,52 @@ def cumulative_sum(rows: DataFrame, order: Order, weight: Column, name: str) ->
     return sliced.withColumn(name, _earlier_slices(sliced, weight) + F.sum(weight).over(so_far)).drop("_slice", "_row")
 
 
+def _hot_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
+
+
+def _tasks_for(rows: DataFrame, count: int) -> int | None:
+    """Into how many tasks ``count`` rows have to be spread; ``None`` if they are few enough to leave that to Spark.
+
+    Spark sizes tasks by compressed bytes, and would give any number of repeated rows to a single one.
+    """
+    limit = _hot_limit(rows)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, min(math.ceil(count / limit), MAX_SLICES)) if count > limit else None
+
+
+def sort_evenly(rows: DataFrame, order: Order, count: int) -> DataFrame:
+    """Sort ``count`` rows into tasks with equal numbers of them, however well they compress."""
+    tasks = _tasks_for(rows, count)
+    return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order) if tasks else rows.orderBy(*order)
+
+
 def slice_hot_groups(
     rows: DataFrame, keys: Sequence[str], order: Order, sized_by: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """Give every row a ``_slice`` that ascends with ``order`` in a hot group and is 0 in any other.
 
-    Returns all rows, and the rows of the hot groups alone, or ``None`` if there are none. Groups are counted in
-    ``sized_by`` if given: a cheaper frame with at least as many rows per key, such as the input before a costly step.
+    Returns all rows, and the rows of the hot groups alone, or ``None`` if there are none. If ``rows`` are costly to
+    compute, groups are counted in ``sized_by``: a cheaper frame with at least as many rows per key.
     """
-    spark = rows.sparkSession
-    limit = int(spark.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
     sizes = (rows if sized_by is None else sized_by).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    largest = sizes.where(f"_rows > {limit}").orderBy(F.desc("_rows")).limit(MAX_HOT_GROUPS).drop("_rows")
-    found = largest.collect()
+    found = sizes.where(f"_rows > {_hot_limit(rows)}").orderBy(F.desc("_rows")).limit(MAX_HOT_GROUPS).collect()
     if not found:
         return rows.withColumn("_slice", F.lit(0)), None
-    hot_keys = F.broadcast(spark.createDataFrame(found, largest.schema))
-    rows = checkpoint(rows)
-    hot = _cut(null_safe_join(rows, hot_keys, keys, "left_semi"), [*keys, *order]).drop("_row")
-    return null_safe_join(rows, hot_keys, keys, "left_anti").withColumn("_slice", F.lit(0)).unionByName(hot), hot
+
+    tasks = _tasks_for(rows, sum(group["_rows"] for group in found))
+    hot_keys = F.broadcast(rows.sparkSession.createDataFrame(found, sizes.schema).drop("_rows"))
+    rows = rows if sized_by is None else checkpoint(rows)
+    # A running number spreads tied rows over slices. Sorting each task's rows first makes it the same on a retry.
+    hot = checkpoint(
+        null_safe_join(rows, hot_keys, keys, "left_semi")
+        .sortWithinPartitions(*fingerprint(*rows.columns))
+        .withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(tasks, *keys, *order, "_tie")
+        .select(*rows.columns, F.spark_partition_id().alias("_slice"))
+    )
+    ordinary = null_safe_join(rows, hot_keys, keys, "left_anti").withColumn("_slice", F.lit(0))
+    return ordinary.unionByName(hot).repartition(tasks, *keys, "_slice"), hot
 
 
 def running_total(

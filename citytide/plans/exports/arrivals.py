@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from citytide.functions.arrivals import FEATURED_STATIONS, RECORD_FIELDS, station_order
@@ -12,6 +12,7 @@ from citytide.functions.jsontext import Envelope, json_members, json_text
 from citytide.operators import boards
 from citytide.operators.boards import DEFAULT_TARGET, Target
 from citytide.operators.joins import null_safe_join
+from citytide.operators.ordering import sort_evenly
 from citytide.sources.documents import Publication
 from citytide.sources.sinks import write_json_lines, write_table
 from citytide.sources.tables import Location, read_table
@@ -23,13 +24,19 @@ ARRIVALS_FILE = "arrivals.js"
 ATTRIBUTION = "지하철 실시간 도착정보"
 
 
+def current_run(arrivals: DataFrame, target: Target, date_column: str | None) -> tuple[DataFrame, Row]:
+    """The display rows of the run that is shown at ``target``, read once, and their totals."""
+    shown = checkpoint(boards.display_rows(boards.run_as_of(arrivals, target, date_column=date_column)))
+    return shown, boards.run_totals(shown, target).first()
+
+
 def board_entries(shown: DataFrame, stations: DataFrame) -> DataFrame:
     """The trains of one run, each with its place on the board and its station's row of ``stations``."""
     return null_safe_join(boards.number_arrivals(shown), stations, ["station"])
 
 
 def add_arrivals(
-    publication: Publication, entries: DataFrame, snapshot: str, featured: Sequence[str], attribution: str
+    publication: Publication, entries: DataFrame, totals: Row, featured: Sequence[str], attribution: str
 ) -> int:
     """Build the arrivals document from :func:`board_entries`, and return its size.
 
@@ -42,9 +49,9 @@ def add_arrivals(
         json_text(train),
         F.when(F.col("arrival_pos") == F.col("trains"), "]}").otherwise(""),
     )
-    items = entries.orderBy(*station_order(F.col("station"), featured), "arrival_pos").select(item)
-    envelope = Envelope.around(source=attribution, snapshot_kst=snapshot, stations=[])
-    return publication.add(ARRIVALS_FILE, envelope.assigned_to("ARRIVALS"), items)
+    ordered = sort_evenly(entries, [*station_order(F.col("station"), featured), "arrival_pos"], totals.trains)
+    envelope = Envelope.around(source=attribution, snapshot_kst=totals.snapshot_kst, stations=[])
+    return publication.add(ARRIVALS_FILE, envelope.assigned_to("ARRIVALS"), ordered.select(item))
 
 
 def arrival_board_export(
@@ -54,16 +61,18 @@ def arrival_board_export(
     target: Target = DEFAULT_TARGET,
     featured: Sequence[str] = FEATURED_STATIONS,
     attribution: str = ATTRIBUTION,
+    date_column: str | None = None,
 ) -> DataFrame:
-    """Publish ``arrivals.js`` with every station's board as of ``target``, and return one row per train shown."""
-    shown = checkpoint(boards.display_rows(boards.run_as_of(read_table(spark, location, "subway_arrivals"), target)))
-    snapshot = boards.run_totals(shown, target).first().snapshot_kst
+    """Publish ``arrivals.js`` with every station's board as of ``target``, and return one row per train shown.
+
+    If the log is partitioned by the date of its events, name that ``date_column`` to search only the dates in reach.
+    """
+    shown, totals = current_run(read_table(spark, location, "subway_arrivals", date_column), target, date_column)
     entries = checkpoint(board_entries(shown, boards.number_stations(boards.station_totals(shown), featured)))
     with Publication(spark, output_folder(spark, out_dir, "site")) as publication:
-        add_arrivals(publication, entries, snapshot, featured, attribution)
-    return entries.select(
-        "station_pos", "arrival_pos", "station", "received", F.lit(snapshot).alias("snapshot_kst"), *RECORD_FIELDS
-    )
+        add_arrivals(publication, entries, totals, featured, attribution)
+    snapshot = F.lit(totals.snapshot_kst).alias("snapshot_kst")
+    return entries.select("station_pos", "arrival_pos", "station", "received", snapshot, *RECORD_FIELDS)
 
 
 def arrival_board_archive(spark: SparkSession, location: Location, out_dir: str | None = None) -> DataFrame:

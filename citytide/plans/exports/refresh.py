@@ -14,7 +14,7 @@ from citytide.functions.arrivals import FEATURED_STATIONS
 from citytide.operators import boards
 from citytide.operators.boards import DEFAULT_TARGET, Target
 from citytide.operators.profiles import date_coverage
-from citytide.plans.exports.arrivals import ATTRIBUTION, add_arrivals, board_entries
+from citytide.plans.exports.arrivals import ATTRIBUTION, add_arrivals, board_entries, current_run
 from citytide.plans.exports.boundary import add_boundary, boundary_features, numbered_boundaries
 from citytide.plans.exports.profile import add_profile, zone_profiles
 from citytide.sources.documents import Publication
@@ -43,12 +43,14 @@ def refresh(
     arrivals_only: bool = False,
     featured: Sequence[str] = FEATURED_STATIONS,
     attribution: str = ATTRIBUTION,
+    date_column: str | None = None,
     now: datetime | str | None = None,
 ) -> DataFrame:
     """Publish the profile, boundary and arrivals documents in ``out_dir``, or the arrivals alone.
 
     The documents are built side by side, and none replaces its predecessor until all are complete. The report has a
-    row per product, whose ``entities`` are its zones, features or stations, and one with the ``total`` size.
+    row per product, whose ``entities`` are its zones, features or stations, and one with the ``total`` size. The other
+    options are those of the single exports.
     """
     publication = Publication(spark, output_folder(spark, out_dir, "site"))
 
@@ -63,11 +65,10 @@ def refresh(
         return {"bytes": add_boundary(publication, boundary_features(numbered)), "entities": numbered.count()}
 
     def arrivals() -> dict:
-        run = boards.run_as_of(checked_table(spark, location, "subway_arrivals"), target)
-        shown = checkpoint(boards.display_rows(run))
-        totals = boards.run_totals(shown, target).withColumnRenamed("stations", "entities").first().asDict()
+        shown, totals = current_run(checked_table(spark, location, "subway_arrivals", date_column), target, date_column)
         entries = board_entries(shown, boards.station_totals(shown))
-        return {"bytes": add_arrivals(publication, entries, totals["snapshot_kst"], featured, attribution), **totals}
+        size = add_arrivals(publication, entries, totals, featured, attribution)
+        return {"bytes": size, "entities": totals.stations, **totals.asDict()}
 
     builders = [arrivals] if arrivals_only else [profile, boundary, arrivals]
     with publication, ThreadPoolExecutor(len(builders)) as pool:

@@ -91,7 +91,7 @@ def boundary_repair(
     outline, and slivers to a neighbour. A large gap becomes a shape of its own, with ``is_gap`` set and no code.
     Texts that are no readable polygon, and outlines that lose all their ground, have no row.
 
-    The result is stored as ``zone_boundaries.parquet``, so ``out_dir`` can serve as another job's input location.
+    The result is stored in the folder ``repaired``, which can serve as another job's input location.
     """
     zones = _ranked_outlines(read_table(spark, location, "zone_boundaries"))
     index = ShapeIndex(zones.selectExpr("zone AS label", f"{OUTLINE_EDGES} AS edges"))
@@ -102,4 +102,4 @@ def boundary_repair(
     repaired = traced.join(zones, "zone", "left").selectExpr(
         "admin_dong_code", "dong", "sigungu", "boundary_wkt", "zone < 0 AS is_gap"
     )
-    return write_table(repaired, f"{output_folder(spark, out_dir, 'tables')}/zone_boundaries.parquet")
+    return write_table(repaired, f"{output_folder(spark, out_dir, 'tables')}/repaired/zone_boundaries.parquet")

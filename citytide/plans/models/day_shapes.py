@@ -40,7 +40,8 @@ def similar_zone_profiles(spark: SparkSession, location: Location, matches: int
 def zone_day_shape_clusters(spark: SparkSession, location: Location, kinds: int = 4) -> DataFrame:
     """Sort zones into kinds, such as office or evening areas, by the shape of their parking day and not its level."""
     days = _parking_days(spark, location).withColumn("level", once("aggregate(profile, 0D, (sum, v) -> sum + v) / 24"))
-    shapes = checkpoint(days.selectExpr("code", "transform(profile, v -> v - level) AS vector"))
+    # Dropping the last digits makes days of one shape equal, although subtracting their levels leaves different errors.
+    shapes = checkpoint(days.selectExpr("code", "transform(profile, v -> rint((v - level) * 1e13) / 1e13) AS vector"))
     clustering = k_means(shapes, kinds)
     if clustering is None:
         return shapes.selectExpr("code", "0 AS cluster_id", "0D AS distance")

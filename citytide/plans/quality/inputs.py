@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from functools import reduce
 
 import pyarrow as pa
@@ -38,7 +39,7 @@ def input_table_check(
     Tables in a folder are first registered under ``catalog`` and ``schema``, or in a new schema if none is named. A
     missing table or column raises an :class:`~citytide.sources.tables.InputError` that names it.
     """
-    if not isinstance(location, CatalogSchema):
+    if not isinstance(location, (CatalogSchema, Mapping)):
         folder, location = location, CatalogSchema(catalog, schema or f"citytide_{uuid.uuid4().hex}")
         register_tables(spark, folder, location, EXPORT_INPUTS)
     counts = [_column_counts(checked_table(spark, location, table), table) for table in EXPORT_INPUTS]

@@ -28,6 +28,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._system.isDirectory(self._path(path))
+
     def size(self, path: str) -> int:
         return self._system.getFileStatus(self._path(path)).getLen()
 
@@ -70,7 +73,7 @@ class Files:
             rename = self._hadoop.Options.Rename
             context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
             context.rename(self._path(source), self._path(target), self._array(rename, [rename.OVERWRITE]))
-        elif self._system.isDirectory(self._path(target)):
+        elif self.is_folder(target):
             raise IsADirectoryError(target)
         elif not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")

@@ -1,4 +1,4 @@
-"""Folder sinks. Each returns its output as read back, so a job reports what is really stored."""
+"""Folder sinks. Most return their output as read back, so a job reports what is really stored."""
 
 from __future__ import annotations
 
@@ -37,12 +37,11 @@ def write_named_documents(rows: DataFrame, name: str, path: str) -> DataFrame:
     return rows.sparkSession.read.text(path, lineSep="\n").toDF("document")
 
 
-def write_keyed_texts(rows: DataFrame, path: str, key: str, text: str) -> DataFrame:
+def write_keyed_texts(rows: DataFrame, path: str, key: str, text: str) -> None:
     """Write one-line texts into a folder ``<key>=<value>`` per key, in place of any earlier output.
 
     Spark files the empty key under its default partition name.
     """
-    writer = rows.select(text, key).write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(key).text(path)
-    stored = rows.sparkSession.read.schema(f"value string, {key} string").text(path, lineSep="\n")
-    return stored.select(F.coalesce(key, F.lit("")).alias(key), F.col("value").alias(text))
+    # Creating files takes longer than filling them, so the keys are spread over all tasks however short the texts are.
+    spread = rows.select(text, key).repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    spread.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(key).text(path)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
@@ -38,29 +37,32 @@ class CatalogSchema:
         return _quoted(self.catalog, self.schema, self.names.get(table, table))
 
 
-# A folder holds each table as a file or directory called ``<table>.parquet``.
-Location = str | CatalogSchema
+# A folder that holds each table as a file or directory ``<table>.parquet``, a catalog's schema, or frames by name.
+Location = str | CatalogSchema | Mapping[str, DataFrame]
 
 
 def _path(folder: str, table: str) -> str:
     return f"{folder}/{table}.parquet"
 
 
-def checked_table(spark: SparkSession, location: Location, table: str) -> DataFrame:
-    """The declared columns of a table, after making sure that it really has them.
-
-    Any kind of number is converted to the declared one. Other mismatches are refused, because a cast would silently
-    change the meaning of a text flag or a zoned time.
-    """
+def _find(spark: SparkSession, location: Location, table: str) -> DataFrame:
+    if isinstance(location, Mapping):
+        if table not in location:
+            raise InputError(f"table {table} is missing from the given frames")
+        return location[table]
     try:
         if isinstance(location, CatalogSchema):
-            rows = spark.table(location.identifier(table))
-        else:
-            rows = spark.read.parquet(_path(location, table))
+            return spark.table(location.identifier(table))
+        return spark.read.parquet(_path(location, table))
     except AnalysisException as error:
         if error.getCondition() in _NOT_FOUND:
             raise InputError(f"table {table} is missing from {location}") from error
         raise
+
+
+def _conformed(rows: DataFrame, table: str, also: str | None = None) -> DataFrame:
+    """Any kind of number is converted to the declared one. Other mismatches are refused, because a cast would silently
+    change the meaning of a text flag or a zoned time."""
     found = {column.name.lower(): column.dataType for column in rows.schema}
     for name, declared in COLUMNS[table].items():
         if name not in found:
@@ -68,26 +70,36 @@ def checked_table(spark: SparkSession, location: Location, table: str) -> DataFr
         actual = found[name].simpleString()
         if actual != declared and not (declared in _NUMBER_TYPES and isinstance(found[name], NumericType)):
             raise InputError(f"column {name} of table {table} is {actual}, not {declared}")
-    return rows.selectExpr(*[f"CAST({name} AS {declared}) AS {name}" for name, declared in COLUMNS[table].items()])
+    casts = [f"CAST({name} AS {declared}) AS {name}" for name, declared in COLUMNS[table].items()]
+    return rows.selectExpr(*casts, *filter(None, [also]))
 
 
-def read_table(spark: SparkSession, location: Location, table: str) -> DataFrame:
-    """An input table. Files are read with the declared schema, which spares a job to infer it."""
-    if isinstance(location, CatalogSchema):
-        return checked_table(spark, location, table)
-    return spark.read.schema(schema_of(table)).parquet(_path(location, table))
+def checked_table(spark: SparkSession, location: Location, table: str, also: str | None = None) -> DataFrame:
+    """The declared columns of a table, after making sure that it has them, and the partition column ``also``."""
+    return _conformed(_find(spark, location, table), table, also)
+
+
+def read_table(spark: SparkSession, location: Location, table: str, also: str | None = None) -> DataFrame:
+    """Like :func:`checked_table`, but files are read with the declared schema, which spares a job to look at theirs."""
+    if isinstance(location, (CatalogSchema, Mapping)):
+        return checked_table(spark, location, table, also)
+    rows = spark.read.schema(schema_of(table)).parquet(_path(location, table))
+    return rows.selectExpr(*COLUMNS[table], *filter(None, [also]))
 
 
 def stream_table(spark: SparkSession, location: Location, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """An input table as a stream of the files that it has and gains."""
+    """An input table as a stream of the files that it has and gains, or the streaming frame that was given for it."""
+    if isinstance(location, Mapping):
+        return checked_table(spark, location, table)
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if isinstance(location, CatalogSchema):
-        return reader.table(location.identifier(table)).select(*COLUMNS[table])
+        return _conformed(reader.table(location.identifier(table)), table)
     # The file source insists on a directory unless it is given a pattern, which may also match a single file.
-    folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(location))
-    return reader.schema(schema_of(table)).parquet(f"{folder}/{{{table}.parquet}}")
+    path = _path(location, table)
+    path = path if Files(spark, path).is_folder(path) else f"{location}/{{{table}.parquet}}"
+    return reader.schema(schema_of(table)).option("recursiveFileLookup", True).parquet(path)
 
 
 def register_tables(spark: SparkSession, folder: str, target: CatalogSchema, tables: Iterable[str]) -> None:

@@ -53,14 +53,19 @@ def stream_hourly_vs_typical(
     out_dir: str | None = None,
     pace: Pace = CATCH_UP,
     live_from: str = LIVE_FROM,
+    history_location: Location | None = None,
 ) -> DataFrame:
-    """Mark each incoming value as higher or lower than anything that its slot has in the history, or as usual."""
+    """Mark each incoming value as higher or lower than anything that its slot has in the history, or as usual.
+
+    The history is the facts before ``live_from``, read at the start from ``history_location`` or the stream's own.
+    """
     folder = f"{output_folder(spark, out_dir, 'live')}/hourly_vs_typical"
     schema = "code string, hour_at timestamp_ntz, metric string, metric_value double, typical double, verdict string"
     verdicts = StoredTable(spark, f"{folder}/table", schema)
 
     is_live = F.col("hour_at") >= wall_clock(live_from)
-    history = metric_values(keyed_facts(read_table(spark, location, "zone_hourly")).where(~is_live), SLOT)
+    past = keyed_facts(read_table(spark, history_location or location, "zone_hourly")).where(~is_live)
+    history = metric_values(past, SLOT)
     ranges = history.groupBy(*SLOT, "metric").agg(
         F.avg("metric_value").alias("typical"),
         F.min("metric_value").alias("lowest"),

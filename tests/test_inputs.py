@@ -9,12 +9,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from citytide.plans.exports.arrivals import arrival_board_export
 from citytide.plans.exports.profile import zone_profile_export
 from citytide.plans.exports.refresh import full_refresh
 from citytide.plans.quality.inputs import input_table_check
+from citytide.plans.steps.board import join_run_rows
 from citytide.sources.schemas import EXPORT_INPUTS
-from citytide.sources.tables import CatalogSchema, InputError, checked_table, read_table
+from citytide.sources.tables import CatalogSchema, InputError, checked_table, read_table, stream_table
 from citytide.sources.workspace import CHECKPOINT_SETTING, shared_root
+from citytide.streaming.arrivals import stream_arrival_ingest
 from citytide.streaming.buses import stream_bus_trips
 from tests.support import assert_matches_sql, rows_of
 
@@ -41,6 +44,23 @@ def test_jobs_read_the_same_from_a_catalog_as_from_files(spark, rough):
     assert_matches_sql(zone_profile_export, zone_profile_export(spark, location), rough)
 
 
+def test_jobs_take_frames_in_place_of_tables(spark, rough):
+    frames = {table: read_table(spark, rough, table).withColumn("extra", F.lit(1)) for table in EXPORT_INPUTS}
+    assert_matches_sql(input_table_check, input_table_check(spark, frames), rough)
+    live = {"bus_positions": stream_table(spark, rough, "bus_positions")}
+    assert_matches_sql(stream_bus_trips, stream_bus_trips(spark, live), rough)
+    with pytest.raises(InputError, match="table bus_positions is missing"):
+        stream_bus_trips(spark, frames)
+
+
+def test_a_table_may_be_a_folder_of_date_partitions(spark, rough, tmp_path):
+    dated = read_table(spark, rough, "subway_arrivals").withColumn("day", F.to_date("event_at"))
+    dated.write.partitionBy("day").parquet(str(tmp_path / "subway_arrivals.parquet"))
+    assert_matches_sql(arrival_board_export, arrival_board_export(spark, str(tmp_path), date_column="day"), rough)
+    for job in (join_run_rows, stream_arrival_ingest):
+        assert_matches_sql(job, job(spark, str(tmp_path)), rough)
+
+
 @pytest.mark.parametrize("job", [input_table_check, full_refresh])
 def test_a_missing_table_is_named(spark, altered, job):
     with pytest.raises(InputError, match="table zone_dim is missing"):

@@ -102,9 +102,9 @@ def test_k_means_finds_a_rare_far_group_beside_a_heap_of_copies(spark):
 
 
 def test_days_of_one_shape_share_a_kind_whatever_their_level(spark, tables):
-    days = {"a": [0.25, 0.5] * 12, "b": [0.5] * 24, "c": [0.5, 0.75] * 12}
+    days = {"a": [0.25, 0.5] * 12, "b": [0.5] * 24, "c": [0.5, 0.75] * 12, "d": [0.1] * 24}
     kinds = zone_day_shape_clusters(spark, tables(zone_hourly=days_as_facts(days)))
-    assert_same_rows(kinds, [("a", 0, 0.0), ("b", 1, 0.0), ("c", 0, 0.0)])
+    assert_same_rows(kinds, [("a", 0, 0.0), ("b", 1, 0.0), ("c", 0, 0.0), ("d", 1, 0.0)])
 
 
 def test_principal_shapes_are_the_leading_eigenvectors(spark, city):

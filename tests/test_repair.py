@@ -36,7 +36,7 @@ def test_each_kind_of_fault(spark, tables, tmp_path):
     expected = {**dict.fromkeys(texts, 1), "7,1": 0.96, "bow tie": 2, "island": 0.04, None: 0.96}
     assert {code: plane.area(text) for code, text, _ in repaired} == pytest.approx(expected)
     assert len(repaired) == len(expected) and [code for code, _, is_gap in repaired if is_gap] == [None]
-    assert_valid(spark, str(tmp_path))
+    assert_valid(spark, f"{tmp_path}/repaired")
 
 
 def test_a_heap_of_tangled_shapes_keeps_its_ground_and_loses_its_overlaps(spark, tables, tmp_path):
@@ -52,7 +52,7 @@ def test_a_heap_of_tangled_shapes_keeps_its_ground_and_loses_its_overlaps(spark,
     was_claimed, owners = sum(claims.values()) > 0, sum(holds for _, holds in owned)
     assert owners.max() == 1 and owners[was_claimed].min() == 1
     assert all(claims[code][holds & was_claimed].all() for code, holds in owned if code)
-    assert_valid(spark, str(tmp_path))
+    assert_valid(spark, f"{tmp_path}/repaired")
 
 
 def test_a_whole_town(spark, city, tmp_path):
@@ -60,7 +60,7 @@ def test_a_whole_town(spark, city, tmp_path):
     drawn = "SELECT DISTINCT admin_dong_code FROM zone_boundaries WHERE boundary_wkt ILIKE '%polygon%(%'"
     once_each = {code: 1 for (code,) in query(city, drawn).fetchall() if code}
     assert Counter(code for code, _ in repaired if code) == once_each
-    assert_valid(spark, str(tmp_path))
+    assert_valid(spark, f"{tmp_path}/repaired")
 
     corners = np.array([point for _, text in repaired for ring in plane.rings_of(text) for point in ring])
     points = np.random.default_rng(9).uniform(*np.quantile(corners, [0.2, 0.8], axis=0), (5000, 2))
