@@ -1,15 +1,28 @@
-"""Joins on keys in which null is a value like any other."""
+"""Joins that Spark has no single call for."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from citytide.sources.workspace import scratch_table
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which null matches null; the keys appear once, as the left side has them."""
     renamed = {key: f"_right_{key}" for key in keys}
     same = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Add the aggregates of its group to every row; a row with a null key gets nulls. ``rows`` are read twice.
+
+    A window would send a hot group to one task, and so would a join straight onto the aggregation, which adaptive
+    execution does not split. Written to a table first, the totals are broadcast if small and join with skew handling
+    if not.
+    """
+    totals = scratch_table(rows.groupBy(*keys).agg(*aggregates), "group-totals")
+    return rows.join(totals, list(keys), "left")

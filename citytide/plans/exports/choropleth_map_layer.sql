@@ -1,5 +1,7 @@
 WITH {{facts}}, {{published_levels}},
-zones AS (SELECT DISTINCT admin_dong_code AS code FROM zone_boundaries WHERE code IS NOT NULL AND boundary_wkt IS NOT NULL),
+zones AS (
+    SELECT DISTINCT admin_dong_code AS code FROM zone_boundaries WHERE code IS NOT NULL AND boundary_wkt IS NOT NULL
+),
 cells AS (
     SELECT *, unnest(range(24))::INT AS hour_of_day
     FROM (SELECT code, unnest(['parking', 'bus', 'subway']) AS metric FROM zones)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytide.functions.numbers import rounded_coordinates
+from citytide.operators.joins import with_group_totals
 from citytide.operators.ordering import running_total
 from citytide.operators.shapes import usable_shapes, zone_feature
 from citytide.plans.exports.boundary import FEATURE_COLLECTION
@@ -94,8 +95,7 @@ def zone_tile_export(
     documents = _tile_documents(covered, features, part_bytes).sortWithinPartitions(*TILE, "part")
     write_table(documents, f"{output_folder(spark, out_dir, 'tiles')}/zone_tiles", "zoom")
 
-    zones = covered.select(*TILE, "code").distinct()
-    return zones.join(zones.groupBy(*TILE).agg(F.count("*").alias("zones_in_tile")), list(TILE))
+    return with_group_totals(covered.select(*TILE, "code").distinct(), TILE, F.count("*").alias("zones_in_tile"))
 
 
 def read_tile(spark: SparkSession, out_dir: str, zoom: int, tile_x: int, tile_y: int) -> DataFrame:

@@ -12,4 +12,6 @@ all_edges AS MATERIALIZED (
     FROM (SELECT * EXCLUDE (r), unnest(r) AS a, unnest(list_append(r[2:], r[1])) AS b FROM rings)
 ),
 edges AS (SELECT * FROM all_edges WHERE code IS NOT NULL),
-segments AS (SELECT DISTINCT code, low[1] AS x1, low[2] AS y1, high[1] AS x2, high[2] AS y2 FROM edges WHERE low != high)
+segments AS (
+    SELECT DISTINCT code, low[1] AS x1, low[2] AS y1, high[1] AS x2, high[2] AS y2 FROM edges WHERE low != high
+)

@@ -1 +1,2 @@
-'Feature' AS type, struct_pack(code, name, gu) AS properties, {'type': geometry_type, 'coordinates': coordinates} AS geometry
+'Feature' AS type, struct_pack(code, name, gu) AS properties,
+{'type': geometry_type, 'coordinates': coordinates} AS geometry

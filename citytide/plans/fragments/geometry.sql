@@ -3,7 +3,8 @@ spelled AS (
            regexp_replace(trim(regexp_replace(upper(boundary_wkt), '\s+', ' ', 'g')), ' ?([(),]) ?', '\1', 'g') AS tidy,
            regexp_extract(tidy, '^[A-Z]+') AS keyword,
            -- The outline has p for every position and l for every list of positions.
-           regexp_replace(tidy, '[-+]?(\d+\.?\d*|\.\d+)(E[-+]?\d+)? [-+]?(\d+\.?\d*|\.\d+)(E[-+]?\d+)?', 'p', 'g') AS dots,
+           regexp_replace(tidy, '[-+]?(\d+\.?\d*|\.\d+)(E[-+]?\d+)? [-+]?(\d+\.?\d*|\.\d+)(E[-+]?\d+)?', 'p', 'g')
+               AS dots,
            regexp_replace(dots, '\(p(,p)*\)', 'l', 'g') AS outline,
            trim(regexp_extract(tidy, '\(.*'), '()') AS body
     FROM zone_boundaries

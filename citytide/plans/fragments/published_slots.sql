@@ -6,7 +6,8 @@ published_slots AS (
 ),
 all_slots AS (
     SELECT code, hour_of_day, parking, bus, subway,
-           coalesce(parking_obs, 0) AS parking_obs, coalesce(bus_obs, 0) AS bus_obs, coalesce(subway_obs, 0) AS subway_obs
+           coalesce(parking_obs, 0) AS parking_obs, coalesce(bus_obs, 0) AS bus_obs,
+           coalesce(subway_obs, 0) AS subway_obs
     FROM (SELECT code, unnest(range(24))::INT AS hour_of_day FROM (SELECT DISTINCT code FROM facts))
     LEFT JOIN published_slots USING (code, hour_of_day)
 )

@@ -1,5 +1,7 @@
 WITH RECURSIVE {{facts}}, {{neighbours}},
-crowded AS MATERIALIZED (SELECT hour_of_day, code FROM facts SEMI JOIN zones USING (code) GROUP BY ALL HAVING avg(bus) >= 3.5),
+crowded AS MATERIALIZED (
+    SELECT hour_of_day, code FROM facts SEMI JOIN zones USING (code) GROUP BY ALL HAVING avg(bus) >= 3.5
+),
 reach(hour_of_day, code, other) AS (
     SELECT hour_of_day, code, code FROM crowded
     UNION

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from citytide.operators import shapes
 from citytide.operators.components import with_component
+from citytide.operators.joins import with_group_totals
 from citytide.operators.ordering import number_rows
 from citytide.operators.paths import nearest_sources
 from citytide.operators.profiles import HOURS_OF_DAY, METRICS, SLOT, by_metric, keyed_facts, per_metric, slot_means
@@ -39,8 +40,9 @@ def crowded_zone_clusters(spark: SparkSession, location: Location, crowded_from:
         .selectExpr("node_a AS a", "node_b AS b")
     )
     members = checkpoint(with_component(nodes, checkpoint(edges)))
-    clusters = members.groupBy("component").agg(F.min("code").alias("cluster_code"), F.count("*").alias("cluster_size"))
-    return members.join(clusters, "component").select("hour_of_day", "code", "cluster_code", "cluster_size")
+    cluster = [F.min("code").alias("cluster_code"), F.count("*").alias("cluster_size")]
+    clustered = with_group_totals(members, ["component"], *cluster)
+    return clustered.select("hour_of_day", "code", "cluster_code", "cluster_size")
 
 
 def nearest_covered_zone(spark: SparkSession, location: Location) -> DataFrame:

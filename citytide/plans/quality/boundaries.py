@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from citytide.functions.wkt import AREA_TYPES
 from citytide.operators import shapes
 from citytide.operators.crossings import OTHER_SEGMENT, crossing_pairs
+from citytide.operators.joins import with_group_totals
 from citytide.operators.shapes import SEGMENT
 from citytide.sources.sinks import write_table
 from citytide.sources.tables import Location, read_table
@@ -50,8 +51,8 @@ def boundary_validation(spark: SparkSession, location: Location, out_dir: str |
     rows = read_table(spark, location, "zone_boundaries").selectExpr(
         "admin_dong_code AS code", "dong", "sigungu", "boundary_wkt AS wkt", "unhex(md5(boundary_wkt)) AS text_id"
     )
-    sizes = rows.where("code IS NOT NULL").groupBy("code").agg(F.count("*").alias("rows_with_code"))
-    judged = rows.join(_faulty_texts(rows), "text_id", "left").join(sizes.where("rows_with_code > 1"), "code", "left")
+    counted = with_group_totals(rows, ["code"], F.count("*").alias("rows_with_code"))
+    judged = counted.join(_faulty_texts(rows), "text_id", "left")
     judged = checkpoint(judged.selectExpr("code", "dong", "sigungu", "wkt AS boundary_wkt", f"{_STATUS} AS status"))
 
     folder = output_folder(spark, out_dir, "validation")

@@ -1,6 +1,6 @@
 WITH runs AS (
-    SELECT dag_run_id, sum(copies)::BIGINT AS row_count, count(*) AS distinct_rows, list_distinct(list(statn_nm)) AS names,
-           min(event_at) AS first_event, max(event_at) AS last_event
+    SELECT dag_run_id, sum(copies)::BIGINT AS row_count, count(*) AS distinct_rows,
+           list_distinct(list(statn_nm)) AS names, min(event_at) AS first_event, max(event_at) AS last_event
     FROM (SELECT *, count(*) AS copies FROM subway_arrivals WHERE dag_run_id IS NOT NULL GROUP BY ALL)
     GROUP BY dag_run_id
     HAVING last_event IS NOT NULL

@@ -5,9 +5,12 @@ WITH entries AS (
     WHERE statn_nm IS NOT NULL AND dag_run_id IS NOT NULL AND event_at IS NOT NULL
     GROUP BY ALL
 ),
-boards AS (SELECT station, dag_run_id, max(shown_at) AS shown_at, list(entry ORDER BY entry) AS board FROM entries GROUP BY ALL),
+boards AS (
+    SELECT station, dag_run_id, max(shown_at) AS shown_at, list(entry ORDER BY entry) AS board FROM entries GROUP BY ALL
+),
 changes AS (
-    SELECT *, board IS DISTINCT FROM lag(board) OVER (PARTITION BY station ORDER BY shown_at, dag_run_id) AS is_new FROM boards
+    SELECT *, board IS DISTINCT FROM lag(board) OVER (PARTITION BY station ORDER BY shown_at, dag_run_id) AS is_new
+    FROM boards
 ),
 streaks AS (SELECT *, sum(is_new::INT) OVER (PARTITION BY station ORDER BY shown_at, dag_run_id) AS streak FROM changes)
 SELECT station, first(dag_run_id ORDER BY shown_at, dag_run_id) AS first_run,

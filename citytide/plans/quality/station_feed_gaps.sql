@@ -1,4 +1,6 @@
-WITH run_ends AS (SELECT max(event_at) AS ended_at FROM subway_arrivals WHERE dag_run_id IS NOT NULL GROUP BY dag_run_id),
+WITH run_ends AS (
+    SELECT max(event_at) AS ended_at FROM subway_arrivals WHERE dag_run_id IS NOT NULL GROUP BY dag_run_id
+),
 gaps AS (
     SELECT statn_nm AS station, lag(event_at) OVER (PARTITION BY statn_nm ORDER BY event_at) AS silent_from,
            event_at AS silent_until

@@ -2,7 +2,9 @@ WITH {{edges}}, places AS (SELECT DISTINCT lon, lat FROM bus_positions), {{locat
 kept AS (
     SELECT * FROM bus_positions JOIN located USING (lon, lat)
     WHERE event_at IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY vehicle_id, event_at ORDER BY lon DESC, lat DESC, congestion DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY vehicle_id, event_at ORDER BY lon DESC, lat DESC, congestion DESC NULLS LAST
+    ) = 1
 ),
 steps AS (
     SELECT *, lag(code) OVER trip AS from_code, lag(event_at) OVER trip AS left_at

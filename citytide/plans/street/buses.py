@@ -7,11 +7,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citytide.functions.places import HAS_PLACE, metres_to
+from citytide.functions.times import MICROSECOND, SECOND, elapsed
 from citytide.operators.containment import ShapeIndex
 from citytide.operators.ordering import with_previous
 from citytide.operators.readings import CONGESTION_LEVEL, TRIP_PAUSE
 from citytide.sources.tables import Location, read_table
 
+# No city bus is faster, so a quicker step is a fault of its position.
+TOP_SPEED_KMH = 120
+
 
 def bus_position_zones(spark: SparkSession, location: Location) -> DataFrame:
     """Every bus report, repeats included, with the ``code`` of the zone that it lies in."""
@@ -38,3 +43,27 @@ def bus_zone_flows(spark: SparkSession, location: Location, within: timedelta =
         F.count_distinct("vehicle_id").alias("vehicles"),
         F.expr(f"avg({CONGESTION_LEVEL}) AS mean_congestion"),
     )
+
+
+def zone_bus_speeds(spark: SparkSession, location: Location, within: timedelta = TRIP_PAUSE) -> DataFrame:
+    """How fast buses get along in each zone by hour of day, stops included, to show where and when roads are slow.
+
+    A step is the straight line between two successive reports of a bus, and counts for the zone in which it ends. The
+    speed is the total distance over the total time, so a short step weighs no more than it lasted.
+    """
+    reports = read_table(spark, location, "bus_positions").where(f"event_at IS NOT NULL AND {HAS_PLACE}")
+    fixes = reports.groupBy("vehicle_id", "event_at").agg(F.expr("max((lon, lat)) AS place"))
+    seconds = elapsed("previous.event_at", "event_at", MICROSECOND) / (SECOND // MICROSECOND)
+    steps = (
+        with_previous(fixes, ["vehicle_id"], "event_at", ["place"], sized_by=reports)
+        .select("vehicle_id", "event_at", "place.*", "previous")
+        .withColumns({"metres": metres_to("previous.place.lon", "previous.place.lat"), "seconds": seconds})
+        .where(f"seconds <= {within.total_seconds()} AND 3.6D * metres <= {TOP_SPEED_KMH} * seconds")
+        .drop("previous")
+    )
+    located = ShapeIndex.of_zones(read_table(spark, location, "zone_boundaries")).locate(steps).dropna(subset="code")
+    return located.groupBy("code", F.hour("event_at").alias("hour_of_day")).agg(
+        F.count("*").alias("steps"),
+        F.expr("sum(metres) / 1000 AS distance_km"),
+        F.expr("3.6D * sum(metres) / sum(seconds) AS speed_kmh"),
+    )

@@ -7,14 +7,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citytide.functions.places import EARTH_RADIUS_M, HAS_PLACE, metres_to
 from citytide.functions.times import HOUR, MICROSECOND, SECOND, period_number, period_start
 from citytide.operators.boards import DEFAULT_TARGET, LOOKBACK, Target, within_lookback
 from citytide.operators.ordering import with_previous
 from citytide.operators.readings import kept_readings, usable_readings
 from citytide.sources.tables import Location, read_table
 
-EARTH_RADIUS_M = 6_371_000
-
 # A place in metres from the centre of the earth. Cubes in this space need no special case for poles or the date line.
 _SPACE_AXES = {
     "cube_x": f"{EARTH_RADIUS_M} * cos(radians(lat)) * cos(radians(lon))",
@@ -22,13 +21,6 @@ _SPACE_AXES = {
     "cube_z": f"{EARTH_RADIUS_M} * sin(radians(lat))",
 }
 
-# Feeds send (0, 0) for a place that they do not know.
-_HAS_PLACE = "abs(lon) <= 180 AND abs(lat) <= 90 AND (lon != 0 OR lat != 0)"
-
-_HAVERSINE = f"""2D * {EARTH_RADIUS_M} * asin(least(1D, sqrt(
-    pow(sin(radians(lot_lat - lat) / 2), 2)
-    + cos(radians(lat)) * cos(radians(lot_lat)) * pow(sin(radians(lot_lon - lon) / 2), 2))))"""
-
 
 def parking_time_weighted_occupancy(
     spark: SparkSession, location: Location, holds_for: timedelta = LOOKBACK
@@ -60,14 +52,14 @@ def station_nearby_parking(
     Each car park is filed in one cube twice as wide as the walk, and a station looks into the eight around it.
     """
     reach = f"{walk_m + 1.0}D"
-    stations = read_table(spark, location, "subway_stations").where(_HAS_PLACE)
+    stations = read_table(spark, location, "subway_stations").where(HAS_PLACE)
     for cube, axis in _SPACE_AXES.items():
         around = f"sequence(floor(({axis} - {reach}) / (2 * {reach})), floor(({axis} + {reach}) / (2 * {reach})))"
         stations = stations.withColumn(cube, F.explode(F.expr(around)))
     cubes = [f"floor({axis} / (2 * {reach})) AS {cube}" for cube, axis in _SPACE_AXES.items()]
-    lots = read_table(spark, location, "parking_lots").where(_HAS_PLACE)
+    lots = read_table(spark, location, "parking_lots").where(HAS_PLACE)
     pairs = stations.join(lots.selectExpr("lot_id", "lon AS lot_lon", "lat AS lot_lat", *cubes), list(_SPACE_AXES))
-    pairs = pairs.withColumn("distance_m", F.expr(_HAVERSINE)).where(F.col("distance_m") <= walk_m)
+    pairs = pairs.withColumn("distance_m", metres_to("lot_lon", "lot_lat")).where(F.col("distance_m") <= walk_m)
 
     recent = usable_readings(within_lookback(read_table(spark, location, "parking_readings"), target))
     newest = recent.groupBy("lot_id").agg(F.expr("max((event_at, parked_cars, total_spaces)) AS reading"))

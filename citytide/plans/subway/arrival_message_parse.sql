@@ -15,7 +15,8 @@ SELECT msg,
            ELSE 'other'
        END AS kind,
        CASE kind WHEN 'countdown' THEN
-           60 * ('0' || regexp_extract(said, '(\d{1,4})분', 1))::INT + ('0' || regexp_extract(said, '(\d{1,4})초', 1))::INT
+           60 * ('0' || regexp_extract(said, '(\d{1,4})분', 1))::INT
+           + ('0' || regexp_extract(said, '(\d{1,4})초', 1))::INT
        END AS eta_s,
        CASE kind
            WHEN 'stops_away' THEN try_cast(regexp_extract(said, '\d+') AS INT)

@@ -9,6 +9,7 @@ from citytide.functions.arrivals import PLAUSIBLE_COUNTDOWN, heading, message_fi
 from citytide.functions.barriers import once
 from citytide.functions.times import DAY, SECOND, period_number, period_start
 from citytide.operators.components import with_component
+from citytide.operators.joins import with_group_totals
 from citytide.operators.ordering import number_rows
 from citytide.plans.subway.service import SERVICE_DAY_START
 from citytide.sources.tables import Location, read_table
@@ -117,8 +118,9 @@ def train_journey_linking(spark: SparkSession, location: Location) -> DataFrame:
     # Numbering by route and time gives the calls of a journey nearby numbers, which keeps them in one block of nodes.
     calls = number_rows(checkpoint(calls), [*ROUTE, "arrival", "station", "next_station"], "node")
     hops = checkpoint(_hops(calls))
-    usual = hops.groupBy(*ROUTE, "place").agg(F.median("hop_s").alias("usual_s"))  # a few hundred different values
-    losses = hops.join(usual, [*ROUTE, "place"]).selectExpr("b AS node", "hop_s", "hop_s - usual_s AS lost_s")
+    usual = F.median("hop_s").alias("usual_s")  # of a few hundred different values at most
+    losses = with_group_totals(hops, [*ROUTE, "place"], usual)
+    losses = losses.selectExpr("b AS node", "hop_s", "hop_s - usual_s AS lost_s")
 
     # Every hop takes time and a journey ends with its service day, so this window is short.
     journey = Window.partitionBy("component").orderBy("node")

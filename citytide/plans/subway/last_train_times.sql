@@ -8,4 +8,6 @@ SELECT service_date, statn_nm AS station, subway_id, updn_line, count(*) OVER ni
        coalesce(terminal_statn_nm, '') AS dest
 FROM reports
 WINDOW night AS (PARTITION BY service_date, statn_nm, subway_id, updn_line)
-QUALIFY row_number() OVER (night ORDER BY event_at DESC, barvl_dt_sec DESC NULLS LAST, terminal_statn_nm DESC NULLS LAST) = 1
+QUALIFY row_number() OVER (
+    night ORDER BY event_at DESC, barvl_dt_sec DESC NULLS LAST, terminal_statn_nm DESC NULLS LAST
+) = 1

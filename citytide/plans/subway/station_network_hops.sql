@@ -12,7 +12,9 @@ walks(origin, station, hops) AS (
     SELECT origin, b, hops + 1 FROM walks JOIN links ON a = station WHERE hops < (SELECT count(*) FROM stations)
 ),
 reached AS (SELECT origin, station, min(hops) AS hops FROM walks GROUP BY ALL),
-approaches AS (SELECT origin, b AS station, hops + 1 AS hops, min(a) AS via FROM reached JOIN links ON a = station GROUP BY ALL)
+approaches AS (
+    SELECT origin, b AS station, hops + 1 AS hops, min(a) AS via FROM reached JOIN links ON a = station GROUP BY ALL
+)
 SELECT origin, station, hops, via
 FROM (SELECT unnest((SELECT list(origin) FROM origins)) AS origin, station FROM stations)
 LEFT JOIN reached USING (origin, station)

@@ -14,7 +14,7 @@ from citytide.sources.schemas import COLUMNS, schema_of
 from citytide.sources.sinks import replace_partitions
 from citytide.sources.stored import StoredTable
 from citytide.sources.tables import Location, read_table
-from citytide.sources.workspace import output_folder
+from citytide.sources.workspace import output_folder, scratch_table
 
 ZONE_HOUR = ["admin_dong_code", "hour_at"]
 
@@ -82,7 +82,7 @@ class RevisedHourly:
         """Insert, replace and withdraw zone hours. Only the dates that the revisions touch are rewritten."""
 
         def merged(stored: DataFrame, offered: DataFrame) -> DataFrame:
-            revised = offered.select(*ZONE_HOUR).distinct()
+            revised = scratch_table(offered.select(*ZONE_HOUR).distinct(), "revised-hours")
             untouched = stored.where("revision_id IS NULL").join(revised, ZONE_HOUR, "left_anti")
             ranking = F.struct("revised_at", "revision_id", *METRICS.values(), "is_retracted")
             contest = stored.where("revision_id IS NOT NULL").unionByName(offered).groupBy(*ZONE_HOUR)

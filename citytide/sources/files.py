@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from contextlib import closing
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
 
 
@@ -54,18 +55,23 @@ class Files:
             self._copy(source, sink, keep_bytes)
             sink.write(ending.encode())
 
-    def can_splice(self, path: str) -> bool:
-        return self._system.hasPathCapability(self._path(path), "fs.capability.paths.concat")
+    def splice(self, sources: Sequence[str], target: str) -> bool:
+        """Have the file system join files of one folder, as HDFS does without moving data. False if it cannot."""
+        if not self._system.hasPathCapability(self._path(target), "fs.capability.paths.concat"):
+            return False
+        self.write_text(target, "")
+        try:
+            self._system.concat(self._path(target), self._array(self._path, [self._path(path) for path in sources]))
+        except IllegalArgumentException:
+            return False  # HDFS refuses this inside an encryption zone
+        return True
 
     def concatenate(self, sources: Sequence[str], target: str) -> None:
-        """Join files of one folder into a new one. HDFS splices their blocks and moves no data; a store that cannot
-        has them streamed through a small buffer."""
-        splice = self.can_splice(target)
-        with closing(self._system.create(self._path(target), False)) as sink:
-            for source in [] if splice else sources:
-                self._copy(source, sink, self.size(source))
-        if splice:
-            self._system.concat(self._path(target), self._array(self._path, [self._path(path) for path in sources]))
+        """Join files of one folder into a new one: by splicing, or else by streaming them through a small buffer."""
+        if not self.splice(sources, target):
+            with closing(self._system.create(self._path(target), True)) as sink:
+                for source in sources:
+                    self._copy(source, sink, self.size(source))
 
     def move_into_place(self, source: str, target: str) -> None:
         """Rename a finished file to ``target``, so that readers see either the file before it or this one."""

@@ -31,10 +31,11 @@ def state_changes(readings: DataFrame, earlier_alerts: DataFrame) -> DataFrame:
     no state has to be carried through the rows: a turn is a settling reading that differs from the one before it.
     """
     settling = kept_readings(readings).withColumn("new_state", F.expr(_STATE)).where("new_state IS NOT NULL")
-    linked = with_previous(settling, ["lot_id"], "event_at", ["new_state"], sized_by=readings)
-    starts = earlier_alerts.groupBy("lot_id").agg(F.max_by("new_state", "event_at").alias("start"))
-    turns = linked.where("NOT new_state <=> previous.new_state").join(starts, "lot_id", "left")
-    return turns.where("previous IS NOT NULL OR new_state != coalesce(start, 'open')").drop("previous", "start")
+    standing = earlier_alerts.groupBy("lot_id").agg(F.expr("max((event_at, new_state)) AS last"))
+    states = settling.unionByName(standing.select("lot_id", "last.*"), allowMissingColumns=True)
+    linked = with_previous(states, ["lot_id"], "event_at", ["new_state"], sized_by=readings)
+    turns = linked.where("parked_cars IS NOT NULL AND new_state != coalesce(previous.new_state, 'open')")
+    return turns.drop("previous")
 
 
 def stream_parking_alerts(

@@ -139,7 +139,8 @@ def test_a_bad_geometry_is_named_and_changes_no_file(spark, tables, site, job, t
 
 @pytest.mark.parametrize("can_splice", [True, False])
 def test_a_refresh_joins_the_work_of_many_tasks_in_order(spark, city, tmp_path, monkeypatch, can_splice):
-    monkeypatch.setattr(Files, "can_splice", lambda self, path: can_splice)
+    if not can_splice:
+        monkeypatch.setattr(Files, "splice", lambda self, sources, target: False)
     site = tmp_path / "not" / "yet there"
     with settings(spark, MANY_TASKS):
         report = {row.product: row for row in full_refresh(spark, city, str(site)).collect()}
@@ -166,6 +167,13 @@ def test_a_refresh_joins_the_work_of_many_tasks_in_order(spark, city, tmp_path,
     assert report["total"][1:6] == (None,) * 5
 
 
+def test_documents_are_replaced_on_a_file_system_that_is_not_the_local_one(spark, rough, site):
+    with settings(spark, {"fs.viewfs.mounttable.shared.link./web": site.parent.as_uri()}):
+        full_refresh(spark, rough, f"viewfs://shared/web/{site.name}")
+    assert all(read_script(site / name, variable) for name, variable in DOCUMENTS.items())
+    assert not list(site.glob("_staging*"))
+
+
 def test_an_arrivals_refresh_needs_and_touches_nothing_else(spark, tables, site, tmp_path_factory):
     full = tables(subway_arrivals=[arrival("r", at("18:00"))] * 2 + [arrival("r", at("19:01"), None)])
     alone = tmp_path_factory.mktemp("alone")
