@@ -52,8 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name, job in sorted(all_jobs().items()):
-            print(f"{name:33}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:33}{inspect.getdoc(job).splitlines()[0]}" for name, job in sorted(all_jobs().items())))
         return
 
     job = refresh if options.command == "refresh" else all_jobs()[options.job]

@@ -22,6 +22,9 @@ Step = str | int | None
 
 _LISTING = "_current.json"
 
+# How many small additions a partition may consist of.
+MAX_APPENDS = 64
+
 
 class StoredTable:
     """A table at ``path`` with one writer at a time.
@@ -67,8 +70,10 @@ class StoredTable:
         return self.read(self.partitions_of(rows))
 
     def append(self, step: Step, rows: DataFrame) -> None:
-        """Add rows as they are spread over their tasks, without a shuffle."""
+        """Add rows without a shuffle. A partition that has been added to many times is then rewritten in one piece."""
         self._write(step, self._placed(rows), set())
+        if scattered := [key for key, folders in self._state()["folders"].items() if len(folders) > MAX_APPENDS]:
+            self.replace(None, self.read(scattered), scattered)
 
     def replace(self, step: Step, rows: DataFrame, partitions: Iterable[str]) -> None:
         """Drop the present contents of ``partitions`` and add ``rows``, gathered into files of an even size."""

@@ -5,11 +5,18 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from citytide.sources.files import Files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a single-machine session may fall back on its own."""
@@ -49,4 +56,18 @@ def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
     """
     path = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
+    _short_lived.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block has written when it ends, so repeated work does not fill the folder."""
+    written: list[str] = []
+    outer = _short_lived.set(written)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for path in written:
+            Files(spark, path).remove_own(path)

@@ -28,7 +28,8 @@ def stream_arrival_ingest(
 ) -> DataFrame:
     """Land each different row of the feed exactly once, and quarantine those without a run, time or station.
 
-    A copy has the date of its original however late it comes, so a batch is checked only against the dates that it has.
+    A copy has the date and run of its original however late it comes, so a batch reads only the stored dates that it
+    has, and is compared only with the rows of its own runs.
     """
     folder = f"{output_folder(spark, out_dir, 'live')}/arrival_log"
     schema = schema_of("subway_arrivals")
@@ -39,7 +40,12 @@ def stream_arrival_ingest(
     def fold(rows: DataFrame, batch: int) -> None:
         quarantine.append(batch, rows.withColumn("reasons", reasons).where("reasons != ''"))
         accepted = rows.dropna(subset=list(REQUIRED.values()))
-        log.append(batch, null_safe_join(accepted.distinct(), log.read_around(accepted), rows.columns, "left_anti"))
+        fresh = accepted.distinct()
+        if dates := log.partitions_of(accepted):
+            runs = scratch_table(accepted.select("dag_run_id").distinct(), "runs")
+            known = log.read(dates).join(runs, "dag_run_id", "left_semi")
+            fresh = null_safe_join(fresh, known, rows.columns, "left_anti")
+        log.append(batch, fresh)
 
     run_stream(stream_table(spark, location, "subway_arrivals", pace.files_per_batch), fold, folder, pace)
     return log.read()

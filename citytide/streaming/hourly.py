@@ -61,7 +61,7 @@ def stream_hourly_vs_typical(
     """
     folder = f"{output_folder(spark, out_dir, 'live')}/hourly_vs_typical"
     schema = "code string, hour_at timestamp_ntz, metric string, metric_value double, typical double, verdict string"
-    verdicts = StoredTable(spark, f"{folder}/table", schema)
+    verdicts = StoredTable(spark, f"{folder}/table", schema, F.to_date("hour_at"))
 
     is_live = F.col("hour_at") >= wall_clock(live_from)
     past = keyed_facts(read_table(spark, history_location or location, "zone_hourly")).where(~is_live)

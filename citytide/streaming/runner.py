@@ -7,6 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from citytide.sources.workspace import short_lived_scratch
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -27,9 +29,14 @@ def run_stream(
     rows: DataFrame, fold: Callable[[DataFrame, int], None], folder: str, pace: Pace, output_mode: str = "append"
 ) -> None:
     """Pass each micro-batch of ``rows`` and its number to ``fold``, keeping the stream's progress in ``folder``."""
+
+    def fold_and_tidy(batch: DataFrame, number: int) -> None:
+        with short_lived_scratch(batch.sparkSession):
+            fold(batch, number)
+
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/progress")
-    query = writer.foreachBatch(fold).trigger(**trigger).start()
+    query = writer.foreachBatch(fold_and_tidy).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from citytide.plans.quality.inputs import input_table_check
 from citytide.plans.steps.board import join_run_rows
 from citytide.sources.schemas import EXPORT_INPUTS
 from citytide.sources.tables import CatalogSchema, InputError, checked_table, read_table, stream_table
-from citytide.sources.workspace import CHECKPOINT_SETTING, shared_root
+from citytide.sources.workspace import CHECKPOINT_SETTING, scratch_table, shared_root, short_lived_scratch
 from citytide.streaming.arrivals import stream_arrival_ingest
 from citytide.streaming.buses import stream_bus_trips
 from tests.support import assert_matches_sql, rows_of
@@ -92,6 +93,16 @@ def test_a_folder_name_may_have_spaces_and_other_scripts(spark, rough, tmp_path)
     assert_matches_sql(input_table_check, input_table_check(spark, folder), folder)
 
 
+def test_only_the_scratch_tables_of_a_block_go_with_it(spark):
+    def new_file() -> Path:
+        return Path(urlparse(scratch_table(spark.range(1), "test").inputFiles()[0]).path)
+
+    before = new_file()
+    with short_lived_scratch(spark):
+        within = new_file()
+    assert before.exists() and not within.exists() and new_file().exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_root(SimpleNamespace(sparkContext=context, conf={CHECKPOINT_SETTING: "/shared"})) == "/shared"

@@ -11,6 +11,7 @@ from citytide.plans.quality.boundaries import boundary_validation
 from citytide.plans.quality.hourly import hourly_validation
 from citytide.plans.upkeep.hourly_table import RevisedHourly, hourly_revision_merge, zone_hourly_build
 from citytide.plans.upkeep.profile_history import StoredProfile, profile_incremental_refresh, profile_trailing_week
+from citytide.sources import stored
 from citytide.sources.stored import StoredTable
 from citytide.sources.tables import read_table
 from tests.support import Stop, assert_matches_sql, assert_same_rows, at, fact, rows_of, stopping
@@ -59,7 +60,15 @@ def test_a_step_rewrites_only_its_partitions_and_a_run_removes_only_its_own_file
     assert earlier_files <= files and [path.parent.name for path in files - earlier_files] == ["part=0"] * 2
 
 
-def test_the_built_hourly_table_feeds_the_profile_export(spark, rough, tables, tmp_path):
+def test_many_small_additions_are_gathered_without_losing_or_repeating_any(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_APPENDS", 2)
+    table = StoredTable(spark, str(tmp_path), "id bigint", F.lit("one"))
+    for batch in (0, 1, 2, 2, 3):
+        table.append(batch, spark.range(batch, batch + 1))
+    assert rows_of(table.read()) == [(0,), (1,), (2,), (3,)] and len(table.read().inputFiles()) == 2
+
+
+def test_the_built_hourly_table_feeds_the_profile_export(spark, rough, tmp_path):
     zone_hourly_build(spark, rough, str(tmp_path))
     read_table(spark, rough, "zone_dim").write.parquet(str(tmp_path / "zone_dim.parquet"))
     profile = zone_profile_export(spark, str(tmp_path))
