@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from citytide.functions.arrivals import FEATURED_STATIONS
 from citytide.functions.times import as_wall_clock
 from citytide.jobs import all_jobs
+from citytide.plans.exports.arrivals import BoardOptions
 from citytide.plans.exports.refresh import refresh
 from citytide.session import cluster_session, local_session
 from citytide.sources.tables import CatalogSchema, Location
@@ -33,6 +34,7 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--out-dir", required=True, help="folder for profile.js, boundary.js and arrivals.js")
     publish.add_argument("--arrivals-only", action="store_true", help="leave the profile and the boundary as they are")
     publish.add_argument("--featured", nargs="*", default=FEATURED_STATIONS, metavar="STATION", help="listed first")
+    publish.add_argument("--date-column", help="the date column by which the arrival log is partitioned, if any")
 
     run = commands.add_parser("run", parents=[common], help="run any job")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
@@ -56,8 +58,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
 
     job = refresh if options.command == "refresh" else all_jobs()[options.job]
-    given = {name: getattr(options, name, None) for name in ("out_dir", "target", "arrivals_only", "featured")}
+    given = {name: getattr(options, name, None) for name in ("out_dir", "target", "arrivals_only")}
     given = {name: value for name, value in given.items() if value is not None}
+    if options.command == "refresh":
+        given["options"] = BoardOptions(options.featured, date_column=options.date_column)
     for name in given.keys() - inspect.signature(job).parameters.keys():
         parser.error(f"{job.__name__} takes no --{name.replace('_', '-')}")
 

@@ -5,13 +5,20 @@ The log is collected in runs. A board as of a target time is the whole run that
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citytide.functions.arrivals import FEATURED_STATIONS, RECORD_FIELDS, board_order, record_columns, station_order
+from citytide.functions.arrivals import (
+    FEATURED_STATIONS,
+    LINE_LABELS,
+    RECORD_FIELDS,
+    board_order,
+    record_columns,
+    station_order,
+)
 from citytide.functions.times import as_wall_clock, minute_text, next_period_number, period_number, wall_clock
 from citytide.operators.ordering import number_rows, running_total
 
@@ -62,9 +69,9 @@ def run_as_of(
     return arrivals.where(F.col("dag_run_id") == F.lit(newest.dag_run_id if newest else None))
 
 
-def display_rows(arrivals: DataFrame) -> DataFrame:
+def display_rows(arrivals: DataFrame, line_labels: Mapping[str, str] = LINE_LABELS) -> DataFrame:
     """Feed rows with their ``station`` and display fields, beside the raw values by which boards are sorted."""
-    shown = arrivals.withColumns({"station": F.col("statn_nm"), **record_columns()})
+    shown = arrivals.withColumns({"station": F.col("statn_nm"), **record_columns(line_labels)})
     return shown.select("dag_run_id", "event_at", "station", "subway_id", "updn_line", *RECORD_FIELDS)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citytide.operators.grid import CELL, cells_between, size_class, size_classes
-from citytide.operators.shapes import usable_shapes
+from citytide.operators.shapes import closed_polygons, mappable_boundaries
 from citytide.sources.workspace import checkpoint, scratch_table
 
 # The largest shapes of a grid are this many cells wide, which bounds the index rows per shape.
@@ -75,8 +75,9 @@ class ShapeIndex:
 
     @classmethod
     def of_zones(cls, boundaries: DataFrame) -> ShapeIndex:
-        """The index of all usable zone shapes, labelled by code."""
-        return cls(usable_shapes(boundaries).selectExpr("code AS label", f"{OUTLINE_EDGES} AS edges"))
+        """The index of all usable zone shapes. One that several codes have is indexed once, under the least."""
+        texts = mappable_boundaries(boundaries).groupBy("wkt").agg(F.min("code").alias("label"))
+        return cls(closed_polygons(texts).selectExpr("label", f"{OUTLINE_EDGES} AS edges"))
 
     def locate(self, points: DataFrame, name: str = "code") -> DataFrame:
         """Each different row of ``points`` with the least label of the shapes around its ``lon``, ``lat``, or null."""

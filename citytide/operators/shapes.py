@@ -44,13 +44,15 @@ def zone_feature() -> Column:
     return wkt.feature_json(F.struct("code", "name", "gu"), F.col("geometry_type"), F.col("coordinates"))
 
 
-def usable_shapes(boundaries: DataFrame, *carry: str) -> DataFrame:
-    """The different coded shapes that enclose something: readable polygons with points, all rings closed.
+def closed_polygons(rows: DataFrame) -> DataFrame:
+    """The rows whose ``wkt`` is a readable polygon or several, with points and all rings closed, and their geometry."""
+    encloses = F.col("geometry_type").isin(*wkt.AREA_TYPES) & F.expr(f"{HAS_POINTS} AND {RINGS_ARE_CLOSED}")
+    return with_geometry(rows).where(encloses)
 
-    Copies are dropped before any text is parsed. ``carry`` may name ``name`` and ``gu``.
-    """
-    shapes = with_geometry(mappable_boundaries(boundaries).select("code", *carry, "wkt").distinct())
-    return shapes.where(F.col("geometry_type").isin(*wkt.AREA_TYPES) & F.expr(f"{HAS_POINTS} AND {RINGS_ARE_CLOSED}"))
+
+def usable_shapes(boundaries: DataFrame, *carry: str) -> DataFrame:
+    """Each code's different :func:`closed_polygons`; copies are dropped unparsed. ``carry`` may be ``name``, ``gu``."""
+    return closed_polygons(mappable_boundaries(boundaries).select("code", *carry, "wkt").distinct())
 
 
 def one_shape_per_zone(boundaries: DataFrame) -> DataFrame:

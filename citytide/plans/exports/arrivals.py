@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from citytide.functions.arrivals import FEATURED_STATIONS, RECORD_FIELDS, station_order
+from citytide.functions.arrivals import FEATURED_STATIONS, LINE_LABELS, RECORD_FIELDS, station_order
 from citytide.functions.jsontext import Envelope, json_members, json_text
 from citytide.operators import boards
-from citytide.operators.boards import DEFAULT_TARGET, Target
+from citytide.operators.boards import DEFAULT_TARGET, LOOKBACK, Target
 from citytide.operators.joins import null_safe_join
 from citytide.operators.ordering import sort_evenly
 from citytide.sources.documents import Publication
@@ -24,9 +26,27 @@ ARRIVALS_FILE = "arrivals.js"
 ATTRIBUTION = "지하철 실시간 도착정보"
 
 
-def current_run(arrivals: DataFrame, target: Target, date_column: str | None) -> tuple[DataFrame, Row]:
+@dataclass(frozen=True)
+class BoardOptions:
+    """How the arrivals document is chosen and worded.
+
+    If the log is partitioned by the date of its events, name that ``date_column`` to search only the dates in reach.
+    """
+
+    featured: Sequence[str] = FEATURED_STATIONS
+    line_labels: Mapping[str, str] = field(default_factory=LINE_LABELS.copy)
+    attribution: str = ATTRIBUTION
+    lookback: timedelta = LOOKBACK
+    date_column: str | None = None
+
+
+USUAL_BOARDS = BoardOptions()
+
+
+def current_run(arrivals: DataFrame, target: Target, options: BoardOptions) -> tuple[DataFrame, Row]:
     """The display rows of the run that is shown at ``target``, read once, and their totals."""
-    shown = checkpoint(boards.display_rows(boards.run_as_of(arrivals, target, date_column=date_column)))
+    run = boards.run_as_of(arrivals, target, options.lookback, options.date_column)
+    shown = checkpoint(boards.display_rows(run, options.line_labels))
     return shown, boards.run_totals(shown, target).first()
 
 
@@ -35,9 +55,7 @@ def board_entries(shown: DataFrame, stations: DataFrame) -> DataFrame:
     return null_safe_join(boards.number_arrivals(shown), stations, ["station"])
 
 
-def add_arrivals(
-    publication: Publication, entries: DataFrame, totals: Row, featured: Sequence[str], attribution: str
-) -> int:
+def add_arrivals(publication: Publication, entries: DataFrame, totals: Row, options: BoardOptions) -> int:
     """Build the arrivals document from :func:`board_entries`, and return its size.
 
     No board is gathered into an array: its first train carries the text that opens it and its last the closing text.
@@ -49,8 +67,8 @@ def add_arrivals(
         json_text(train),
         F.when(F.col("arrival_pos") == F.col("trains"), "]}").otherwise(""),
     )
-    ordered = sort_evenly(entries, [*station_order(F.col("station"), featured), "arrival_pos"], totals.trains)
-    envelope = Envelope.around(source=attribution, snapshot_kst=totals.snapshot_kst, stations=[])
+    ordered = sort_evenly(entries, [*station_order(F.col("station"), options.featured), "arrival_pos"], totals.trains)
+    envelope = Envelope.around(source=options.attribution, snapshot_kst=totals.snapshot_kst, stations=[])
     return publication.add(ARRIVALS_FILE, envelope.assigned_to("ARRIVALS"), ordered.select(item))
 
 
@@ -59,18 +77,13 @@ def arrival_board_export(
     location: Location,
     out_dir: str | None = None,
     target: Target = DEFAULT_TARGET,
-    featured: Sequence[str] = FEATURED_STATIONS,
-    attribution: str = ATTRIBUTION,
-    date_column: str | None = None,
+    options: BoardOptions = USUAL_BOARDS,
 ) -> DataFrame:
-    """Publish ``arrivals.js`` with every station's board as of ``target``, and return one row per train shown.
-
-    If the log is partitioned by the date of its events, name that ``date_column`` to search only the dates in reach.
-    """
-    shown, totals = current_run(read_table(spark, location, "subway_arrivals", date_column), target, date_column)
-    entries = checkpoint(board_entries(shown, boards.number_stations(boards.station_totals(shown), featured)))
+    """Publish ``arrivals.js`` with every station's board as of ``target``, and return one row per train shown."""
+    shown, totals = current_run(read_table(spark, location, "subway_arrivals", options.date_column), target, options)
+    entries = checkpoint(board_entries(shown, boards.number_stations(boards.station_totals(shown), options.featured)))
     with Publication(spark, output_folder(spark, out_dir, "site")) as publication:
-        add_arrivals(publication, entries, totals, featured, attribution)
+        add_arrivals(publication, entries, totals, options)
     snapshot = F.lit(totals.snapshot_kst).alias("snapshot_kst")
     return entries.select("station_pos", "arrival_pos", "station", "received", snapshot, *RECORD_FIELDS)
 
@@ -78,13 +91,20 @@ def arrival_board_export(
 def arrival_board_archive(spark: SparkSession, location: Location, out_dir: str | None = None) -> DataFrame:
     """Store the board of every station in every run as the table ``board_archive``, and return it.
 
-    The files are sorted by run, so a filter on ``dag_run_id`` reads only the row groups that hold that run.
+    The one shuffle is by ranges of run and station. That spreads a large run over many tasks, and leaves each file with
+    a few adjacent runs, so :func:`read_archived_run` skips all other files by their statistics.
     """
-    in_runs = read_table(spark, location, "subway_arrivals").where("dag_run_id IS NOT NULL")
-    nested = boards.nested_boards(boards.display_rows(in_runs)).sortWithinPartitions("dag_run_id", "station")
+    shown = boards.display_rows(read_table(spark, location, "subway_arrivals").where("dag_run_id IS NOT NULL"))
+    board = ["dag_run_id", "station"]
+    nested = boards.nested_boards(shown.repartitionByRange(*board)).sortWithinPartitions(*board)
     return write_table(nested, f"{output_folder(spark, out_dir, 'archive')}/board_archive")
 
 
+def read_archived_run(spark: SparkSession, out_dir: str, run: str) -> DataFrame:
+    """The stored boards of one run."""
+    return spark.read.parquet(f"{out_dir}/board_archive").where(F.col("dag_run_id") == run)
+
+
 def arrival_records_json_export(spark: SparkSession, location: Location, out_dir: str | None = None) -> DataFrame:
     """Write the whole log as display records to the JSON lines folder ``arrival_records``, and read it back."""
     shown = boards.display_rows(read_table(spark, location, "subway_arrivals"))

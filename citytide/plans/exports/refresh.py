@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
@@ -10,11 +9,10 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from citytide.functions.arrivals import FEATURED_STATIONS
 from citytide.operators import boards
 from citytide.operators.boards import DEFAULT_TARGET, Target
 from citytide.operators.profiles import date_coverage
-from citytide.plans.exports.arrivals import ATTRIBUTION, add_arrivals, board_entries, current_run
+from citytide.plans.exports.arrivals import USUAL_BOARDS, BoardOptions, add_arrivals, board_entries, current_run
 from citytide.plans.exports.boundary import add_boundary, boundary_features, numbered_boundaries
 from citytide.plans.exports.profile import add_profile, zone_profiles
 from citytide.sources.documents import Publication
@@ -41,16 +39,13 @@ def refresh(
     out_dir: str | None = None,
     target: Target = DEFAULT_TARGET,
     arrivals_only: bool = False,
-    featured: Sequence[str] = FEATURED_STATIONS,
-    attribution: str = ATTRIBUTION,
-    date_column: str | None = None,
+    options: BoardOptions = USUAL_BOARDS,
     now: datetime | str | None = None,
 ) -> DataFrame:
     """Publish the profile, boundary and arrivals documents in ``out_dir``, or the arrivals alone.
 
     The documents are built side by side, and none replaces its predecessor until all are complete. The report has a
-    row per product, whose ``entities`` are its zones, features or stations, and one with the ``total`` size. The other
-    options are those of the single exports.
+    row per product, whose ``entities`` are its zones, features or stations, and one with the ``total`` size.
     """
     publication = Publication(spark, output_folder(spark, out_dir, "site"))
 
@@ -65,9 +60,10 @@ def refresh(
         return {"bytes": add_boundary(publication, boundary_features(numbered)), "entities": numbered.count()}
 
     def arrivals() -> dict:
-        shown, totals = current_run(checked_table(spark, location, "subway_arrivals", date_column), target, date_column)
+        log = checked_table(spark, location, "subway_arrivals", options.date_column)
+        shown, totals = current_run(log, target, options)
         entries = board_entries(shown, boards.station_totals(shown))
-        size = add_arrivals(publication, entries, totals, featured, attribution)
+        size = add_arrivals(publication, entries, totals, options)
         return {"bytes": size, "entities": totals.stations, **totals.asDict()}
 
     builders = [arrivals] if arrivals_only else [profile, boundary, arrivals]

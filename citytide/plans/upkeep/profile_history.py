@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citytide.functions.numbers import rounded
-from citytide.functions.times import wall_clock
+from citytide.functions.times import as_wall_clock, wall_clock
 from citytide.operators.profiles import (
     METRICS,
     SLOT,
@@ -38,9 +39,22 @@ class StoredProfile:
         # Any day's load touches every slot, so dividing the table would save nothing.
         self._table = StoredTable(spark, path, f"code string, hour_of_day int, {sums}, last_date date")
 
-    def add(self, load: str, hourly: DataFrame) -> None:
-        """Add the facts of a named load, unless it has been added before, if only by a run that then stopped."""
-        slots = keyed_facts(hourly).groupBy(*SLOT).agg(*totals(), F.to_date(F.max("hour_at")).alias("last_date"))
+    def add(self, hourly: DataFrame, start: datetime | str, end: datetime | str) -> None:
+        """Add the facts from ``start`` until before ``end`` as one load.
+
+        A load that has been added before, if only by a run that then stopped, is passed over. One that overlaps an
+        earlier load in part is refused, since it would count facts twice.
+        """
+        start, end = as_wall_clock(start), as_wall_clock(end)
+        load = f"{start}/{end}"
+        for earlier in set(self._table.loads()) - {load}:
+            earlier_start, earlier_end = map(as_wall_clock, earlier.split("/"))
+            if start < earlier_end and earlier_start < end:
+                raise ValueError(f"the load {load} overlaps the earlier load {earlier}")
+
+        facts = keyed_facts(hourly).where(F.col("hour_at") >= wall_clock(start))
+        slots = facts.where(F.col("hour_at") < wall_clock(end)).groupBy(*SLOT)
+        slots = slots.agg(*totals(), F.to_date(F.max("hour_at")).alias("last_date"))
         both = self._table.read().unionByName(slots).groupBy(*SLOT)
         added = both.agg(*added_totals(), F.max("last_date").alias("last_date"))
         self._table.replace(load, added, self._table.partitions())
@@ -59,11 +73,9 @@ def profile_incremental_refresh(
     """
     hourly = read_table(spark, location, "zone_hourly")
     profile = StoredProfile(spark, f"{output_folder(spark, out_dir, 'tables')}/profile_totals")
-    loads = list(pairwise([None, *boundaries, None]))
+    loads = list(pairwise([datetime.min, *boundaries, datetime.max]))
     for start, end in [*loads, loads[-1]]:
-        facts = hourly.where(F.col("hour_at") >= wall_clock(start)) if start else hourly
-        facts = facts.where(F.col("hour_at") < wall_clock(end)) if end else facts
-        profile.add(f"{start or ''}..{end or ''}", facts)
+        profile.add(hourly, start, end)
     return profile.read()
 
 

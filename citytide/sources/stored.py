@@ -46,6 +46,10 @@ class StoredTable:
         state = self._state()
         return step <= state["batch"] if isinstance(step, int) else step in state["loads"]
 
+    def loads(self) -> list[str]:
+        """The names of the loads that have taken effect."""
+        return self._state()["loads"]
+
     def partitions(self) -> list[str]:
         return sorted(self._state()["folders"])
 

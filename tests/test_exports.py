@@ -4,12 +4,19 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
-from citytide.plans.exports.arrivals import ATTRIBUTION, arrival_board_export, arrival_records_json_export
+from citytide.plans.exports.arrivals import (
+    ATTRIBUTION,
+    BoardOptions,
+    arrival_board_archive,
+    arrival_board_export,
+    arrival_records_json_export,
+    read_archived_run,
+)
 from citytide.plans.exports.boundary import boundary_geojson_export
 from citytide.plans.exports.profile import district_profile_documents, zone_profile_export
 from citytide.plans.exports.refresh import arrivals_only_refresh, full_refresh
@@ -104,10 +111,12 @@ def test_which_run_is_shown(spark, tables, site, events, shown):
     assert shown or document["snapshot_kst"] == "2026-07-13 18:25"
 
 
-def test_the_target_and_the_featured_stations_are_parameters(spark, tables):
-    rows = [arrival("morning", at("07:00"), station) for station in ("하늬벌", "가람", "나루")] + [arrival("r", at("18:00"))]
-    board = arrival_board_export(spark, tables(subway_arrivals=rows), target=at("07:30"), featured=["없음", "나루"])
-    assert rows_of(board, "station_pos", "station") == [(1, "나루"), (2, "가람"), (3, "하늬벌")]
+def test_the_target_and_the_wording_of_the_boards_are_parameters(spark, tables, site):
+    rows = [arrival("early", at("05:00"), name, "7") for name in ("하늬벌", "가람", "나루")] + [arrival("r", at("18:00"))]
+    options = BoardOptions(["없음", "나루"], {"7": "칠"}, "시험", timedelta(hours=3))
+    board = arrival_board_export(spark, tables(subway_arrivals=rows), str(site), at("07:30"), options)
+    assert rows_of(board, "station_pos", "station", "line") == [(1, "나루", "칠"), (2, "가람", "칠"), (3, "하늬벌", "칠")]
+    assert read_script(site / "arrivals.js", "ARRIVALS")["source"] == "시험"
 
 
 def test_boundary_document(spark, tables, site):
@@ -208,6 +217,15 @@ def test_district_documents_divide_the_profile(spark, city, site):
     assert sorted(seen) == list(whole["dongs"])
 
 
+def test_an_archived_run_lies_in_few_files(spark, city, tmp_path):
+    with settings(spark, MANY_TASKS):
+        boards = rows_of(arrival_board_archive(spark, city, str(tmp_path)))
+    run = boards[len(boards) // 2][0]
+    archived = read_archived_run(spark, str(tmp_path), run)
+    assert rows_of(archived) == [board for board in boards if board[0] == run]
+    assert len(set(rows_of(archived, "_metadata.file_name"))) <= 2 and len(archived.inputFiles()) == 12
+
+
 def test_json_records_are_compact_complete_and_replace_earlier_ones(spark, tables, tmp_path):
     arrival_records_json_export(spark, tables(subway_arrivals=[arrival("earlier", None)] * 3), str(tmp_path))
     folder = tables(subway_arrivals=[arrival(None, at("18:00:00.000007"), "가람\n😀")])

@@ -10,7 +10,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from citytide.plans.exports.arrivals import arrival_board_export
+from citytide.plans.exports.arrivals import BoardOptions, arrival_board_export
 from citytide.plans.exports.profile import zone_profile_export
 from citytide.plans.exports.refresh import full_refresh
 from citytide.plans.quality.inputs import input_table_check
@@ -57,7 +57,8 @@ def test_jobs_take_frames_in_place_of_tables(spark, rough):
 def test_a_table_may_be_a_folder_of_date_partitions(spark, rough, tmp_path):
     dated = read_table(spark, rough, "subway_arrivals").withColumn("day", F.to_date("event_at"))
     dated.write.partitionBy("day").parquet(str(tmp_path / "subway_arrivals.parquet"))
-    assert_matches_sql(arrival_board_export, arrival_board_export(spark, str(tmp_path), date_column="day"), rough)
+    board = arrival_board_export(spark, str(tmp_path), options=BoardOptions(date_column="day"))
+    assert_matches_sql(arrival_board_export, board, rough)
     for job in (join_run_rows, stream_arrival_ingest):
         assert_matches_sql(job, job(spark, str(tmp_path)), rough)
 

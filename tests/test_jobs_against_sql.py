@@ -14,11 +14,13 @@ STATED = [name for name, job in JOBS.items() if sql_path(job).exists()]
 UNSTATED = [name for name in JOBS if name not in STATED]
 
 # The paths that large data takes: hot groups are sliced, small partitions stay apart and no table fits a broadcast.
+# A join without a condition is an error.
 AS_IF_LARGE = {
     HOT_GROUP_SETTING: "3",
     "spark.sql.shuffle.partitions": "5",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.crossJoin.enabled": "false",
 }
 
 

@@ -39,10 +39,12 @@ def test_revisions_may_come_in_any_batches_and_twice(spark, rough, tmp_path):
     assert_matches_sql(hourly_revision_merge, table.read(), rough)
 
 
-def test_a_later_load_needs_no_earlier_facts(spark, tables, tmp_path):
-    for load, bus in [("monday", 3), ("tuesday", 4), ("monday", 5)]:
-        facts = read_table(spark, tables(zone_hourly=[fact("zone", at("08:00"), bus=bus)]), "zone_hourly")
-        StoredProfile(spark, str(tmp_path)).add(load, facts)
+def test_a_load_needs_no_earlier_facts_and_no_time_is_loaded_twice(spark, tables, tmp_path):
+    for day, bus in [(13, 3), (14, 4), (13, 5)]:
+        facts = read_table(spark, tables(zone_hourly=[fact("zone", at("00:00", day), bus=bus)]), "zone_hourly")
+        StoredProfile(spark, str(tmp_path)).add(facts, f"2026-07-{day}", at("00:00", day + 1))
+    with pytest.raises(ValueError, match="overlaps"):
+        StoredProfile(spark, str(tmp_path)).add(facts, "2026-07-12", "2026-07-14")
     assert rows_of(StoredProfile(spark, str(tmp_path)).read(), "bus", "bus_obs") == [(3.5, 2)]
 
 

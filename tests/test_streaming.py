@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from citytide.session import SETTINGS
 from citytide.sources.stored import read_stored
 from citytide.streaming.arrivals import stream_arrival_ingest, stream_latest_station_board, stream_station_hourly_wait
 from citytide.streaming.buses import stream_bus_trips, stream_route_crowding
@@ -18,7 +19,7 @@ from citytide.streaming.hourly import stream_hourly_vs_typical, stream_zone_prof
 from citytide.streaming.parking import stream_parking_alerts
 from citytide.streaming.runner import Pace
 from tests import rough_town
-from tests.support import arrival, arrow_table, assert_matches_sql, at, rows_of, stopping
+from tests.support import arrival, arrow_table, assert_matches_sql, at, rows_of, settings, stopping
 
 # Each job's table, and the position of the time in its rows.
 FEEDS = {
@@ -62,6 +63,16 @@ def test_late_rows_and_stops_change_nothing(spark, tmp_path, job):
     assert_matches_sql(job, run(), str(tmp_path))
 
 
+def test_the_profile_resumes_from_the_state_store_of_a_cluster(spark, tmp_path):
+    town, provider = rough_town.build(seed=12), "spark.sql.streaming.stateStore.providerClass"
+    deliver(tmp_path, "zone_dim", town["zone_dim"])
+    with settings(spark, {provider: SETTINGS[provider]}):
+        for half in (0, 1):
+            deliver(tmp_path, "zone_hourly", town["zone_hourly"][half::2])
+            profile = stream_zone_profile(spark, str(tmp_path), str(tmp_path))
+    assert_matches_sql(stream_zone_profile, profile, str(tmp_path))
+
+
 def test_incomplete_arrivals_are_quarantined_once_with_their_reasons(spark, tmp_path):
     rows = [arrival(None, None), arrival("r", at("08:00"), None), arrival("", at("08:00"))]
     deliver(tmp_path, "subway_arrivals", rows)
