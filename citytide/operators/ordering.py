@@ -91,17 +91,18 @@ def slice_hot_groups(
     compute, groups are counted in ``sized_by``: a cheaper frame with at least as many rows per key.
     """
     sizes = (rows if sized_by is None else sized_by).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    found = sizes.where(f"_rows > {_hot_limit(rows)}").orderBy(F.desc("_rows")).limit(MAX_HOT_GROUPS).collect()
-    if not found:
+    found = sizes.where(f"_rows > {_hot_limit(rows)}").orderBy(F.desc("_rows")).limit(MAX_HOT_GROUPS).toArrow()
+    if not found.num_rows:
         return rows.withColumn("_slice", F.lit(0)), None
 
-    tasks = _tasks_for(rows, sum(group["_rows"] for group in found))
+    tasks = _tasks_for(rows, sum(found["_rows"].to_pylist()))
     hot_keys = F.broadcast(rows.sparkSession.createDataFrame(found, sizes.schema).drop("_rows"))
     rows = rows if sized_by is None else checkpoint(rows)
     # A running number spreads tied rows over slices. Sorting each task's rows first makes it the same on a retry.
     hot = checkpoint(
         null_safe_join(rows, hot_keys, keys, "left_semi")
-        .sortWithinPartitions(*fingerprint(*rows.columns))
+        .withColumn("_tie", fingerprint(*rows.columns)[0])
+        .sortWithinPartitions("_tie")
         .withColumn("_tie", F.monotonically_increasing_id())
         .repartitionByRange(tasks, *keys, *order, "_tie")
         .select(*rows.columns, F.spark_partition_id().alias("_slice"))
