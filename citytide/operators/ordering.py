@@ -24,6 +24,9 @@ Order = Sequence[Column | str]
 HOT_GROUP_SETTING = "spark.citytide.hotGroupRows"
 HOT_GROUP_ROWS = 250_000
 
+# A group right at the limit is expected to show this many rows in the estimate, which makes it good to about 5%.
+_ROWS_TO_SPOT_A_GROUP = 400
+
 # Only the largest groups are cut, which bounds what is broadcast. Any other holds under a ten-thousandth of the rows
 # and gets the same result from a plain window.
 MAX_HOT_GROUPS = 10_000
@@ -82,6 +85,22 @@ def sort_evenly(rows: DataFrame, order: Order, count: int) -> DataFrame:
     return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order) if tasks else rows.orderBy(*order)
 
 
+def _find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, int]:
+    """The keys of the groups over the limit, ready to be broadcast, and about how many rows they have together.
+
+    Sizes are estimated, as Spark does for the ranges of a sort, which spares a shuffle of every key. The estimate only
+    decides how the work is divided: every row is processed, and the result is the same, on either side of the limit.
+    """
+    limit = _hot_limit(rows)
+    share = min(1.0, _ROWS_TO_SPOT_A_GROUP / limit)
+    sizes = rows.sample(share, seed=0).groupBy(*keys).agg(F.ceil(F.count("*") / share).alias("_rows"))
+    found = sizes.where(f"_rows > {limit}").orderBy(F.desc("_rows")).limit(MAX_HOT_GROUPS).toArrow()
+    if not found.num_rows:
+        return None, 0
+    hot_keys = rows.sparkSession.createDataFrame(found, sizes.schema).drop("_rows")
+    return F.broadcast(hot_keys), sum(found["_rows"].to_pylist())
+
+
 def slice_hot_groups(
     rows: DataFrame, keys: Sequence[str], order: Order, sized_by: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -90,13 +109,11 @@ def slice_hot_groups(
     Returns all rows, and the rows of the hot groups alone, or ``None`` if there are none. If ``rows`` are costly to
     compute, groups are counted in ``sized_by``: a cheaper frame with at least as many rows per key.
     """
-    sizes = (rows if sized_by is None else sized_by).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    found = sizes.where(f"_rows > {_hot_limit(rows)}").orderBy(F.desc("_rows")).limit(MAX_HOT_GROUPS).toArrow()
-    if not found.num_rows:
+    hot_keys, hot_rows = _find_hot_keys(rows if sized_by is None else sized_by, keys)
+    if hot_keys is None:
         return rows.withColumn("_slice", F.lit(0)), None
 
-    tasks = _tasks_for(rows, sum(found["_rows"].to_pylist()))
-    hot_keys = F.broadcast(rows.sparkSession.createDataFrame(found, sizes.schema).drop("_rows"))
+    tasks = _tasks_for(rows, hot_rows)
     rows = rows if sized_by is None else checkpoint(rows)
     # A running number spreads tied rows over slices. Sorting each task's rows first makes it the same on a retry.
     hot = checkpoint(

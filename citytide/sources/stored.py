@@ -26,6 +26,14 @@ _LISTING = "_current.json"
 MAX_APPENDS = 64
 
 
+def _gathered(placed: DataFrame) -> DataFrame:
+    """Bring each partition's rows together, in several tasks if they are many."""
+    if placed.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        return placed.hint("rebalance", "part")
+    # A stream with state runs without adaptive execution, on which rebalancing depends.
+    return placed.repartitionByRange("part", F.xxhash64(*placed.columns))
+
+
 class StoredTable:
     """A table at ``path`` with one writer at a time.
 
@@ -82,7 +90,7 @@ class StoredTable:
     def replace(self, step: Step, rows: DataFrame, partitions: Iterable[str]) -> None:
         """Drop the present contents of ``partitions`` and add ``rows``, gathered into files of an even size."""
         placed = self._placed(rows)
-        self._write(step, placed.hint("rebalance", "part") if self._is_divided else placed, set(partitions))
+        self._write(step, _gathered(placed) if self._is_divided else placed, set(partitions))
 
     def merge(self, step: Step, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored rows, changes)``; no others are read."""

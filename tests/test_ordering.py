@@ -60,6 +60,16 @@ def test_only_groups_over_the_limit_are_sliced(frame, hot_limit):
     assert cut == ({"hot", None} if hot_limit == 60 else set())
 
 
+def test_a_third_of_all_rows_as_copies_in_one_group_is_spread_evenly(spark):
+    rows = spark.range(0, 90_000, 1, 3).selectExpr("IF(id < 30000, 0, id DIV 10) AS key", "1 AS time")
+    with settings(spark, {ordering.HOT_GROUP_SETTING: "5000"}):
+        _, hot = ordering.slice_hot_groups(rows, ["key"], ["time"])
+        places = ordering.running_total(rows, ["key"], ["time"], F.lit(1)).where("key = 0")
+    sizes = [size for _, size in hot.groupBy("_slice").count().collect()]
+    assert sum(sizes) == 30_000 and max(sizes) < 6000
+    assert rows_of(places, "before", "total") == [(before, 30_000) for before in range(30_000)]
+
+
 def test_running_totals(frame, events):
     expected = [
         (*event, sum(other[2] for other in group[:index]), sum(other[2] for other in group))
