@@ -24,7 +24,9 @@ SETTINGS = {
 # On one machine a stream's state fits in memory, and small files keep every core busy only when they are cut finely.
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m",
+    # Every sort and aggregate of every task clears a whole page, which by default is far larger than its data.
+    "spark.buffer.pageSize": "2m",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.HDFSBackedStateStoreProvider",
     "spark.sql.files.openCostInBytes": "256k",
