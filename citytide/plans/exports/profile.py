@@ -12,7 +12,7 @@ from citytide.functions.times import minute_stamp
 from citytide.operators.profiles import METRICS, date_coverage, day_slots, dense_days, keyed_facts, published_means
 from citytide.operators.zones import with_district
 from citytide.sources.documents import Publication
-from citytide.sources.sinks import write_keyed_texts
+from citytide.sources.sinks import read_keyed_texts, write_keyed_texts
 from citytide.sources.tables import Location, read_table
 from citytide.sources.workspace import checkpoint, output_folder
 
@@ -82,3 +82,8 @@ def district_profile_documents(
     )
     write_keyed_texts(documents, f"{output_folder(spark, out_dir, 'site')}/district_profiles", "district", "document")
     return documents
+
+
+def read_district_document(spark: SparkSession, out_dir: str, district: str) -> DataFrame:
+    """The published ``document`` of one district. Its folder is named by the SHA-256 of the district's name."""
+    return read_keyed_texts(spark, f"{out_dir}/district_profiles", "district", district).toDF("document")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytide.functions.jsontext import JSON_OPTIONS, Envelope, json_text
@@ -38,10 +40,17 @@ def write_named_documents(rows: DataFrame, name: str, path: str) -> DataFrame:
 
 
 def write_keyed_texts(rows: DataFrame, path: str, key: str, text: str) -> None:
-    """Write one-line texts into a folder ``<key>=<value>`` per key, in place of any earlier output.
+    """Write one-line texts into a folder ``<key>_sha256=<digest>`` per key, in place of any earlier output.
 
-    Spark files the empty key under its default partition name.
+    A digest is a valid folder name whatever the key's length or script, and whatever the locale of the machine.
     """
+    folder = f"{key}_sha256"
     # Creating files takes longer than filling them, so the keys are spread over all tasks however short the texts are.
-    spread = rows.select(text, key).repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
-    spread.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(key).text(path)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = rows.select(text, F.sha2(key, 256).alias(folder)).repartition(tasks, folder)
+    spread.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(folder).text(path)
+
+
+def read_keyed_texts(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
+    """The texts that :func:`write_keyed_texts` has filed under one value of the key."""
+    return spark.read.text(f"{path}/{key}_sha256={hashlib.sha256(value.encode()).hexdigest()}", lineSep="\n")

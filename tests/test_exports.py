@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections import defaultdict
 from datetime import date, timedelta
@@ -18,7 +19,7 @@ from citytide.plans.exports.arrivals import (
     read_archived_run,
 )
 from citytide.plans.exports.boundary import boundary_geojson_export
-from citytide.plans.exports.profile import district_profile_documents, zone_profile_export
+from citytide.plans.exports.profile import district_profile_documents, read_district_document, zone_profile_export
 from citytide.plans.exports.refresh import arrivals_only_refresh, full_refresh
 from citytide.plans.exports.tiles import read_tile, zone_tile_export
 from citytide.plans.sql import sql_for
@@ -211,8 +212,9 @@ def test_district_documents_divide_the_profile(spark, city, site):
         assert document == {**whole, "dongs": own} and list(document["dongs"]) == sorted(own)
         counts = [count for zone in own.values() for day in zone["obs"].values() for count in day]
         assert (row.zones, row.filled_slots, row.observations) == (len(own), sum(map(bool, counts)), sum(counts))
-        (stored,) = (site / "district_profiles" / f"district={row.district or '__HIVE_DEFAULT_PARTITION__'}").glob("p*")
-        assert stored.read_text() == row.document + "\n"
+        folder = site / "district_profiles" / f"district_sha256={hashlib.sha256(row.district.encode()).hexdigest()}"
+        assert [stored.read_text() for stored in folder.glob("part-*")] == [row.document + "\n"]
+        assert rows_of(read_district_document(spark, str(site), row.district)) == [(row.document,)]
         seen += own
     assert sorted(seen) == list(whole["dongs"])
 
