@@ -14,16 +14,19 @@ from citytide.sources.workspace import scratch_table
 BLOCK_NODES = 2**16
 
 
+def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Given the least member of each index's set in ``roots``, the same after joining the sets of ``a`` and ``b``."""
+    while (roots[a] != roots[b]).any():
+        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
 def _merge_block(edges: pa.Table) -> pa.Table:
     """Label each node of a block with the least node that it reaches inside the block."""
     nodes, ends = np.unique(np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()]), return_inverse=True)
-    a, b = np.split(ends, 2)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    return pa.table({"node": nodes, "label": nodes[root]})
+    return pa.table({"node": nodes, "label": nodes[unite(np.arange(len(nodes)), *np.split(ends, 2))]})
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -45,6 +48,7 @@ def with_component(nodes: DataFrame, edges: DataFrame, block_nodes: int = BLOCK_
     numbers are resolved by that block's task, so numbering neighbours closely saves most of the work. What crosses
     blocks is contracted at random: each node merges into the member of its neighbourhood with the least hash, which
     removes a constant share of the nodes per pass however long the chains are (Bögeholz, Brand and Todor, 2020).
+    Once no more edges remain than a block has nodes, they are resolved as one last block.
     """
     in_block = F.expr(f"a DIV {block_nodes} = b DIV {block_nodes}")
     blocks = edges.where(in_block).withColumn("block", F.expr(f"a DIV {block_nodes}")).groupBy("block")
@@ -52,7 +56,11 @@ def with_component(nodes: DataFrame, edges: DataFrame, block_nodes: int = BLOCK_
     remaining = edges.where(~in_block)
     if not remaining.isEmpty():
         merges[0] = scratch_table(merges[0], "labels")
-        while not (remaining := _contract(remaining, merges[-1])).isEmpty():
+        while count := (remaining := _contract(remaining, merges[-1])).count():
+            if count <= block_nodes:
+                last = remaining.coalesce(1).groupBy().applyInArrow(_merge_block, "node bigint, label bigint")
+                merges.append(scratch_table(last, "labels"))
+                break
             around = remaining.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, near)")
             chosen = around.groupBy("node").agg(F.expr(f"min_by(near, xxhash64({len(merges)}, near)) AS label"))
             merges.append(scratch_table(chosen, "labels"))
