@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from citytide.functions.barriers import once
 from citytide.llm.arrays import pack, raw_bytes, run_starts, slices
 from citytide.llm.prefixes import COMMON_COUNT, Candidates, entry_type, prefix_entries, word_rarity
-from citytide.llm.tables import broadcast_if_few, id_and_text, staged
+from citytide.llm.tables import broadcast_if_few, carried, id_and_text, restored, staged
 from citytide.llm.tiles import compare_in_tiles, crowded_keys, sides
 from citytide.llm.words import split_lines, text_hashes
 from citytide.operators.ordering import number_rows
@@ -195,12 +195,12 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, sizes: JoinSizes = J
     return exact.union(_near_repeats(suspects, rarity, threshold, sizes.tile_rows))
 
 
-def _rewritten(docs: DataFrame, threshold: float, sizes: JoinSizes, *carried: Column) -> DataFrame:
+def _rewritten(docs: DataFrame, threshold: float, sizes: JoinSizes, *more: Column) -> DataFrame:
     removed = repeated_lines(docs, threshold, sizes).groupBy("doc_id", "text_hash")
     removed = removed.agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
     remaining = F.expr("transform(array_except(sequence(0, size(lines) - 1), removed), number -> lines[number])")
     return (
-        id_and_text(docs, *carried)
+        id_and_text(docs, *more)
         .withColumn("text_hash", F.xxhash64("text"))
         .join(removed, ["doc_id", "text_hash"], "left")
         .withColumn("lines", once(F.split("text", "\n")))
@@ -226,10 +226,8 @@ def dedup_lines(docs: DataFrame, threshold: float = 0.8, sizes: JoinSizes = Join
 
 def without_repeated_lines(docs: DataFrame, threshold: float = 0.8, sizes: JoinSizes = JoinSizes()) -> DataFrame:
     """``docs`` with the ``text`` that :func:`dedup_lines` leaves, and all other columns as they were."""
-    # The row travels as one struct, so that none of its columns can clash with those used on the way.
-    row = F.struct("*").withField("text", F.lit("")).alias("row")
-    rows = _rewritten(docs, threshold, sizes, row)
-    return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    rows = _rewritten(docs, threshold, sizes, *carried(docs))
+    return restored(rows, docs, text=F.col("text"))
 
 
 ship_with_tasks(__name__)

@@ -24,6 +24,16 @@ def id_and_text(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), *more)
 
 
+def carried(docs: DataFrame) -> list[Column]:
+    """All columns under numbered names, so that they can pass through an operator whatever they are called."""
+    return [F.col("`" + name.replace("`", "``") + "`").alias(f"_{number}") for number, name in enumerate(docs.columns)]
+
+
+def restored(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The :func:`carried` columns of ``docs`` under their own names again, apart from the ``changed`` ones."""
+    return rows.select(*(changed.get(name, F.col(f"_{number}")).alias(name) for number, name in enumerate(docs.columns)))
+
+
 def held_out() -> Column:
     """Whether a ``doc_id`` is in the fifth of the documents from which no model learns. A null id is."""
     return F.expr("coalesce(crc32(CAST(doc_id AS STRING)) % 5 = 0, true)")
