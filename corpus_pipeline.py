@@ -14,7 +14,7 @@ from citytide.llm.lines import without_repeated_lines
 from citytide.llm.mixing import mix_sources, repeating_weights
 from citytide.llm.packing import pack_documents
 from citytide.llm.simhash import simhash_groups
-from citytide.llm.tables import broadcast_if_few, held_out, read_corpus, staged
+from citytide.llm.tables import broadcast_if_few, carried, held_out, read_corpus, restored, staged
 from citytide.llm.words import WORD_PATTERN
 
 
@@ -58,8 +58,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     # Both keys are numbers, so that counting the decisions tells their size.
     keys = [F.xxhash64(F.col("doc_id").cast("bigint")).alias("document"), F.xxhash64("source").alias("origin")]
     mix = mix_sources(docs, repeating_weights(docs)).where("copies > 0").select(*keys, "copies")
-    rows = docs.select(*keys, F.struct("*").alias("row")).join(broadcast_if_few(staged(mix, "mix")), ["document", "origin"])
-    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    rows = docs.select(*keys, *carried(docs)).join(broadcast_if_few(staged(mix, "mix")), ["document", "origin"])
+    return restored(rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
