@@ -16,7 +16,7 @@ from citytide.plans.exports.arrivals import USUAL_BOARDS, BoardOptions, add_arri
 from citytide.plans.exports.boundary import add_boundary, boundary_features, numbered_boundaries
 from citytide.plans.exports.profile import add_profile, zone_profiles
 from citytide.sources.documents import Publication
-from citytide.sources.tables import Location, checked_table
+from citytide.sources.tables import Location, read_table
 from citytide.sources.workspace import checkpoint, output_folder
 
 _REPORT = pa.schema(
@@ -50,17 +50,17 @@ def refresh(
     publication = Publication(spark, output_folder(spark, out_dir, "site"))
 
     def profile() -> dict:
-        hourly = checked_table(spark, location, "zone_hourly")
+        hourly = read_table(spark, location, "zone_hourly")
         coverage = date_coverage(hourly).first().asDict()
-        profiles = checkpoint(zone_profiles(hourly, checked_table(spark, location, "zone_dim")))
+        profiles = checkpoint(zone_profiles(hourly, read_table(spark, location, "zone_dim")))
         return {"bytes": add_profile(publication, profiles, coverage, now), "entities": profiles.count(), **coverage}
 
     def boundary() -> dict:
-        numbered = numbered_boundaries(checked_table(spark, location, "zone_boundaries"))
+        numbered = numbered_boundaries(read_table(spark, location, "zone_boundaries"))
         return {"bytes": add_boundary(publication, boundary_features(numbered)), "entities": numbered.count()}
 
     def arrivals() -> dict:
-        log = checked_table(spark, location, "subway_arrivals", options.date_column)
+        log = read_table(spark, location, "subway_arrivals", options.date_column)
         shown, totals = current_run(log, target, options)
         entries = board_entries(shown, boards.station_totals(shown))
         size = add_arrivals(publication, entries, totals, options)

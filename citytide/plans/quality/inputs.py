@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytide.sources.schemas import COLUMNS, EXPORT_INPUTS
-from citytide.sources.tables import CatalogSchema, Location, checked_table, register_tables
+from citytide.sources.tables import CatalogSchema, Location, read_table, register_tables
 
 
 def _column_counts(rows: DataFrame, table: str) -> DataFrame:
@@ -37,12 +37,13 @@ def input_table_check(
     """Read the export inputs by name, and count the rows, nulls and different values of each declared column.
 
     Tables in a folder are first registered under ``catalog`` and ``schema``, or in a new schema if none is named. A
-    missing table or column raises an :class:`~citytide.sources.tables.InputError` that names it.
+    missing table or column raises an :class:`~citytide.sources.tables.InputError` that names it, and so does a table
+    that the schema already has at another place.
     """
     if not isinstance(location, (CatalogSchema, Mapping)):
         folder, location = location, CatalogSchema(catalog, schema or f"citytide_{uuid.uuid4().hex}")
         register_tables(spark, folder, location, EXPORT_INPUTS)
-    counts = [_column_counts(checked_table(spark, location, table), table) for table in EXPORT_INPUTS]
+    counts = [_column_counts(read_table(spark, location, table), table) for table in EXPORT_INPUTS]
     declared = [
         {"table_name": table, "column_name": name, "data_type": data_type}
         for table in EXPORT_INPUTS

@@ -11,7 +11,7 @@ from citytide.operators.boards import DEFAULT_TARGET, Target
 from citytide.plans.exports.refresh import refresh
 from citytide.plans.steps.profile import dedup_dimension, zone_hourly_profile
 from citytide.sources.sinks import write_json_lines, write_named_documents
-from citytide.sources.tables import Location, checked_table
+from citytide.sources.tables import Location, read_table
 from citytide.sources.workspace import output_folder
 
 
@@ -19,7 +19,7 @@ def scan_table(
     spark: SparkSession, location: Location, table: str = "zone_hourly", columns: Sequence[str] = ("*",)
 ) -> DataFrame:
     """Named columns of one input table, from a folder or a catalog, after checking that it has its declared ones."""
-    return checked_table(spark, location, table).select(*columns)
+    return read_table(spark, location, table).select(*columns)
 
 
 def sink_json(spark: SparkSession, location: Location, out_dir: str | None = None) -> DataFrame:

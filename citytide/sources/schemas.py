@@ -4,22 +4,25 @@ from __future__ import annotations
 
 _METRICS = {"bus_congestion_avg": "double", "subway_wait_avg_s": "double", "parking_occupancy_avg": "double"}
 
+_PREDICTION = {
+    "dag_run_id": "string",
+    "event_at": "timestamp_ntz",
+    "statn_nm": "string",
+    "subway_id": "string",
+    "train_line_nm": "string",
+    "updn_line": "string",
+    "barvl_dt_sec": "int",
+    "arvl_msg2": "string",
+    "terminal_statn_nm": "string",
+    "is_last_train": "boolean",
+}
+
 COLUMNS: dict[str, dict[str, str]] = {
     "zone_hourly": {"admin_dong_code": "string", "hour_at": "timestamp_ntz", **_METRICS},
     "zone_dim": {"admin_dong_code": "string", "admin_dong": "string", "gu": "string"},
     "zone_boundaries": {"admin_dong_code": "string", "dong": "string", "sigungu": "string", "boundary_wkt": "string"},
-    "subway_arrivals": {
-        "dag_run_id": "string",
-        "event_at": "timestamp_ntz",
-        "statn_nm": "string",
-        "subway_id": "string",
-        "train_line_nm": "string",
-        "updn_line": "string",
-        "barvl_dt_sec": "int",
-        "arvl_msg2": "string",
-        "terminal_statn_nm": "string",
-        "is_last_train": "boolean",
-    },
+    "subway_arrivals": _PREDICTION,
+    "train_predictions": {"prediction_id": "bigint", **_PREDICTION, "train_id": "bigint"},
     "zone_hourly_revisions": {
         "revision_id": "bigint",
         "revised_at": "timestamp_ntz",

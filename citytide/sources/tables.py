@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructType
 
 from citytide.sources.files import Files
 from citytide.sources.schemas import COLUMNS, schema_of
@@ -57,6 +57,8 @@ def _find(spark: SparkSession, location: Location, table: str) -> DataFrame:
     except AnalysisException as error:
         if error.getCondition() in _NOT_FOUND:
             raise InputError(f"table {table} is missing from {location}") from error
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # a folder that has no files yet
+            return spark.read.schema(schema_of(table)).parquet(_path(location, table))
         raise
 
 
@@ -74,42 +76,43 @@ def _conformed(rows: DataFrame, table: str, also: str | None = None) -> DataFram
     return rows.selectExpr(*casts, *filter(None, [also]))
 
 
-def checked_table(spark: SparkSession, location: Location, table: str, also: str | None = None) -> DataFrame:
+def read_table(spark: SparkSession, location: Location, table: str, also: str | None = None) -> DataFrame:
     """The declared columns of a table, after making sure that it has them, and the partition column ``also``."""
     return _conformed(_find(spark, location, table), table, also)
 
 
-def read_table(spark: SparkSession, location: Location, table: str, also: str | None = None) -> DataFrame:
-    """Like :func:`checked_table`, but files are read with the declared schema, which spares a job to look at theirs."""
-    if isinstance(location, (CatalogSchema, Mapping)):
-        return checked_table(spark, location, table, also)
-    rows = spark.read.schema(schema_of(table)).parquet(_path(location, table))
-    return rows.selectExpr(*COLUMNS[table], *filter(None, [also]))
-
-
 def stream_table(spark: SparkSession, location: Location, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """An input table as a stream of the files that it has and gains, or the streaming frame that was given for it."""
+    """An input table as a stream of the files that it has and gains, or the streaming frame that was given for it.
+
+    Its columns are checked against the files that are there at the start.
+    """
     if isinstance(location, Mapping):
-        return checked_table(spark, location, table)
+        return read_table(spark, location, table)
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if isinstance(location, CatalogSchema):
         return _conformed(reader.table(location.identifier(table)), table)
+    declared = [column for column in _find(spark, location, table).schema if column.name.lower() in COLUMNS[table]]
     # The file source insists on a directory unless it is given a pattern, which may also match a single file.
     path = _path(location, table)
     path = path if Files(spark, path).is_folder(path) else f"{location}/{{{table}.parquet}}"
-    return reader.schema(schema_of(table)).option("recursiveFileLookup", True).parquet(path)
+    return _conformed(reader.schema(StructType(declared)).option("recursiveFileLookup", True).parquet(path), table)
 
 
 def register_tables(spark: SparkSession, folder: str, target: CatalogSchema, tables: Iterable[str]) -> None:
-    """Make tables of a folder known to a catalog, in place. Tables that the catalog already has are left alone."""
+    """Make tables of a folder known to a catalog, in place. A name that already stands for other data is refused."""
     home = new_folder(spark, "schema").replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(target.catalog, target.schema)} LOCATION '{home}'")
     files = Files(spark, folder)
     for table in tables:
-        if spark.catalog.tableExists(target.identifier(table)):
-            continue
-        if not files.exists(_path(folder, table)):
+        name, path = target.identifier(table), files.qualified(_path(folder, table))
+        if not files.exists(path):
             raise InputError(f"table {table} is missing from {folder}")
-        spark.catalog.createTable(target.identifier(table), files.qualified(_path(folder, table)), source="parquet")
+        if not spark.catalog.tableExists(name):
+            spark.catalog.createTable(name, path, source="parquet")
+            continue
+        known = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        if known.get("Location", "").replace(":///", ":/") != path:
+            raise InputError(f"table {table} is registered as {name} at {known.get('Location')}, not at {path}")
+        spark.catalog.refreshTable(name)

@@ -12,14 +12,17 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
+    cores = int(os.environ.get("TEST_CORES", min(os.cpu_count(), 4)))
     # The session's zone has daylight saving, so any wall-clock value that passes through it shows up as wrong.
-    session = local_session(os.cpu_count(), {"spark.sql.session.timeZone": "America/New_York"})
+    session = local_session(cores, {"spark.sql.session.timeZone": "America/New_York"})
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -10,13 +10,14 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from citytide.jobs import all_jobs
 from citytide.plans.exports.arrivals import BoardOptions, arrival_board_export
 from citytide.plans.exports.profile import zone_profile_export
 from citytide.plans.exports.refresh import full_refresh
 from citytide.plans.quality.inputs import input_table_check
 from citytide.plans.steps.board import join_run_rows
 from citytide.sources.schemas import EXPORT_INPUTS
-from citytide.sources.tables import CatalogSchema, InputError, checked_table, read_table, stream_table
+from citytide.sources.tables import CatalogSchema, InputError, read_table, stream_table
 from citytide.sources.workspace import CHECKPOINT_SETTING, scratch_table, shared_root, short_lived_scratch
 from citytide.streaming.arrivals import stream_arrival_ingest
 from citytide.streaming.buses import stream_bus_trips
@@ -77,15 +78,44 @@ def test_a_missing_column_is_named(spark, altered, job):
         job(spark, altered("zone_dim", lambda rows: rows.drop("gu")))
 
 
+@pytest.mark.parametrize(
+    "name, table, column",
+    [
+        ("zone_profile_export", "zone_hourly", "admin_dong_code"),
+        ("boundary_geojson_export", "zone_boundaries", "boundary_wkt"),
+        ("arrival_board_export", "subway_arrivals", "statn_nm"),
+        ("stream_station_hourly_wait", "subway_arrivals", "barvl_dt_sec"),
+    ],
+)
+def test_a_renamed_column_fails_a_job_and_leaves_its_earlier_files(spark, rough, altered, tmp_path_factory, name, table, column):
+    job, out_dir = all_jobs()[name], tmp_path_factory.mktemp("out")
+
+    def contents() -> dict:
+        return {path: path.read_bytes() for path in out_dir.rglob("*") if path.is_file()}
+
+    job(spark, rough, str(out_dir))
+    before = contents()
+    with pytest.raises(InputError, match=f"table {table} has no column {column}"):
+        job(spark, altered(table, lambda rows: rows.withColumnRenamed(column, "renamed")), str(out_dir))
+    assert before and contents() == before
+
+
+def test_a_schema_that_stands_for_another_folder_is_refused(spark, rough, tables):
+    for _ in range(2):
+        input_table_check(spark, rough, schema="checked_twice")
+    with pytest.raises(InputError, match="table zone_hourly is registered"):
+        input_table_check(spark, tables(), schema="checked_twice")
+
+
 def test_a_text_flag_is_refused(spark, altered):
     folder = altered("subway_arrivals", lambda rows: rows.withColumn("is_last_train", F.lit("0")))
     with pytest.raises(InputError, match="is_last_train .* is string, not boolean"):
-        checked_table(spark, folder, "subway_arrivals")
+        read_table(spark, folder, "subway_arrivals")
 
 
 def test_other_kinds_of_number_are_converted(spark, altered):
     folder = altered("subway_arrivals", lambda rows: rows.withColumn("barvl_dt_sec", F.expr("1.9BD")))
-    assert set(rows_of(checked_table(spark, folder, "subway_arrivals"), "barvl_dt_sec")) == {(1,)}
+    assert set(rows_of(read_table(spark, folder, "subway_arrivals"), "barvl_dt_sec")) == {(1,)}
 
 
 def test_a_folder_name_may_have_spaces_and_other_scripts(spark, rough, tmp_path):
