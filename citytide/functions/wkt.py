@@ -1,7 +1,7 @@
 """Well-known text to coordinate arrays and GeoJSON, with Spark's own string and JSON functions.
 
 A column has one type, so coordinates are always held four levels deep (polygons, rings, points, ordinates) and flatter
-geometries are wrapped in one-element arrays. The map is flat: heights and measures are accepted and left out.
+geometries are wrapped in one-element arrays. A third ordinate is a height unless it is tagged as a measure.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def _geometry_pattern(tag: str, ordinates: int) -> str:
     return "|".join(rf"\b(?:{keywords}){tag}\b\s*+{body}" for keywords, body in bodies.items())
 
 
-_GEOMETRY = "|".join(_geometry_pattern(*form) for form in [("", 2), (r"\s++[ZM]", 3), (r"\s++ZM", 4)])
+_GEOMETRY = "|".join(_geometry_pattern(*form) for form in [("", 2), (r"(?:\s++[ZM])?+", 3), (r"\s++ZM", 4)])
 
 
 def _keyword(wkt: Column) -> Column:
@@ -66,15 +66,23 @@ def geometry_type(wkt: Column) -> Column:
     return F.when(wkt.rlike(rf"(?i)^\s*+(?:{_GEOMETRY})\s*+\z"), named).when(_is_collection(wkt), COLLECTION)
 
 
-def coordinates(wkt: Column) -> Column:
-    """The coordinates of a text, four levels deep. Meaningful only where :func:`geometry_type` is in ``DEPTHS``."""
+def coordinates(wkt: Column, heights: bool = True) -> Column:
+    """The coordinates of a text, four levels deep. Meaningful only where :func:`geometry_type` is in ``DEPTHS``.
+
+    Measures are left out, as GeoJSON has no place for them. Without ``heights`` every position is two numbers.
+    """
     keyword = _keyword(wkt)
     body = F.regexp_extract(wkt, rf"(?is)^\s*+[A-Z]++{_TAG}(.*+)", 1)
     # Ordinates go through JSON as strings, because WKT allows spellings such as .5 and +1 that JSON does not.
-    positions = F.upper(F.regexp_replace(body, r"([-+.\d][^\s,()]*+)\s++([^\s,()]++)[^,()]*+", '["$1","$2"]'))
+    first, further, rest = r"([-+.\d][^\s,()]*+)", r"\s++([^\s,()]++)", r"[^,()]*+"
+    positions = F.regexp_replace(body, first + further + rest, '["$1","$2"]')
+    if heights:
+        has_heights = body.rlike(rf"^[^-+.\d]*+{first}{further * 2}") & ~wkt.rlike(r"(?i)^\s*+[A-Z]++\s++M\b")
+        raised = F.regexp_replace(body, first + further * 2 + rest, '["$1","$2","$3"]')
+        positions = F.when(has_heights, raised).otherwise(positions)
     # Brackets around single points are optional in WKT, so point types get all of theirs from the padding.
     is_points = keyword.endswith("POINT")
-    nested = F.replace(positions, F.lit("("), F.when(is_points, "").otherwise("["))
+    nested = F.replace(F.upper(positions), F.lit("("), F.when(is_points, "").otherwise("["))
     nested = F.replace(nested, F.lit(")"), F.when(is_points, "").otherwise("]"))
     nested = F.replace(nested, F.lit("EMPTY"), F.lit("[]"))
     padding = F.when(is_points, 3).otherwise(lookup(keyword, {name.upper(): 4 - n for name, n in DEPTHS.items()}))
@@ -83,6 +91,16 @@ def coordinates(wkt: Column) -> Column:
     return parsed.try_cast("array<array<array<array<double>>>>")
 
 
+def area_text(polygons: str) -> Column:
+    """The WKT of a column of flat coordinates: a POLYGON, or a MULTIPOLYGON if there are several."""
+    points = "transform(ring, point -> array_join(point, ' '))"
+    rings = f"transform(rings, ring -> '(' || array_join({points}, ', ') || ')')"
+    texts = f"array_join(transform({polygons}, rings -> '(' || array_join({rings}, ', ') || ')'), ', ')"
+    return F.expr(f"""CASE size({polygons})
+        WHEN 0 THEN 'POLYGON EMPTY' WHEN 1 THEN 'POLYGON ' || {texts} ELSE 'MULTIPOLYGON (' || {texts} || ')'
+    END""")
+
+
 def feature_json(properties: Column, kind: Column, points: Column) -> Column:
     """A GeoJSON Feature whose coordinates are unwrapped to the depth of their own type."""
     own_depth = (

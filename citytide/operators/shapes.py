@@ -21,22 +21,26 @@ def mappable_boundaries(boundaries: DataFrame) -> DataFrame:
     return kept.selectExpr("admin_dong_code AS code", "dong AS name", "sigungu AS gu", "boundary_wkt AS wkt")
 
 
-def with_geometry(rows: DataFrame) -> DataFrame:
-    """Add the ``geometry_type`` (null if unreadable) and the ``coordinates`` of the column ``wkt``."""
+def with_geometry(rows: DataFrame, heights: bool = False) -> DataFrame:
+    """Add the ``geometry_type`` (null if unreadable) and the ``coordinates`` of the column ``wkt``, flat by default."""
     text = F.col("wkt")
-    parsed = F.struct(wkt.geometry_type(text).alias("geometry_type"), wkt.coordinates(text).alias("coordinates"))
+    kind, points = wkt.geometry_type(text), wkt.coordinates(text, heights)
+    parsed = F.struct(kind.alias("geometry_type"), points.alias("coordinates"))
     return rows.withColumn("geometry", once(parsed)).select(*rows.columns, "geometry.*")
 
 
-def with_published_geometry(rows: DataFrame) -> DataFrame:
-    """Add the geometry with rounded coordinates. A text that has no GeoJSON coordinates fails the job by its code."""
+def with_checked_geometry(rows: DataFrame, name: Column | None = None) -> DataFrame:
+    """Add the geometry with any heights. A text without GeoJSON coordinates fails the job by its zone or ``name``."""
+    name = F.expr("concat('zone ', code)") if name is None else name
     drawable = F.col("geometry_type").isin(*wkt.DEPTHS)
-    failure = F.raise_error(F.expr("concat('zone ', code, ' has a boundary that is not a single WKT geometry')"))
-    checked = {
-        "geometry_type": F.when(drawable, F.col("geometry_type")).otherwise(failure),
-        "coordinates": F.when(drawable, rounded_coordinates("coordinates")).otherwise(failure),
-    }
-    return with_geometry(rows).withColumns(checked)
+    failure = F.raise_error(F.concat(name, F.lit(" has a boundary that is not a single WKT geometry")))
+    checked = {column: F.when(drawable, F.col(column)).otherwise(failure) for column in ("geometry_type", "coordinates")}
+    return with_geometry(rows, heights=True).withColumns(checked)
+
+
+def with_published_geometry(rows: DataFrame) -> DataFrame:
+    """Add the checked geometry with rounded coordinates."""
+    return with_checked_geometry(rows).withColumn("coordinates", rounded_coordinates("coordinates"))
 
 
 def zone_feature() -> Column:

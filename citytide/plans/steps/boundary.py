@@ -21,8 +21,8 @@ def filter_mappable_boundaries(spark: SparkSession, location: Location) -> DataF
 
 
 def wkt_to_geojson(spark: SparkSession, location: Location) -> DataFrame:
-    """The type and the unrounded coordinates of every mappable text; the type is null where it cannot be read."""
-    parsed = shapes.with_geometry(filter_mappable_boundaries(spark, location))
+    """The type and the unrounded coordinates of every mappable text. A bad one fails the job by its zone's code."""
+    parsed = shapes.with_checked_geometry(filter_mappable_boundaries(spark, location))
     return parsed.select("code", "geometry_type", "coordinates")
 
 

@@ -69,11 +69,14 @@ TRIANGLE = [[0, 0], [1, 0], [0, 1], [0, 0]]
 READABLE = {
     "POINT (1 2)": ("Point", [1, 2]),
     "point(-.5 +1.e1)": ("Point", [-0.5, 10]),
-    "POINT Z (1 2 3)": ("Point", [1, 2]),
+    "POINT Z (1 2 3)": ("Point", [1, 2, 3]),
+    "POINT M (1 2 3)": ("Point", [1, 2]),
+    "multipoint (1 2 .5, 3 4 -6)": ("MultiPoint", [[1, 2, 0.5], [3, 4, -6]]),
+    "MULTIPOLYGON Z(EMPTY, ((1 2 3)))": ("MultiPolygon", [[], [[[1, 2, 3]]]]),
     "POINT EMPTY": ("Point", []),
     "MULTIPOINT (1 2, 3 4)": ("MultiPoint", [[1, 2], [3, 4]]),
     "MULTIPOINT ((1 2), (3 4))": ("MultiPoint", [[1, 2], [3, 4]]),
-    "LINESTRING ZM (1 2 0 0,007 4E-1 0 0)": ("LineString", [[1, 2], [7, 0.4]]),
+    "LINESTRING ZM (1 2 3 0,007 4E-1 5 0)": ("LineString", [[1, 2, 3], [7, 0.4, 5]]),
     "MULTILINESTRING ((1 2, 3 4), (5 6, 7 8))": ("MultiLineString", [[[1, 2], [3, 4]], [[5, 6], [7, 8]]]),
     " \n Polygon ( ( 0\t0 ,\r\n1  0,0 1 , 0 0 ) ) \n": ("Polygon", [TRIANGLE]),
     "polygon empty": ("Polygon", []),
@@ -96,6 +99,7 @@ UNREADABLE = [
     "POLYGON ((1 2, x))",
     "POLYGON ((1 2,))",
     "POLYGON ((1 2 3 4))",
+    "LINESTRING (1 2, 3 4 5)",
     "POLYGON ((1 2) (3 4))",
     "POLYGON ((1.2.3 4))",
     "POLYGON ((1 2, 3",
