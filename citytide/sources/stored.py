@@ -3,6 +3,9 @@
 Spark cannot safely overwrite files that the same job reads, and a stop in the middle of an overwrite loses data. So a
 step writes the partitions that it changes into a folder of its own, and then renames a small listing into place that
 says which folders are current. Where a table format such as Iceberg is installed, its ``MERGE`` does the same.
+
+A run removes only what it wrote itself. Folders of earlier runs that it replaces stay until someone lets them expire;
+:meth:`StoredTable.retired_folders` lists them.
 """
 
 from __future__ import annotations
@@ -26,6 +29,16 @@ _LISTING = "_current.json"
 MAX_APPENDS = 64
 
 
+def bucket_of(key: str, buckets: int) -> Column:
+    """A number below ``buckets`` that is the same for equal keys."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
+
+
+def compound(*parts: Column) -> Column:
+    """A partition that is named by several values, joined by underscores."""
+    return F.concat_ws("_", *parts)
+
+
 def _gathered(placed: DataFrame) -> DataFrame:
     """Bring each partition's rows together, in several tasks if they are many."""
     if placed.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
@@ -65,10 +78,12 @@ class StoredTable:
         """The partitions into which ``rows`` fall. An empty table has none to be touched, which saves the job."""
         return sorted(row[0] for row in rows.select(self._partition).distinct().collect()) if self.partitions() else []
 
-    def partitions_from(self, rows: DataFrame) -> list[str]:
-        """In a table divided by date, the stored dates from the earliest one of ``rows`` on."""
-        touched = self.partitions_of(rows)
-        return [partition for partition in self.partitions() if touched and partition >= touched[0]]
+    def retired_folders(self) -> list[str]:
+        """The folders that hold no current rows. They can be removed while the table has no writer."""
+        current = {folder for folders in self._state()["folders"].values() for folder in folders}
+        steps = [name for name in self._files.names(self._path) if name.startswith("step-")]
+        found = [f"{step}/{name}" for step in steps for name in self._files.names(f"{self._path}/{step}")]
+        return sorted(f"{self._path}/{folder}" for folder in found if "/part=" in folder and folder not in current)
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows of some partitions, or of all."""
@@ -99,7 +114,8 @@ class StoredTable:
         changes = changes.select(*self._empty.columns)
         changes = checkpoint(changes) if self.partitions() else changes
         touched = self.partitions_of(changes)
-        self.replace(step, combine(self.read(touched), changes), touched)
+        if touched or step is not None or not self.partitions():
+            self.replace(step, combine(self.read(touched), changes), touched)
 
     def upsert(self, step: Step, rows: DataFrame, keys: Sequence[str]) -> None:
         """Store ``rows`` in place of the rows with the same keys. The keys are never null and decide the partition."""

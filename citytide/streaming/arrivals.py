@@ -9,7 +9,7 @@ from citytide.functions.times import HOUR, minute_text, period_number, period_st
 from citytide.operators.boards import display_rows, number_arrivals
 from citytide.operators.joins import null_safe_join
 from citytide.sources.schemas import schema_of
-from citytide.sources.stored import StoredTable
+from citytide.sources.stored import StoredTable, bucket_of
 from citytide.sources.tables import Location, stream_table
 from citytide.sources.workspace import checkpoint, output_folder, scratch_table
 from citytide.streaming.runner import CATCH_UP, Pace, run_stream
@@ -47,7 +47,8 @@ def stream_arrival_ingest(
             fresh = null_safe_join(fresh, known, rows.columns, "left_anti")
         log.append(batch, fresh)
 
-    run_stream(stream_table(spark, location, "subway_arrivals", pace.files_per_batch), fold, folder, pace)
+    feed = stream_table(spark, location, "subway_arrivals", pace.files_per_batch)
+    run_stream(feed, fold, folder, pace, keep_batch=True)
     return log.read()
 
 
@@ -56,36 +57,37 @@ def stream_latest_station_board(
 ) -> DataFrame:
     """Keep every station's current board: its rows in the run that owns its newest event.
 
-    A late row can make an earlier run current again, so all rows are kept by batch, with a list of the batches that
-    hold each run. A batch rebuilds the boards of its own stations, and reads only the batches of their current runs.
-    The boards are filed in ``buckets``, whose number must stay as it was at the first start.
+    A late row can make an earlier run current again, so all rows are kept by date, with a list of the dates of each
+    run. A batch rebuilds only the boards to whose current run it adds, and reads only the dates of those runs. Boards
+    and runs are filed in ``buckets``, whose number must stay as it was at the first start.
     """
     folder = f"{output_folder(spark, out_dir, 'live')}/station_boards"
-    seen = StoredTable(spark, f"{folder}/rows", f"{schema_of('subway_arrivals')}, batch bigint", F.col("batch"))
-    runs = StoredTable(spark, f"{folder}/runs", "dag_run_id string, batch bigint")
-    boards = StoredTable(spark, f"{folder}/table", _BOARD_SCHEMA, F.pmod(F.xxhash64("station"), F.lit(buckets)))
+    seen = StoredTable(spark, f"{folder}/rows", f"{schema_of('subway_arrivals')}, day date", F.col("day"))
+    runs = StoredTable(spark, f"{folder}/runs", "dag_run_id string, day date", bucket_of("dag_run_id", buckets))
+    boards = StoredTable(spark, f"{folder}/table", _BOARD_SCHEMA, bucket_of("station", buckets))
 
     def fold(rows: DataFrame, batch: int) -> None:
         if boards.has(batch):
             return
-        rows = rows.withColumn("batch", F.lit(batch).cast("bigint"))
+        rows = rows.withColumn("day", F.to_date("event_at"))
         seen.append(batch, rows)
-        runs.upsert(batch, rows.select("dag_run_id", "batch").distinct(), ["batch"])
+        runs.append(batch, rows.select("dag_run_id", "day").distinct())
 
         visits = rows.groupBy(F.col("statn_nm").alias("station"), "dag_run_id")
         visits = visits.agg(F.max("event_at").alias("newest_at"))
         standing = boards.read_around(visits).where("arrival_pos = 1").join(visits, "station", "left_semi")
-        heads = visits.unionByName(standing.select(*visits.columns)).groupBy(F.col("station").alias("statn_nm"))
-        heads = heads.agg(F.expr("max((newest_at, dag_run_id)) AS head")).select("statn_nm", "head.*")
+        heads = visits.unionByName(standing.select(*visits.columns)).groupBy("station")
+        heads = heads.agg(F.expr("max((newest_at, dag_run_id)) AS head")).select("station", "head.*")
+        heads = heads.join(visits, ["station", "dag_run_id"], "left_semi").withColumnRenamed("station", "statn_nm")
         heads = scratch_table(heads, "heads")
 
-        held = seen.read_around(runs.read().join(heads, "dag_run_id", "left_semi"))
+        held = seen.read_around(runs.read_around(heads).join(heads, "dag_run_id", "left_semi"))
         current = held.join(heads, ["statn_nm", "dag_run_id"]).withColumn("event_at", F.col("newest_at"))
         times = {"newest_at": F.col("event_at"), "received": minute_text("event_at")}
         boards.upsert(batch, number_arrivals(checkpoint(display_rows(current))).withColumns(times), ["station"])
 
     feed = stream_table(spark, location, "subway_arrivals", pace.files_per_batch)
-    run_stream(feed.dropna(subset=list(REQUIRED.values())), fold, folder, pace)
+    run_stream(feed.dropna(subset=list(REQUIRED.values())), fold, folder, pace, keep_batch=True)
     return boards.read().drop("newest_at")
 
 

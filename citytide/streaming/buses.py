@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from citytide.functions.times import period_number
 from citytide.operators.readings import CONGESTION_LEVEL, KNOWN_CONGESTION, TRIP_PAUSE
-from citytide.sources.stored import StoredTable
+from citytide.sources.stored import StoredTable, bucket_of, compound
 from citytide.sources.tables import Location, stream_table
 from citytide.sources.workspace import output_folder
 from citytide.streaming.runner import CATCH_UP, Pace, run_stream
@@ -85,18 +85,30 @@ def stream_bus_trips(
     out_dir: str | None = None,
     pace: Pace = CATCH_UP,
     pause: timedelta = TRIP_PAUSE,
+    buckets: int = 4,
 ) -> DataFrame:
-    """Keep each bus's trips and how crowded they were. A late report may lengthen a trip or join two into one."""
+    """Keep each bus's trips and how crowded they were. A late report may lengthen a trip or join two into one.
+
+    Trips are filed by their first and last date and in ``buckets`` of vehicles, whose number must stay as it was at the
+    first start. So the names of the partitions tell which of them a report can reach, and only those are rewritten.
+    """
     folder = f"{output_folder(spark, out_dir, 'live')}/bus_trips"
-    trips = StoredTable(spark, f"{folder}/table", _TRIP_SCHEMA, F.to_date("ended_at"))
+    filed = compound(F.to_date("started_at"), F.to_date("ended_at"), bucket_of("vehicle_id", buckets))
+    trips = StoredTable(spark, f"{folder}/table", _TRIP_SCHEMA, filed)
 
     def fold(reports: DataFrame, batch: int) -> None:
-        # Trips that ended more than a pause before the batch's earliest report cannot change.
-        open_dates = trips.partitions_from(reports.select((F.col("event_at") - F.lit(pause)).alias("ended_at")))
-        pieces = trips.read(open_dates).unionByName(_trip_pieces(reports, pause))
-        trips.replace(batch, _join_pieces(pieces, pause), open_dates)
+        around = {"started_at": F.col("event_at") - F.lit(pause), "ended_at": F.col("event_at") + F.lit(pause)}
+        reaches = [partition.split("_") for partition in trips.partitions_of(reports.withColumns(around))]
+
+        def is_reached(partition: str) -> bool:
+            first, last, bucket = partition.split("_")
+            return any(bucket == own and first <= end and start <= last for start, end, own in reaches)
+
+        reached = list(filter(is_reached, trips.partitions()))
+        pieces = trips.read(reached).unionByName(_trip_pieces(reports, pause))
+        trips.replace(batch, _join_pieces(pieces, pause), reached)
 
     feed = stream_table(spark, location, "bus_positions", pace.files_per_batch)
-    run_stream(feed.where("event_at IS NOT NULL"), fold, folder, pace)
+    run_stream(feed.where("event_at IS NOT NULL"), fold, folder, pace, keep_batch=True)
     mean = "try_divide(congestion_sum, congestion_reports) AS mean_congestion"
     return trips.read().selectExpr("vehicle_id", "started_at", "ended_at", "reports", mean, "max_congestion")

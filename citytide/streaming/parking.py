@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citytide.operators.ordering import with_previous
 from citytide.operators.readings import kept_readings, usable_readings
 from citytide.sources.schemas import schema_of
-from citytide.sources.stored import StoredTable
+from citytide.sources.stored import StoredTable, bucket_of, compound
 from citytide.sources.tables import Location, stream_table
-from citytide.sources.workspace import output_folder
+from citytide.sources.workspace import output_folder, scratch_table
 from citytide.streaming.runner import CATCH_UP, Pace, run_stream
 
 # A car park turns full at the first percentage and open again at the second; the space between prevents flapping.
@@ -23,44 +23,69 @@ _STATE = f"""CASE
     WHEN 100L * parked_cars <= {OPEN_PERCENT}L * total_spaces THEN 'open'
 END"""
 
+_LOT_DAY = ["lot_id", "day"]
 
-def state_changes(readings: DataFrame, earlier_alerts: DataFrame) -> DataFrame:
-    """The readings at which a car park turns full or open, given its alerts from before the first of them.
 
-    A reading beyond either threshold settles the state whatever came before, and one between them leaves it alone. So
-    no state has to be carried through the rows: a turn is a settling reading that differs from the one before it.
-    """
-    settling = kept_readings(readings).withColumn("new_state", F.expr(_STATE)).where("new_state IS NOT NULL")
-    standing = earlier_alerts.groupBy("lot_id").agg(F.expr("max((event_at, new_state)) AS last"))
-    states = settling.unionByName(standing.select("lot_id", "last.*"), allowMissingColumns=True)
-    linked = with_previous(states, ["lot_id"], "event_at", ["new_state"], sized_by=readings)
-    turns = linked.where("parked_cars IS NOT NULL AND new_state != coalesce(previous.new_state, 'open')")
-    return turns.drop("previous")
+def settling_readings(readings: DataFrame) -> DataFrame:
+    """The readings beyond either threshold, which settle the ``new_state`` whatever came before."""
+    return kept_readings(readings).withColumn("new_state", F.expr(_STATE)).where("new_state IS NOT NULL")
+
+
+def state_changes(settling: DataFrame) -> DataFrame:
+    """The settling readings that differ from the one before them, so that no state is carried through the rows."""
+    linked = with_previous(settling, ["lot_id"], "event_at", ["new_state"])
+    return linked.where("new_state != coalesce(previous.new_state, 'open')").drop("previous")
+
+
+def _on_days(rows: DataFrame, days: DataFrame, how: str) -> DataFrame:
+    return rows.withColumn("day", F.to_date("event_at")).join(days, _LOT_DAY, how).select(*rows.columns)
+
+
+def _day_ends(settling: DataFrame) -> DataFrame:
+    """The first and the last settling reading of each car park and date."""
+    reading = F.struct(*settling.drop("lot_id").columns)
+    ends = F.array_distinct(F.array(F.min(reading), F.max(reading)))
+    return settling.groupBy("lot_id", F.to_date("event_at")).agg(ends.alias("ends")).select("lot_id", F.inline("ends"))
 
 
 def stream_parking_alerts(
-    spark: SparkSession, location: Location, out_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, location: Location, out_dir: str | None = None, pace: Pace = CATCH_UP, buckets: int = 4
 ) -> DataFrame:
     """Keep the list of moments at which car parks filled up or had room again.
 
-    A late reading can add, move or remove alerts. So the readings are kept by date, and a batch has the alerts of its
-    own car parks worked out anew from the earliest date that it touches.
+    A late reading can add, move or remove alerts on its own date, and decide whether the car park's next settling
+    reading after that date is one. A batch works out only these anew; of all other dates it needs just the first and
+    last settling reading, which are kept in a small table. Everything is filed by date and in ``buckets`` of car parks,
+    whose number must stay as it was at the first start.
     """
     folder = f"{output_folder(spark, out_dir, 'live')}/parking_alerts"
-    seen = StoredTable(spark, f"{folder}/readings", schema_of("parking_readings"), F.to_date("event_at"))
-    alerts = StoredTable(spark, f"{folder}/table", _ALERT_SCHEMA, F.to_date("event_at"))
+    filed = compound(F.to_date("event_at"), bucket_of("lot_id", buckets))
+    seen = StoredTable(spark, f"{folder}/readings", schema_of("parking_readings"), filed)
+    ends, alerts = (StoredTable(spark, f"{folder}/{name}", _ALERT_SCHEMA, filed) for name in ("day_ends", "table"))
 
     def fold(readings: DataFrame, batch: int) -> None:
         seen.append(batch, readings)
         if alerts.has(batch):
             return
-        lots = readings.select("lot_id").distinct()
-        open_dates = seen.partitions_from(readings)
-        settled = alerts.read(set(alerts.partitions()) - set(open_dates))
-        renewed = state_changes(seen.read(open_dates).join(lots, "lot_id", "left_semi"), settled)
-        others = alerts.read(open_dates).join(lots, "lot_id", "left_anti")
-        alerts.replace(batch, others.unionByName(renewed), open_dates)
+        days = scratch_table(readings.select("lot_id", F.to_date("event_at").alias("day")).distinct(), "lot-days")
+        touched = seen.partitions_of(readings)
+        settling = scratch_table(settling_readings(_on_days(seen.read(touched), days, "left_semi")), "settling")
+        ends.replace(batch, _on_days(ends.read(touched), days, "left_anti").unionByName(_day_ends(settling)), touched)
+
+        own_buckets = {partition.split("_")[-1] for partition in touched}
+        others = ends.read(partition for partition in ends.partitions() if partition.split("_")[-1] in own_buckets)
+        others = _on_days(others.join(days, "lot_id", "left_semi"), days, "left_anti")
+        # A car park has at most two rows per date here. A date of the batch has no state, which marks the row after it.
+        calendar = others.unionByName(days.selectExpr("lot_id", "CAST(day AS timestamp_ntz) AS event_at"), True)
+        follows = F.lag(F.isnull("new_state"), default=False).over(Window.partitionBy("lot_id").orderBy("event_at"))
+        others = scratch_table(calendar.withColumn("is_open", follows).where("new_state IS NOT NULL"), "day-ends")
+
+        reopened = others.where("is_open")
+        changed = {*touched, *alerts.partitions_of(reopened)}
+        kept = _on_days(alerts.read(changed), days, "left_anti").join(reopened, ["lot_id", "event_at"], "left_anti")
+        renewed = state_changes(others.unionByName(settling.withColumn("is_open", F.lit(True))))
+        alerts.replace(batch, kept.unionByName(renewed.where("is_open").drop("is_open")), changed)
 
     feed = stream_table(spark, location, "parking_readings", pace.files_per_batch)
-    run_stream(usable_readings(feed), fold, folder, pace)
+    run_stream(usable_readings(feed), fold, folder, pace, keep_batch=True)
     return alerts.read()

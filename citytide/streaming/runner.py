@@ -26,13 +26,24 @@ CATCH_UP = Pace()
 
 
 def run_stream(
-    rows: DataFrame, fold: Callable[[DataFrame, int], None], folder: str, pace: Pace, output_mode: str = "append"
+    rows: DataFrame,
+    fold: Callable[[DataFrame, int], None],
+    folder: str,
+    pace: Pace,
+    output_mode: str = "append",
+    keep_batch: bool = False,
 ) -> None:
-    """Pass each micro-batch of ``rows`` and its number to ``fold``, keeping the stream's progress in ``folder``."""
+    """Pass each micro-batch of ``rows`` and its number to ``fold``, keeping the stream's progress in ``folder``.
+
+    A ``fold`` that uses its batch more than once sets ``keep_batch``, so that the source is still read only once.
+    """
 
     def fold_and_tidy(batch: DataFrame, number: int) -> None:
-        with short_lived_scratch(batch.sparkSession):
-            fold(batch, number)
+        try:
+            with short_lived_scratch(batch.sparkSession):
+                fold(batch.persist() if keep_batch else batch, number)
+        finally:
+            batch.unpersist()
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/progress")

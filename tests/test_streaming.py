@@ -113,6 +113,45 @@ def test_late_readings_move_and_withdraw_alerts(spark, tmp_path):
     assert alerts_after((1, 100), (7, 0)) == [(1, "full"), (7, "open")]
 
 
+def newly_written(table: Path, run) -> set[str]:
+    """The partitions of a stored table that a run writes."""
+    before = set(table.glob("step-*/part=*"))
+    run()
+    return {path.name.removeprefix("part=") for path in set(table.glob("step-*/part=*")) - before}
+
+
+def test_a_late_report_rewrites_only_its_own_date_and_bucket(spark, tmp_path):
+    deliver(tmp_path, "bus_positions", [(n % 8, 1, at("12:00", 1 + n // 8), None, None, 3) for n in range(32)])
+    stream_bus_trips(spark, str(tmp_path), str(tmp_path))
+    deliver(tmp_path, "bus_positions", [(1, 1, at("12:05", 2), None, None, 3)])
+    (partition,) = newly_written(tmp_path / "bus_trips/table", lambda: stream_bus_trips(spark, *[str(tmp_path)] * 2))
+    assert partition.startswith("2026-07-02_2026-07-02_")
+
+
+def test_a_late_reading_rewrites_only_its_own_date_the_next_and_its_bucket(spark, tmp_path):
+    readings = [(lot, at("12:00", day), 100 * (day % 2), 100) for lot in range(8) for day in range(1, 6)]
+    deliver(tmp_path, "parking_readings", readings)
+    stream_parking_alerts(spark, str(tmp_path), str(tmp_path))
+    deliver(tmp_path, "parking_readings", [(1, at("13:00", 2), 100, 100)])
+    table = tmp_path / "parking_alerts/table"
+    written = newly_written(table, lambda: stream_parking_alerts(spark, *[str(tmp_path)] * 2))
+    dates, buckets = map(set, zip(*(partition.split("_") for partition in written)))
+    assert dates <= {"2026-07-02", "2026-07-03"} and len(buckets) == 1
+    assert_matches_sql(stream_parking_alerts, read_stored(spark, str(table)), str(tmp_path))
+
+
+def test_kept_arrivals_are_filed_by_date_and_a_row_of_an_old_run_rewrites_no_board(spark, tmp_path):
+    def run():
+        stream_latest_station_board(spark, str(tmp_path), str(tmp_path), FILE_BY_FILE)
+
+    for minute in range(3):
+        deliver(tmp_path, "subway_arrivals", [arrival(f"run {minute}", at(f"08:0{minute}"))])
+    run()
+    deliver(tmp_path, "subway_arrivals", [arrival("run 0", at("08:01"))])
+    assert newly_written(tmp_path / "station_boards/table", run) == set()
+    assert {path.name for path in tmp_path.glob("station_boards/rows/*/part=*")} == {"part=2026-07-13"}
+
+
 def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, tmp_path):
     def wait_for(predictions: int) -> None:
         deadline, table = time.monotonic() + 60, tmp_path / "station_hourly_wait" / "table"
