@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citytide.functions.barriers import once
 from citytide.operators.grid import CELL, cells_between, size_class, size_classes
 from citytide.operators.shapes import closed_polygons, mappable_boundaries
 from citytide.sources.workspace import checkpoint, scratch_table
@@ -34,8 +35,8 @@ _RUNS = f"""
 # exactly if one of its ends is above the point. So the ends' latitudes, ``exits``, stand in for all edges further east.
 _IS_INSIDE = """
     aggregate(
-        filter(runs, run -> run.south <= lat AND lat < run.north),
-        size(filter(exits, y -> y > lat)),
+        filter(shape.runs, run -> run.south <= lat AND lat < run.north),
+        size(filter(shape.exits, y -> y > lat)),
         (crossed, run) -> crossed + size(filter(run.edges, e -> (e.y1 > lat) != (e.y2 > lat)
             AND ((lon - e.x1) * (e.y2 - e.y1) < (lat - e.y1) * (e.x2 - e.x1)) = (e.y2 > e.y1)))
     ) % 2 = 1
@@ -45,9 +46,10 @@ _IS_INSIDE = """
 class ShapeIndex:
     """Outlines cut into grid cells, built once and used for any number of point tables.
 
-    ``outlines`` has an orderable ``label`` and the ``edges`` of closed rings. The index is a table in the shared
-    folder, so Spark knows its size: it is broadcast while it is small and joined by shuffle beyond that, with adaptive
-    execution splitting a cell that draws a large share of the points.
+    ``outlines`` has an orderable ``label`` and the ``edges`` of closed rings. The index has one row per cell, with
+    the pieces of all outlines that reach it, so a point is settled by one lookup per grid. It is a table in the shared
+    folder, so Spark knows its size: while it is small it is broadcast and the points are not shuffled at all. Beyond
+    that it is joined by shuffle, with adaptive execution splitting a cell that draws a large share of the points.
     """
 
     def __init__(self, outlines: DataFrame):
@@ -69,7 +71,8 @@ class ShapeIndex:
             .withColumn("latitudes", F.expr("concat(edges.y1, edges.y2)"))
             .withColumn("cell_y", cells_between("array_min(latitudes)", "array_max(latitudes)"))
             .withColumn("edges", F.expr(reaching("y")))
-            .selectExpr(*CELL, "label", f"{_RUNS} AS runs", "exits")
+            .groupBy(*CELL)
+            .agg(F.expr(f"collect_list(struct(label, {_RUNS} AS runs, exits)) AS shapes"))
         )
         self._cells = scratch_table(cells, "shape-index")
 
@@ -79,11 +82,19 @@ class ShapeIndex:
         texts = mappable_boundaries(boundaries).groupBy("wkt").agg(F.min("code").alias("label"))
         return cls(closed_polygons(texts).selectExpr("label", f"{OUTLINE_EDGES} AS edges"))
 
+    def covering(self, points: DataFrame, name: str) -> DataFrame:
+        """Add to every row the array of the labels of all shapes around its ``lon``, ``lat``."""
+        found, labels = points, []
+        for number, size in enumerate(self._cell_sizes):
+            cells = self._cells.where(F.col("cell_size") == size).selectExpr("cell_x AS _x", "cell_y AS _y", "shapes")
+            labels.append(f"_labels_{number}")
+            found = (
+                found.join(cells, F.expr(f"_x = floor(lon / {size}D) AND _y = floor(lat / {size}D)"), "left")
+                .withColumn(labels[-1], once(f"coalesce(filter(shapes, shape -> {_IS_INSIDE}).label, array())"))
+                .drop("_x", "_y", "shapes")
+            )
+        return found.select(*points.columns, F.concat(*labels).alias(name))
+
     def locate(self, points: DataFrame, name: str = "code") -> DataFrame:
-        """Each different row of ``points`` with the least label of the shapes around its ``lon``, ``lat``, or null."""
-        probes = points.withColumn("cell_size", F.explode(F.lit(self._cell_sizes))).withColumns(
-            {"cell_x": F.expr("floor(lon / cell_size)"), "cell_y": F.expr("floor(lat / cell_size)")}
-        )
-        same_cell = " AND ".join(f"probe.{key} = cell.{key}" for key in CELL)
-        hits = probes.alias("probe").join(self._cells.alias("cell"), F.expr(f"{same_cell} AND {_IS_INSIDE}"), "left")
-        return hits.groupBy(*[f"probe.{column}" for column in points.columns]).agg(F.min("cell.label").alias(name))
+        """Add to every row the least label of the shapes around its ``lon``, ``lat``, or null."""
+        return self.covering(points, name).withColumn(name, F.array_min(name))

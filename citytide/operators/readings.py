@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 KNOWN_CONGESTION = "congestion BETWEEN 3 AND 5"
 CONGESTION_LEVEL = f"IF({KNOWN_CONGESTION}, congestion, NULL)"
 
+# More cars than spaces is possible.
+POSSIBLE_COUNTS = "parked_cars >= 0 AND total_spaces > 0"
+
 # A bus that is silent for longer than this has ended its trip.
 TRIP_PAUSE = timedelta(minutes=10)
 
 
 def usable_readings(readings: DataFrame) -> DataFrame:
-    """The car park readings that have a time and possible counts. More cars than spaces is possible."""
-    return readings.where("event_at IS NOT NULL AND parked_cars >= 0 AND total_spaces > 0")
+    """The car park readings that have a time and possible counts."""
+    return readings.where(f"event_at IS NOT NULL AND {POSSIBLE_COUNTS}")
 
 
 def kept_readings(readings: DataFrame) -> DataFrame:

@@ -8,27 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytide.operators.containment import ShapeIndex
+from citytide.plans.feeds import BUS, PARKING, SUBWAY, Feed
 from citytide.sources.tables import Location, read_table
 
 
 def zone_feed_sources(spark: SparkSession, location: Location) -> DataFrame:
     """Per zone and feed, how many stations, car parks or bus routes it has, and how many of them report.
 
-    A zone's colour on the map stands for those that report, which may be one car park of many. A route is known only
-    by its reports. Sources that lie in no zone are counted under a null code.
+    A zone's colour on the map stands for those that report, which may be one car park of many. A source reports if
+    the hourly table takes an observation from it, so of several stations with one name only the first can. A route is
+    known only by its rows. Sources that lie in no zone, or report without being listed, go under a null code.
     """
 
-    def sites(feed: str, table: str, identifier: str, log: str, key: str) -> DataFrame:
-        heard = read_table(spark, location, log).select(key).distinct().withColumn("reports", F.lit(True))
-        listed = read_table(spark, location, table).join(heard, key, "left")
-        return listed.selectExpr(f"'{feed}' AS feed", f"{identifier} AS source", "lon", "lat", "reports")
-
-    buses = read_table(spark, location, "bus_positions").where("route_id IS NOT NULL")
-    places = [
-        sites("subway", "subway_stations", "station_id", "subway_arrivals", "statn_nm"),
-        sites("parking", "parking_lots", "lot_id", "parking_readings", "lot_id"),
-        buses.selectExpr("'bus' AS feed", "route_id AS source", "lon", "lat", "true AS reports"),
-    ]
+    def sites(feed: Feed) -> DataFrame:
+        listed = read_table(spark, location, feed.site_table)
+        listed = listed.selectExpr(f"{feed.site_id} AS source", f"{feed.site} AS site", "lon", "lat")
+        heard = feed.rows(spark, location).where(feed.is_observation).selectExpr(f"{feed.site} AS site").distinct()
+        heard = heard.join(listed.groupBy("site").agg(F.min("source").alias("source")), "site", "left")
+        both = zones.locate(listed).join(heard.selectExpr("source", "true AS reports"), "source", "full")
+        return both.select("code", F.lit(feed.name).alias("feed"), "reports")
+
     zones = ShapeIndex.of_zones(read_table(spark, location, "zone_boundaries"))
-    sources = zones.locate(reduce(DataFrame.unionByName, places)).drop("lon", "lat").distinct()
-    return sources.groupBy("code", "feed").agg(F.count("*").alias("sources"), F.count("reports").alias("reporting"))
+    routes = zones.locate(BUS.rows(spark, location)).groupBy("code", F.lit(BUS.name).alias("feed"), "route_id")
+    routes = routes.agg(F.expr(f"bool_or({BUS.is_observation}) AS reports")).drop("route_id")
+    sources = reduce(DataFrame.unionByName, [routes, sites(SUBWAY), sites(PARKING)])
+    return sources.groupBy("code", "feed").agg(F.count("*").alias("sources"), F.count_if("reports").alias("reporting"))

@@ -20,9 +20,8 @@ TOP_SPEED_KMH = 120
 
 def bus_position_zones(spark: SparkSession, location: Location) -> DataFrame:
     """Every bus report, repeats included, with the ``code`` of the zone that it lies in."""
-    # A number per row keeps repeats apart. It is taken straight from the scan, so a retried task numbers alike.
-    reports = read_table(spark, location, "bus_positions").select(F.monotonically_increasing_id().alias("row"), "*")
-    return ShapeIndex.of_zones(read_table(spark, location, "zone_boundaries")).locate(reports).drop("row")
+    zones = ShapeIndex.of_zones(read_table(spark, location, "zone_boundaries"))
+    return zones.locate(read_table(spark, location, "bus_positions"))
 
 
 def bus_zone_flows(spark: SparkSession, location: Location, within: timedelta = TRIP_PAUSE) -> DataFrame:
@@ -45,11 +44,14 @@ def bus_zone_flows(spark: SparkSession, location: Location, within: timedelta =
     )
 
 
-def zone_bus_speeds(spark: SparkSession, location: Location, within: timedelta = TRIP_PAUSE) -> DataFrame:
+def zone_bus_speeds(
+    spark: SparkSession, location: Location, within: timedelta = TRIP_PAUSE, top_speed_kmh: float = TOP_SPEED_KMH
+) -> DataFrame:
     """How fast buses get along in each zone by hour of day, stops included, to show where and when roads are slow.
 
     A step is the straight line between two successive reports of a bus, and counts for the zone in which it ends. The
-    speed is the total distance over the total time, so a short step weighs no more than it lasted.
+    speed is the total distance over the total time, so a short step weighs no more than it lasted. A step faster
+    than ``top_speed_kmh`` is a fault of its position: it counts only in ``rejected_steps``.
     """
     reports = read_table(spark, location, "bus_positions").where(f"event_at IS NOT NULL AND {HAS_PLACE}")
     fixes = reports.groupBy("vehicle_id", "event_at").agg(F.expr("max((lon, lat)) AS place"))
@@ -58,12 +60,14 @@ def zone_bus_speeds(spark: SparkSession, location: Location, within: timedelta =
         with_previous(fixes, ["vehicle_id"], "event_at", ["place"], sized_by=reports)
         .select("vehicle_id", "event_at", "place.*", "previous")
         .withColumns({"metres": metres_to("previous.place.lon", "previous.place.lat"), "seconds": seconds})
-        .where(f"seconds <= {within.total_seconds()} AND 3.6D * metres <= {TOP_SPEED_KMH} * seconds")
+        .where(f"seconds <= {within.total_seconds()}")
+        .withColumn("is_sound", F.col("metres") * 3.6 <= F.col("seconds") * top_speed_kmh)
         .drop("previous")
     )
     located = ShapeIndex.of_zones(read_table(spark, location, "zone_boundaries")).locate(steps).dropna(subset="code")
     return located.groupBy("code", F.hour("event_at").alias("hour_of_day")).agg(
-        F.count("*").alias("steps"),
-        F.expr("sum(metres) / 1000 AS distance_km"),
-        F.expr("3.6D * sum(metres) / sum(seconds) AS speed_kmh"),
+        F.expr("count_if(is_sound) AS steps"),
+        F.expr("sum(IF(is_sound, metres, 0)) / 1000 AS distance_km"),
+        F.expr("3.6D * sum(metres) FILTER (WHERE is_sound) / sum(seconds) FILTER (WHERE is_sound) AS speed_kmh"),
+        F.expr("count_if(NOT is_sound) AS rejected_steps"),
     )

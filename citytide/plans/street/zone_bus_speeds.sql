@@ -12,8 +12,10 @@ steps AS (
     FROM fixes
     WINDOW trip AS (PARTITION BY vehicle_id ORDER BY event_at)
 )
-SELECT code, hour(event_at)::INT AS hour_of_day, count(*) AS steps, sum(metres) / 1000 AS distance_km,
-       3.6 * sum(metres) / sum(seconds) AS speed_kmh
-FROM steps JOIN located USING (lon, lat)
-WHERE seconds <= 600 AND 3.6 * metres / seconds <= 120
+SELECT code, hour(event_at)::INT AS hour_of_day, count(*) FILTER (is_sound) AS steps,
+       sum(if(is_sound, metres, 0)) / 1000 AS distance_km,
+       3.6 * sum(metres) FILTER (is_sound) / sum(seconds) FILTER (is_sound) AS speed_kmh,
+       count(*) FILTER (NOT is_sound) AS rejected_steps
+FROM (SELECT *, 3.6 * metres / seconds <= 120 AS is_sound FROM steps) JOIN located USING (lon, lat)
+WHERE seconds <= 600
 GROUP BY ALL

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citytide.functions.text import fingerprint
 from citytide.functions.times import HOUR, period_number, period_start
 from citytide.operators.containment import ShapeIndex
 from citytide.operators.profiles import METRICS, added_totals, means_of_totals
-from citytide.operators.readings import KNOWN_CONGESTION, usable_readings
+from citytide.plans.feeds import FEEDS, Feed
 from citytide.sources.schemas import COLUMNS, schema_of
 from citytide.sources.sinks import replace_partitions
 from citytide.sources.stored import StoredTable
@@ -19,49 +20,44 @@ from citytide.sources.workspace import output_folder, scratch_table
 ZONE_HOUR = ["admin_dong_code", "hour_at"]
 
 
-def _hourly_totals(observations: DataFrame, place: str, metric: str, value: str) -> DataFrame:
+def _hourly_totals(observations: DataFrame, place: str, feed: Feed) -> DataFrame:
     return observations.groupBy(place, period_number("event_at", HOUR).alias("clock_hour")).agg(
-        F.expr(f"double(sum({value})) AS {metric}_sum"), F.count("*").alias(f"{metric}_obs")
+        F.expr(f"double(sum({feed.value})) AS {feed.name}_sum"), F.count("*").alias(f"{feed.name}_obs")
     )
 
 
-def zone_hourly_build(spark: SparkSession, location: Location, out_dir: str | None = None) -> DataFrame:
-    """Build the hourly facts from the bus, subway and parking feeds, and store them by date.
-
-    The table is written as ``zone_hourly.parquet``, so ``out_dir`` can serve as another job's input location. A rerun
-    replaces the dates that it builds. Identical feed rows count once, and what lies in no zone goes under a null code.
-    Stations and car parks do not move, so each is located once and joined to its hourly totals, not to its feed rows.
-    """
-    zones = ShapeIndex.of_zones(read_table(spark, location, "zone_boundaries"))
-
-    reports = read_table(spark, location, "bus_positions").where(f"event_at IS NOT NULL AND {KNOWN_CONGESTION}")
-    bus = _hourly_totals(zones.locate(reports), "code", "bus", "congestion")
-
-    predictions = read_table(spark, location, "subway_arrivals").where("event_at IS NOT NULL AND barvl_dt_sec > 0")
-    sites = read_table(spark, location, "subway_stations").groupBy("statn_nm")
-    stations = zones.locate(sites.agg(*[F.min_by(axis, "station_id").alias(axis) for axis in ("lon", "lat")]))
-    needed = ["statn_nm", "event_at", "barvl_dt_sec"]
-    predictions = predictions.select(*needed, *fingerprint(*predictions.drop(*needed).columns))
-    subway = _hourly_totals(predictions.distinct(), "statn_nm", "subway", "barvl_dt_sec")
-    subway = subway.join(stations.select("statn_nm", "code"), "statn_nm", "left").drop("statn_nm")
+def build_hourly(zones: ShapeIndex, spark: SparkSession, location: Location, path: str) -> DataFrame:
+    """Write the hours that the feeds cover to the table at ``path``, and return the whole table."""
 
-    readings = usable_readings(read_table(spark, location, "parking_readings"))
-    lots = zones.locate(read_table(spark, location, "parking_lots").select("lot_id", "lon", "lat"))
-    parking = _hourly_totals(readings.distinct(), "lot_id", "parking", "parked_cars / total_spaces")
-    parking = parking.join(lots.select("lot_id", "code"), "lot_id", "left").drop("lot_id")
+    def totals(feed: Feed) -> DataFrame:
+        observations = feed.rows(spark, location).where(feed.is_observation).distinct()
+        if feed.site is None:
+            return _hourly_totals(zones.locate(observations), "code", feed)
+        by_site = _hourly_totals(observations, feed.site, feed)
+        return by_site.join(feed.site_zones(spark, location, zones), feed.site, "left").drop(feed.site)
 
-    feeds = bus.unionByName(subway, allowMissingColumns=True).unionByName(parking, allowMissingColumns=True)
+    feeds = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(totals, FEEDS))
     hours = feeds.groupBy("code", "clock_hour").agg(*added_totals()).select("code", "clock_hour", *means_of_totals())
-    order = ("bus", "subway", "parking")
     facts = hours.select(
         F.col("code").alias("admin_dong_code"),
         period_start("clock_hour", HOUR).alias("hour_at"),
-        *[F.col(metric).alias(METRICS[metric]) for metric in order],
-        *[F.expr(f"coalesce({metric}_obs, 0) AS {metric}_obs") for metric in order],
+        *[F.col(feed.name).alias(METRICS[feed.name]) for feed in FEEDS],
+        *[F.expr(f"coalesce({feed.name}_obs, 0) AS {feed.name}_obs") for feed in FEEDS],
     )
-    dated = facts.withColumn("day", F.to_date("hour_at")).hint("rebalance", "day")
-    path = f"{output_folder(spark, out_dir, 'tables')}/zone_hourly.parquet"
-    return replace_partitions(dated, path, "day").drop("day")
+    filed = facts.withColumns({"day": F.to_date("hour_at"), "hour": F.hour("hour_at")})
+    return replace_partitions(filed.hint("rebalance", "day", "hour"), path, "day", "hour").drop("day", "hour")
+
+
+def zone_hourly_build(spark: SparkSession, location: Location, out_dir: str | None = None) -> DataFrame:
+    """Build the hourly facts from the bus, subway and parking feeds, and store them by date and hour.
+
+    The table is written as ``zone_hourly.parquet``, so ``out_dir`` can serve as another job's input location. A rerun
+    replaces the hours that it builds and keeps all others. Identical feed rows count once, and what lies in no zone
+    goes under a null code. Stations and car parks do not move, so each is located once and joined to its hourly
+    totals, not to its feed rows.
+    """
+    zones = ShapeIndex.of_zones(read_table(spark, location, "zone_boundaries"))
+    return build_hourly(zones, spark, location, f"{output_folder(spark, out_dir, 'tables')}/zone_hourly.parquet")
 
 
 class RevisedHourly:
@@ -79,16 +75,18 @@ class RevisedHourly:
         self._table.append("unrevised", self._table.read([]).unionByName(hourly, allowMissingColumns=True))
 
     def apply(self, revisions: DataFrame) -> None:
-        """Insert, replace and withdraw zone hours. Only the dates that the revisions touch are rewritten."""
+        """Insert, replace and withdraw zone hours. Only the dates on which a new revision wins are rewritten."""
+        ranking = F.struct("revised_at", "revision_id", *METRICS.values(), "is_retracted")
 
         def merged(stored: DataFrame, offered: DataFrame) -> DataFrame:
-            revised = scratch_table(offered.select(*ZONE_HOUR).distinct(), "revised-hours")
-            untouched = stored.where("revision_id IS NULL").join(revised, ZONE_HOUR, "left_anti")
-            ranking = F.struct("revised_at", "revision_id", *METRICS.values(), "is_retracted")
-            contest = stored.where("revision_id IS NOT NULL").unionByName(offered).groupBy(*ZONE_HOUR)
-            return untouched.unionByName(contest.agg(F.max(ranking).alias("winner")).select(*ZONE_HOUR, "winner.*"))
-
-        self._table.merge(None, revisions.dropna(subset=ZONE_HOUR), merged)
+            winners = offered.groupBy(*ZONE_HOUR).agg(F.max(ranking).alias("winner")).select(*ZONE_HOUR, "winner.*")
+            winners = scratch_table(winners, "winning-revisions")
+            return stored.join(winners, ZONE_HOUR, "left_anti").unionByName(winners)
+
+        revisions = revisions.dropna(subset=ZONE_HOUR)
+        standing = self._table.read_around(revisions).where("revision_id IS NOT NULL")
+        contested = revisions.join(standing.select(*ZONE_HOUR, ranking.alias("standing")), ZONE_HOUR, "left")
+        self._table.merge(None, contested.where(F.isnull("standing") | (ranking > F.col("standing"))), merged)
 
     def read(self) -> DataFrame:
         """The facts as they now stand, with the ``revision_id`` of those that were revised."""

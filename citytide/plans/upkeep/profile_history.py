@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citytide.functions.numbers import rounded
-from citytide.functions.times import as_wall_clock, wall_clock
+from citytide.functions.times import MICROSECOND, as_wall_clock, wall_clock
 from citytide.operators.profiles import (
     METRICS,
     SLOT,
@@ -39,6 +39,10 @@ class StoredProfile:
         # Any day's load touches every slot, so dividing the table would save nothing.
         self._table = StoredTable(spark, path, f"code string, hour_of_day int, {sums}, last_date date")
 
+    def loaded_until(self) -> datetime:
+        """The end of the latest load."""
+        return max((as_wall_clock(load.split("/")[1]) for load in self._table.loads()), default=datetime.min)
+
     def add(self, hourly: DataFrame, start: datetime | str, end: datetime | str) -> None:
         """Add the facts from ``start`` until before ``end`` as one load.
 
@@ -67,15 +71,21 @@ class StoredProfile:
 def profile_incremental_refresh(
     spark: SparkSession, location: Location, out_dir: str | None = None, boundaries: Sequence[str] = LOAD_BOUNDARIES
 ) -> DataFrame:
-    """Feed the facts to the stored table ``profile_totals`` in loads cut at ``boundaries``, and return the profile.
+    """Add the facts that are newer than the stored table ``profile_totals`` to it, and return the profile.
 
-    The last load is offered twice, as a scheduler does after an unconfirmed run; the second offer changes nothing.
+    They go in as loads cut at ``boundaries``. The last load ends with its newest fact, so the next run goes on from
+    there; facts that arrive for a time already loaded need a rebuild. That load is offered twice, as a scheduler does
+    after an unconfirmed run, and the second offer changes nothing.
     """
     hourly = read_table(spark, location, "zone_hourly")
     profile = StoredProfile(spark, f"{output_folder(spark, out_dir, 'tables')}/profile_totals")
-    loads = list(pairwise([datetime.min, *boundaries, datetime.max]))
-    for start, end in [*loads, loads[-1]]:
-        profile.add(hourly, start, end)
+    start = profile.loaded_until()
+    newest = keyed_facts(hourly).where(F.col("hour_at") >= wall_clock(start)).agg(F.max("hour_at")).first()[0]
+    if newest is not None:
+        cuts = sorted(cut for cut in map(as_wall_clock, boundaries) if start < cut <= newest)
+        loads = list(pairwise([start, *cuts, newest + MICROSECOND]))
+        for load in [*loads, loads[-1]]:
+            profile.add(hourly, *load)
     return profile.read()
 
 

@@ -51,3 +51,8 @@ def test_features_are_made_without_a_shuffle_and_each_text_is_parsed_once(spark,
 
 def test_leaders_are_cut_down_before_the_shuffle(spark, city):
     assert re.search(r"row_number\(\), 10, Partial", physical_plan(JOBS["busiest_zones_by_hour"](spark, city)))
+
+
+def test_bus_reports_get_their_zones_without_a_shuffle_or_a_sort(spark, city):
+    plan = physical_plan(JOBS["bus_position_zones"](spark, city))
+    assert "BroadcastHashJoin" in plan and not re.search(r"\bExchange|Sort", plan)

@@ -48,6 +48,34 @@ def test_a_load_needs_no_earlier_facts_and_no_time_is_loaded_twice(spark, tables
     assert rows_of(StoredProfile(spark, str(tmp_path)).read(), "bus", "bus_obs") == [(3.5, 2)]
 
 
+def test_a_later_run_adds_the_days_that_have_arrived_since(spark, tables, tmp_path):
+    facts = []
+    for day, clock in [(12, "08:00"), (14, "08:00"), (14, "09:00"), (15, "08:00")]:
+        facts.append(fact("zone", at(clock, day), bus=day))
+        folder = tables(zone_hourly=facts)
+        profile = profile_incremental_refresh(spark, folder, str(tmp_path))
+    assert_matches_sql(profile_incremental_refresh, profile, folder)
+
+
+def test_building_an_hour_keeps_the_other_hours_of_its_date(spark, tables, tmp_path):
+    for clock, level in [("08:00", 3), ("09:00", 4), ("09:30", 5)]:
+        built = zone_hourly_build(spark, tables(bus_positions=[(1, 1, at(clock), None, None, level)]), str(tmp_path))
+    assert rows_of(built, "hour_at", "bus_congestion_avg") == [(at("08:00"), 3), (at("09:00"), 5)]
+
+
+def test_only_the_dates_of_new_winning_revisions_are_rewritten(spark, tables, tmp_path):
+    def files_after(*revised) -> set:
+        revisions = [(number, at("00:00", 20), *fact("zone", at("08:00", day), 4), False) for number, day in revised]
+        facts = [fact("zone", at("08:00", day), 3) for day in (1, 2, 3)]
+        hourly_revision_merge(spark, tables(zone_hourly=facts, zone_hourly_revisions=revisions), str(tmp_path))
+        return set(tmp_path.rglob("*"))
+
+    first = files_after((5, 1), (6, 2))
+    assert files_after((5, 1), (6, 2), (4, 2)) == first
+    added = files_after((5, 1), (6, 2), (7, 2)) - first
+    assert [path.parent.name for path in added if path.suffix == ".parquet"] == ["part=2026-07-02"]
+
+
 def test_a_step_rewrites_only_its_partitions_and_a_run_removes_only_its_own_files(spark, tmp_path):
     def table() -> StoredTable:
         return StoredTable(spark, str(tmp_path), "id bigint, n bigint", F.col("id") % 2)
@@ -60,6 +88,7 @@ def test_a_step_rewrites_only_its_partitions_and_a_run_removes_only_its_own_file
     assert rows_of(table().read()) == [(0, 51), (1, 1), (2, 1), (3, 1)]
     files = set(tmp_path.rglob("*.parquet"))
     assert earlier_files <= files and [path.parent.name for path in files - earlier_files] == ["part=0"] * 2
+    assert len(table().retired_folders()) == 2
 
 
 def test_many_small_additions_are_gathered_without_losing_or_repeating_any(spark, tmp_path, monkeypatch):
