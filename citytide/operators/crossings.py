@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citytide.operators.grid import CELL, cells_between, size_class, size_classes
 from citytide.operators.shapes import SEGMENT
+from citytide.sources.workspace import scratch_table
 
 OTHER_SEGMENT = ("x3", "y3", "x4", "y4")
 
@@ -16,6 +17,10 @@ OTHER_SEGMENT = ("x3", "y3", "x4", "y4")
 # point that touches a line in its decimal spelling does not cross it through rounding.
 TOUCH_TOLERANCE = 2e-13
 
+# A cell with more segments than this is divided, by halving its sides up to so many times.
+CELL_SEGMENTS = 256
+_MOST_HALVINGS = 10
+
 
 def turn(start: int, end: int, point: int) -> str:
     """SQL for twice the signed area of three numbered points: positive if ``point`` is left of the line."""
@@ -36,12 +41,32 @@ def _separates(start: int, end: int, one: int, other: int) -> str:
 CROSS = f"{_separates(1, 2, 3, 4)} AND {_separates(3, 4, 1, 2)}"
 
 
-def nearby_pairs(segments: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Every pair of different segments with equal ``keys`` whose bounding boxes meet, once, as points 1-2 and 3-4.
+def _in_parts(rows: DataFrame, start: int, end: int) -> DataFrame:
+    """One row for each of the cell's ``parts`` by ``parts`` squares that a segment passes through or very near to."""
+    side, slack = "(cell_size / parts)", f"greatest(cell_size / parts / 1000, {100 * TOUCH_TOLERANCE}D)"
+    x1, y1, x2, y2 = f"x{start}", f"y{start}", f"x{end}", f"y{end}"
+
+    def squares(axis: str, low: str, high: str) -> Column:
+        first = f"greatest(floor(({low} - {slack}) / {side}), cell_{axis} * parts)"
+        last = f"least(floor(({high} + {slack}) / {side}), (cell_{axis} + 1) * parts - 1)"
+        return F.expr(f"explode(IF({first} <= {last}, sequence({first}, {last}), array()))")
+
+    def latitude(x: str, if_upright: int) -> str:
+        share = f"coalesce(try_divide({x} - {x1}, {x2} - {x1}), {if_upright})"
+        return f"{y1} + ({y2} - {y1}) * least(greatest({share}, 0), 1)"
+
+    edges = f"{latitude(f'part_x * {side} - {slack}', 0)}, {latitude(f'(part_x + 1) * {side} + {slack}', 1)}"
+    columns = rows.withColumn("part_x", squares("x", x1, x2))
+    return columns.withColumn("part_y", squares("y", f"least({edges})", f"greatest({edges})")).drop("parts")
+
+
+def nearby_pairs(segments: DataFrame, keys: Sequence[str] = (), cell_segments: int = CELL_SEGMENTS) -> DataFrame:
+    """Pairs of different segments with equal ``keys``, once each as points 1-2 and 3-4, among them all that meet.
 
     ``segments`` are undirected and cheap to read again. Each lives in the grid that suits its length, where it touches
-    at most four cells, and visits the coarser grids. A pair meets in the grid of its longer member, and is kept only
-    in the cell that holds the lower left corner of the boxes' overlap.
+    at most four cells, and visits the coarser grids. A pair meets in the grid of its longer member, if their bounding
+    boxes overlap. A cell in which more than ``cell_segments`` live is divided into squares, and there a pair meets only
+    if both really pass through one of them.
     """
     extent = "greatest(x2 - x1, abs(y2 - y1))"
     finite = segments.select(*keys, *SEGMENT).where(f"{extent} < 1e300")
@@ -56,15 +81,26 @@ def nearby_pairs(segments: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     visitors = in_cells(homed.withColumn("cell_size", F.explode(F.lit(limits))).where("cell_size >= home_size"))
     visitors = visitors.withColumnsRenamed(dict(zip(SEGMENT, OTHER_SEGMENT)))
     left, bottom = "greatest(x1, x3)", "greatest(least(y1, y2), least(y3, y4))"
-    return (
-        visitors.join(residents.hint("merge"), [*keys, *CELL])
-        .where(f"{left} <= least(x2, x4) AND {bottom} <= least(greatest(y1, y2), greatest(y3, y4))")
-        .where(f"floor({left} / cell_size) = cell_x AND floor({bottom} / cell_size) = cell_y")
-        .where("home_size < cell_size OR array(x1, y1, x2, y2) < array(x3, y3, x4, y4)")
-        .select(*keys, *SEGMENT, *OTHER_SEGMENT)
+    cell, pair = [*keys, *CELL], [*keys, *SEGMENT, *OTHER_SEGMENT]
+
+    def overlapping(met: DataFrame) -> DataFrame:
+        boxed = met.where(f"{left} <= least(x2, x4) AND {bottom} <= least(greatest(y1, y2), greatest(y3, y4))")
+        return boxed.where("home_size < cell_size OR array(x1, y1, x2, y2) < array(x3, y3, x4, y4)")
+
+    crowded = residents.groupBy(*cell).count().where(F.col("count") > cell_segments)
+    parts = f"shiftleft(1L, int(least(ceil(log2(4 * count / {cell_segments})), {_MOST_HALVINGS}))) AS parts"
+    crowded = scratch_table(crowded.selectExpr(*cell, parts), "crowded-cells")
+    if crowded.isEmpty():
+        # Keeping a pair only in the cell with the lower left corner of the boxes' overlap spares a search for repeats.
+        at_corner = f"floor({left} / cell_size) = cell_x AND floor({bottom} / cell_size) = cell_y"
+        return overlapping(visitors.join(residents.hint("merge"), cell)).where(at_corner).select(*pair)
+    whole = visitors.join(residents.join(crowded, cell, "left_anti").hint("merge"), cell)
+    divided = _in_parts(visitors.join(crowded, cell), 3, 4).join(
+        _in_parts(residents.join(crowded, cell), 1, 2).hint("merge"), [*cell, "part_x", "part_y"]
     )
+    return overlapping(whole).select(*pair).union(overlapping(divided).select(*pair)).distinct()
 
 
-def crossing_pairs(segments: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def crossing_pairs(segments: DataFrame, keys: Sequence[str] = (), cell_segments: int = CELL_SEGMENTS) -> DataFrame:
     """The :func:`nearby_pairs` that cross. Segments that touch, overlap along a line or share an end do not."""
-    return nearby_pairs(segments, keys).where(CROSS)
+    return nearby_pairs(segments, keys, cell_segments).where(CROSS)

@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citytide.sources.workspace import scratch_table
+from citytide.sources.workspace import keyed_checkpoint, scratch_table
 
 # Steps are chained in one plan, and only then written out and checked for an end.
 _STEPS_PER_PASS = 6
@@ -15,14 +15,29 @@ _STEPS_PER_PASS = 6
 # Shortcuts are made only through nodes where they add at most this many rows, so a hub never squares its degree.
 _SHORTCUTS_PER_NODE = 256
 
+_PLACE = ["layer", "node"]
 
-def _relax(reached: DataFrame, links: DataFrame, step: int) -> DataFrame:
-    """Offer the neighbours of every node that improved in the last step a way through it, and keep each node's best."""
-    offers = reached.join(links, F.expr(f"node = a AND found_in = {step - 1}"), "left").selectExpr(
+
+def _relax(recent: DataFrame, settled: DataFrame | None, links: DataFrame, step: int) -> DataFrame:
+    """Offer the neighbours of every node that improved in the last step a way through it, and keep each node's best.
+
+    Only the ``recent`` nodes, those that improved in this pass, are shuffled. The ``settled`` ones stay where they lie.
+    """
+    offers = recent.join(links, F.expr(f"node = a AND found_in = {step - 1}"), "left").selectExpr(
         "layer", "source", f"stack(2, node, hops, found_in, b, hops + length, {step}) AS (node, hops, found_in)"
     )
-    nodes = offers.where("node IS NOT NULL").groupBy("layer", "node")
-    return nodes.agg(F.expr("min((hops, source, found_in)) AS best")).select("layer", "node", "best.*")
+    nodes = offers.where("node IS NOT NULL").groupBy(*_PLACE)
+    best = nodes.agg(F.expr("min((hops, source, found_in)) AS best")).select(*_PLACE, "best.*")
+    if settled is None:
+        return best
+    return best.join(settled, _PLACE, "left").where("way IS NULL OR (hops, source) < way").drop("way")
+
+
+def _settle(settled: DataFrame | None, recent: DataFrame) -> DataFrame:
+    """Each node's best ``way`` so far, partitioned by node. The recent rows are brought to the settled ones."""
+    partitions = int(recent.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = recent.selectExpr(*_PLACE, "(hops, source) AS way").repartition(partitions, *_PLACE)
+    return ways if settled is None else settled.union(ways).groupBy(*_PLACE).agg(F.min("way").alias("way"))
 
 
 def _with_shortcuts(links: DataFrame, stride: int) -> DataFrame:
@@ -45,15 +60,17 @@ def nearest_sources(sources: DataFrame, links: DataFrame) -> DataFrame:
     than they have stops. The original links stay, so the distances are exact with or without them.
     """
     links = links.selectExpr("a", "b", "1 AS length")
-    reached = sources.selectExpr("layer", "node", "0 AS hops", "node AS source", "0 AS found_in")
-    stride = 1
+    recent = sources.selectExpr("layer", "node", "0 AS hops", "node AS source", "0 AS found_in")
+    settled, stride = None, 1
     for step in count(1):
-        reached = _relax(reached, links, step)
+        recent = _relax(recent, settled, links, step)
         if step % _STEPS_PER_PASS:
             continue
-        reached = scratch_table(reached, "reached")
-        if reached.where(f"found_in = {step}").isEmpty():
+        recent = scratch_table(recent, "reached")
+        settled, recent = _settle(settled, recent), recent.where(f"found_in = {step}")
+        if recent.isEmpty():
             break
+        settled = keyed_checkpoint(settled)
         if stride < _SHORTCUTS_PER_NODE:
             links, stride = _with_shortcuts(links, stride), 2 * stride
-    return reached.drop("found_in")
+    return settled.select(*_PLACE, "way.*")

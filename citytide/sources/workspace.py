@@ -48,6 +48,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def keyed_checkpoint(rows: DataFrame) -> DataFrame:
+    """A checkpoint that remembers the keys by which ``rows`` are partitioned, so that work by them needs no shuffle."""
+    # An adaptive plan does not tell its partitioning.
+    with setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        return checkpoint(rows)
+
+
 def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared root.
 

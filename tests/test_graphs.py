@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 from itertools import count, pairwise
 
@@ -11,7 +12,7 @@ import pytest
 
 from citytide.operators.components import with_component
 from citytide.operators.paths import nearest_sources
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan, settings
 
 
 def frame(spark, rows, *names):
@@ -55,3 +56,10 @@ def test_distances_along_long_lines_through_a_hub_and_around_loops(spark):
     sources = frame(spark, [(layer, node) for layer, nodes in layers.items() for node in nodes], "layer", "node")
     expected = [(layer, node, *way) for layer, nodes in layers.items() for node, way in search(links, nodes).items()]
     assert_same_rows(nearest_sources(sources, frame(spark, links, "a", "b")), expected)
+
+
+def test_settled_nodes_are_not_shuffled_again(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = nearest_sources(frame(spark, [("only", 0)], "layer", "node"), frame(spark, pairwise(range(9)), "a", "b"))
+        steps = re.findall(r"^\(\d+\) (Scan \w+|Exchange)", physical_plan(found), re.MULTILINE)
+    assert steps == ["Scan ExistingRDD", "Scan parquet", "Exchange"]

@@ -13,10 +13,16 @@ from citytide.plans.maps.measures import zone_shape_measures
 from citytide.plans.street.buses import bus_position_zones
 from citytide.plans.street.parking import station_nearby_parking
 from tests import plane
-from tests.support import polygon, rows_of, square
+from tests.support import polygon, rows_of, settings, square
 
 
-def test_points_find_the_least_of_overlapping_tangled_shapes_of_all_sizes(spark, tables):
+@pytest.fixture(params=["10m", "-1"], ids=["broadcast", "shuffled"])
+def either_join(spark, request):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
+        yield
+
+
+def test_points_find_the_least_of_overlapping_tangled_shapes_of_all_sizes(spark, tables, either_join):
     pick = random.Random(6)
 
     def near(centre, size):
@@ -42,7 +48,7 @@ def test_points_find_the_least_of_overlapping_tangled_shapes_of_all_sizes(spark,
     assert rows_of(bus_position_zones(spark, folder), "vehicle_id", "code") == list(enumerate(expected))
 
 
-def test_impossible_places_and_shapes_are_in_no_zone_and_fail_nothing(spark, tables):
+def test_impossible_places_and_shapes_are_in_no_zone_and_fail_nothing(spark, tables, either_join):
     places = [(float("nan"), 0.5), (0.5, float("nan")), (float("inf"), 0.5), (-1e300, 0.5), (None, 0.5), (0.5, 0.5)]
     shapes = [polygon(square(0, 0)), "POLYGON ((5 5))", "POLYGON ((5 5, 1e999 5, 6 6, 5 5))"]
     folder = tables(
@@ -52,7 +58,8 @@ def test_impossible_places_and_shapes_are_in_no_zone_and_fail_nothing(spark, tab
     assert rows_of(bus_position_zones(spark, folder), "vehicle_id", "code") == list(enumerate([None] * 5 + ["zone"]))
 
 
-def test_each_crossing_is_found_once_and_touching_is_none(spark):
+@pytest.mark.parametrize("cell_segments", [256, 4], ids=["whole cells", "divided cells"])
+def test_each_crossing_is_found_once_and_touching_is_none(spark, cell_segments):
     pick = random.Random(7)
     segments = set()
     # Points of a coarse decimal lattice often lie exactly on another segment, which doubles cannot show.
@@ -63,7 +70,8 @@ def test_each_crossing_is_found_once_and_touching_is_none(spark):
     segments = sorted(segment for segment in segments if segment[0] != segment[1])
 
     frame = spark.createDataFrame([(*a, *b) for a, b in segments], "x1 double, y1 double, x2 double, y2 double")
-    found = [tuple(sorted([(row[0:2], row[2:4]), (row[4:6], row[6:8])])) for row in crossing_pairs(frame).collect()]
+    pairs = crossing_pairs(frame, cell_segments=cell_segments).collect()
+    found = [tuple(sorted([(row[0:2], row[2:4]), (row[4:6], row[6:8])])) for row in pairs]
     assert len(found) > 200
     assert sorted(found) == [pair for pair in combinations(segments, 2) if plane.cross(*pair)]
 
