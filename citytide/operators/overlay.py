@@ -5,20 +5,16 @@ A side is a directed edge from ``(x1, y1)`` to ``(x2, y2)`` with its ``owner`` o
 
 from __future__ import annotations
 
-import cmath
-from collections import defaultdict
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from citytide.functions.wkt import area_text
 from citytide.operators.components import with_component
 from citytide.operators.containment import ShapeIndex
 from citytide.operators.crossings import CROSS, OTHER_SEGMENT, nearby_pairs, touch_margin, turn
 from citytide.operators.ordering import number_rows
+from citytide.operators.rings import trace_polygons
 from citytide.operators.shapes import SEGMENT, ring_edges, undirected
-from citytide.operators.workers import ship_with_tasks
 from citytide.sources.workspace import checkpoint
 
 # Crossing points are rounded to this many steps per degree, so that several lines through one point agree on it.
@@ -68,20 +64,30 @@ def _both_ways(*columns: tuple[str, str, str]) -> str:
     return f"stack(2, {', '.join(forward + backward)}) AS ({', '.join(names)})"
 
 
-def border_sides(edges: DataFrame, shapes: ShapeIndex) -> DataFrame:
-    """Both sides of each edge that separates different labels, with their ``owner`` and the ``neighbour`` across.
+def covering_labels(edges: DataFrame, shapes: ShapeIndex, *carry: str) -> DataFrame:
+    """For the left and the right of each ``edge``, the ``labels`` of the shapes that cover the ground there."""
+    sides = edges.selectExpr(*carry, f"({', '.join(SEGMENT)}) AS edge", _both_ways(("is_left", "true", "false")))
+    return shapes.covering(with_probe(sides).select(*carry, "edge", "is_left", "lon", "lat"), "labels")
+
+
+def edge_holders(edges: DataFrame, shapes: ShapeIndex, owners: DataFrame) -> DataFrame:
+    """Each edge with the ``label`` and ``owner`` that hold the ground ``on_left`` and ``on_right`` of it, or nulls.
 
-    Where shapes overlap the least label owns the ground, and ground that no shape covers has a null owner.
+    Only the shapes whose ``label`` is in ``owners`` take part, and where they overlap the least label wins.
     """
-    probes = with_probe(edges.selectExpr(f"({', '.join(SEGMENT)}) AS edge", _both_ways(("is_left", "true", "false"))))
-    borders = (
-        shapes.locate(probes.select("edge", "is_left", "lon", "lat"), "owner")
-        .groupBy("edge")
-        .agg(F.expr("min(IF(is_left, owner, NULL)) AS on_left"), F.expr("min(IF(is_left, NULL, owner)) AS on_right"))
-        .where("NOT on_left <=> on_right")
-        .select("edge.*", "on_left", "on_right")
+    claims = covering_labels(edges, shapes).withColumn("label", F.explode("labels")).join(owners, "label")
+    holders = claims.groupBy("edge").agg(
+        F.expr("min((label, owner)) FILTER (WHERE is_left) AS on_left"),
+        F.expr("min((label, owner)) FILTER (WHERE NOT is_left) AS on_right"),
     )
-    return borders.selectExpr(_both_ways(("owner", "on_left", "on_right"), ("neighbour", "on_right", "on_left")))
+    return holders.select("edge.*", "on_left", "on_right")
+
+
+def border_sides(holders: DataFrame) -> DataFrame:
+    """Both sides of each edge that separates different owners, with their ``owner`` and the ``neighbour`` across."""
+    left, right = "on_left.owner", "on_right.owner"
+    borders = holders.where(f"NOT {left} <=> {right}")
+    return borders.selectExpr(_both_ways(("owner", left, right), ("neighbour", right, left)))
 
 
 def with_loop(sides: DataFrame) -> DataFrame:
@@ -98,62 +104,8 @@ def with_loop(sides: DataFrame) -> DataFrame:
     return with_component(numbered, steps).withColumnRenamed("component", "loop").drop("node")
 
 
-def _trace_rings(sides: list[list[complex]]) -> list[np.ndarray]:
-    """Follow sides from end to start, closing a ring whenever a point comes up again. Opposite sides cancel."""
-    pairs = set(map(tuple, sides))
-    exits = defaultdict(list)
-    for start, end in pairs - {(end, start) for start, end in pairs}:
-        exits[start].append(end)
-    rings = []
-    for first in sorted(exits, key=lambda point: (point.real, point.imag)):
-        path, places, back = [first], {first: 0}, -1
-        while choices := exits[path[-1]]:
-            here = path[-1]
-            point = min(choices, key=lambda end: cmath.phase(back / (end - here)) % cmath.tau)
-            choices.remove(point)
-            back = here - point
-            if point in places:
-                rings.append(np.array([*path[places[point] :], point]))
-                while path[-1] != point:
-                    del places[path.pop()]
-            else:
-                places[point] = len(path)
-                path.append(point)
-        if len(path) > 2:
-            rings.append(np.array([*path, first]))
-    return rings
-
-
-def _polygons_text(ordinates: np.ndarray) -> str:
-    """The WKT of the ground left of some sides: each counter-clockwise ring with the clockwise ones right inside it."""
-
-    def area(ring: np.ndarray) -> float:
-        return ((ring[:-1] - ring[0]).conjugate() * (ring[1:] - ring[0])).imag.sum()
-
-    def surrounds(ring: np.ndarray, point: complex) -> bool:
-        return np.angle((ring[1:] - point) * (ring[:-1] - point).conjugate()).sum() > np.pi
-
-    rings = sorted(_trace_rings(ordinates.view(np.complex128).reshape(-1, 2).tolist()), key=area)
-    polygons = [[ring] for ring in rings if area(ring) > 0]
-    for hole in (ring for ring in rings if area(ring) < 0):
-        next((polygon for polygon in polygons if surrounds(polygon[0], hole[:2].mean())), []).append(hole)
-    texts = [
-        ", ".join("(" + ", ".join(f"{p.real} {p.imag}" for p in ring.tolist()) + ")" for ring in polygon)
-        for polygon in reversed(polygons)
-    ]
-    if len(texts) > 1:
-        return "MULTIPOLYGON (" + ", ".join(f"({text})" for text in texts) + ")"
-    return f"POLYGON ({texts[0]})" if texts else "POLYGON EMPTY"
-
-
-def outline_text() -> Column:
-    """An aggregate of one owner's sides: the WKT of its ground."""
-
-    @F.arrow_udf("string")
-    def trace(outlines: pa.Array) -> pa.Array:
-        return pa.array(map(_polygons_text, outlines.to_numpy(zero_copy_only=False)), pa.string())
-
-    return trace(F.flatten(F.collect_list(F.array(*SEGMENT))))
-
-
-ship_with_tasks(__name__)
+def outlines(sides: DataFrame) -> DataFrame:
+    """The ``boundary_wkt`` of the ground of each ``owner``. Sides that an owner has in both directions cancel."""
+    trace = F.arrow_udf(trace_polygons, "array<array<array<array<double>>>>")
+    traced = sides.groupBy("owner").agg(trace(F.flatten(F.collect_list(F.array(*SEGMENT)))).alias("polygons"))
+    return traced.select("owner", area_text("polygons").alias("boundary_wkt"))

@@ -13,7 +13,7 @@ from citytide.operators.overlay import ENCLOSED_AREA, LENGTH
 from citytide.operators.shapes import SEGMENT
 from citytide.sources.sinks import write_table
 from citytide.sources.tables import Location, read_table
-from citytide.sources.workspace import checkpoint, output_folder
+from citytide.sources.workspace import checkpoint, output_folder, scratch_table
 
 # A gap up to this share of its neighbour's area is taken for a flaw of the borders; a larger one for a missing zone.
 SLIVER_SHARE = 0.25
@@ -21,29 +21,75 @@ SLIVER_SHARE = 0.25
 _ON_EARTH = "forall(flatten(flatten(coordinates)), p -> abs(p[0]) <= 180 AND abs(p[1]) <= 90)"
 _CLOSED = "transform(coordinates, rings -> transform(rings, ring -> concat(ring, slice(ring, 1, 1))))"
 
+# Rows with the same code and text are one outline.
+_OUTLINE = "md5(to_json((admin_dong_code, boundary_wkt)))"
+
+# Why a text gives no outline.
+_FAULT = f"""CASE
+    WHEN wkt IS NULL THEN 'no_text'
+    WHEN geometry_type IS NULL THEN 'unreadable'
+    WHEN geometry_type NOT IN {AREA_TYPES} THEN 'not_an_area'
+    WHEN NOT {_ON_EARTH} THEN 'off_the_globe'
+END"""
+
+
+def _outlines(boundaries: DataFrame) -> DataFrame:
+    """The different outlines with closed rings, or with their ``fault``. One without a code is its own ``claimant``."""
+    texts = boundaries.groupBy("admin_dong_code", "boundary_wkt").agg(F.expr("max((dong, sigungu)) AS names"))
+    return shapes.with_geometry(texts.withColumn("wkt", F.col("boundary_wkt"))).selectExpr(
+        f"{_OUTLINE} AS outline",
+        "coalesce(admin_dong_code, outline) AS claimant",
+        "admin_dong_code",
+        "names.*",
+        f"{_FAULT} AS fault",
+        f"{_CLOSED} AS coordinates",
+    )
+
 
-def _ranked_outlines(boundaries: DataFrame) -> DataFrame:
-    """One closed outline per code, and each one without a code, numbered as ``zone`` from the most trusted down.
+def _ranked(outlines: DataFrame) -> DataFrame:
+    """The outlines numbered by ``label`` from the most trusted down.
 
     An outline is trusted by the share of its length that other zones have too: a stale or shifted one shares none.
     """
-    texts = boundaries.where("boundary_wkt IS NOT NULL").groupBy("admin_dong_code", F.col("boundary_wkt").alias("wkt"))
-    parsed = shapes.with_geometry(texts.agg(F.expr("max((dong, sigungu)) AS names")))
-    outlines = checkpoint(
-        parsed.where(F.col("geometry_type").isin(*AREA_TYPES) & F.expr(_ON_EARTH)).selectExpr(
-            "md5(to_json((admin_dong_code, wkt))) AS outline",
-            "coalesce(admin_dong_code, outline) AS claimant",
-            "admin_dong_code",
-            "names.*",
-            f"{_CLOSED} AS coordinates",
-        )
-    )
     owned = shapes.segments(outlines, "outline", "claimant")
     shared = owned.groupBy(*SEGMENT).agg(F.expr("min(claimant) != max(claimant) AS is_shared"))
     fits = owned.join(shared.hint("merge"), list(SEGMENT)).groupBy("outline")
-    fits = fits.agg(F.expr(f"round(sum(IF(is_shared, {LENGTH}, 0)) / sum({LENGTH}), 6) AS fit"))
-    best = outlines.join(fits, "outline").groupBy("claimant").agg(F.expr("max_by(struct(*), (fit, outline)) AS best"))
-    return number_rows(best.select("best.*"), [F.desc("fit"), F.asc_nulls_last("admin_dong_code"), "outline"], "zone")
+    fits = fits.agg(
+        F.expr(f"round(sum(IF(is_shared, {LENGTH}, 0)) / sum({LENGTH}), 6) AS fit"),
+        F.expr(f"round(sum({LENGTH}), 6) AS length"),
+    )
+    order = [F.desc("fit"), F.asc_nulls_last("admin_dong_code"), F.desc("length"), "outline"]
+    return number_rows(outlines.join(fits, "outline"), order, "label")
+
+
+def _owners(ranked: DataFrame, index: ShapeIndex) -> DataFrame:
+    """The ``label`` of every outline that is not stale, with the best label of its code as its ``owner``.
+
+    An outline is stale if a side of it runs over a better outline of its code that is not stale itself, or the other
+    way round. Outlines of one code that lie apart or only touch, like a mainland and its island, all stay.
+    """
+    claims = ranked.select("label", "claimant")
+    codes = claims.groupBy("claimant").agg(F.min("label").alias("owner"), F.count("*").alias("outlines"))
+    rivals = ranked.join(codes.where("outlines > 1"), "claimant", "left_semi")
+    covered = overlay.covering_labels(shapes.segments(rivals, "label", "claimant"), index, "label", "claimant")
+    overlaps = checkpoint(
+        covered.where("array_contains(labels, label)")
+        .selectExpr("label", "claimant", "explode(array_remove(labels, label)) AS other")
+        .join(claims.toDF("other", "claimant"), ["other", "claimant"], "left_semi")
+        .groupBy(F.greatest("label", "other").alias("worse"))
+        .agg(F.min(F.least("label", "other")).alias("better"))
+    )
+    stale = overlaps.join(overlaps.selectExpr("worse AS better"), "better", "left_anti").selectExpr("worse AS label")
+    return claims.join(stale, "label", "left_anti").join(codes, "claimant").select("label", "owner")
+
+
+def _dropped_rows(boundaries: DataFrame, outlines: DataFrame, ranked: DataFrame, owners: DataFrame, holders: DataFrame):
+    """The rows that give the repaired map no ground, each with its ``reason``."""
+    winners = holders.selectExpr("explode(array(on_left.label, on_right.label)) AS label").distinct()
+    fates = outlines.join(ranked.select("outline", "label"), "outline", "left").join(owners, "label", "left")
+    reason = "coalesce(fault, IF(label IS NOT NULL AND owner IS NULL, 'stale', 'no_ground')) AS reason"
+    dropped = fates.join(winners, "label", "left_anti").selectExpr("outline", reason)
+    return boundaries.withColumn("outline", F.expr(_OUTLINE)).join(dropped, "outline").drop("outline")
 
 
 def _gap_sides(open_sides: DataFrame) -> DataFrame:
@@ -87,19 +133,26 @@ def boundary_repair(
 ) -> DataFrame:
     """Rebuild the boundaries as valid shapes that neither overlap nor leave gaps, one per code.
 
-    Open rings are closed and self-crossing ones split where they cross. Contested ground goes to the more trusted
-    outline, and slivers to a neighbour. A large gap becomes a shape of its own, with ``is_gap`` set and no code.
-    Texts that are no readable polygon, and outlines that lose all their ground, have no row.
+    Open rings are closed and self-crossing ones split where they cross. All outlines of a code are joined, except stale
+    ones. Contested ground goes to the more trusted outline, and slivers to a neighbour. A large gap becomes a shape of
+    its own, with ``is_gap`` set and no code.
 
-    The result is stored in the folder ``repaired``, which can serve as another job's input location.
+    The result is stored in the folder ``repaired``, which can serve as another job's input location. Its table
+    ``dropped_boundaries`` has every input row that gave no ground, with the reason: ``no_text``, ``unreadable``,
+    ``not_an_area``, ``off_the_globe``, ``stale``, or ``no_ground`` if it enclosed none or lost all to others.
     """
-    zones = _ranked_outlines(read_table(spark, location, "zone_boundaries"))
-    index = ShapeIndex(zones.selectExpr("zone AS label", f"{OUTLINE_EDGES} AS edges"))
-    edges = overlay.cut_at_meetings(checkpoint(shapes.segments(zones).distinct()))
-    sides = _fill_gaps(checkpoint(overlay.border_sides(edges, index)), sliver_share)
-
-    traced = sides.groupBy(F.col("owner").alias("zone")).agg(overlay.outline_text().alias("boundary_wkt"))
-    repaired = traced.join(zones, "zone", "left").selectExpr(
-        "admin_dong_code", "dong", "sigungu", "boundary_wkt", "zone < 0 AS is_gap"
+    boundaries = read_table(spark, location, "zone_boundaries")
+    outlines = checkpoint(_outlines(boundaries))
+    ranked = _ranked(outlines.where("fault IS NULL"))
+    index = ShapeIndex(ranked.selectExpr("label", f"{OUTLINE_EDGES} AS edges"))
+    owners = scratch_table(_owners(ranked, index), "outline-owners")
+    edges = overlay.cut_at_meetings(checkpoint(shapes.segments(ranked.join(owners, "label")).distinct()))
+    holders = checkpoint(overlay.edge_holders(edges, index, owners))
+
+    traced = overlay.outlines(_fill_gaps(overlay.border_sides(holders), sliver_share))
+    repaired = traced.join(ranked.withColumnRenamed("label", "owner"), "owner", "left").selectExpr(
+        "admin_dong_code", "dong", "sigungu", "boundary_wkt", "owner < 0 AS is_gap"
     )
-    return write_table(repaired, f"{output_folder(spark, out_dir, 'tables')}/repaired/zone_boundaries.parquet")
+    folder = f"{output_folder(spark, out_dir, 'tables')}/repaired"
+    write_table(_dropped_rows(boundaries, outlines, ranked, owners, holders), f"{folder}/dropped_boundaries.parquet")
+    return write_table(repaired, f"{folder}/zone_boundaries.parquet")

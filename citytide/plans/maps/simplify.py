@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +9,7 @@ from pyspark.sql import functions as F
 
 from citytide.functions.barriers import once
 from citytide.operators import shapes
-from citytide.operators.workers import ship_with_tasks
+from citytide.operators.workers import ranges, run_starts, ship_with_tasks
 from citytide.sources.tables import Location, read_table
 from citytide.sources.workspace import checkpoint
 
@@ -20,38 +18,69 @@ RING = ("code", "polygon_no", "ring_no")
 # How far, in degrees, a simplified border may stray from the original: about twenty metres.
 TOLERANCE = 0.0002
 
-_SIMPLIFIED = pa.struct({"kept": pa.list_(pa.int32()), "points_before": pa.int32(), "points_after": pa.int32()})
 
+def _douglas_peucker(points: np.ndarray, kept: np.ndarray, tolerance: float) -> None:
+    """Mark in ``kept`` the further points to keep between those that it marks already, for all stretches at once.
 
-def _douglas_peucker(points: np.ndarray, stretch: np.ndarray, tolerance: float) -> Iterator[int]:
-    """The inner members of ``stretch``, a path of indexes into ``points``, that have to be kept."""
-    pending = [stretch]
-    while pending:
-        path = pending.pop()
-        if len(path) < 3:
-            continue
+    Each pass splits every stretch that still strays too far at its farthest point.
+    """
+    inner, ends = np.flatnonzero(~kept), np.flatnonzero(kept)
+    after = np.searchsorted(ends, inner)
+    low, high = ends[after - 1], ends[after]
+    while len(inner):
         # Measuring from the lesser end gives both neighbours of a border the same figures to the last bit.
-        start, end = np.sort(points[path[[0, -1]]])
-        inner = points[path[1:-1]]
-        offset, chord = inner - start, end - start
-        along = (offset.real * chord.real + offset.imag * chord.imag) / (chord.real**2 + chord.imag**2 or 1.0)
+        start, end = np.minimum(points[low], points[high]), np.maximum(points[low], points[high])
+        offset, chord = points[inner] - start, end - start
+        squared = chord.real**2 + chord.imag**2
+        along = (offset.real * chord.real + offset.imag * chord.imag) / np.where(squared == 0, 1, squared)
         distance = np.abs(offset - along.clip(0, 1) * chord)
-        if distance.max() > tolerance:
-            farthest = np.flatnonzero(distance == distance.max())
-            split = 1 + farthest[inner[farthest].argmin()]
-            yield int(path[split])
-            pending += [path[: split + 1], path[split:]]
+
+        firsts = run_starts(low)
+        farthest = np.maximum.reduceat(distance, firsts).repeat(np.diff(firsts, append=len(low)))
+        strays = farthest > tolerance
+        tied = np.flatnonzero(strays & (distance == farthest))
+        tied = tied[np.lexsort([points[inner[tied]].imag, points[inner[tied]].real, low[tied]])]
+        chosen = tied[run_starts(low[tied])]
+        kept[inner[chosen]] = True
+
+        remains = strays & ~kept[inner]
+        split = inner[chosen][np.searchsorted(low[chosen], low[remains])]
+        inner, low, high = inner[remains], low[remains], high[remains]
+        low, high = np.where(inner > split, split, low), np.where(inner < split, split, high)
+
+
+def _different_points(points: np.ndarray, rings: np.ndarray) -> np.ndarray:
+    """The index of one copy of each ring's different points, by ring and from the least point up."""
+    order = np.lexsort([points.imag, points.real, rings])
+    return order[run_starts(rings[order], points[order])]
 
 
-def _simplify_ring(ordinates: np.ndarray, anchors: list[int] | None, tolerance: float) -> dict:
-    """The ascending positions to keep in an open ring, given as longitudes and latitudes in turn."""
+def _simplify_rings(ordinates: pa.Array, anchors: pa.Array, tolerance: float) -> pa.Array:
+    """The ascending positions to keep in each open ring, which is given as longitudes and latitudes in turn."""
     # As complex numbers, points are ordered by longitude and then latitude, and their distance is an absolute value.
-    points = ordinates.view(np.complex128)
-    anchors = anchors or [int(points.argmin())]
-    ends = zip(anchors, [*anchors[1:], anchors[0] + len(points)])
-    stretches = [np.arange(start, end + 1) % len(points) for start, end in ends]
-    kept = sorted([*anchors, *(index for path in stretches for index in _douglas_peucker(points, path, tolerance))])
-    return {"kept": kept, "points_before": len(np.unique(points)), "points_after": len(np.unique(points[kept]))}
+    points, sizes = ordinates.flatten().to_numpy().view(np.complex128), ordinates.value_lengths().to_numpy() // 2
+    numbers, starts = np.arange(len(sizes)), np.cumsum(sizes) - sizes
+    rings, anchored = numbers.repeat(sizes), anchors.value_lengths().fill_null(0).to_numpy()
+    different = _different_points(points, rings)
+    is_anchor = np.zeros(len(points), bool)
+    is_anchor[starts.repeat(anchored) + anchors.flatten().to_numpy()] = True
+    is_anchor[different[run_starts(rings[different])][anchored == 0]] = True
+
+    # Every ring is laid out from its first anchor round to that anchor again.
+    fixed = np.flatnonzero(is_anchor)
+    turns = ranges(fixed[run_starts(rings[fixed])] - starts, sizes + 1)
+    path = starts.repeat(sizes + 1) + turns % sizes.repeat(sizes + 1)
+    on_path = is_anchor[path]
+    _douglas_peucker(points[path], on_path, tolerance)
+
+    kept = np.unique(path[on_path])
+    offsets = np.append(np.searchsorted(kept, starts), len(kept))
+    columns = {
+        "kept": pa.ListArray.from_arrays(offsets, (kept - starts[rings[kept]]).astype(np.int32)),
+        "points_before": np.bincount(rings[different]).astype(np.int32),
+        "points_after": np.bincount(rings[kept][_different_points(points[kept], rings[kept])]).astype(np.int32),
+    }
+    return pa.record_batch(columns).to_struct_array()
 
 
 def _anchor_positions(rings: DataFrame) -> DataFrame:
@@ -75,8 +104,7 @@ def boundary_simplify(spark: SparkSession, location: Location, tolerance: float
 
     @F.arrow_udf("kept array<int>, points_before int, points_after int")
     def simplify(ordinates: pa.Array, anchors: pa.Array) -> pa.Array:
-        rows = zip(ordinates.to_numpy(zero_copy_only=False), anchors.to_pylist())
-        return pa.array([_simplify_ring(ring, fixed, tolerance) for ring, fixed in rows], _SIMPLIFIED)
+        return _simplify_rings(ordinates, anchors, tolerance)
 
     zones = shapes.one_shape_per_zone(read_table(spark, location, "zone_boundaries"))
     # Dropping every point that equals the next, and the last, opens the ring. One that never moves keeps its point.

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from citytide.operators.rings import trace_polygons
 from citytide.plans.maps.repair import boundary_repair
 from citytide.plans.quality.boundaries import boundary_validation, zone_border_crossings
 from tests import plane
@@ -19,6 +22,10 @@ def assert_valid(spark, folder: str) -> None:
     assert zone_border_crossings(spark, folder).isEmpty()
 
 
+def dropped(spark, out_dir) -> list[tuple]:
+    return rows_of(spark.read.parquet(f"{out_dir}/repaired/dropped_boundaries.parquet"), "admin_dong_code", "reason")
+
+
 def test_each_kind_of_fault(spark, tables, tmp_path):
     texts = {f"{x},{y}": polygon(square(x, y)) for x in range(9) for y in range(3)}
     texts["0,0"] = "POLYGON ((0 0, 1 0, 1 1, 0 1))"
@@ -37,6 +44,32 @@ def test_each_kind_of_fault(spark, tables, tmp_path):
     assert {code: plane.area(text) for code, text, _ in repaired} == pytest.approx(expected)
     assert len(repaired) == len(expected) and [code for code, _, is_gap in repaired if is_gap] == [None]
     assert_valid(spark, f"{tmp_path}/repaired")
+    assert dropped(spark, tmp_path) == [("8,2", "stale"), ("junk", "unreadable"), ("point", "not_an_area")]
+
+
+def test_all_ground_of_a_code_is_kept_and_every_dropped_row_has_its_reason(spark, tables, tmp_path):
+    outlines = [("a", square(0, 0, 4)), ("a", square(9, 9)), ("a", square(4, 0)), ("b", square(1, 1)), ("c", square(0, 95))]
+    rows = [(code, None, None, polygon(ring)) for code, ring in outlines]
+    rows += [("d", None, None, None), ("d", None, None, "POLYGON EMPTY"), rows[3]]
+    ((code, text),) = rows_of(boundary_repair(spark, tables(zone_boundaries=rows), str(tmp_path)), "admin_dong_code", "boundary_wkt")
+    assert code == "a" and text.startswith("MULTIPOLYGON") and len(plane.polygons_of(text)) == 2 and plane.area(text) == 18
+    assert dropped(spark, tmp_path) == [
+        ("b", "no_ground"), ("b", "no_ground"), ("c", "off_the_globe"), ("d", "no_ground"), ("d", "no_text")
+    ]
+
+
+def test_traced_rings_are_simple_and_enclose_exactly_the_cells_of_a_random_grid():
+    grids = np.random.default_rng(4).random((40, 9, 9)) < np.linspace(0, 1, 40)[:, None, None]
+    outlines = [
+        [value for cell in np.argwhere(grid) for a, b in pairwise([*square(*cell), tuple(cell)]) for value in (*a, *b)]
+        for grid in grids
+    ]
+    centres = np.argwhere(np.ones((9, 9))) + 0.5
+    for grid, polygons in zip(grids, trace_polygons(pa.array(outlines, pa.list_(pa.float64()))).to_pylist()):
+        assert (sum(plane.inside(rings, centres) for rings in polygons) == grid.ravel()).all()
+        for shell, *holes in polygons:
+            assert plane.signed_area(shell) > 0 and all(plane.signed_area(hole) < 0 for hole in holes)
+            assert all(len(set(map(tuple, ring))) == len(ring) - 1 for ring in [shell, *holes])
 
 
 def test_a_heap_of_tangled_shapes_keeps_its_ground_and_loses_its_overlaps(spark, tables, tmp_path):
