@@ -5,137 +5,119 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citytide.functions.arrivals import PLAUSIBLE_COUNTDOWN, heading, message_fields, next_station
+from citytide.functions.arrivals import PLAUSIBLE_COUNTDOWN, STANDING_MARK, heading, message_fields, next_station
 from citytide.functions.barriers import once
 from citytide.functions.times import DAY, SECOND, period_number, period_start
-from citytide.operators.components import with_component
 from citytide.operators.joins import with_group_totals
 from citytide.operators.ordering import number_rows
+from citytide.operators.tracking import TRACKED, track_trains
 from citytide.plans.subway.service import SERVICE_DAY_START
 from citytide.sources.tables import Location, read_table
-from citytide.sources.workspace import checkpoint
-
-PLATFORM = ("statn_nm", "subway_id", "updn_line", "train_line_nm")
+from citytide.sources.workspace import checkpoint, scratch_table
 
 # What stays the same along a journey.
 ROUTE = ("subway_id", "updn_line", "heading")
 
-# Expected times at one platform that are this many seconds apart at most are taken for the same train.
-SAME_TRAIN_S = 60
+_JOURNEY = (*ROUTE, "day", "journey")
 
-# The seconds from one station to the next: the least possible, the usual, and the most that is still believed.
-SHORTEST_HOP_S, USUAL_HOP_S, LONGEST_HOP_S = 30, 120, 420
+# Why a row belongs to no journey.
+_UNPLACED = f"""CASE
+    WHEN made IS NULL THEN 'no_time'
+    WHEN coalesce(station, '') = '' THEN 'no_station'
+    WHEN {" OR ".join(f"coalesce({name}, '') = ''" for name in ROUTE)} THEN 'no_route'
+    WHEN seconds IS NULL AND stops IS NULL THEN 'no_position'
+END"""
 
-# More seconds than any countdown or message can state.
-_COUNTDOWN_RANGE = 2**20
+# A train that is entering a station has about this share of its hop to go.
+_ENTERING_STOPS = 0.15
 
 
-def _sightings(arrivals: DataFrame) -> DataFrame:
-    """The predictions that name a route and a time, with the second at which each was ``made`` and is ``due``."""
-    said = message_fields(F.col("arvl_msg2"))
-    countdown = F.when(F.expr(PLAUSIBLE_COUNTDOWN), F.col("barvl_dt_sec"))
-    seconds = F.coalesce(countdown, said["eta_s"], F.when(said["stops"] == 0, 0))
-    timed = arrivals.dropna(subset=[*PLATFORM, "event_at"]).withColumn("seconds", once(seconds))
-    timed = timed.where("seconds IS NOT NULL").withColumn("made", period_number("event_at", SECOND))
-    return timed.withColumn("due", F.expr("made + seconds"))
+def _sightings(predictions: DataFrame) -> DataFrame:
+    """The different predictions, each with its number of ``reports`` and the reason if it is ``unplaced``."""
+    message = F.col("arvl_msg2")
+    said = message_fields(message)
+    # A message names the last station that the train has reached; unless it stands there, it is taken to be half way on.
+    stops = F.when(F.trim(message).endswith(STANDING_MARK), said["stops"]).otherwise(said["stops"] - 0.5)
+    stops = F.when(said["kind"] == "entering", _ENTERING_STOPS).otherwise(stops)
+    countdown = F.coalesce(F.when(F.expr(PLAUSIBLE_COUNTDOWN), F.col("barvl_dt_sec")), said["eta_s"])
+    service = F.col("train_line_nm")
+    read = predictions.withColumn("seconds", once(countdown.cast("double"))).select(
+        "subway_id",
+        "updn_line",
+        heading(service).alias("heading"),
+        F.trim("statn_nm").alias("station"),
+        F.trim(next_station(service)).alias("next_station"),
+        period_number("event_at", SECOND).alias("made"),
+        "seconds",
+        F.when(F.isnull("seconds"), stops).alias("stops"),
+        "train_id",
+    )
+    counted = read.groupBy(*read.columns[:-1]).agg(F.count("*").alias("reports"), F.max("train_id").alias("train_id"))
+    return counted.withColumn("unplaced", F.expr(_UNPLACED))
 
 
 def _calls(sightings: DataFrame) -> DataFrame:
-    """One row per train and platform. The last prediction is taken for its arrival, and the first is judged by that.
-
-    Predictions are added up per short period first, so a window holds a bounded number of rows per platform and day.
-    """
-    # A prediction is packed into one number that sorts by when it was made, so Spark can aggregate by hashing.
-    prediction = F.expr(f"made * {_COUNTDOWN_RANGE} + seconds")
-
-    def made(packed: str) -> str:
-        return f"{packed} DIV {_COUNTDOWN_RANGE}"
-
-    def due(packed: str) -> str:
-        return f"({made(packed)} + {packed} % {_COUNTDOWN_RANGE})"
-
-    day = F.expr(f"(due - {SERVICE_DAY_START // SECOND}) DIV {DAY // SECOND} AS day")
-    periods = sightings.groupBy(*PLATFORM, day, F.expr(f"due DIV {SAME_TRAIN_S}")).agg(
-        F.min("due").alias("earliest"),
-        F.max("due").alias("latest"),
-        F.count("*").alias("reports"),
-        F.min(prediction).alias("first"),
-        F.max(prediction).alias("last"),
-    )
-    in_order = Window.partitionBy(*PLATFORM, "day").orderBy("earliest")
-    trains = (
-        periods.withColumn("is_new", F.col("earliest") - F.lag("latest").over(in_order) > SAME_TRAIN_S)
-        .withColumn("train", F.count_if("is_new").over(in_order))
-        .groupBy(*PLATFORM, "day", "train")
-        .agg(F.sum("reports").alias("reports"), F.min("first").alias("first"), F.max("last").alias("last"))
-    )
-    service = F.col("train_line_nm")
-    return trains.withColumns({"heading": heading(service), "next_station": next_station(service)}).selectExpr(
-        *ROUTE,
-        "day",
-        "statn_nm AS station",
-        "next_station",
-        f"{due('last')} AS arrival",
-        "reports",
-        f"IF({made('first')} < {made('last')}, {due('last')} - {due('first')}, NULL) AS countdown_error_s",
+    """One row per journey and station. A train arrived when it was first seen standing, or else as last predicted."""
+    day = F.expr(f"(made - {SERVICE_DAY_START // SECOND}) DIV {DAY // SECOND}")
+    # As text, a train's number passes through pandas unchanged beside nulls.
+    routes = sightings.withColumns({"day": day, "train_id": F.col("train_id").cast("string")}).drop("unplaced")
+    # Tracking costs far more than its rows weigh, so the tasks are not left to be merged by size.
+    tasks = int(routes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    days = routes.repartition(tasks, *ROUTE, "day").groupBy(*ROUTE, "day")
+    tracked = days.applyInPandas(track_trains, f"{routes.schema.toNullable().toDDL()}, {TRACKED}")
+    calls = tracked.groupBy(*_JOURNEY, "stop", "station").agg(
+        F.expr("coalesce(min(made) FILTER (WHERE stops = 0), max_by(due, (made, due))) AS arrival"),
+        F.expr("min((made, due)) FILTER (WHERE seconds IS NOT NULL) AS first"),
+        F.max("made").alias("last_made"),
+        F.sum("reports").alias("reports"),
+        F.expr("max(bigint(train_id)) AS train_id"),
     )
+    return calls.withColumn("countdown_error_s", F.expr("IF(first.made < last_made, arrival - first.due, NULL)"))
+
 
+def link_journeys(predictions: DataFrame) -> DataFrame:
+    """One row per train and station, with the journey that it belongs to. A ``train_id`` is carried along, not used.
 
-def _hops(calls: DataFrame) -> DataFrame:
-    """Link a call ``a`` to the call ``b`` at its next station where each is the other's nearest in time.
+    ``hop_s`` is the time since the journey's previous stop, and ``delay_s`` what the train has lost since its first
+    stop against the median hops of its route; there is no limit on either. ``countdown_error_s`` is how much later the
+    train came than its first countdown said, where it was predicted again after that.
 
-    The times at which trains are expected from upstream, and those at which trains came, share one time line per
-    station. Only neighbours on it are compared, so no call gets two successors or two predecessors.
+    Rows that lack a time, a station, a route or any position are counted in one row for each ``unplaced`` reason, so
+    ``reports`` adds up to the rows that were read.
     """
-    kinds = f"2, next_station, arrival + {USUAL_HOP_S}, true, station, arrival, false"
-    marks = calls.selectExpr(*ROUTE, "day", "node", "arrival", f"stack({kinds}) AS (place, moment, is_expected)")
-    line = Window.partitionBy(*ROUTE, "day", "place").orderBy("moment", "is_expected", "node")
-    mark = F.struct("node", "arrival", "moment", "is_expected")
-
-    def offer(side: str) -> str:
-        hop = f"IF(is_expected, 1, -1) * ({side}.arrival - arrival)"
-        fits = f"{side}.is_expected != is_expected AND {hop} BETWEEN {SHORTEST_HOP_S} AND {LONGEST_HOP_S}"
-        return f"IF({fits}, struct(abs({side}.moment - moment) AS miss, {side}.node AS node, {hop} AS hop_s), NULL)"
-
-    chosen = (
-        marks.where("place IS NOT NULL")
-        .withColumns({"earlier": F.lag(mark).over(line), "later": F.lead(mark).over(line)})
-        .withColumn("choice", F.expr(f"least({offer('earlier')}, {offer('later')})"))
-        .withColumn("suitors", F.array(F.lag("choice.node").over(line), F.lead("choice.node").over(line)))
+    sightings = scratch_table(_sightings(predictions), "sightings")
+    calls = number_rows(checkpoint(_calls(sightings.where("unplaced IS NULL"))), [*_JOURNEY, "stop"], "call")
+    journey = Window.partitionBy(*_JOURNEY).orderBy("stop")
+    steps = {
+        "journey_id": F.first("call").over(journey),
+        "stop_no": F.row_number().over(journey),
+        "previous": F.lag("station").over(journey),
+        "hop_s": F.col("arrival") - F.lag("arrival").over(journey),
+    }
+    usual = F.median("hop_s").alias("usual_s")  # of whole seconds within a day, so of few different values
+    hops = with_group_totals(calls.withColumns(steps), [*ROUTE, "previous", "station"], usual)
+    linked = hops.select(
+        "journey_id",
+        "stop_no",
+        *ROUTE,
+        "station",
+        period_start("arrival", SECOND).alias("arrival_at"),
+        "hop_s",
+        F.coalesce(F.sum(F.expr("hop_s - usual_s")).over(journey), F.lit(0.0)).alias("delay_s"),
+        "reports",
+        "countdown_error_s",
+        "train_id",
     )
-    mutual = chosen.where("is_expected AND node = suitors[IF(choice.node = earlier.node, 0, 1)]")
-    return mutual.selectExpr("node AS a", "choice.node AS b", "choice.hop_s", *ROUTE, "place")
+    unplaced = sightings.where("unplaced IS NOT NULL").groupBy("unplaced").agg(F.sum("reports").alias("reports"))
+    return linked.unionByName(unplaced, allowMissingColumns=True)
 
 
 def train_journey_linking(spark: SparkSession, location: Location) -> DataFrame:
-    """One row per train and station, with the journey that it belongs to.
+    """The journeys in the arrival log, with their delays and countdown errors. See :func:`link_journeys`."""
+    arrivals = read_table(spark, location, "subway_arrivals")
+    return link_journeys(arrivals.withColumn("train_id", F.lit(None).cast("bigint"))).drop("train_id")
 
-    ``hop_s`` is the time since the journey's previous stop, and ``delay_s`` what the train has lost since its first
-    stop against the median hops of its route. ``countdown_error_s`` is how much later the train came than was first
-    predicted, where it was predicted at more than one time. Predictions without a route or a time cannot be placed.
-    """
-    calls = _calls(_sightings(read_table(spark, location, "subway_arrivals")))
-    # Numbering by route and time gives the calls of a journey nearby numbers, which keeps them in one block of nodes.
-    calls = number_rows(checkpoint(calls), [*ROUTE, "arrival", "station", "next_station"], "node")
-    hops = checkpoint(_hops(calls))
-    usual = F.median("hop_s").alias("usual_s")  # of a few hundred different values at most
-    losses = with_group_totals(hops, [*ROUTE, "place"], usual)
-    losses = losses.selectExpr("b AS node", "hop_s", "hop_s - usual_s AS lost_s")
-
-    # Every hop takes time and a journey ends with its service day, so this window is short.
-    journey = Window.partitionBy("component").orderBy("node")
-    return (
-        with_component(calls, hops.select("a", "b"))
-        .join(losses, "node", "left")
-        .select(
-            F.first("node").over(journey).alias("journey_id"),
-            F.row_number().over(journey).alias("stop_no"),
-            *ROUTE,
-            "station",
-            period_start("arrival", SECOND).alias("arrival_at"),
-            "hop_s",
-            F.coalesce(F.sum("lost_s").over(journey), F.lit(0.0)).alias("delay_s"),
-            "reports",
-            "countdown_error_s",
-        )
-    )
+
+def dense_feed_journeys(spark: SparkSession, location: Location) -> DataFrame:
+    """The journeys in the dense prediction feed, beside the operator's train number wherever the feed sent one."""
+    return link_journeys(read_table(spark, location, "train_predictions"))

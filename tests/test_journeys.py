@@ -3,66 +3,109 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import pairwise
 
-from citytide.plans.subway.journeys import LONGEST_HOP_S, SHORTEST_HOP_S, train_journey_linking
+import pytest
+
+from citytide.plans.subway.journeys import dense_feed_journeys, train_journey_linking
+from citytide.sources.tables import read_table
 from tests.support import arrival, at
 
 STATIONS = ["가람", "나루", "다솜", "라온", "마루", "바다"]
 HOPS_S = [100, 150, 130, 180]
 START = at("23:20:00")
-LATE_TRAIN, LOST_S = 3, 50
+LATE_TRAIN = 3
 
 
-def timetable(train: int, as_known_at: int) -> list[int]:
+def timetable(train: int, as_known_at: int, lost_s: int, hops_s: list[int] = HOPS_S) -> list[int]:
     """The seconds at which a train calls. One loses time before its third stop, which is known once it has left."""
     times = [1200 + 400 * train]
-    for stop, hop in enumerate(HOPS_S, 1):
-        times.append(times[-1] + hop + (LOST_S if (train, stop) == (LATE_TRAIN, 2) and as_known_at > times[1] else 0))
+    for stop, hop in enumerate(hops_s, 1):
+        times.append(times[-1] + hop + (lost_s if (train, stop) == (LATE_TRAIN, 2) and as_known_at > times[1] else 0))
     return times
 
 
-def boards(stations: list[str], updn: str):
-    for now in range(0, 4200, 60):
+def listing(now: int, stations: list[str], stop: int, updn: str = "상선", **countdown) -> tuple:
+    service = f"{stations[-1]} 방향 / 다음 {stations[stop + 1]}"
+    return arrival(f"run {now}", START + timedelta(seconds=now), stations[stop], "1002", service, updn, **countdown)
+
+
+def boards(stations: list[str], updn: str, lost_s: int, every_s: int = 60, ahead_s: int = 600, hops_s=HOPS_S):
+    for now in range(0, 8400, every_s):
         for train in range(6):
-            for (station, following), due in zip(pairwise(stations), timetable(train, now)):
-                if 0 < due - now <= 600:
-                    service = f"{stations[-1]} 방향 / 다음 {following}"
+            for stop, due in enumerate(timetable(train, now, lost_s, hops_s)):
+                if 0 < due - now <= ahead_s:
                     countdown = {"eta": due - now} if updn == "상선" else {"eta": 0, "msg": f"{due - now}초 뒤"}
-                    made = START + timedelta(seconds=now)
-                    yield arrival(f"run {now}", made, station, "1002", service, updn, **countdown)
+                    yield listing(now, stations, stop, updn, **countdown)
 
 
-def journeys(frame) -> list[list]:
+def journeys(rows) -> list[list]:
     grouped = defaultdict(list)
-    for call in frame.orderBy("journey_id", "stop_no").collect():
+    for call in sorted((row for row in rows if not row.unplaced), key=lambda row: (row.journey_id, row.stop_no)):
         grouped[call.journey_id].append(call)
     return list(grouped.values())
 
 
-def test_trains_in_both_directions_over_midnight(spark, tables):
-    rows = [*boards(STATIONS, "상선"), *boards(STATIONS[::-1], "하선")]
+@pytest.mark.parametrize("lost_s", [50, 90, 300, 600])
+def test_trains_in_both_directions_over_midnight(spark, tables, lost_s):
+    rows = [*boards(STATIONS, "상선", lost_s), *boards(STATIONS[::-1], "하선", lost_s)]
     odd = [arrival(None, None), arrival("run 0", START, None, eta=60), (*rows[0][:6], 86_000, *rows[0][7:])]
     rows = random.Random(10).sample(rows + rows[::3] + odd, len(rows + rows[::3] + odd))
-    found = journeys(train_journey_linking(spark, tables(subway_arrivals=rows)))
+    result = train_journey_linking(spark, tables(subway_arrivals=rows)).collect()
 
-    assert len(found) == 12
-    for number, calls in enumerate(found):
+    assert sum(row.reports for row in result) == len(rows)
+    assert {row.unplaced: row.reports for row in result if row.unplaced} == dict(no_time=1, no_station=1, no_position=1)
+    assert len(journeys(result)) == 12
+    for number, calls in enumerate(journeys(result)):
         train, stations = number % 6, STATIONS if number < 6 else STATIONS[::-1]
         assert [call.station for call in calls] == stations[:-1]
-        assert [(call.arrival_at - START).total_seconds() for call in calls] == timetable(train, 9999)
-        lost = [0, 0, LOST_S, LOST_S, LOST_S] if train == LATE_TRAIN else [0] * 5
+        assert [(call.arrival_at - START).total_seconds() for call in calls] == timetable(train, 9999, lost_s)
+        lost = [0, 0, lost_s, lost_s, lost_s] if train == LATE_TRAIN else [0] * 5
         assert [call.delay_s for call in calls] == [call.countdown_error_s for call in calls] == lost
 
 
-def test_journeys_of_a_real_log_are_consistent(spark, city):
-    found = journeys(train_journey_linking(spark, city))
-    assert max(map(len, found)) >= 5
-    for calls in found:
+def test_polls_twenty_minutes_apart(spark, tables):
+    stations = [f"역 {number}" for number in range(18)]
+    rows = boards(stations, "상선", 240, every_s=1200, ahead_s=1500, hops_s=HOPS_S * 4)
+    found = journeys(train_journey_linking(spark, tables(subway_arrivals=list(rows))).collect())
+    assert [[call.station for call in calls] for calls in found] == [stations[:-1]] * 6
+    assert [calls[-1].delay_s for calls in found] == [0, 0, 0, 240, 0, 0]
+
+
+def test_a_route_that_sends_only_positions(spark, tables):
+    rows = []
+    for train in range(5):
+        # The third train stands at its second station for five minutes longer.
+        calls = [600 * train + 120 * stop + 300 * (train == 2 and stop > 1) for stop in range(5)]
+        for now in range(calls[0], calls[-1] + 1, 60):
+            reached = sum(time <= now for time in calls) - 1
+            stands = now + 60 not in calls
+            messages = [f"{STATIONS[reached]} 정차", "앞역 정차" if stands else "앞역 떠남"]
+            messages += [f"{away}정거장 앞 ({STATIONS[reached]})" for away in range(2, 5)]
+            rows += [listing(now, STATIONS, n, eta=0, msg=messages[n - reached]) for n in range(reached + (not stands), 5)]
+    found = journeys(train_journey_linking(spark, tables(subway_arrivals=rows)).collect())
+    assert [[call.delay_s for call in calls] for calls in found] == [[0, 0, *[300 * (n == 2)] * 3] for n in range(5)]
+
+
+def test_journeys_of_a_real_log_are_consistent_and_account_for_every_row(spark, city):
+    result = train_journey_linking(spark, city).collect()
+    assert sum(row.reports for row in result) == read_table(spark, city, "subway_arrivals").count()
+    assert max(map(len, journeys(result))) >= 5
+    for calls in journeys(result):
         assert [call.stop_no for call in calls] == list(range(1, len(calls) + 1)) and calls[0].hop_s is None
         assert len({(call.subway_id, call.updn_line, call.heading) for call in calls}) == 1
+        assert len({call.station for call in calls}) == len(calls)
         for before, call in pairwise(calls):
             assert call.arrival_at - before.arrival_at == timedelta(seconds=call.hop_s)
-            assert SHORTEST_HOP_S <= call.hop_s <= LONGEST_HOP_S
+
+
+def test_journeys_of_the_dense_feed_agree_with_the_train_numbers_that_they_never_see(spark, city):
+    numbered = dense_feed_journeys(spark, city).where("train_id IS NOT NULL").collect()
+
+    def pairs_sharing(*columns: str) -> int:
+        return sum(n * (n - 1) for n in Counter(tuple(row[name] for name in columns) for row in numbered).values())
+
+    right = pairs_sharing("journey_id", "train_id")
+    assert right > 0.95 * pairs_sharing("journey_id") and right > 0.95 * pairs_sharing("train_id")
