@@ -56,8 +56,9 @@ def hourly_anomalies(
             "(var - pow(metric_value - mean, 2) / peers) * dates AS peer_squares",
             "peer_squares < var * dates / 4 AS is_spike",
         )
-        .withColumn("without_spike", F.var_samp(ordinary).over(slot))
-        .withColumn("spread", F.expr("sqrt(IF(is_spike, without_spike, peer_squares / (peers - 1)))"))
+        .withColumns({"calm_mean": F.avg(ordinary).over(slot), "calm_var": F.var_samp(ordinary).over(slot)})
+        .withColumn("typical", F.expr("IF(is_spike, calm_mean, typical)"))
+        .withColumn("spread", F.expr("sqrt(IF(is_spike, calm_var, peer_squares / (peers - 1)))"))
         .withColumn("score", F.expr("try_divide(metric_value - typical, spread)"))
     )
     flagged = scored.where((F.col("spread") > min_spread) & (F.abs("score") > limit) & ~F.isnan("score"))
