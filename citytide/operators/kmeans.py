@@ -1,129 +1,46 @@
-"""K-means from many starts at once: every pass over the data advances all of them."""
+"""The best of several k-means runs of Spark's own library."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
 
-import numpy as np
-import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citytide.operators.workers import as_matrix, ship_with_tasks
+from citytide.sources.workspace import checkpoint
 
-STARTS = 32
+STARTS = 10
 
-# Starts are drawn from a sample of this many different vectors, however many there are.
-_SAMPLE_SIZE = 256
+_VECTORS_PER_TASK = 100_000
 
-# The search ends when a pass improves the best start by less than this share.
-_MIN_GAIN = 1e-3
 
+def k_means(points: DataFrame, k: int, starts: int = STARTS) -> DataFrame:
+    """Add to each finite ``vector`` its ``cluster``, one of ``k``, and its ``distance`` from that cluster's mean.
 
-@dataclass(frozen=True)
-class Clustering:
-    """Vectors belong to the nearest of the ``centres``; ``means`` and ``error`` are those of the resulting clusters."""
-
-    centres: np.ndarray
-    means: np.ndarray
-    error: float
-
-    def assign(self, points: DataFrame) -> DataFrame:
-        """Add the ``cluster`` of each ``vector`` and its ``distance`` from that cluster's mean."""
-        centres, means = self.centres, self.means
-
-        @F.arrow_udf("cluster bigint, distance double")
-        def place(vectors: pa.Array) -> pa.Array:
-            matrix = as_matrix(vectors)
-            cluster = _nearest(matrix, centres)
-            distance = np.linalg.norm(matrix - means[cluster], axis=1)
-            return pa.StructArray.from_arrays([cluster, distance], ["cluster", "distance"])
-
-        return points.withColumn("placed", place("vector")).select(*points.columns, "placed.*")
-
-
-def _squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((vectors[:, None, :] - centres) ** 2).sum(axis=2)
-
-
-def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return _squared_distances(vectors, centres).argmin(axis=1)
-
-
-def _measure(points: DataFrame, starts: np.ndarray) -> list[Clustering]:
-    """One pass over the data: the clustering that each set of centres gives, unless it leaves a cluster empty."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Per start and cluster: the count, the squared distances and the offsets from the centre.
-        sums = np.zeros((*starts.shape[:2], 2 + starts.shape[2]))
-        for vectors in (as_matrix(batch["vector"]) for batch in batches if len(batch)):
-            for centres, total in zip(starts, sums):
-                cluster = _nearest(vectors, centres)
-                offsets = vectors - centres[cluster]
-                terms = np.column_stack([np.ones(len(vectors)), (offsets**2).sum(axis=1), offsets])
-                total += np.eye(len(centres))[cluster].T @ terms
-        yield pa.record_batch({"place": np.arange(sums.size), "amount": sums.ravel()})
-
-    partial = points.select("vector").mapInArrow(add_up, "place bigint, amount double")
-    totals = sorted(partial.groupBy("place").sum("amount").collect())
-    found = []
-    for centres, total in zip(starts, np.array([amount for _, amount in totals]).reshape(*starts.shape[:2], -1)):
-        counts, squares, offsets = total[:, :1], total[:, 1], total[:, 2:]
-        if counts.all():
-            found.append(Clustering(centres, centres + offsets / counts, squares.sum() - (offsets**2 / counts).sum()))
-    return found
-
-
-def _sample(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Different vectors with the weight that each stands for, chosen by hash so that a rerun draws the same.
-
-    Half of the chance is shared evenly and half by squared length, so rare far-out vectors are not missed.
+    Every run is seeded from all rows and goes on until its centres stand still. There are fewer clusters only if there
+    are fewer different vectors. ``points`` should be cheap to read again.
     """
-    squared = points.withColumn("squared", F.expr("aggregate(vector, 0D, (total, v) -> total + v * v)"))
-    typical = squared.select(F.avg("squared")).first()[0] or 1.0
-    different = squared.groupBy("vector", "squared").count()
-    chances = different.withColumn("chance", F.col("count") * (1 + F.col("squared") / typical))
-    race = F.expr("-ln((shiftrightunsigned(xxhash64(vector), 12) + 0.5D) / pow(2, 52)) / chance")
-    drawn = chances.withColumn("race", race).orderBy("race").limit(_SAMPLE_SIZE).toArrow()
-    if not len(drawn):
-        return np.empty((0, 0)), np.empty(0)
-    counts, chance, finish = (drawn[name].to_numpy() for name in ("count", "chance", "race"))
-    was_drawn = -np.expm1(-chance * finish[-1]) if len(drawn) == _SAMPLE_SIZE else 1.0
-    return as_matrix(drawn["vector"]), counts / was_drawn
-
-
-def _start(sample: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """Centres drawn as in k-means++ and then settled on the sample, each with a sample vector to itself."""
-    random = np.random.default_rng(seed)
-    centres, odds = sample[:0], weights
-    while len(centres) < k and odds.any():
-        centres = np.vstack([centres, sample[random.choice(len(sample), p=odds / odds.sum())]])
-        odds = weights * _squared_distances(sample, centres).min(axis=1)
-    moved = centres
-    for _ in range(25):
-        members = np.eye(len(moved))[_nearest(sample, moved)].T * weights
-        if not members.any(axis=1).all():
-            break
-        centres, moved = moved, members @ sample / members.sum(axis=1, keepdims=True)
-    return centres
-
-
-def k_means(points: DataFrame, k: int, starts: int = STARTS) -> Clustering | None:
-    """The best division found of the finite arrays in ``vector`` into ``k`` non-empty clusters; ``None`` without any.
-
-    There are fewer clusters only if there are fewer different vectors. ``points`` should be cheap to read again.
-    """
-    sample, weights = _sample(points)
-    if not len(sample):
-        return None
-    found = _measure(points, np.stack([_start(sample, weights, k, seed) for seed in range(starts)]))
-    best = min(found, key=lambda clustering: clustering.error)
-    while found := _measure(points, np.stack([clustering.means for clustering in found])):
-        before, best = best, min([best, *found], key=lambda clustering: clustering.error)
-        if before.error - best.error <= _MIN_GAIN * abs(before.error):
-            break
-    return best
-
-
-ship_with_tasks(__name__)
+    size, k = points.count(), points.select("vector").distinct().limit(k).count()
+    if not size:
+        return points.selectExpr("*", "0 AS cluster", "0D AS distance")
+    # Seeds are drawn by position, so a rerun draws the same only if the rows lie in the same places.
+    placed = points.repartition(size // _VECTORS_PER_TASK + 1, *points.columns).sortWithinPartitions(*points.columns)
+    placed = checkpoint(placed.withColumn("features", array_to_vector("vector")))
+
+    @inheritable_thread_target(points.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=k, predictionCol="cluster", initSteps=k + 1, maxIter=300, tol=1e-12, seed=seed).fit(placed)
+
+    if k == 1:
+        clustered = placed.withColumn("cluster", F.lit(0))
+    else:
+        with ThreadPoolExecutor(starts) as pool:
+            best = min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
+        clustered = best.transform(placed)
+    means = clustered.groupBy("cluster").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
+    distance = "sqrt(aggregate(zip_with(vector, mean, (v, m) -> (v - m) * (v - m)), 0D, (total, v) -> total + v))"
+    return clustered.join(F.broadcast(means), "cluster").selectExpr(*points.columns, "cluster", f"{distance} AS distance")

@@ -26,6 +26,9 @@ MAX_PIVOTS = 2**18
 # Distances are computed in blocks of about this many, which bounds a task's memory.
 _BLOCK_DISTANCES = 2**22
 
+# A border that rounding has put just out of reach is still visited.
+_ROUNDING = 1e-6
+
 
 def _squared_distances(rows: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """Blocks of ``rows`` with their squared distances to all ``others``."""
@@ -56,7 +59,7 @@ def _visits(members: pa.Table, pivots: np.ndarray, wanted: int, reach: float) ->
     pairs = []
     for block, squared in _squared_distances(vectors, pivots):
         border = (squared - squared[:, [home]]) / (2 * spacing)
-        pairs.append(np.argwhere(border <= reach * radius[block, None]) + [block.start, 0])
+        pairs.append(np.argwhere(border <= reach * radius[block, None] * (1 + _ROUNDING)) + [block.start, 0])
     seeker, cell = np.concatenate(pairs).T
     return seekers.take(seeker).append_column("cell", pa.array(cell))
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytide.functions.barriers import once
-from citytide.functions.text import lookup
 from citytide.operators.kmeans import k_means
 from citytide.operators.neighbours import nearest_neighbours
 from citytide.operators.profiles import complete_days, keyed_facts
@@ -31,10 +30,10 @@ def _parking_days(spark: SparkSession, location: Location) -> DataFrame:
     return complete_days(keyed_facts(read_table(spark, location, "zone_hourly")), "parking")
 
 
-def similar_zone_profiles(spark: SparkSession, location: Location, matches: int = 5, reach: float = 0.5) -> DataFrame:
-    """For each zone, the zones whose parking day is closest to its own. A ``reach`` of 1 makes the search exact."""
+def similar_zone_profiles(spark: SparkSession, location: Location, matches: int = 5) -> DataFrame:
+    """For each zone, the zones whose parking day is closest to its own. The search is exact."""
     days = checkpoint(_parking_days(spark, location).toDF("id", "vector"))
-    return nearest_neighbours(days, matches, reach).toDF("code", "place", "similar_code", "distance")
+    return nearest_neighbours(days, matches).toDF("code", "place", "similar_code", "distance")
 
 
 def zone_day_shape_clusters(spark: SparkSession, location: Location, kinds: int = 4) -> DataFrame:
@@ -42,13 +41,10 @@ def zone_day_shape_clusters(spark: SparkSession, location: Location, kinds: int
     days = _parking_days(spark, location).withColumn("level", once("aggregate(profile, 0D, (sum, v) -> sum + v) / 24"))
     # Dropping the last digits makes days of one shape equal, although subtracting their levels leaves different errors.
     shapes = checkpoint(days.selectExpr("code", "transform(profile, v -> rint((v - level) * 1e13) / 1e13) AS vector"))
-    clustering = k_means(shapes, kinds)
-    if clustering is None:
-        return shapes.selectExpr("code", "0 AS cluster_id", "0D AS distance")
-    placed = checkpoint(clustering.assign(shapes).drop("vector"))
+    placed = k_means(shapes, kinds)
     leaders = sorted(placed.groupBy("cluster").agg(F.min("code")).collect(), key=lambda leader: leader[1])
-    numbers = {cluster: number for number, (cluster, _) in enumerate(leaders)}
-    return placed.select("code", lookup(F.col("cluster").cast("int"), numbers).alias("cluster_id"), "distance")
+    number = F.array_position(F.lit([cluster for cluster, _ in leaders]).cast("array<int>"), F.col("cluster")) - 1
+    return placed.select("code", number.cast("int").alias("cluster_id"), "distance")
 
 
 def profile_principal_shapes(spark: SparkSession, location: Location, components: int = 3) -> DataFrame:

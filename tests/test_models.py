@@ -83,6 +83,13 @@ def test_similar_zones(spark, city, tables):
     assert rows_of(few) == [("a", 1, "b", 0.5), ("b", 1, "a", 0.5)]
 
 
+def test_similar_zones_are_exact_among_many(spark, tables):
+    days = np.random.default_rng(3).uniform(size=(700, 3)).repeat(8, axis=1)
+    codes = [f"{number:05}" for number in range(len(days))]
+    found = similar_zone_profiles(spark, tables(zone_hourly=days_as_facts(dict(zip(codes, days.tolist())))))
+    assert_same_rows(found, true_neighbours(codes, days))
+
+
 def test_kinds_of_zone_are_tight_ordered_and_repeatable(spark, city):
     codes, days = parking_days(city)
     shapes = days - days.mean(axis=1, keepdims=True)
@@ -98,7 +105,8 @@ def test_k_means_finds_a_rare_far_group_beside_a_heap_of_copies(spark):
     random = np.random.default_rng(2)
     vectors = random.normal(size=(6000, 5)) + 4 * np.eye(5)[random.integers(3, size=6000)]
     vectors[:2000], vectors[-2:] = vectors[0], vectors[-2:] + 500
-    assert k_means(points(spark, vectors)[1], 4).error <= 1.02 * best_of_ten_k_means(vectors, 4)
+    error = k_means(points(spark, vectors)[1], 4).selectExpr("sum(distance * distance)").first()[0]
+    assert error <= 1.02 * best_of_ten_k_means(vectors, 4)
 
 
 def test_days_of_one_shape_share_a_kind_whatever_their_level(spark, tables):
