@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytide.functions.numbers import rounded_coordinates
@@ -22,9 +22,6 @@ ZOOMS = (10, 12, 14)
 # Web Mercator maps end at this latitude.
 MAX_LATITUDE = 85.05
 
-# A tile's document is stored in parts of about this size, so that a crowded tile never has to fit into one value.
-PART_BYTES = 32 * 2**20
-
 _POLYGON_BOXES = """
     transform(filter(transform(coordinates, polygon -> flatten(polygon)), points -> size(points) > 0), points -> struct(
         array_min(transform(points, p -> p[0])) AS west, array_max(transform(points, p -> p[0])) AS east,
@@ -48,7 +45,7 @@ def _tile_y(latitude: str) -> str:
 def _covered_tiles(features: DataFrame, zooms: Sequence[int]) -> DataFrame:
     """Each tile that the box of one of a feature's polygons touches. Only the feature's key is repeated per tile."""
     columns = (
-        features.selectExpr("code", "feature_id", "octet_length(feature) AS bytes", "inline(boxes)")
+        features.selectExpr("code", "feature_id", "inline(boxes)")
         .withColumn("zoom", F.explode(F.lit(list(zooms))))
         .withColumn("tile_x", F.expr(f"explode(sequence({_tile_x('west')}, {_tile_x('east')}))"))
     )
@@ -56,35 +53,32 @@ def _covered_tiles(features: DataFrame, zooms: Sequence[int]) -> DataFrame:
     tiles = columns.repartition("feature_id", "zoom", "tile_x").withColumn(
         "tile_y", F.expr(f"explode(sequence({_tile_y('north')}, {_tile_y('south')}))")
     )
-    return tiles.select(*TILE, "code", "feature_id", "bytes").distinct()
+    return tiles.select(*TILE, "code", "feature_id").distinct()
 
 
-def _tile_documents(covered: DataFrame, features: DataFrame, part_bytes: int) -> DataFrame:
-    """The FeatureCollection of each tile as ``text``. A tile beyond ``part_bytes`` continues in further parts."""
-    placed = running_total(covered, TILE, ["code", "feature_id"], F.col("bytes"))
-    piece = F.concat(
-        F.when(F.col("before") == 0, FEATURE_COLLECTION.opening).otherwise(","),
-        "feature",
-        F.when(F.expr("before + bytes = total"), FEATURE_COLLECTION.closing).otherwise(""),
-    )
-    return (
-        placed.join(features.select("feature_id", "feature").hint("merge"), "feature_id")
-        .groupBy(*TILE, F.expr(f"before DIV {part_bytes} AS part"))
-        .agg(F.sort_array(F.collect_list(F.struct("before", piece.alias("piece")))).alias("pieces"))
-        .selectExpr(*TILE, "part", "array_join(pieces.piece, '') AS text")
+def _tile_pieces(covered: DataFrame, features: DataFrame) -> DataFrame:
+    """The FeatureCollection of each tile in numbered pieces of ``text``: its opening, each feature, and its closing."""
+
+    def piece(condition: str, number: str, text: Column) -> Column:
+        return F.when(F.expr(condition), F.struct(F.expr(number).alias("piece"), text.alias("text")))
+
+    pieces = F.array(
+        piece("before = 0", "0L", F.lit(FEATURE_COLLECTION.opening)),
+        piece("true", "before + 1", F.expr("concat(IF(before = 0, '', ','), feature)")),
+        piece("before + 1 = total", "total + 1", F.lit(FEATURE_COLLECTION.closing)),
     )
+    placed = running_total(covered, TILE, ["code", "feature_id"], F.lit(1))
+    filled = placed.join(features.select("feature_id", "feature").hint("merge"), "feature_id")
+    return filled.select(*TILE, F.inline(F.array_compact(pieces)))
 
 
 def zone_tile_export(
-    spark: SparkSession,
-    location: Location,
-    out_dir: str | None = None,
-    zooms: Sequence[int] = ZOOMS,
-    part_bytes: int = PART_BYTES,
+    spark: SparkSession, location: Location, out_dir: str | None = None, zooms: Sequence[int] = ZOOMS
 ) -> DataFrame:
     """Store a FeatureCollection of uncut zones per tile in the table ``zone_tiles``, so a map loads only its view.
 
-    Returns the zones of each tile. A table is used because a file per tile would mean millions of small files.
+    Returns the zones of each tile. A table is used because a file per tile would mean millions of small files. Every
+    tile, whatever its size, is stored as ordered pieces, which :func:`read_tile` streams.
     """
     shapes = usable_shapes(read_table(spark, location, "zone_boundaries"), "name", "gu")
     shapes = shapes.withColumns({"boxes": F.expr(_POLYGON_BOXES), "coordinates": rounded_coordinates("coordinates")})
@@ -92,14 +86,14 @@ def zone_tile_export(
     features = checkpoint(shapes.select("code", "boxes", feature_id, zone_feature().alias("feature")))
     covered = checkpoint(_covered_tiles(features, zooms))
 
-    documents = _tile_documents(covered, features, part_bytes).sortWithinPartitions(*TILE, "part")
-    write_table(documents, f"{output_folder(spark, out_dir, 'tiles')}/zone_tiles", "zoom")
+    pieces = _tile_pieces(covered, features).orderBy(*TILE, "piece")
+    write_table(pieces, f"{output_folder(spark, out_dir, 'tiles')}/zone_tiles", "zoom")
 
     return with_group_totals(covered.select(*TILE, "code").distinct(), TILE, F.count("*").alias("zones_in_tile"))
 
 
-def read_tile(spark: SparkSession, out_dir: str, zoom: int, tile_x: int, tile_y: int) -> DataFrame:
-    """The parts of one stored tile in order; their ``text`` put together is its FeatureCollection."""
+def read_tile(spark: SparkSession, out_dir: str, zoom: int, tile_x: int, tile_y: int) -> Iterator[str]:
+    """The text of one stored tile's FeatureCollection, piece by piece; nothing for a tile without zones."""
     stored = spark.read.parquet(f"{out_dir}/zone_tiles")
     wanted = (F.col("zoom") == zoom) & (F.col("tile_x") == tile_x) & (F.col("tile_y") == tile_y)
-    return stored.where(wanted).orderBy("part").select("part", "text")
+    return (row.text for row in stored.where(wanted).orderBy("piece").select("text").toLocalIterator())

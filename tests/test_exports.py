@@ -238,24 +238,23 @@ def test_json_records_are_compact_complete_and_replace_earlier_ones(spark, table
     )
 
 
-@pytest.mark.parametrize("part_bytes", [2**25, 3000])
-def test_every_tile_holds_its_zones_in_code_order(spark, city, tmp_path, part_bytes):
+def test_every_tile_holds_its_zones_in_code_order(spark, city, tmp_path):
     zones, texts = defaultdict(list), defaultdict(list)
-    for *tile, code, _ in rows_of(zone_tile_export(spark, city, str(tmp_path), part_bytes=part_bytes)):
+    for *tile, code, _ in rows_of(zone_tile_export(spark, city, str(tmp_path))):
         zones[tuple(tile)].append(code)
     stored = spark.read.parquet(str(tmp_path / "zone_tiles"))
-    for *tile, _, text in rows_of(stored, "zoom", "tile_x", "tile_y", "part", "text"):
+    for *tile, _, text in rows_of(stored, "zoom", "tile_x", "tile_y", "piece", "text"):
         texts[tuple(tile)].append(text)
 
-    assert texts.keys() == zones.keys() and (max(map(len, texts.values())) > 1) == (part_bytes == 3000)
+    assert texts.keys() == zones.keys()
     for tile, parts in texts.items():
         codes = [feature["properties"]["code"] for feature in json.loads("".join(parts))["features"]]
-        assert codes == sorted(codes) and sorted(set(codes)) == zones[tile]
+        assert codes == sorted(codes) and sorted(set(codes)) == zones[tile] and len(parts) == len(codes) + 2
 
 
 def test_a_tile_is_found_by_its_numbers_and_has_its_features_uncut(spark, tables, tmp_path):
     folder = tables(zone_boundaries=[("a", "동", None, polygon(square(-10.000004, 10, 20)))] * 2)
     assert rows_of(zone_tile_export(spark, folder, str(tmp_path), zooms=[1])) == [(1, 0, 0, "a", 1), (1, 1, 0, "a", 1)]
-    (part,) = read_tile(spark, str(tmp_path), 1, 1, 0).collect()
+    text = "".join(read_tile(spark, str(tmp_path), 1, 1, 0))
     feature = ("Feature", ("a", "동", None), ("Polygon", ((*square(-10, 10, 20), (-10, 10)),)))
-    assert plain(json.loads(part.text)) == ("FeatureCollection", (feature,))
+    assert plain(json.loads(text)) == ("FeatureCollection", (feature,))
