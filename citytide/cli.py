@@ -23,7 +23,7 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument(
         "--table", action="append", default=[], metavar="INPUT=NAME", help="an input that the schema calls otherwise"
     )
-    common.add_argument("--target", type=as_wall_clock, help="the time shown on arrival boards, on the city's clock")
+    common.add_argument("--target", type=as_wall_clock, help="the time that arrival boards show, on the city's clock")
     common.add_argument("--cores", type=int, help="run on this many local cores, not on the master of spark-submit")
 
     parser = argparse.ArgumentParser(prog="citytide", description="City transport analytics on Spark.")
@@ -62,8 +62,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = {name: value for name, value in given.items() if value is not None}
     if options.command == "refresh":
         given["options"] = BoardOptions(options.featured, date_column=options.date_column)
-    for name in given.keys() - inspect.signature(job).parameters.keys():
+    accepted = inspect.signature(job).parameters.keys()
+    for name in given.keys() - accepted:
         parser.error(f"{job.__name__} takes no --{name.replace('_', '-')}")
+    if "target" in accepted - given.keys():
+        parser.error(f"{job.__name__} needs --target")
 
     spark = local_session(options.cores) if options.cores else cluster_session()
     result = job(spark, _location(options), **given)

@@ -33,6 +33,13 @@ def test_an_option_that_a_job_lacks_is_refused(capsys):
     assert "zone_adjacency takes no --out-dir" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize("command", [["refresh", "--arrivals-only"], ["run", "arrival_board_export"]])
+def test_a_job_that_shows_boards_needs_its_target(capsys, command):
+    with pytest.raises(SystemExit):
+        main([*command, "--input", "tables", "--out-dir", "out"])
+    assert "needs --target" in capsys.readouterr().err
+
+
 def test_the_list_describes_every_job(capsys):
     main(["list"])
     described = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
