@@ -1,7 +1,7 @@
 """Chat logs to training text, in Spark SQL alone: events are folded into messages, and these are put into a template.
 
-An event has a ``conv_id``, the whole-number ``turn`` that it concerns, a sequence number ``seq``, a ``kind``, a ``role``
-and a ``text``. Within a turn:
+An event has a ``conv_id``, the whole-number ``turn`` that it concerns, a sequence number ``seq``, a ``kind``, a
+``role`` and a ``text``. Within a turn:
 
 =============== ==============================================================
 ``message``     starts a new message with this role and text
@@ -71,7 +71,9 @@ class ChatTemplate:
         turn = rf"(?s)\Q{self.opening}\E([^\n]*)\n(.*?)\Q{self.closing}\E\n"
         roles, texts = (F.regexp_extract_all(rendered, F.lit(turn), group) for group in (1, 2))
         return F.zip_with(
-            roles, texts, lambda role, text: F.struct(self.unescape(role).alias("role"), self.unescape(text).alias("text"))
+            roles,
+            texts,
+            lambda role, text: F.struct(self.unescape(role).alias("role"), self.unescape(text).alias("text")),
         )
 
 
@@ -105,7 +107,9 @@ def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
     return (
         log.withColumn("is_repeat", F.lag(event).over(in_turn).eqNullSafe(event))
         .where("seq IS NULL OR NOT is_repeat")
-        .withColumns({"step": F.row_number().over(in_turn), "message": F.expr("count_if(kind = 'message')").over(so_far)})
+        .withColumns(
+            {"step": F.row_number().over(in_turn), "message": F.expr("count_if(kind = 'message')").over(so_far)}
+        )
         .withColumn("is_live", F.col("step") >= last_restart)
         .groupBy(*message)
         .agg(
@@ -127,7 +131,9 @@ def render(messages: DataFrame, template: ChatTemplate = ChatTemplate(), piece_c
     ``loss_spans`` has the ``start`` (from 0) and ``length`` in code points of each text that the model is to learn.
     """
     header = F.concat(F.lit(template.opening), template.escape(F.col("role"), "\n"), F.lit("\n"))
-    earlier = Window.partitionBy("conv_id", "part").orderBy("turn", "message").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("conv_id", "part").orderBy("turn", "message").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     turns = (
         messages.withColumns({"header": header, "body": template.escape(F.col("text"))})
         .withColumn("rendered", F.concat("header", "body", F.lit(template.closing + "\n")))
@@ -142,7 +148,9 @@ def render(messages: DataFrame, template: ChatTemplate = ChatTemplate(), piece_c
             F.expr("array_join(sort_array(collect_list(struct(before, rendered))).rendered, '') AS text"),
             F.expr(f"sort_array(collect_list({spans}) FILTER (WHERE is_trained)) AS spans"),
         )
-        .withColumn("loss_spans", F.expr("transform(spans, s -> struct(s.start - origin AS start, s.length AS length))"))
+        .withColumn(
+            "loss_spans", F.expr("transform(spans, s -> struct(s.start - origin AS start, s.length AS length))")
+        )
         .drop("origin", "spans")
     )
 

@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citytide.functions.barriers import once
-from citytide.llm.arrays import chunks, ranges, run_starts
+from citytide.llm.arrays import chunks
 from citytide.llm.tables import staged
 from citytide.llm.tiles import compare_in_tiles, crowded_keys, sides
 from citytide.operators.components import unite, with_component
 from citytide.operators.joins import with_group_totals
-from citytide.operators.workers import ship_with_tasks
+from citytide.operators.workers import ranges, run_starts, ship_with_tasks
 
 # The centres are broadcast. These bound their number and their components together; larger inputs get fuller cells.
 MAX_CELLS = 2**12

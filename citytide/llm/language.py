@@ -21,9 +21,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citytide.llm.arrays import raw_bytes, run_starts, scramble, slices
+from citytide.llm.arrays import raw_bytes, scramble, slices
 from citytide.llm.tables import id_and_text
-from citytide.operators.workers import ship_with_tasks
+from citytide.operators.workers import run_starts, ship_with_tasks
 
 UNDETERMINED = "und"
 

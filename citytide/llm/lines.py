@@ -20,13 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citytide.functions.barriers import once
-from citytide.llm.arrays import pack, raw_bytes, run_starts, slices
+from citytide.llm.arrays import pack, raw_bytes, slices
 from citytide.llm.prefixes import COMMON_COUNT, Candidates, entry_type, prefix_entries, word_rarity
 from citytide.llm.tables import broadcast_if_few, carried, id_and_text, restored, staged
 from citytide.llm.tiles import compare_in_tiles, crowded_keys, sides
 from citytide.llm.words import split_lines, text_hashes
 from citytide.operators.ordering import number_rows
-from citytide.operators.workers import ship_with_tasks
+from citytide.operators.workers import run_starts, ship_with_tasks
 
 # A line's place in the corpus. The hash of the text tells apart different documents that were given one id.
 _PLACE = ("doc_id", "text_hash", "line_no")

@@ -23,7 +23,9 @@ from citytide.operators.ordering import cumulative_sum, number_rows
 def repeating_weights(docs: DataFrame, cycle: Sequence[int] = (1, 2, 3)) -> DataFrame:
     """Deal the weights of ``cycle`` in turn to the sources, taken by code point with the null source last."""
     numbered = number_rows(docs.select("source").distinct(), [F.asc_nulls_last("source")], "number")
-    return numbered.select("source", F.lit(list(cycle))[((F.col("number") - 1) % len(cycle)).cast("int")].alias("weight"))
+    return numbered.select(
+        "source", F.lit(list(cycle))[((F.col("number") - 1) % len(cycle)).cast("int")].alias("weight")
+    )
 
 
 def _with_targets(sources: DataFrame, budget_share: float, max_copies: int) -> DataFrame:
@@ -115,7 +117,11 @@ def mix_sources(
 
     due = null_safe_join(sized, sources, ["source"]).withColumn("due", F.expr("if(size > 0, target / source_size, 0)"))
     fractions = due.where("due > floor(due)").selectExpr(
-        "source", f"pmod(xxhash64({seed}, doc_id), leaves) AS node", "size", "doc_id", "(due - floor(due)) * size AS mass"
+        "source",
+        f"pmod(xxhash64({seed}, doc_id), leaves) AS node",
+        "size",
+        "doc_id",
+        "(due - floor(due)) * size AS mass",
     )
     extra = _rounded_up(fractions, sources.agg(F.max("leaves")).first()[0] or 1, fan_in, seed)
     return (

@@ -172,7 +172,9 @@ def padded_sequences(pieces: DataFrame, length: int = 2048, pad_id: int = 0) ->
     gathered = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     )
-    ids = F.rpad(F.expr("aggregate(pieces.ids, X'', (so_far, ids) -> so_far || ids)"), length * ID_TYPE.itemsize, padding)
+    ids = F.rpad(
+        F.expr("aggregate(pieces.ids, X'', (so_far, ids) -> so_far || ids)"), length * ID_TYPE.itemsize, padding
+    )
     return gathered.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), ids.alias("ids"))
 
 

@@ -15,9 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from citytide.llm.arrays import pack, range_pairs, ranges, raw_bytes, run_starts, slices
+from citytide.llm.arrays import pack, range_pairs, raw_bytes, slices
 from citytide.llm.words import Words
-from citytide.operators.workers import ship_with_tasks
+from citytide.operators.workers import ranges, run_starts, ship_with_tasks
 
 _BANDS = 2**10
 _GRADES_PER_DOUBLING = 4

@@ -13,10 +13,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from citytide.llm.arrays import ranges, scramble, slices
+from citytide.llm.arrays import scramble, slices
 from citytide.llm.tables import id_and_text
 from citytide.llm.words import AS_WRITTEN, Words, split_lines
-from citytide.operators.workers import ship_with_tasks
+from citytide.operators.workers import ranges, ship_with_tasks
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -124,7 +124,13 @@ def _clean_slice(docs: pa.RecordBatch, rules: QualityRules) -> pa.RecordBatch:
     base_failed = (n_words < rules.min_words) | (100 * n_repeat_words > rules.max_repeat_percent * n_words)
     remaining = pa.ListArray.from_arrays(np.append(0, np.cumsum(per_document(~removed))), lines.filter(~removed))
     measures = (
-        n_words, word_chars, per_document(symbols), per_document(is_repeat), n_repeat_words, per_document(has_word), lost
+        n_words,
+        word_chars,
+        per_document(symbols),
+        per_document(is_repeat),
+        n_repeat_words,
+        per_document(has_word),
+        lost,
     )
     return pa.record_batch(
         {
@@ -159,8 +165,8 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     """
     measures = ", ".join(f"{name} bigint" for name in _MEASURES)
     by_rule = ", ".join(f"{rule}: bigint" for rule in RULES)
-    schema = f"doc_id bigint, {measures}, removed_lines struct<{by_rule}>, base_failed boolean, kept boolean, text string"
-    return id_and_text(docs).mapInArrow(partial(_clean, rules=rules), schema)
+    outcome = f"removed_lines struct<{by_rule}>, base_failed boolean, kept boolean, text string"
+    return id_and_text(docs).mapInArrow(partial(_clean, rules=rules), f"doc_id bigint, {measures}, {outcome}")
 
 
 ship_with_tasks(__name__)

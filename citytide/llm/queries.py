@@ -22,7 +22,12 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_corpus(spark, folder, "documents")
     model = learn_toxicity(docs, read_corpus(spark, folder, "labels").where(~held_out()))
     return score_toxicity(docs, model).select(
-        "doc_id", held_out().alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted"), "evidence", "passages"
+        "doc_id",
+        held_out().alias("held_out"),
+        "score",
+        F.expr("int(score >= 0.5) AS predicted"),
+        "evidence",
+        "passages",
     )
 
 

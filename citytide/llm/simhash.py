@@ -11,13 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citytide.llm.arrays import range_pairs, ranges, slices
+from citytide.llm.arrays import range_pairs, slices
 from citytide.llm.tables import id_and_text, staged
 from citytide.llm.tiles import compare_in_tiles, crowded_keys, sides
 from citytide.llm.words import Words, span_hashes
 from citytide.operators.components import unite, with_component
 from citytide.operators.joins import with_group_totals
-from citytide.operators.workers import ship_with_tasks
+from citytide.operators.workers import ranges, ship_with_tasks
 
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8)) & 1
 

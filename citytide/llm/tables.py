@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citytide.sources.workspace import scratch_table
+from citytide.sources.workspace import scratch_table, setting
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -31,7 +31,9 @@ def carried(docs: DataFrame) -> list[Column]:
 
 def restored(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
     """The :func:`carried` columns of ``docs`` under their own names again, apart from the ``changed`` ones."""
-    return rows.select(*(changed.get(name, F.col(f"_{number}")).alias(name) for number, name in enumerate(docs.columns)))
+    return rows.select(
+        *(changed.get(name, F.col(f"_{number}")).alias(name) for number, name in enumerate(docs.columns))
+    )
 
 
 def held_out() -> Column:
@@ -41,13 +43,8 @@ def held_out() -> Column:
 
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` into a table in the shared folder, and free the shuffle files that this took right away."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with setting(rows.sparkSession, _FREE_SHUFFLES, "true"):
         return scratch_table(rows, purpose)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
 
 
 def broadcast_if_few(ids: DataFrame) -> DataFrame:

@@ -14,9 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citytide.llm.arrays import run_starts
 from citytide.llm.tables import staged
-from citytide.operators.workers import ship_with_tasks
+from citytide.operators.workers import run_starts, ship_with_tasks
 
 # Takes the rows of some whole tiles and the ascending tile number of each row.
 Comparison = Callable[[pa.RecordBatch, np.ndarray], Iterable[pa.RecordBatch]]

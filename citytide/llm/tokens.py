@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from citytide.llm.arrays import pack, ranges, raw_bytes
-from citytide.operators.workers import ship_with_tasks
+from citytide.llm.arrays import pack, raw_bytes
+from citytide.operators.workers import ranges, ship_with_tasks
 
 ID_TYPE = np.dtype("<u4")
 
@@ -82,7 +82,7 @@ class Encoder:
         return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encoded]
 
     def _by_word(self, texts: pa.Array) -> list[bytes]:
-        """No token runs on from a word into white space, so each distinct word with the space before it is done once."""
+        """No token runs from a word into white space, so each word with the space before it is encoded only once."""
         data, offsets = raw_bytes(texts)
         is_space = data <= ord(" ")
         is_cut = np.zeros(len(data) + 1, bool)

@@ -24,6 +24,7 @@ from citytide.llm.segments import ChanceLaw, Scan, fit_chance_law
 from citytide.llm.tables import heaviest, id_and_text, staged
 from citytide.llm.words import UNPUNCTUATED, Words
 from citytide.operators.workers import ship_with_tasks
+from citytide.sources.workspace import short_lived_scratch
 
 # The beginnings, in bytes, through which words lend each other their odds.
 STEM_BYTES = (4, 5, 6, 7)
@@ -137,7 +138,9 @@ def _passages(words: Words, found: np.ndarray, surprises: np.ndarray) -> pa.List
         places - np.searchsorted(trailing, places)
         for places in (words.offsets[rows], words.starts[starts], words.ends[stops - 1])
     )
-    fields = {"start": start - origin, "length": end - start, "log_odds": scores / _SCALE, "expected": np.exp(-surprises)}
+    fields = {
+        "start": start - origin, "length": end - start, "log_odds": scores / _SCALE, "expected": np.exp(-surprises)
+    }
     spans = pa.record_batch(fields).to_struct_array()
     return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(words.counts) + 1)), spans)
 
@@ -177,6 +180,15 @@ def _fit_logistic(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]
     return float(weights[0]), float(weights[1])
 
 
+def _chosen_labels(labels: DataFrame, limit: int) -> DataFrame:
+    """One label for each of the at most ``limit`` ids with the least hashes."""
+    known = labels.selectExpr("bigint(doc_id) AS doc_id", "bigint(toxic) AS toxic").dropna().where("toxic IN (0, 1)")
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53
+    # Ids that are far from making the cut are not sent to the one task that makes it.
+    return known.where(draw * known.count() <= 2 * limit + 100).orderBy(draw, "doc_id").limit(limit)
+
+
 def learn_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -196,16 +208,16 @@ def learn_toxicity(
     Null labels and ids are skipped, and of several labels for one id the greatest counts. Without any example the
     model calls everything clean.
     """
-    known = labels.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("bigint")).dropna().where("toxic IN (0, 1)")
-    chosen = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    examples = staged(id_and_text(docs).join(F.broadcast(chosen), "doc_id").drop("doc_id"), "toxicity-examples")
-
-    lexicon = _learn_lexicon(examples, max_features, prior_strength, word_cost)
-    measure = partial(_best_scores, lexicon=docs.sparkSession.sparkContext.broadcast(lexicon))
-    clean = examples.where("toxic = 0").mapInArrow(measure, "best bigint, words bigint").toArrow()
-    law = fit_chance_law(clean["best"].to_numpy(), clean["words"].to_numpy(), _THEORETICAL_LAW)
-
-    judged = _with_passages(examples, ToxicityModel(lexicon, law, significance)).select("toxic", "evidence").toArrow()
+    spark = docs.sparkSession
+    with short_lived_scratch(spark):
+        labelled = id_and_text(docs).join(F.broadcast(_chosen_labels(labels, max_examples)), "doc_id")
+        examples = staged(labelled.drop("doc_id"), "toxicity-examples")
+        lexicon = _learn_lexicon(examples, max_features, prior_strength, word_cost)
+
+        measure = partial(_best_scores, lexicon=spark.sparkContext.broadcast(lexicon))
+        clean = examples.where("toxic = 0").mapInArrow(measure, "best bigint, words bigint").toArrow()
+        law = fit_chance_law(clean["best"].to_numpy(), clean["words"].to_numpy(), _THEORETICAL_LAW)
+        judged = _with_passages(examples, ToxicityModel(lexicon, law, significance)).drop("passages").toArrow()
     curve = _fit_logistic(np.log1p(judged["evidence"].to_numpy()), judged["toxic"].to_numpy())
     return ToxicityModel(lexicon, law, significance, *curve)
 

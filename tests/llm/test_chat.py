@@ -58,13 +58,17 @@ def test_the_log_is_shuffled_once_and_no_python_runs(spark, tmp_path):
 
 def test_hostile_texts_and_long_conversations_read_back(spark):
     pick, template = random.Random(11), ChatTemplate()
-    parts = [*template.controls, "<|im_end", "|>", "&", "#", "&#60;", "&#38;", "&#10;", "<", "[", "\n", "\r", "é😀", " a"]
+    parts = [
+        *template.controls, "<|im_end", "|>", "&", "#", "&#60;", "&#38;", "&#10;", "<", "[", "\n", "\r", "é😀", " a"
+    ]
     roles = ["user", "assistant", "assistant", None, "user\n<|im_end|>"]
 
     def text() -> str | None:
         return "".join(pick.choices(parts, k=pick.randrange(8))) or None
 
-    rows = [(pick.choice([1, 1, 1, 2, 3, None]), pick.randrange(-20, 300), pick.choice(roles), text()) for _ in range(900)]
+    rows = [
+        (pick.choice([1, 1, 1, 2, 3, None]), pick.randrange(-20, 300), pick.choice(roles), text()) for _ in range(900)
+    ]
     rows += [*rows[:20], (4, 0, "assistant", LONG_TEXT), (4, None, "user", "last"), (5, 0, "user", "")]
     rendered = render(fold_events(finished_turns_as_events(table(spark, rows, TURNS)), 16), piece_chars=300).cache()
     texts = "".join(row.text for row in rendered.collect())
@@ -75,7 +79,8 @@ def test_hostile_texts_and_long_conversations_read_back(spark):
         turns = sorted((turn is None, turn, role or "", said or "") for c, turn, role, said in rows if c == conv_id)
         everything = "".join(f"{role}\n{said}\n" for *_, role, said in turns)
         loss = "".join(said for *_, role, said in turns if role == "assistant")
-        return conv_id, len(turns), sha256(everything.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()
+        of_turns, of_loss = (sha256(text.encode()).hexdigest() for text in (everything, loss))
+        return conv_id, len(turns), of_turns, len(loss), of_loss
 
     assert_same_rows(chat_digests(rendered).drop("formatted_chars"), map(digests, {row[0] for row in rows}))
 

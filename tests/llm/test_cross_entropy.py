@@ -33,7 +33,9 @@ def plain_losses(rows, target_ids, vocabulary_size: int) -> dict:
             own = Counter(bigrams(words) if model or doc_id in target_ids else [])
             for before, word in bigrams(words):
                 following = (pairs[before, word] - own[before, word]) / max(singles[before], 1)
-                losses[doc_id][model].append(-math.log2((following + (singles[word] + 1) / (singles.total() + size)) / 2))
+                losses[doc_id][model].append(
+                    -math.log2((following + (singles[word] + 1) / (singles.total() + size)) / 2)
+                )
     return {doc_id: (len(target), np.mean(target), np.mean(rest)) for doc_id, (target, rest) in losses.items()}
 
 
@@ -42,7 +44,9 @@ def test_losses_of_ordinary_and_odd_rows(spark, targets, vocabulary_size, tokens
     pick = random.Random(7)
     rows = [(n, prose(pick, 150, "aa" if n < 40 else "bb")) for n in range(80)] + [(80, "hot pair " * 9000), *ODD_ROWS]
     target_ids = spark.range(targets).toDF("doc_id")
-    scored = cross_entropy_difference(documents(spark, rows), target_ids, vocabulary_size, 0.5, tokens_per_task).collect()
+    scored = cross_entropy_difference(
+        documents(spark, rows), target_ids, vocabulary_size, 0.5, tokens_per_task
+    ).collect()
     expected = plain_losses(rows, range(targets), vocabulary_size)
     assert len(scored) == len(expected)
     for doc_id, *figures, score in scored:

@@ -18,7 +18,9 @@ def all_pairs_groups(vectors: np.ndarray, labels: np.ndarray) -> list[tuple]:
     least = np.arange(len(vectors))
     while ((reached := np.where(linked, least, len(least)).min(axis=1)) != least).any():
         least = reached
-    return [(index, links - 1, first, first == index) for index, (links, first) in enumerate(zip(linked.sum(axis=1), least))]
+    return [
+        (index, links - 1, first, first == index) for index, (links, first) in enumerate(zip(linked.sum(axis=1), least))
+    ]
 
 
 def frame(spark, vectors: np.ndarray, labels: np.ndarray):

@@ -39,7 +39,9 @@ def test_profiles_keep_the_cosine_of_trigram_counts(spark):
 def test_whole_texts_count_and_odd_rows_are_defined(spark):
     pick = random.Random(5)
     examples = [(0, prose(pick, 200, language), language) for language in SYLLABLES]
-    prototypes = learn_prototypes(documents(spark, [*examples, (1, "123", "digits"), (2, None, "none"), (3, "x", None)]))
+    prototypes = learn_prototypes(
+        documents(spark, [*examples, (1, "123", "digits"), (2, None, "none"), (3, "x", None)])
+    )
     assert prototypes.languages == ("aa", "bb", "cc")
 
     rows = [(1, prose(pick, 100, "aa") + prose(pick, 20_000, "cc").upper()), *ODD_ROWS]

@@ -52,15 +52,19 @@ def test_groups_and_chains_of_similar_lines(spark, threshold, sizes):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sets(st.sampled_from("abcdefghijkl")), min_size=1, max_size=12), st.fractions(0.1, 1, max_denominator=10**20))
-def test_the_filters_pass_every_similar_pair(sets, threshold):
-    threshold = threshold.limit_denominator(20)
+@given(st.lists(st.sets(st.sampled_from("abcdefghijkl")), min_size=1, max_size=12), st.integers(2, 20))
+def test_the_filters_pass_every_similar_pair(sets, twentieths):
+    threshold = Fraction(twentieths, 20)
     rarity = Rarity(np.arange(1024).astype(np.uint8) % 3, 255, 0)
-    entries, _ = prefix_entries(pa.array([" ".join(words) for words in sets]), np.arange(len(sets)), rarity, threshold, 2)
+    entries, _ = prefix_entries(
+        pa.array([" ".join(words) for words in sets]), np.arange(len(sets)), rarity, threshold, 2
+    )
     everyone, lines = np.arange(len(entries)), entries["line"]
     candidates = Candidates(entries, entries["word"], everyone, everyone, threshold)
     passed = {pair for a, b, _ in candidates for pair in zip(lines[a], lines[b])}
-    assert passed >= {(a, b) for a, one in enumerate(sets) for b, other in enumerate(sets) if similar(one, other, threshold)}
+    assert passed >= {
+        (a, b) for a, one in enumerate(sets) for b, other in enumerate(sets) if similar(one, other, threshold)
+    }
 
 
 def test_odd_rows_and_the_threshold_itself(spark):

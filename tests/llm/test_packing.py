@@ -65,7 +65,9 @@ def test_round_trip_with_little_padding(spark, tokenizer, length, partitions):
         restored[key] += bytes(sequence.ids[4 * piece.offset : 4 * (piece.offset + piece.length)])
         filled[piece.sequence_id] += piece.length
     assert all(len(ids) == 4 * doc_tokens for (_, _, doc_tokens), ids in restored.items())
-    assert Counter((key[0], ids) for key, ids in restored.items()) == Counter((r[0], ids_of(tokenizer, r[1], 1)) for r in rows)
+    assert Counter((key[0], ids) for key, ids in restored.items()) == Counter(
+        (r[0], ids_of(tokenizer, r[1], 1)) for r in rows
+    )
     assert max(filled.values()) <= length and {len(row.ids) for row in sequences.values()} == {4 * length}
     assert sum(tokens < length - 3 for tokens in filled.values()) <= math.ceil(partitions / MERGED_PARTITIONS)
 

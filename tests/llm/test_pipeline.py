@@ -34,7 +34,9 @@ def test_each_stage_takes_effect(spark, tmp_path):
 
 def test_every_stage_takes_odd_rows(spark):
     docs = documents(spark, ODD_ROWS)
-    kept = {name: [row[0] for row in rows_of(stage(spark, docs, ""), "doc_id")] for name, stage in corpus_pipeline.STAGES}
+    kept = {
+        name: [row[0] for row in rows_of(stage(spark, docs, ""), "doc_id")] for name, stage in corpus_pipeline.STAGES
+    }
     assert 9008 in kept["language_id"] and not {None, -5, 9001, 9002, 9003} & set(kept["language_id"])
     assert kept["line_dedup"] == [None, -5, 9004, 9005, 9006, 9007, 9008, 9008]
     assert kept["simhash_near_dedup"] == [-5, 9001, 9004, 9005, 9006, 9007, 9008]

@@ -32,19 +32,25 @@ def test_measures_of_random_and_odd_texts(spark):
 
 
 def test_each_rule_removes_its_lines(spark):
-    good = [prose(random.Random(seed), 40) for seed in range(3)] + [f"On the privacy policy: {prose(random.Random(9), 40)}"]
+    good = [prose(random.Random(seed), 40) for seed in range(3)] + [
+        f"On the privacy policy: {prose(random.Random(9), 40)}"
+    ]
     # The notice is made up for the test.
     bad = ["Home | News | Shop.", "« Back to top", "© 2020. All Rights Reserved.", "buy$$$ now###.", "no end", "Yes."]
     text = "\n".join([good[0], "Yes.", *bad, "", *good[1:]])
     row = clean_documents(documents(spark, [(1, text)])).first()
     assert row.text == "\n".join([good[0], "Yes.", "", *good[1:]]) and row.kept
-    assert row.removed_lines.asDict() == {"navigation": 2, "boilerplate": 1, "symbols": 1, "punctuation": 1, "repeated": 1}
+    assert row.removed_lines.asDict() == {
+        "navigation": 2, "boilerplate": 1, "symbols": 1, "punctuation": 1, "repeated": 1
+    }
 
 
 def test_a_document_may_lose_exactly_the_limit(spark):
     rows = [(1, "abcde.\nwxyz"), (2, "abcde.\nvwxyz"), (3, None), (4, "")]
     found = clean_documents(documents(spark, rows), QualityRules(min_words=1, notices=(), menu_items=()))
-    assert rows_of(found, "doc_id", "kept", "text") == [(1, True, "abcde."), (2, False, "abcde."), (3, False, None), (4, False, "")]
+    assert rows_of(found, "doc_id", "kept", "text") == [
+        (1, True, "abcde."), (2, False, "abcde."), (3, False, None), (4, False, "")
+    ]
 
 
 def test_verdicts_agree_with_the_quality_labels(spark, city):

@@ -30,7 +30,9 @@ def all_pairs_groups(prints: list[tuple[int | None, int]], max_distance: int) ->
         if (a ^ b).bit_count() <= max_distance and group[a] is not group[b]:
             joined = group[a] | group[b]
             group.update(dict.fromkeys(joined, joined))
-    least = {bits: min((i for i, other in prints if other in group[bits] and i is not None), default=None) for bits in group}
+    least = {
+        bits: min((i for i, other in prints if other in group[bits] and i is not None), default=None) for bits in group
+    }
     return [(doc_id, signed(bits), least[bits]) for doc_id, bits in prints]
 
 
@@ -49,7 +51,9 @@ def test_chains_and_crowded_segment_values_lose_no_link(spark, max_distance, seg
     pick = random.Random(2)
     prints = [pick.getrandbits(64) for _ in range(5)] + [2**64 - 1 - pick.getrandbits(14) for _ in range(60)]
     for _ in range(300):
-        prints.append(pick.choice(prints) ^ sum(1 << bit for bit in pick.sample(range(64), max_distance + pick.randrange(2))))
+        prints.append(
+            pick.choice(prints) ^ sum(1 << bit for bit in pick.sample(range(64), max_distance + pick.randrange(2)))
+        )
     frame = spark.createDataFrame(list(enumerate(map(signed, prints))), "doc_id bigint, fingerprint bigint")
     found = fingerprint_groups(frame, max_distance, segments, tile_rows=8)
     assert_same_rows(found, all_pairs_groups(list(enumerate(prints)), max_distance))

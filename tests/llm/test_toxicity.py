@@ -20,7 +20,9 @@ LABELS = "doc_id bigint, toxic int"
 
 def by_definition(scores: list[int], low: int, high: int) -> list[tuple]:
     """The best segment, the shortest of equals, and then those of both sides."""
-    spans = [(start, stop, sum(scores[start:stop])) for start in range(low, high) for stop in range(start + 1, high + 1)]
+    spans = [
+        (start, stop, sum(scores[start:stop])) for start in range(low, high) for stop in range(start + 1, high + 1)
+    ]
     best = max(spans, key=lambda span: (span[2], span[0] - span[1]), default=(0, 0, 0))
     return [*by_definition(scores, low, best[0]), best, *by_definition(scores, best[1], high)] if best[2] > 0 else []
 
@@ -34,7 +36,9 @@ def test_the_scan_finds_all_maximal_segments(sequences, floor):
     expected = [(row, *span) for row in range(len(sequences)) for span in by_definition(scores, *bounds[row : row + 2])]
     scan = Scan(np.array(scores, np.int64), rows, len(sequences))
     assert list(scan.segments_above(np.full(len(sequences), floor))) == [span for span in expected if span[3] > floor]
-    assert list(scan.best) == [max([0, *(span[3] for span in expected if span[0] == row)]) for row in range(len(sequences))]
+    assert list(scan.best) == [
+        max([0, *(span[3] for span in expected if span[0] == row)]) for row in range(len(sequences))
+    ]
 
 
 def test_the_chance_law_gives_short_and_long_sequences_the_same_false_alarms():
@@ -49,7 +53,9 @@ def test_the_chance_law_gives_short_and_long_sequences_the_same_false_alarms():
 def test_every_planted_passage_is_located_and_odd_rows_are_clean(spark):
     # The insults are made up for the test.
     pick, insults = random.Random(6), ["grawlix", "grawlixen", "grawlixer", "blörf", "snorgle"]
-    texts = [f"{prose(pick, 40)} {' '.join(pick.sample(insults, 2 * (n % 5 == 0)))} {prose(pick, 40)}" for n in range(400)]
+    texts = [
+        f"{prose(pick, 40)} {' '.join(pick.sample(insults, 2 * (n % 5 == 0)))} {prose(pick, 40)}" for n in range(400)
+    ]
     labels = [*((n, int(n % 5 == 0)) for n in range(400)), (0, 0), (None, 1), (9004, None), (9001, 0)]
     model = learn_toxicity(documents(spark, [*enumerate(texts), *ODD_ROWS]), spark.createDataFrame(labels, LABELS))
 
