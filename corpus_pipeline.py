@@ -16,6 +16,7 @@ from citytide.llm.packing import pack_documents
 from citytide.llm.simhash import simhash_groups
 from citytide.llm.tables import broadcast_if_few, carried, held_out, read_corpus, restored, staged
 from citytide.llm.words import WORD_PATTERN
+from citytide.sources.workspace import new_folder, short_lived_scratch
 
 
 def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -35,8 +36,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that repeat an earlier one, exactly or nearly, and the documents that have no word left."""
-    return without_repeated_lines(docs).where(F.col("text").rlike(WORD_PATTERN))
+    """Remove the lines that repeat an earlier one, exactly or nearly, and the documents that have no word left.
+
+    Null and wordless texts go too. ``n_chars`` is brought up to date.
+    """
+    kept = without_repeated_lines(docs).where(F.col("text").rlike(WORD_PATTERN))
+    return kept.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else kept
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,8 +82,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, writing each result as Parquet in the shared folder."""
+    """Apply the stages to the folder's ``documents``.
+
+    Each stage's result is written as Parquet in the shared folder, and its intermediate tables are then removed.
+    """
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name)
+        path = new_folder(spark, name)
+        with short_lived_scratch(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs
