@@ -43,4 +43,6 @@ def k_means(points: DataFrame, k: int, starts: int = STARTS) -> DataFrame:
         clustered = best.transform(placed)
     means = clustered.groupBy("cluster").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
     distance = "sqrt(aggregate(zip_with(vector, mean, (v, m) -> (v - m) * (v - m)), 0D, (total, v) -> total + v))"
-    return clustered.join(F.broadcast(means), "cluster").selectExpr(*points.columns, "cluster", f"{distance} AS distance")
+    return clustered.join(F.broadcast(means), "cluster").selectExpr(
+        *points.columns, "cluster", f"{distance} AS distance"
+    )

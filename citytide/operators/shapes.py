@@ -34,7 +34,9 @@ def with_checked_geometry(rows: DataFrame, name: Column | None = None) -> DataFr
     name = F.expr("concat('zone ', code)") if name is None else name
     drawable = F.col("geometry_type").isin(*wkt.DEPTHS)
     failure = F.raise_error(F.concat(name, F.lit(" has a boundary that is not a single WKT geometry")))
-    checked = {column: F.when(drawable, F.col(column)).otherwise(failure) for column in ("geometry_type", "coordinates")}
+    checked = {
+        column: F.when(drawable, F.col(column)).otherwise(failure) for column in ("geometry_type", "coordinates")
+    }
     return with_geometry(rows, heights=True).withColumns(checked)
 
 

@@ -27,14 +27,15 @@ _PROFILE = f"""generated string, range array<string>, days double,
     dongs map<string, struct<name: string, gu: string, m: {_DAYS}, obs: {_DAYS}>>"""
 _BOUNDARY = """type string, features array<struct<
     properties: struct<code: string, name: string, gu: string>, geometry: struct<type: string, coordinates: string>>>"""
-_ARRIVALS = """source string, snapshot_kst string, stations array<struct<name: string, received: string, arrivals: array<
-    struct<line: string, service: string, updn: string, eta_s: double, msg: string, dest: string, last: boolean>>>>"""
+_ARRIVALS = """source string, snapshot_kst string, stations array<struct<name: string, received: string,
+    arrivals: array<struct<
+        line: string, service: string, updn: string, eta_s: double, msg: string, dest: string, last: boolean>>>>"""
 
 _HOURS = "explode(sequence(0, 23)) AS hour_of_day"
 
 
 def _read_document(spark: SparkSession, path: str, name: str, schema: str) -> DataFrame:
-    """The fields of the script at ``path`` as one row. JSON cannot be split, so one task reads it, as a browser does."""
+    """The fields of the script at ``path`` as one row. One task reads it whole, as a browser does."""
     if not Files(spark, path).exists(path):
         raise InputError(f"the document {path} is missing")
     body = F.regexp_extract("value", rf"(?s)\A\s*window\.{name}\s*=\s*(\{{.*\}})\s*;\s*\z", 1)
@@ -59,7 +60,9 @@ def _features(boundary: DataFrame) -> DataFrame:
     features = boundary.selectExpr("posexplode(features) AS (index, feature)").repartition("index")
     text, padding = F.col("feature.geometry.coordinates"), 4 - lookup(F.col("feature.geometry.type"), DEPTHS)
     padded = F.concat(F.repeat(F.lit("["), padding), text, F.repeat(F.lit("]"), padding))
-    coordinates = F.from_json(F.when(text.rlike(r"^\[\s*\]$"), text).otherwise(padded), "array<array<array<array<double>>>>")
+    coordinates = F.from_json(
+        F.when(text.rlike(r"^\[\s*\]$"), text).otherwise(padded), "array<array<array<array<double>>>>"
+    )
     return features.select(
         F.expr("index + 1 AS feature_pos"),
         "feature.properties.*",
@@ -71,7 +74,9 @@ def _features(boundary: DataFrame) -> DataFrame:
 def _trains(arrivals: DataFrame) -> DataFrame:
     stations = arrivals.selectExpr("posexplode(stations) AS (index, board)")
     trains = stations.selectExpr("index", "board.name", "board.received", "posexplode_outer(board.arrivals)")
-    trains = trains.selectExpr("index + 1 AS station_pos", "name AS station", "received", "pos + 1 AS arrival_pos", "col.*")
+    trains = trains.selectExpr(
+        "index + 1 AS station_pos", "name AS station", "received", "pos + 1 AS arrival_pos", "col.*"
+    )
     return trains.withColumn("eta_s", F.col("eta_s").cast("int")).withColumnRenamed("last", "is_last")
 
 
@@ -121,5 +126,7 @@ def published_documents_import(
         *("code", "hour_of_day", "zone_pos IS NOT NULL AS in_profile"),
         *[f"IF(zone_pos IS NULL, first.{name}, {name}) AS {name}" for name in ("name", "gu")],
         *METRICS,
-        *[f"coalesce({name}, 0) AS {name}" for name in (*(f"{metric}_obs" for metric in METRICS), "features", "points")],
+        *[f"coalesce({name}, 0) AS {name}" for name in (
+            *(f"{metric}_obs" for metric in METRICS), "features", "points"
+        )],
     )

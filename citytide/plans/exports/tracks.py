@@ -27,7 +27,9 @@ def _track_texts(reports: DataFrame, pause: timedelta) -> DataFrame:
     """
     reports = reports.withColumn("period", period_number("event_at", pause))
     in_order = Window.partitionBy("vehicle_id").orderBy("period")
-    periods = reports.groupBy("vehicle_id", "period").agg(F.min("event_at").alias("first"), F.max("event_at").alias("last"))
+    periods = reports.groupBy("vehicle_id", "period").agg(
+        F.min("event_at").alias("first"), F.max("event_at").alias("last")
+    )
     periods = periods.withColumn("goes_on", F.col("first") - F.lag("last").over(in_order) <= F.lit(pause))
     started_at = F.max(F.expr("IF(goes_on, NULL, first)")).over(in_order).alias("started_at")
     starts = scratch_table(periods.select("vehicle_id", "period", started_at), "track-starts")
@@ -66,5 +68,7 @@ def bus_track_geojson_export(
     """
     folder = output_folder(spark, out_dir, "tracks")
     reports = read_table(spark, location, "bus_positions").where(f"event_at IS NOT NULL AND {HAS_PLACE}")
-    features = write_features(write_table(_track_texts(reports, pause), f"{folder}/bus_tracks"), f"{folder}/bus_track_features")
+    features = write_features(
+        write_table(_track_texts(reports, pause), f"{folder}/bus_tracks"), f"{folder}/bus_track_features"
+    )
     return features.withColumn("coordinates", F.expr("coordinates[0][0]"))

@@ -29,7 +29,9 @@ def cell_shares(zones: DataFrame, cells_per_degree: int) -> DataFrame:
     """
     segments = checkpoint(shapes.segments(zones, "code").where("x1 < x2"))
     share = f"{turn(3, 4, 1)} / ({turn(3, 4, 1)} - {turn(3, 4, 2)})"
-    crossings = crossing_pairs(segments, ["code"]).selectExpr("code", f"(x1 + (x2 - x1) * {share}) * {cells_per_degree}")
+    crossings = crossing_pairs(segments, ["code"]).selectExpr(
+        "code", f"(x1 + (x2 - x1) * {share}) * {cells_per_degree}"
+    )
     edges = segments.withColumns({name: F.col(name) * cells_per_degree for name in SEGMENT})
     cuts = edges.selectExpr("code", "explode(concat(array(x1, x2), sequence(floor(x1), floor(x2)))) AS west")
     eastwards = Window.partitionBy("code").orderBy("west")
@@ -59,7 +61,7 @@ def cell_shares(zones: DataFrame, cells_per_degree: int) -> DataFrame:
 def zone_grid_apportionment(
     spark: SparkSession, location: Location, cells_per_degree: int = 128, least_weight: float = 0.001
 ) -> DataFrame:
-    """The typical level of each metric per grid cell and hour, to compare with gridded data and across boundary changes.
+    """The typical level of each metric per grid cell and hour, to compare with gridded data or older maps.
 
     A zone weighs in a cell by the share of the cell that it covers, if that is at least ``least_weight``. Zones that
     overlap each count, so ``covered_share`` can exceed 1.

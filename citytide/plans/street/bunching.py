@@ -32,7 +32,9 @@ def _movements(reports: DataFrame) -> DataFrame:
         with_previous(fixes, ["vehicle_id"], "event_at", ["fix"], sized_by=reports)
         .where("fix.route_id = previous.fix.route_id")
         .where(F.expr("event_at - previous.event_at") <= F.lit(TRIP_PAUSE))
-        .selectExpr("vehicle_id", "event_at", "fix.*", *[f"fix.{a} - previous.fix.{a} AS {a}_moved" for a in ("lon", "lat")])
+        .selectExpr(
+            "vehicle_id", "event_at", "fix.*", *[f"fix.{a} - previous.fix.{a} AS {a}_moved" for a in ("lon", "lat")]
+        )
     )
 
 
@@ -50,7 +52,9 @@ def bus_bunching(
 
     def cells(shift: int) -> dict:
         # A metre more than the reach is well beyond any rounding.
-        along = {axis: F.floor((F.expr(sql) * EARTH_RADIUS_M + shift * (within_m + 1)) / side) for axis, sql in _AXES.items()}
+        along = {
+            axis: F.floor((F.expr(sql) * EARTH_RADIUS_M + shift * (within_m + 1)) / side) for axis, sql in _AXES.items()
+        }
         return {**along, "period": period_number(F.col("event_at") + F.lit(shift * within), period)}
 
     others = moving

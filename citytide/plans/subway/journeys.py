@@ -36,7 +36,7 @@ def _sightings(predictions: DataFrame) -> DataFrame:
     """The different predictions, each with its number of ``reports`` and the reason if it is ``unplaced``."""
     message = F.col("arvl_msg2")
     said = message_fields(message)
-    # A message names the last station that the train has reached; unless it stands there, it is taken to be half way on.
+    # A message names the last station that the train has reached; unless it stands there, it counts as half way on.
     stops = F.when(F.trim(message).endswith(STANDING_MARK), said["stops"]).otherwise(said["stops"] - 0.5)
     stops = F.when(said["kind"] == "entering", _ENTERING_STOPS).otherwise(stops)
     countdown = F.coalesce(F.when(F.expr(PLAUSIBLE_COUNTDOWN), F.col("barvl_dt_sec")), said["eta_s"])

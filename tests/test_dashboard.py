@@ -39,7 +39,9 @@ def test_every_feed_row_is_accounted_for_and_a_rerun_counts_none_twice(spark, ta
 def test_documents_load_back_however_they_are_spelled(spark, tables, tmp_path):
     folder = tables(
         zone_hourly=[fact("a", at("08:00"), bus=3)],
-        zone_boundaries=[("b", "동", None, polygon(square(0, 0))), ("b", "리", "구", "POINT (1 2)"), ("c", None, None, "POINT EMPTY")],
+        zone_boundaries=[
+            ("b", "동", None, polygon(square(0, 0))), ("b", "리", "구", "POINT (1 2)"), ("c", None, None, "POINT EMPTY")
+        ],
         subway_arrivals=[arrival("r", at("18:00"), eta=eta, msg='"\n😀') for eta in (5, 5, None)],
     )
     joined = published_documents_import(spark, folder, str(tmp_path))
@@ -69,16 +71,24 @@ def test_documents_load_back_however_they_are_spelled(spark, tables, tmp_path):
 
 
 def test_tracks_keep_their_times_and_are_written_at_their_own_depth(spark, tables, tmp_path):
-    reports = [(bus, 1, at(clock), 1.000004, 2, 3) for bus in (1, 2) for clock in ("08:20:00.900", "08:30:00.900", "08:45")]
+    reports = [
+        (bus, 1, at(clock), 1.000004, 2, 3) for bus in (1, 2) for clock in ("08:20:00.900", "08:30:00.900", "08:45")
+    ]
     tracks = bus_track_geojson_export(spark, tables(bus_positions=reports), str(tmp_path))
     line, point = ((1, 2, 8.33333), (1, 2, 8.5)), ((1, 2, 8.75),)
     assert rows_of(tracks, "geometry_type", "coordinates") == [("LineString", line)] * 2 + [("Point", point)] * 2
-    written = [json.loads(text) for path in tmp_path.glob("*_features/part-*") for text in path.read_text().splitlines()]
+    written = [
+        json.loads(text) for path in tmp_path.glob("*_features/part-*") for text in path.read_text().splitlines()
+    ]
     properties = {"vehicle_id": 2, "started_at": "2026-07-13T08:45:00.000000"}
-    assert {"type": "Feature", "properties": properties, "geometry": {"type": "Point", "coordinates": [1, 2, 8.75]}} in written
+    assert {
+        "type": "Feature", "properties": properties, "geometry": {"type": "Point", "coordinates": [1, 2, 8.75]}
+    } in written
 
 
-@pytest.mark.parametrize("text", ["POLYGON ((1 2, 3", "GEOMETRYCOLLECTION (POINT (1 2))"], ids=["cut off", "collection"])
+@pytest.mark.parametrize(
+    "text", ["POLYGON ((1 2, 3", "GEOMETRYCOLLECTION (POINT (1 2))"], ids=["cut off", "collection"]
+)
 def test_a_text_without_coordinates_fails_the_conversion_by_its_zone(spark, tables, text):
     good = ("good", None, None, "POINT (1 2 3)")
     assert rows_of(wkt_to_geojson(spark, tables(zone_boundaries=[good]))) == [("good", "Point", ((((1, 2, 3),),),))]
@@ -87,7 +97,9 @@ def test_a_text_without_coordinates_fails_the_conversion_by_its_zone(spark, tabl
 
 
 def test_zones_share_a_cell_by_area(spark, tables):
-    shapes = {"holed": polygon(square(-0.5, 0), square(0, 0.25, 0.25)), "bow tie": polygon([(0, 0), (1, 1), (1, 0), (0, 1)])}
+    shapes = {
+        "holed": polygon(square(-0.5, 0), square(0, 0.25, 0.25)), "bow tie": polygon([(0, 0), (1, 1), (1, 0), (0, 1)])
+    }
     shapes["speck"] = polygon(square(0.5, 0.5, 0.03))
     folder = tables(
         zone_boundaries=[(code, None, None, text) for code, text in shapes.items()],

@@ -60,6 +60,8 @@ def test_distances_along_long_lines_through_a_hub_and_around_loops(spark):
 
 def test_settled_nodes_are_not_shuffled_again(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        found = nearest_sources(frame(spark, [("only", 0)], "layer", "node"), frame(spark, pairwise(range(9)), "a", "b"))
+        found = nearest_sources(
+            frame(spark, [("only", 0)], "layer", "node"), frame(spark, pairwise(range(9)), "a", "b")
+        )
         steps = re.findall(r"^\(\d+\) (Scan \w+|Exchange)", physical_plan(found), re.MULTILINE)
     assert steps == ["Scan ExistingRDD", "Scan parquet", "Exchange"]

@@ -87,7 +87,9 @@ def test_a_missing_column_is_named(spark, altered, job):
         ("stream_station_hourly_wait", "subway_arrivals", "barvl_dt_sec"),
     ],
 )
-def test_a_renamed_column_fails_a_job_and_leaves_its_earlier_files(spark, rough, altered, tmp_path_factory, name, table, column):
+def test_a_renamed_column_fails_a_job_and_leaves_its_earlier_files(
+    spark, rough, altered, tmp_path_factory, name, table, column
+):
     job, out_dir = all_jobs()[name], tmp_path_factory.mktemp("out")
 
     def contents() -> dict:

@@ -84,7 +84,9 @@ def test_a_route_that_sends_only_positions(spark, tables):
             stands = now + 60 not in calls
             messages = [f"{STATIONS[reached]} 정차", "앞역 정차" if stands else "앞역 떠남"]
             messages += [f"{away}정거장 앞 ({STATIONS[reached]})" for away in range(2, 5)]
-            rows += [listing(now, STATIONS, n, eta=0, msg=messages[n - reached]) for n in range(reached + (not stands), 5)]
+            rows += [
+                listing(now, STATIONS, n, eta=0, msg=messages[n - reached]) for n in range(reached + (not stands), 5)
+            ]
     found = journeys(train_journey_linking(spark, tables(subway_arrivals=rows)).collect())
     assert [[call.delay_s for call in calls] for calls in found] == [[0, 0, *[300 * (n == 2)] * 3] for n in range(5)]
 

@@ -48,11 +48,16 @@ def test_each_kind_of_fault(spark, tables, tmp_path):
 
 
 def test_all_ground_of_a_code_is_kept_and_every_dropped_row_has_its_reason(spark, tables, tmp_path):
-    outlines = [("a", square(0, 0, 4)), ("a", square(9, 9)), ("a", square(4, 0)), ("b", square(1, 1)), ("c", square(0, 95))]
+    outlines = [
+        ("a", square(0, 0, 4)), ("a", square(9, 9)), ("a", square(4, 0)), ("b", square(1, 1)), ("c", square(0, 95))
+    ]
     rows = [(code, None, None, polygon(ring)) for code, ring in outlines]
     rows += [("d", None, None, None), ("d", None, None, "POLYGON EMPTY"), rows[3]]
-    ((code, text),) = rows_of(boundary_repair(spark, tables(zone_boundaries=rows), str(tmp_path)), "admin_dong_code", "boundary_wkt")
-    assert code == "a" and text.startswith("MULTIPOLYGON") and len(plane.polygons_of(text)) == 2 and plane.area(text) == 18
+    ((code, text),) = rows_of(
+        boundary_repair(spark, tables(zone_boundaries=rows), str(tmp_path)), "admin_dong_code", "boundary_wkt"
+    )
+    assert code == "a" and text.startswith("MULTIPOLYGON")
+    assert len(plane.polygons_of(text)) == 2 and plane.area(text) == 18
     assert dropped(spark, tmp_path) == [
         ("b", "no_ground"), ("b", "no_ground"), ("c", "off_the_globe"), ("d", "no_ground"), ("d", "no_text")
     ]

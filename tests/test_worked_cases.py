@@ -35,7 +35,9 @@ def test_arrival_board_replay(run):
 
 def test_arrival_message_parse(run):
     said = [(" 1분 5초 뒤", 0), (" 1분 5초 뒤", 65), ("2정거장 앞 (가(나))", None), ("앞역 정차", 0), ("12345초 뒤", 1), (None, 0)]
-    assert rows_of(run("arrival_message_parse", subway_arrivals=[arrival(None, None, msg=m, eta=e) for m, e in said])) == [
+    assert rows_of(
+        run("arrival_message_parse", subway_arrivals=[arrival(None, None, msg=m, eta=e) for m, e in said])
+    ) == [
         (" 1분 5초 뒤", "countdown", 65, None, None, 2, 1),
         ("12345초 뒤", "other", None, None, None, 1, 0),
         ("2정거장 앞 (가(나))", "stops_away", None, 2, "가(나)", 1, 0),
@@ -133,7 +135,9 @@ def test_hourly_anomalies(run, spike):
 
 
 def test_hourly_gap_fill(run):
-    facts = [fact("a", at(clock), bus=level) for clock, level in [("00:00", 0), ("00:59", 2), ("04:00", 5), ("09:00", 3)]]
+    facts = [
+        fact("a", at(clock), bus=level) for clock, level in [("00:00", 0), ("00:59", 2), ("04:00", 5), ("09:00", 3)]
+    ]
     filled = rows_of(run("hourly_gap_fill", zone_hourly=[*facts, fact("a", at("02:00"))]))
     assert [(row[2].hour, *row[3:]) for row in filled] == [
         (0, 1, False), (1, 2, True), (2, 3, True), (3, 4, True), (4, 5, False), (9, 3, False)
@@ -168,7 +172,9 @@ def test_parking_full_episodes(run):
 
 def test_parking_time_weighted_occupancy(run):
     counts = [("08:15", 1), ("08:15", 4), ("08:20", -1), ("08:30", 10), ("11:00", 0)]
-    found = run("parking_time_weighted_occupancy", parking_readings=[(1, at(clock), cars, 10) for clock, cars in counts])
+    found = run(
+        "parking_time_weighted_occupancy", parking_readings=[(1, at(clock), cars, 10) for clock, cars in counts]
+    )
     hours = [("08:00", 2700, 0.8), ("09:00", 3600, 1.0), ("11:00", 3600, 0.0), ("12:00", 1800, 0.0)]
     assert_same_rows(found, [(1, at(clock), seconds, level) for clock, seconds, level in hours])
 
@@ -189,7 +195,9 @@ def test_profile_change_report(run):
 
 
 def test_profile_percentile_bands(run):
-    facts = [fact("a", at("08:00"), subway=wait) for wait in (10, 20, 20, None, 60)] + [fact("a", at("09:00"), subway=7)]
+    facts = [
+        fact("a", at("08:00"), subway=wait) for wait in (10, 20, 20, None, 60)
+    ] + [fact("a", at("09:00"), subway=7)]
     found = run("profile_percentile_bands", zone_hourly=facts)
     assert_same_rows(found, [("a", "subway", 8, 4, 13.0, 20.0, 48.0), ("a", "subway", 9, 1, 7.0, 7.0, 7.0)])
 
@@ -219,7 +227,9 @@ def test_station_network_hops(run):
 
 def test_station_wait_profile(run):
     said = [("08:00", 12, 100), ("08:00", 12, 400), ("08:00", 12, 0), ("08:30", 12, 200), ("08:59", 13, 9000)]
-    found = run("station_wait_profile", subway_arrivals=[arrival(None, at(c, day), eta=eta) for c, day, eta in said * 2])
+    found = run(
+        "station_wait_profile", subway_arrivals=[arrival(None, at(c, day), eta=eta) for c, day, eta in said * 2]
+    )
     assert rows_of(found) == [("가람", None, None, 8, 3, 2, 3100, 9000)]
 
 
@@ -245,7 +255,11 @@ def test_zone_code_reconciliation(run):
         zone_hourly=[fact(code, None) for code in ("a", "e", "e", None)],
         zone_dim=[("c", "동", "구"), ("d", None, None), ("e", "동", "구")],
         zone_boundaries=[
-            ("a", "동", "구", None), ("b", "동", "구", ""), ("c", "동 ", "구", "x"), ("d", None, None, "x"), ("e", "동", "구", "x")
+            ("a", "동", "구", None),
+            ("b", "동", "구", ""),
+            ("c", "동 ", "구", "x"),
+            ("d", None, None, "x"),
+            ("e", "동", "구", "x"),
         ],
     )
     assert rows_of(found) == [
