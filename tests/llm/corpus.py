@@ -24,7 +24,8 @@ CLASHING = (
     "copies", "removed", "kept", "length", "in_target", "text_hash", "count", "part", "step", "odd name.with a dot",
 )
 
-LONG_TEXT = "\n".join(" ".join(f"w{(line * 31 + word) % 9973}" for word in range(40)) + "." for line in range(5000))
+# 200,000 words in lines that have next to nothing in common.
+LONG_TEXT = "\n".join(" ".join(f"w{n}" for n in random.Random(line).sample(range(9973), 40)) for line in range(5000))
 
 ODD_ROWS = [
     (9001, None, None, None),

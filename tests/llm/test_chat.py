@@ -11,7 +11,7 @@ import pytest
 
 from citytide.llm.chat import ChatTemplate, chat_digests, finished_turns_as_events, fold_events, format_chats, render
 from tests.llm.corpus import LONG_TEXT, table
-from tests.support import assert_same_rows, physical_plan, rows_of
+from tests.support import assert_same_rows, physical_plan
 
 EVENTS = pa.schema(
     {**dict.fromkeys(["conv_id", "turn", "seq"], pa.int64()), **dict.fromkeys(["kind", "role", "text"], pa.string())}
