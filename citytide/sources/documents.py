@@ -37,22 +37,25 @@ class Publication:
     def add(self, file_name: str, envelope: Envelope, items: DataFrame) -> int:
         """Build one document from a sorted one-column frame of JSON items, and return its size in bytes.
 
-        Each task writes its range of items, a comma after each. The file system then joins the parts in order, so no
-        process ever holds the document. Only the last part is copied, to swap its final comma for the closing text.
+        Each task writes its range of items with commas between them. The file system then joins the parts in order, so
+        no process ever holds the document. Every item must end in a closing brace.
         """
         files, folder = self._files, f"{self._staging}/{file_name}"
-        items.write.text(folder, compression="none", lineSep=",")
-        written = [name for name in files.names(folder) if name.startswith("part-")]
-        in_order = sorted(written, key=lambda name: (int(name.split("-")[1]), len(name), name))
-        parts = [f"{folder}/{name}" for name in in_order if files.size(f"{folder}/{name}")]
-
-        head, tail, document = (f"{folder}/{name}" for name in ("head", "tail", "document"))
-        files.write_text(head, envelope.opening)
-        if parts:
-            last = parts.pop()
-            files.copy_with_ending(last, tail, files.size(last) - 1, envelope.closing + "\n")
-        else:
-            files.write_text(tail, envelope.closing + "\n")
-        files.concatenate([head, *parts, tail], document)
+        # Spark ends every row with a separator, so the item's own last brace serves as that.
+        comma = f"IF(monotonically_increasing_id() & {2**33 - 1} = 0, '', ',')"
+        rows = items.toDF("item").selectExpr(f"concat({comma}, left(item, length(item) - 1))")
+        rows.write.option("maxRecordsPerFile", 0).text(folder, compression="none", lineSep="}")
+        written = [name for name in files.names(folder) if name.startswith("part-") and files.size(f"{folder}/{name}")]
+        parts = [f"{folder}/{name}" for name in sorted(written, key=lambda name: int(name.split("-")[1]))]
+
+        def text_file(name: str, text: str) -> str:
+            files.write_text(f"{folder}/{name}", text)
+            return f"{folder}/{name}"
+
+        pieces = [text_file("head", envelope.opening), *parts[:1]]
+        for number, part in enumerate(parts[1:]):
+            pieces += [text_file(f"comma-{number}", ","), part]
+        document = f"{folder}/document"
+        files.concatenate([*pieces, text_file("tail", envelope.closing + "\n")], document)
         self._built[file_name] = document
         return files.size(document)

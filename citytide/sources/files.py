@@ -49,12 +49,6 @@ class Files:
         with closing(self._system.create(self._path(path), False)) as sink:
             sink.write(text.encode())
 
-    def copy_with_ending(self, source: str, target: str, keep_bytes: int, ending: str) -> None:
-        """Write the first ``keep_bytes`` of ``source`` and then ``ending`` to a new file."""
-        with closing(self._system.create(self._path(target), False)) as sink:
-            self._copy(source, sink, keep_bytes)
-            sink.write(ending.encode())
-
     def splice(self, sources: Sequence[str], target: str) -> bool:
         """Have the file system join files of one folder, as HDFS does without moving data. False if it cannot."""
         if not self._system.hasPathCapability(self._path(target), "fs.capability.paths.concat"):
@@ -71,7 +65,8 @@ class Files:
         if not self.splice(sources, target):
             with closing(self._system.create(self._path(target), True)) as sink:
                 for source in sources:
-                    self._copy(source, sink, self.size(source))
+                    with closing(self._system.open(self._path(source))) as stream:
+                        self._streams.copyLarge(stream, sink)
 
     def move_into_place(self, source: str, target: str) -> None:
         """Rename a finished file to ``target``, so that readers see either the file before it or this one."""
@@ -88,10 +83,6 @@ class Files:
         """Remove a folder that the caller made itself, under a name of its own choosing, earlier in this run."""
         self._system.delete(self._path(path), True)
 
-    def _copy(self, source: str, sink, length: int) -> None:
-        with closing(self._system.open(self._path(source))) as stream:
-            self._streams.copyLarge(stream, sink, 0, length)
-
     def _array(self, java_class, items: Sequence):
         array = self._gateway.new_array(java_class, len(items))
         for index, item in enumerate(items):

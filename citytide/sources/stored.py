@@ -143,6 +143,7 @@ class StoredTable:
     def _commit(self, step: Step, name: str, dropped: set[str]) -> None:
         state = self._state()
         before = {folder for folders in state["folders"].values() for folder in folders}
+        before |= {folder.partition("/")[0] for folder in before}
         written = {f"{name}/{part}" for part in self._files.names(f"{self._path}/{name}") if part.startswith("part=")}
         state["folders"] = {key: folders for key, folders in state["folders"].items() if key not in dropped}
         for folder in written:
@@ -155,7 +156,7 @@ class StoredTable:
         # What this run wrote and has since replaced goes one step later, when its readers have finished.
         for folder in self._own_folders - before:
             self._files.remove_own(f"{self._path}/{folder}")
-        self._own_folders = (self._own_folders & before) | written
+        self._own_folders = (self._own_folders & before) | written | {name}
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
