@@ -67,10 +67,9 @@ def write_tables(folder: Path, **rows) -> str:
 def query(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
     """Run a statement in DuckDB over the tables of a folder."""
     connection = duckdb.connect()
-    for path in (Path(folder, f"{table}.parquet") for table in COLUMNS):
-        if path.exists():
-            files = path / "**" / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {path.stem} AS SELECT {', '.join(COLUMNS[path.stem])} FROM '{files}'")
+    for path in Path(folder).glob("*.parquet"):
+        files, columns = path / "**" / "*.parquet" if path.is_dir() else path, ", ".join(COLUMNS.get(path.stem, "*"))
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT {columns} FROM '{files}'")
     return connection.sql(sql)
 
 
