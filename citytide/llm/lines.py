@@ -58,8 +58,7 @@ def _spread_entries(
         salts = np.repeat(batch["salt"].to_numpy().view(np.uint64), lines.value_lengths().to_numpy())
         entries, homes = [], []
         for rows in slices([pa.record_batch({"text": lines.flatten(), "salt": salts})]):
-            prints, distinct = np.unique(text_hashes(rows["text"]).view(np.int64), return_index=True)
-            rows = rows.take(distinct)
+            prints = text_hashes(rows["text"]).view(np.int64)
             found, words = prefix_entries(rows["text"], np.arange(len(rows)), rarity.value, threshold, _SCREEN_LANES)
             common = rarity.value.of(words) > rarity.value.common_grade
             words[common] = rows["salt"].to_numpy()[found["line"][common]]
@@ -74,34 +73,42 @@ def _spread_entries(
         yield pa.record_batch({"bucket": homes[order[starts]], "entries": packed})
 
 
-def _suspects_of_bucket(packed: pa.Array, threshold: Fraction, most_partners: int) -> np.ndarray:
-    """The lines that have a partner which passes the filters, or more possible partners than are worth trying here."""
+def _screen_bucket(packed: pa.Array, threshold: Fraction, most_partners: int) -> pa.Table:
+    """The lines that occur twice or are suspects: with a partner that passes the filters, or too many to try here."""
     entries = raw_bytes(packed)[0].view(entry_type(_SCREEN_LANES))
-    entries = entries.take(np.lexsort([entries["line"], (entries["word"].astype(np.int64) << 32) + entries["size"]]))
-    entries = entries.take(run_starts(entries["word"], entries["line"], entries["rest"]))
-    everyone = np.arange(len(entries))
+    entries = entries.take(np.argsort(entries["line"] ^ entries["word"]))
+    firsts = run_starts(entries["word"], entries["line"], entries["rest"])
+    entries, is_repeated = entries.take(firsts), np.diff(firsts, append=len(entries)) > 1
+    in_order = np.argsort((entries["word"].astype(np.int64) << 32) + entries["size"])
+    entries, is_repeated, everyone = entries.take(in_order), is_repeated[in_order], np.arange(len(entries))
+
     candidates = Candidates(entries, entries["word"], everyone, everyone, threshold)
     is_suspect = (entries["size"] == 0) | (candidates.stops - candidates.starts > most_partners)
     candidates.stops[is_suspect] = 0
     for a, b, _ in candidates:
         is_suspect[a[a != b]] = True
-    return np.unique(entries["line"][is_suspect])
+    lines = np.unique(entries["line"][is_suspect | is_repeated])
+    return pa.table({"print_1": lines, "suspected": np.isin(lines, entries["line"][is_suspect])})
 
 
 def _screen(docs: DataFrame, rarity: Broadcast, threshold: Fraction, sizes: JoinSizes) -> DataFrame:
-    """The hash (``print_1``) of every line that may be similar to a line with another text."""
+    """The hash (``print_1``) of every line that has a copy or is ``suspected`` of being similar to another text."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(4 * partitions, math.ceil(rarity.value.total_words / sizes.words_per_bucket))
+    buckets = max(8 * partitions, math.ceil(rarity.value.total_words / sizes.words_per_bucket))
     spread = partial(_spread_entries, rarity=rarity, threshold=threshold, buckets=buckets)
 
     def screen(bucket: pa.Table) -> pa.Table:
-        return pa.table({"print_1": _suspects_of_bucket(bucket["entries"].combine_chunks(), threshold, sizes.tile_rows)})
+        return _screen_bucket(bucket["entries"].combine_chunks(), threshold, sizes.tile_rows)
 
-    entries = docs.select("text", F.xxhash64("doc_id").alias("salt")).mapInArrow(spread, "bucket bigint, entries binary")
-    return staged(entries.groupBy("bucket").applyInArrow(screen, "print_1 bigint").distinct(), "suspect-lines")
+    salted = docs.select("text", F.xxhash64("doc_id").alias("salt"))
+    entries = salted.mapInArrow(spread, "bucket bigint, entries binary")
+    found = entries.groupBy("bucket").applyInArrow(screen, "print_1 bigint, suspected boolean")
+    return staged(found.groupBy("print_1").agg(F.bool_or("suspected").alias("suspected")), "screened-lines")
 
 
-def _list_entries(batches: Iterable[pa.RecordBatch], rarity: Broadcast, threshold: Fraction) -> Iterator[pa.RecordBatch]:
+def _list_entries(
+    batches: Iterable[pa.RecordBatch], rarity: Broadcast, threshold: Fraction
+) -> Iterator[pa.RecordBatch]:
     for rows in slices(batches):
         entries, words = prefix_entries(rows["text"], rows["line"].to_numpy(), rarity.value, threshold, _MATCH_LANES)
         packed = pack(entries, np.arange(len(entries)))
@@ -143,7 +150,9 @@ def _near_repeats(suspects: DataFrame, rarity: Broadcast, threshold: Fraction, t
 
     def matched(rows: DataFrame, crowded: DataFrame, best_only: bool) -> DataFrame:
         propose = partial(_propose, threshold=threshold, best_only=best_only)
-        pairs = compare_in_tiles(rows, crowded, "line", propose, "line bigint, earlier bigint, differing int", best_only)
+        pairs = compare_in_tiles(
+            rows, crowded, "line", propose, "line bigint, earlier bigint, differing int", best_only
+        )
         best = pairs.groupBy("line").agg(F.expr("min(struct(differing, earlier)).earlier AS earlier"))
         tried = best if best_only else pairs.select("line", "earlier").distinct()
         both = tried.join(texts, "line").join(texts.toDF("earlier", "earlier_text"), "earlier")
@@ -160,7 +169,7 @@ def _near_repeats(suspects: DataFrame, rarity: Broadcast, threshold: Fraction, t
         if not tile_rows < most_tiles < before / 2:
             break
 
-    marked = entries.join(found.withColumn("settled", F.lit(True)), "line", "left")
+    marked = entries.join(broadcast_if_few(found.withColumn("settled", F.lit(True))), "line", "left")
     remaining = marked.selectExpr("word", "line", "entry", "settled IS NULL AS asks", "true AS listed")
     found = found.union(matched(remaining, crowded_keys(remaining, ["word"], tile_rows), best_only=False))
     return suspects.join(found, "line").select(*_PLACE)
@@ -173,15 +182,14 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, sizes: JoinSizes = J
     threshold = Fraction(threshold).limit_denominator(10_000)
     docs = id_and_text(docs).dropna()
     rarity = docs.sparkSession.sparkContext.broadcast(word_rarity(docs, sizes.counter_bits, sizes.common_count))
-    suspected = broadcast_if_few(_screen(docs, rarity, threshold, sizes).withColumn("suspected", F.lit(True)))
+    screened = broadcast_if_few(_screen(docs, rarity, threshold, sizes))
 
     lines = (
         docs.withColumn("text_hash", F.xxhash64("text"))
         .select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.btrim("line", F.lit(" \t\v\f\r")) != "")
-        .selectExpr("*", "xxhash64(line) AS print_1", "xxhash64(1, line) AS print_2")
-        .join(suspected, "print_1", "left")
-        .selectExpr("print_1", "print_2", *_PLACE, "if(suspected, line, NULL) AS text")
+        .withColumn("print_1", F.xxhash64("line"))
+        .join(screened, "print_1")
+        .selectExpr("print_1", "xxhash64(1, line) AS print_2", *_PLACE, "if(suspected, line, NULL) AS text")
     )
     lines = staged(lines, "lines")
     # Equal lines, known by a 128-bit fingerprint, take part in the join through the first of them.
