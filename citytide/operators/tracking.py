@@ -33,7 +33,7 @@ _MARGIN_S, _MARGIN_SHARE = 45, 0.1
 # that is missing from a board which should list it.
 _ENDS, _HELD, _MISSING = 0.5, 2.0, 4.0
 
-# A train is given up when it has been overdue at its last station for as long as any countdown runs.
+# A train that vanished is given up when it has been overdue at its last station for as long as any countdown runs.
 _OVERDUE_S = 3600
 
 
@@ -47,7 +47,9 @@ class _Train:
     offset: float
     margin: float
     passed: int  # the last station before that whose board was read, or -1
-    far_offset: float  # the offset at the last station that lists it
+    far_offset: float = 0  # the offset at the last station that lists it
+    has_countdown: bool = False
+    has_vanished: bool = False  # its countdown left the boards early, as one does that has become too long to show
 
 
 def _match_in_order(left: Sequence, right: Sequence, gain: Callable) -> list[tuple[int, int]]:
@@ -103,10 +105,11 @@ def _trains_of_poll(sightings: list) -> list[_Train]:
         known = {j: trains[i] for i, j in _match_in_order(trains, board, gain)}
         for j, sighting in enumerate(board):
             if j not in known:
-                known[j] = _Train([], made, stop, sighting.offset, sighting.margin, min(passed, stop - 1), 0)
+                known[j] = _Train([], made, stop, sighting.offset, sighting.margin, min(passed, stop - 1))
                 trains.append(known[j])
             known[j].rows.append(sighting.Index)
             known[j].far_offset = sighting.offset
+            known[j].has_countdown |= sighting.seconds >= 0
         passed = stop
     return sorted(trains, key=attrgetter("offset"))
 
@@ -130,12 +133,14 @@ def _follow(sightings: pd.DataFrame, running: np.ndarray) -> list[list[int]]:
         return if_unmatched(old, new) - cost - _MISSING * is_too_far - _ENDS * (old.seen < last_poll)
 
     def put_back(old: _Train, new: _Train) -> float:
-        """A board may announce a delay of any length at once."""
+        """A countdown may announce a delay of any length at once."""
         slip = new.offset - old.offset
-        return if_unmatched(old, new) - _MISSING + 1 / (1 + slip) if slip > 0 and new.stop >= old.stop else 0
+        is_possible = new.has_countdown and slip > 0 and new.stop >= old.stop
+        return if_unmatched(old, new) - _MISSING + 1 / (1 + slip) if is_possible else 0
 
     journeys, watched = [], []
-    ordered = sightings.sort_values(["poll", "stop", "made", "offset"])[["poll", "stop", "made", "offset", "margin"]]
+    order = ["poll", "stop", "made", "offset"]
+    ordered = sightings.sort_values(order)[[*order, "margin", "seconds"]]
     for _, poll in groupby(ordered.itertuples(), attrgetter("poll")):
         shown = unknown = _trains_of_poll(list(poll))
         for gain in (moved_on, put_back):
@@ -147,7 +152,9 @@ def _follow(sightings: pd.DataFrame, running: np.ndarray) -> list[list[int]]:
             unknown = [train for j, train in enumerate(unknown) if j not in pairs.values()]
         journeys += [train.rows for train in unknown]
         last_poll = min(train.seen for train in shown)
-        missed = [train for train in watched if train.offset + before[-1] + _OVERDUE_S > last_poll]
+        for train in watched:
+            train.has_vanished |= train.has_countdown and train.offset + before[-1] > last_poll + train.margin
+        missed = [train for train in watched if train.offset + before[-1] + _OVERDUE_S * train.has_vanished > last_poll]
         watched = sorted(missed + shown, key=attrgetter("offset"))
     return journeys
 
