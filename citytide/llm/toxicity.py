@@ -29,6 +29,9 @@ from citytide.sources.workspace import short_lived_scratch
 # The beginnings, in bytes, through which words lend each other their odds.
 STEM_BYTES = (4, 5, 6, 7)
 
+# A word that comes again within this many words is no new evidence, or any stammered word would make a passage.
+ECHO_WORDS = 8
+
 # Scores are whole hundredths of a natural logarithm, so that sums are exact.
 _SCALE = 100
 
@@ -59,6 +62,14 @@ class _Tokens:
         # What one document of the word's label adds to the counts (clean, toxic).
         self.own = np.eye(2, dtype=np.int32)[:, labels[words.rows[sample]]] * is_labelled
 
+    def echoes(self) -> np.ndarray:
+        """Whether each word is among the ``ECHO_WORDS`` before it in its text."""
+        keys = self.numbers * len(self.words.counts) + self.words.rows
+        is_echo = np.zeros(len(keys), bool)
+        for back in range(1, ECHO_WORDS + 1):
+            is_echo[back:] |= keys[back:] == keys[:-back]
+        return is_echo
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -82,7 +93,8 @@ class Lexicon:
             clean, toxic = (level - finer).clip(0)
             share = (toxic + self.prior_strength * share) / (clean + toxic + self.prior_strength)
         log_odds = _logit(share) - _logit(self.toxic_share)
-        return np.rint((log_odds - self.word_cost) * _SCALE).astype(np.int64)[tokens.numbers]
+        scores = np.rint((log_odds - self.word_cost) * _SCALE).astype(np.int64)[tokens.numbers]
+        return np.minimum(scores, 0, out=scores, where=tokens.echoes())
 
 
 @dataclass(frozen=True)

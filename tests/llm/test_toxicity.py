@@ -67,6 +67,11 @@ def test_every_planted_passage_is_located_and_odd_rows_are_clean(spark):
     assert len(found) == 2 and "BLÖRF, snorgle" in found[0] and found[1].endswith("grawlixest grawlix")
     assert max(map(len, found)) < 60
 
+    once, stammered = score_toxicity(
+        documents(spark, [(1, "blörf"), (2, "blörf " * 9)]), model
+    ).sort("doc_id").collect()
+    assert [passage.log_odds for passage in stammered.passages] == [once.passages[0].log_odds]
+
 
 def test_held_out_accuracy(spark, data_root):
     folder = str(data_root / "sf0.1")
