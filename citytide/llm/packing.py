@@ -22,7 +22,7 @@ from citytide.llm.tokens import ID_TYPE, Encoder, default_tokenizer_file
 from citytide.operators.workers import ship_with_tasks
 
 # The leftovers of this many partitions are merged by one task, which leaves at most one sequence short.
-MERGED_PARTITIONS = 32
+MERGED_PARTITIONS = 4
 
 # Rows and sequences are numbered within their partition in this many low bits. Merged sequences use the upper half.
 _LOCAL_BITS = 33
