@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citytide.llm.arrays import raw_bytes, scramble, slices
-from citytide.llm.tables import id_and_text
+from citytide.llm.tables import frugal, id_and_text
 from citytide.operators.workers import run_starts, ship_with_tasks
 
 UNDETERMINED = "und"
@@ -113,9 +113,11 @@ def learn_prototypes(examples: DataFrame, dimensions: int = 2048) -> Prototypes:
         .mapInArrow(partial(_bundle_languages, dimensions=dimensions), "lang string, bundle array<double>")
     )
     sums = bundles.select("lang", F.posexplode("bundle")).groupBy("lang", "pos").agg(F.sum("col").alias("value"))
-    sums = sums.limit(MAX_LANGUAGES * dimensions + 1).toArrow().sort_by([("lang", "ascending"), ("pos", "ascending")])
+    with frugal(examples.sparkSession):
+        sums = sums.limit(MAX_LANGUAGES * dimensions + 1).toArrow()
     if len(sums) > MAX_LANGUAGES * dimensions:
         raise ValueError(f"the examples have more than {MAX_LANGUAGES} languages")
+    sums = sums.sort_by([("lang", "ascending"), ("pos", "ascending")])
     vectors = sums["value"].to_numpy().reshape(-1, dimensions)
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     return Prototypes(tuple(sums["lang"].unique().to_pylist()), units.astype(np.float32))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from citytide.llm.arrays import pack, range_pairs, raw_bytes, slices
+from citytide.llm.tables import frugal
 from citytide.llm.words import Words
 from citytide.operators.workers import ranges, run_starts, ship_with_tasks
 
@@ -70,8 +71,10 @@ def word_rarity(docs: DataFrame, counter_bits: int, common_count: int = COMMON_C
         yield pa.record_batch({"band": rows["band"][:1], "grades": [_grade(counts).tobytes()], "total": [counts.sum()]})
 
     bands = docs.select("text").mapInArrow(count, "band bigint, counts binary").groupBy("band")
+    with frugal(docs.sparkSession):
+        graded = bands.applyInArrow(add_up, "band bigint, grades binary, total bigint").collect()
     grades, total = np.zeros((_BANDS, counters // _BANDS), np.uint8), 0
-    for row in bands.applyInArrow(add_up, "band bigint, grades binary, total bigint").collect():
+    for row in graded:
         grades[row.band] = np.frombuffer(row.grades, np.uint8)
         total += row.total
     usual = 2 ** ((np.median(grades) + 1) / _GRADES_PER_DOUBLING)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,8 +12,6 @@ from pyspark.sql import functions as F
 
 from citytide.sources.workspace import scratch_table, setting
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 BROADCAST_IDS = 10**6
 
 
@@ -41,9 +42,19 @@ def held_out() -> Column:
     return F.expr("coalesce(crc32(CAST(doc_id AS STRING)) % 5 = 0, true)")
 
 
+@contextmanager
+def frugal(spark: SparkSession) -> Iterator[None]:
+    """Within a block, hand rows to Python in small batches, and free each job's shuffle files as soon as it ends."""
+    with (
+        setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m"),
+        setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
+    ):
+        yield
+
+
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` into a table in the shared folder, and free the shuffle files that this took right away."""
-    with setting(rows.sparkSession, _FREE_SHUFFLES, "true"):
+    """Compute ``rows`` once, frugally, into a table in the shared folder."""
+    with frugal(rows.sparkSession):
         return scratch_table(rows, purpose)
 
 
