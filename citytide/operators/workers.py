@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
 import sys
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 
 
 def ship_with_tasks(module_name: str) -> None:
@@ -14,6 +16,21 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+class _WithCode:
+    """Is unpickled as the value that it wraps."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)
+
+
+def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of a class that is shipped with tasks. A plain broadcast would only name the class."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long arrays as a matrix with one row each."""
     if isinstance(vectors, pa.ChunkedArray):
