@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from citytide.llm.arrays import pack, raw_bytes, scramble, slices, tallies
 from citytide.llm.tables import broadcast_if_few, heaviest, id_and_text, staged
 from citytide.llm.words import Words
-from citytide.operators.workers import run_starts, ship_with_tasks
+from citytide.operators.workers import broadcast_object, run_starts, ship_with_tasks
 from citytide.sources.workspace import short_lived_scratch
 
 # Tokens have 16 bits, one value of which stands for every word outside the vocabulary. A bigram has 32.
@@ -195,7 +195,7 @@ def cross_entropy_difference(
     targets = target_ids.select(F.col("doc_id").cast("bigint"), F.lit(True).alias("in_target")).distinct()
     docs = id_and_text(docs).join(broadcast_if_few(targets), "doc_id", "left").fillna({"in_target": False})
     with short_lived_scratch(docs.sparkSession):
-        vocabulary = docs.sparkSession.sparkContext.broadcast(_learn_vocabulary(docs, vocabulary_size))
+        vocabulary = broadcast_object(docs.sparkSession, _learn_vocabulary(docs, vocabulary_size))
     means = [(F.sum(model) / F.sum("n_tokens") / _PER_BIT).alias(f"{model}_loss") for model in _MODELS]
     return (
         _losses(docs, vocabulary, bigram_weight, tokens_per_task)

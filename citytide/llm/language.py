@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from citytide.llm.arrays import raw_bytes, scramble, slices
 from citytide.llm.tables import frugal, id_and_text
-from citytide.operators.workers import run_starts, ship_with_tasks
+from citytide.operators.workers import broadcast_object, run_starts, ship_with_tasks
 
 UNDETERMINED = "und"
 
@@ -143,7 +143,7 @@ def identify_languages(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
     letter is ``und`` with the score 0, as are all texts if no language was learned. Rows are judged one by one, so
     null ids and repeated rows pass through. Other columns are ignored, and an empty table gives an empty result.
     """
-    identify = partial(_identify, prototypes=docs.sparkSession.sparkContext.broadcast(prototypes))
+    identify = partial(_identify, prototypes=broadcast_object(docs.sparkSession, prototypes))
     return id_and_text(docs).mapInArrow(identify, "doc_id bigint, lang_pred string, score double")
 
 

@@ -26,7 +26,7 @@ from citytide.llm.tables import broadcast_if_few, carried, id_and_text, restored
 from citytide.llm.tiles import compare_in_tiles, crowded_keys, sides
 from citytide.llm.words import split_lines, text_hashes
 from citytide.operators.ordering import number_rows
-from citytide.operators.workers import run_starts, ship_with_tasks
+from citytide.operators.workers import broadcast_object, run_starts, ship_with_tasks
 
 # A line's place in the corpus. The hash of the text tells apart different documents that were given one id.
 _PLACE = ("doc_id", "text_hash", "line_no")
@@ -181,7 +181,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, sizes: JoinSizes = J
         raise ValueError("the threshold must be above 0 and at most 1")
     threshold = Fraction(threshold).limit_denominator(10_000)
     docs = id_and_text(docs).dropna()
-    rarity = docs.sparkSession.sparkContext.broadcast(word_rarity(docs, sizes.counter_bits, sizes.common_count))
+    rarity = broadcast_object(docs.sparkSession, word_rarity(docs, sizes.counter_bits, sizes.common_count))
     screened = broadcast_if_few(_screen(docs, rarity, threshold, sizes))
 
     lines = (

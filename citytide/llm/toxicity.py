@@ -23,7 +23,7 @@ from citytide.llm.arrays import scramble, slices, tallies
 from citytide.llm.segments import ChanceLaw, Scan, fit_chance_law
 from citytide.llm.tables import heaviest, id_and_text, staged
 from citytide.llm.words import UNPUNCTUATED, Words
-from citytide.operators.workers import ship_with_tasks
+from citytide.operators.workers import broadcast_object, ship_with_tasks
 from citytide.sources.workspace import short_lived_scratch
 
 # The beginnings, in bytes, through which words lend each other their odds.
@@ -174,7 +174,7 @@ def _find_passages(batches: Iterable[pa.RecordBatch], model: Broadcast) -> Itera
 
 
 def _with_passages(rows: DataFrame, model: ToxicityModel) -> DataFrame:
-    find = partial(_find_passages, model=rows.sparkSession.sparkContext.broadcast(model))
+    find = partial(_find_passages, model=broadcast_object(rows.sparkSession, model))
     (kept,) = rows.drop("text").columns
     return rows.mapInArrow(find, f"{kept} bigint, evidence double, passages {_PASSAGES}")
 
@@ -226,7 +226,7 @@ def learn_toxicity(
         examples = staged(labelled.drop("doc_id"), "toxicity-examples")
         lexicon = _learn_lexicon(examples, max_features, prior_strength, word_cost)
 
-        measure = partial(_best_scores, lexicon=spark.sparkContext.broadcast(lexicon))
+        measure = partial(_best_scores, lexicon=broadcast_object(spark, lexicon))
         clean = examples.where("toxic = 0").mapInArrow(measure, "best bigint, words bigint").toArrow()
         law = fit_chance_law(clean["best"].to_numpy(), clean["words"].to_numpy(), _THEORETICAL_LAW)
         judged = _with_passages(examples, ToxicityModel(lexicon, law, significance)).drop("passages").toArrow()

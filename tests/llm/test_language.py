@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import random
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from citytide.llm.language import identify_languages, learn_prototypes
+from citytide.llm.language import Prototypes, identify_languages, learn_prototypes
 from citytide.llm.queries import document_languages
 from citytide.llm.tables import read_corpus
+from citytide.operators.workers import broadcast_object
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, prose
 from tests.support import rows_of
 
@@ -51,6 +55,12 @@ def test_whole_texts_count_and_odd_rows_are_defined(spark):
     assert [language for doc_id, language, _ in found if doc_id in (1, 9008)] == ["cc", "aa", "aa"]
 
 
+def test_a_broadcast_model_loads_where_the_library_is_not_installed(spark):
+    shared = broadcast_object(spark, Prototypes(("aa",), np.ones((1, 9))))
+    load = "import pickle, sys; sys.modules['citytide'] = None; print(pickle.load(sys.stdin.buffer).chance_score)"
+    assert subprocess.check_output([sys.executable, "-c", load], input=Path(shared._path).read_bytes()) == b"1.0\n"
+
+
 def test_no_documents(spark):
     prototypes = learn_prototypes(documents(spark, []))
     assert identify_languages(documents(spark, []), prototypes).collect() == []
