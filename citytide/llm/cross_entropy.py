@@ -34,6 +34,9 @@ MAX_VOCABULARY = 2**16 - 1
 _MAX_SHARDS = 2**12
 _MIN_SHARDS = 2**4
 
+# Counting holds the bigrams that occur once too, so it takes a shard in this many parts.
+_PARTS = 8
+
 # In place of a word's hash, for the token that ends one text and is the context of the next one's first word.
 _BOUNDARY = 0
 
@@ -93,23 +96,23 @@ def _learn_vocabulary(docs: DataFrame, size: int) -> _Vocabulary:
 
 
 def _count_bigrams(batches: Iterable[pa.RecordBatch], vocabulary: Broadcast, shards: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parts = (_counts_by_model(*vocabulary.value.bigrams(docs["text"]), docs) for docs in slices([batch]))
-        for bigrams, counts in tallies(parts, 2**19):
-            homes = _shard_of(bigrams, shards)
-            order = np.argsort(homes.astype(np.int16), kind="stable")
-            records = np.empty(len(order), _COUNTED)
-            records["bigram"], records["counts"] = bigrams[order], counts.take(order, axis=0)
-            starts = run_starts(homes[order])
-            yield pa.record_batch({"shard": homes[order[starts]], "counted": pack(records, starts)})
-
-
-def _merge_shard(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = (_counts_by_model(*vocabulary.value.bigrams(docs["text"]), docs) for docs in slices(batches))
+    for bigrams, counts in tallies(parts, 2**19):
+        homes = _shard_of(bigrams, shards * _PARTS)
+        order = np.argsort(homes.astype(np.int16), kind="stable")
+        records = np.empty(len(order), _COUNTED)
+        records["bigram"], records["counts"] = bigrams[order], counts.take(order, axis=0)
+        starts = run_starts(homes[order])
+        yield pa.record_batch({"part": homes[order[starts]], "counted": pack(records, starts)})
+
+
+def _merge_part(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A bigram that occurs once needs no row, since its document's own occurrences are not counted for it."""
     records = (raw_bytes(rows["counted"])[0].view(_COUNTED) for rows in slices(batches, "counted"))
     for bigrams, counts in tallies(((part["bigram"].astype(np.int64), part["counts"]) for part in records), 2**32):
         repeated = counts[:, 1] > 1
-        columns = {"shard": np.full(len(bigrams), key[0].as_py()), "bigram": bigrams, **dict(zip(_MODELS, counts.T))}
+        shard = np.full(len(bigrams), key[0].as_py() // _PARTS)
+        columns = {"shard": shard, "bigram": bigrams, **dict(zip(_MODELS, counts.T))}
         yield pa.record_batch({name: values[repeated] for name, values in columns.items()})
 
 
@@ -148,8 +151,8 @@ def _losses(docs: DataFrame, vocabulary: Broadcast, bigram_weight: float, tokens
     tokens = int(vocabulary.value.counts[1].sum())
     shards = min(max(math.ceil(tokens / tokens_per_task), _MIN_SHARDS), _MAX_SHARDS)
     count, ask = (partial(step, vocabulary=vocabulary, shards=shards) for step in (_count_bigrams, _ask))
-    counts = docs.mapInArrow(count, "shard bigint, counted binary").groupBy("shard")
-    counts = counts.applyInArrow(_merge_shard, "shard bigint, bigram bigint, target bigint, background bigint")
+    counts = docs.mapInArrow(count, "part bigint, counted binary").groupBy("part")
+    counts = counts.applyInArrow(_merge_part, "shard bigint, bigram bigint, target bigint, background bigint")
     counts = staged(counts, "bigram-counts")
 
     # A shard that is asked about too many tokens, as that of a very frequent bigram is, is copied to several tasks.
