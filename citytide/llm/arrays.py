@@ -63,16 +63,17 @@ def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, with the sum of the rows of ``counts`` for each."""
+def sum_by_key(keys: np.ndarray, counts: np.ndarray, *traits: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct keys in order, the sum of the rows of ``counts`` for each, and any ``traits`` that a key fixes."""
     order = np.argsort(keys)
     keys = keys[order]
     starts = run_starts(keys)
-    return keys[starts], np.add.reduceat(counts.take(order, axis=0), starts, dtype=np.int64)
+    sums = np.add.reduceat(counts.take(order, axis=0), starts, dtype=np.int64)
+    return keys[starts], sums, *(values.take(order[starts], axis=0) for values in traits)
 
 
-def tallies(parts: Iterable[tuple[np.ndarray, np.ndarray]], limit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Add up ``(keys, counts)`` as they come, and hand the sums on whenever they have more than ``limit`` keys."""
+def tallies(parts: Iterable[tuple[np.ndarray, ...]], limit: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Add up ``(keys, counts, *traits)`` as they come, and hand the sums on whenever they have over ``limit`` keys."""
     held, merged, fresh = [], 0, 0
     for part in parts:
         held.append(part)

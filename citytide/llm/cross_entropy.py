@@ -1,10 +1,11 @@
 """Scoring documents by cross-entropy difference (Moore and Lewis, 2010).
 
-Two bigram models with the same vocabulary and smoothing are counted, one over the target documents and one over the
-whole corpus. A document that the target model predicts better than the background model is like the target.
+Two bigram models with the same smoothing are counted, one over the target documents and one over the whole corpus.
+They share one vocabulary: every word of the corpus. A document that the target model predicts better than the
+background model is like the target.
 
-Only the vocabulary is broadcast. The bigram counts grow with the corpus and stay a table, divided into shards, to
-which each document sends its bigrams to be scored.
+The counts of words and bigrams grow with the corpus and stay tables, divided into shards, to which each document sends
+its bigrams to be scored. The most common words are also broadcast, which keeps them from overloading a shard.
 """
 
 from __future__ import annotations
@@ -25,13 +26,10 @@ from citytide.llm.arrays import pack, raw_bytes, scramble, slices, tallies
 from citytide.llm.tables import broadcast_if_few, heaviest, id_and_text, staged
 from citytide.llm.words import Words
 from citytide.operators.workers import broadcast_object, run_starts, ship_with_tasks
-from citytide.sources.workspace import short_lived_scratch
 
-# Tokens have 16 bits, one value of which stands for every word outside the vocabulary. A bigram has 32.
-MAX_VOCABULARY = 2**16 - 1
+# A common word travels as a code of 16 bits. The code 0 stands for any other word, which travels as its whole hash.
+MAX_COMMON_WORDS = 2**16 - 1
 
-# With this many shards, even all possible bigrams would make only a million in each.
-_MAX_SHARDS = 2**12
 _MIN_SHARDS = 2**4
 
 # Counting holds the bigrams that occur once too, so it takes a shard in this many parts.
@@ -44,20 +42,37 @@ _BOUNDARY = 0
 _PER_BIT = 2**24
 
 _MODELS = ("target", "background")
-_COUNTED = np.dtype([("bigram", "<u4"), ("counts", "<u4", (2,))])
 
 
 @dataclass(frozen=True)
 class _Vocabulary:
-    """Word ``i`` of ``words`` is token ``i + 1``, and any other is token 0. ``counts`` has a row for each model."""
+    """What every task knows of the vocabulary: its ``size``, the tokens in each model, and the ``common`` words.
 
-    words: pd.Index
+    ``counts`` has a row for each common word and a column for each model. A bigram is a row of two word hashes.
+    """
+
+    size: int
+    totals: tuple[int, int]
+    common: pd.Index
     counts: np.ndarray
 
-    def bigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        hashes, rows = _token_hashes(texts)
-        tokens = self.words.get_indexer(hashes) + 1
-        return np.roll(tokens, 1) << 16 | tokens, rows
+    def codes(self, hashes: np.ndarray) -> np.ndarray:
+        return (self.common.get_indexer(hashes.ravel()) + 1).astype("<u2").reshape(hashes.shape)
+
+    def unpacked(self, rows: pa.RecordBatch) -> np.ndarray:
+        """The bigrams that :func:`_packed` has put into ``rows``."""
+        codes = raw_bytes(rows["codes"])[0].view("<u2")
+        hashes = np.append(0, self.common)[codes]
+        hashes[codes == 0] = raw_bytes(rows["hashes"])[0].view(np.int64)
+        return hashes.reshape(-1, 2)
+
+
+def _packed(bigrams: np.ndarray, codes: np.ndarray, order: np.ndarray, starts: np.ndarray) -> dict[str, pa.Array]:
+    """The runs of the ordered ``bigrams`` as two binary columns: all codes, and the hashes of the words without one."""
+    codes = codes.take(order, axis=0)
+    uncoded = np.flatnonzero(codes.ravel() == 0)
+    hashes = bigrams[order[uncoded // 2], uncoded % 2]
+    return {"codes": pack(codes, starts), "hashes": pack(hashes, np.searchsorted(uncoded, 2 * starts))}
 
 
 def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -67,141 +82,198 @@ def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.repeat(np.arange(len(texts)), words.counts + 1)
 
 
-def _counts_by_model(keys: np.ndarray, rows: np.ndarray, docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    numbers, distinct = pd.factorize(keys)
-    in_target = numbers[docs["in_target"].to_numpy(zero_copy_only=False)[rows]]
-    return distinct, np.column_stack([np.bincount(chosen, minlength=len(distinct)) for chosen in (in_target, numbers)])
+def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    hashes, rows = _token_hashes(texts)
+    return np.column_stack([np.roll(hashes, 1), hashes]), rows
 
 
-def _shard_of(bigrams: np.ndarray, shards: int) -> np.ndarray:
-    return (scramble(bigrams.view(np.uint64)) >> np.uint64(32)).view(np.int64) * shards >> 32
+def _pair_keys(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    """One 64-bit key for each ordered pair of a number and a hash."""
+    return scramble(~firsts.view(np.uint64)).view(np.int64) ^ seconds
+
+
+def _shard_of(bigrams: np.ndarray, codes: np.ndarray, shards: int) -> np.ndarray:
+    """A bigram lies in the shard of its second word, unless that is common and so known to every shard."""
+    return np.where(codes[:, 1] == 0, bigrams[:, 1], _pair_keys(*bigrams.T)) % shards
+
+
+def _counts_by_model(numbers: np.ndarray, rows: np.ndarray, docs: pa.RecordBatch) -> np.ndarray:
+    in_target = numbers[docs["in_target"].to_numpy(zero_copy_only=False)[rows]]
+    return np.column_stack([np.bincount(chosen, minlength=numbers.max() + 1) for chosen in (in_target, numbers)])
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (_counts_by_model(*_token_hashes(docs["text"]), docs) for docs in slices(batches))
-    for words, counts in tallies(parts, 2**19):
-        yield pa.record_batch({"word": words, **dict(zip(_MODELS, counts.T))})
+    def counted(docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        hashes, rows = _token_hashes(docs["text"])
+        numbers, words = pd.factorize(hashes)
+        return words, _counts_by_model(numbers, rows, docs)
 
+    for words, counts in tallies(map(counted, slices(batches)), 2**19):
+        yield pa.record_batch({"key": words, **dict(zip(_MODELS, counts.T))})
 
-def _learn_vocabulary(docs: DataFrame, size: int) -> _Vocabulary:
-    """The words that have the greatest share of either corpus."""
-    sums = [F.coalesce(F.sum(model), F.lit(0)).alias(model) for model in _MODELS]
-    counted = docs.mapInArrow(_count_words, "word bigint, target bigint, background bigint")
-    counted = staged(counted.groupBy("word").agg(*sums), "word-counts")
-    totals = counted.agg(*sums).first()
-    known = heaviest(counted, F.greatest(*(F.col(model) / max(totals[model], 1) for model in _MODELS)), size)
-    counts = np.array([known[model].to_numpy() for model in _MODELS], np.int64)
-    unknown = np.array(totals) - counts.sum(axis=1)
-    return _Vocabulary(pd.Index(known["word"].to_numpy()), np.column_stack([unknown, counts]))
+
+def _describe_vocabulary(words: DataFrame, common_words: int) -> _Vocabulary:
+    size, *totals = words.agg(F.count("*"), *(F.coalesce(F.sum(model), F.lit(0)) for model in _MODELS)).first()
+    common = heaviest(words, F.col("background"), common_words)
+    counts = np.column_stack([common[model].to_numpy() for model in _MODELS])
+    return _Vocabulary(size, tuple(totals), pd.Index(common["key"].to_numpy()), counts)
 
 
 def _count_bigrams(batches: Iterable[pa.RecordBatch], vocabulary: Broadcast, shards: int) -> Iterator[pa.RecordBatch]:
-    parts = (_counts_by_model(*vocabulary.value.bigrams(docs["text"]), docs) for docs in slices(batches))
-    for bigrams, counts in tallies(parts, 2**19):
-        homes = _shard_of(bigrams, shards * _PARTS)
-        order = np.argsort(homes.astype(np.int16), kind="stable")
-        records = np.empty(len(order), _COUNTED)
-        records["bigram"], records["counts"] = bigrams[order], counts.take(order, axis=0)
-        starts = run_starts(homes[order])
-        yield pa.record_batch({"part": homes[order[starts]], "counted": pack(records, starts)})
+    def counted(docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        bigrams, rows = _bigrams(docs["text"])
+        numbers, keys = pd.factorize(_pair_keys(*bigrams.T))
+        examples = np.empty(len(keys), np.int64)
+        examples[numbers] = np.arange(len(numbers))
+        return keys, _counts_by_model(numbers, rows, docs), bigrams.take(examples, axis=0)
+
+    for keys, counts, bigrams in tallies(map(counted, slices(batches)), 2**18):
+        codes = vocabulary.value.codes(bigrams)
+        parts = _shard_of(bigrams, codes, shards) * _PARTS + (keys >> 48) % _PARTS
+        order = np.argsort(parts)
+        starts = run_starts(parts[order])
+        columns = {"part": parts[order[starts]], "counts": pack(counts.astype("<u4").take(order, axis=0), starts)}
+        yield pa.record_batch(columns | _packed(bigrams, codes, order, starts))
+
+
+def _merge_part(part: int, batches: Iterator[pa.RecordBatch], vocabulary: _Vocabulary) -> Iterator[pa.RecordBatch]:
+    """The counts of a part's bigrams, each with its first word as ``context`` unless that is common.
+
+    A bigram that occurs once needs no row, since its document's own occurrences are not counted for it.
+    """
+
+    def counted(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        bigrams = vocabulary.unpacked(rows)
+        return _pair_keys(*bigrams.T), raw_bytes(rows["counts"])[0].view("<u4").reshape(-1, 2), bigrams[:, 0].copy()
+
+    for keys, counts, contexts in tallies(map(counted, slices(batches, "counts")), math.inf):
+        repeated = np.flatnonzero(counts[:, 1] > 1)
+        contexts = pa.array(contexts[repeated], mask=vocabulary.codes(contexts[repeated]) > 0)
+        columns = {"shard": np.full(len(repeated), part // _PARTS), "key": keys[repeated], "context": contexts}
+        yield pa.record_batch(columns | dict(zip(_MODELS, counts[repeated].T)))
+
 
+def _repeated_bigrams(docs: DataFrame, vocabulary: Broadcast, shards: int) -> DataFrame:
+    def merge(part: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _merge_part(part[0].as_py(), batches, vocabulary.value)
 
-def _merge_part(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A bigram that occurs once needs no row, since its document's own occurrences are not counted for it."""
-    records = (raw_bytes(rows["counted"])[0].view(_COUNTED) for rows in slices(batches, "counted"))
-    for bigrams, counts in tallies(((part["bigram"].astype(np.int64), part["counts"]) for part in records), 2**32):
-        repeated = counts[:, 1] > 1
-        shard = np.full(len(bigrams), key[0].as_py() // _PARTS)
-        columns = {"shard": shard, "bigram": bigrams, **dict(zip(_MODELS, counts.T))}
-        yield pa.record_batch({name: values[repeated] for name, values in columns.items()})
+    count = partial(_count_bigrams, vocabulary=vocabulary, shards=shards)
+    parts = docs.mapInArrow(count, "part bigint, counts binary, codes binary, hashes binary").groupBy("part")
+    merged = parts.applyInArrow(merge, "shard bigint, key bigint, context bigint, target bigint, background bigint")
+    return staged(merged, "bigram-counts")
+
+
+def _sharded_counts(words: DataFrame, bigrams: DataFrame, shards: int) -> DataFrame:
+    """The counts that each ``shard`` needs, by ``key``: its bigrams, their first words, and its own words."""
+    contexts = bigrams.selectExpr("shard", "context AS key").dropna().distinct().join(words, "key")
+    own = words.withColumn("shard", F.pmod("key", F.lit(shards)))
+    return bigrams.drop("context").unionByName(contexts).unionByName(own)
 
 
 def _ask(batches: Iterable[pa.RecordBatch], vocabulary: Broadcast, shards: int) -> Iterator[pa.RecordBatch]:
-    """One row for each document and shard, with the document's bigrams of that shard in order."""
+    """One row for each document and shard, with the document's bigrams of that shard."""
     for docs in slices(batches):
-        bigrams, rows = vocabulary.value.bigrams(docs["text"])
-        ordered = np.sort((rows * _MAX_SHARDS + _shard_of(bigrams, shards)) << 32 | bigrams)
-        starts = run_starts(ordered >> 32)
-        rows, homes = np.divmod(ordered[starts] >> 32, _MAX_SHARDS)
-        asking = docs.drop_columns("text").take(rows).append_column("shard", pa.array(homes))
-        yield asking.append_column("bigrams", pack(ordered.astype("<u4"), starts))
+        bigrams, rows = _bigrams(docs["text"])
+        codes = vocabulary.value.codes(bigrams)
+        homes = rows * shards + _shard_of(bigrams, codes, shards)
+        order = np.argsort(homes, kind="stable")
+        starts = run_starts(homes[order])
+        rows, homes = np.divmod(homes[order[starts]], shards)
+        columns = {"doc_id": docs["doc_id"].take(rows), "in_target": docs["in_target"].take(rows), "shard": homes}
+        yield pa.record_batch(columns | _packed(bigrams, codes, order, starts))
 
 
-def _answer(asked: pa.Table, counts: pa.Table, vocabulary: _Vocabulary, weight: float) -> Iterator[pa.RecordBatch]:
+def _answer(
+    asked: pa.Table, counts: pa.Table, vocabulary: _Vocabulary, bigram_weight: float, uniform_weight: float
+) -> Iterator[pa.RecordBatch]:
     """The number of tokens in each asking row, and their loss under both models."""
-    known = pd.Index(counts["bigram"].to_numpy())
-    seen = [np.append(counts[model].to_numpy(), 0) for model in _MODELS]
-    alone = (vocabulary.counts + 1) / (vocabulary.counts + 1).sum(axis=1, keepdims=True)
-    for rows in slices(asked.to_batches(), "bigrams"):
-        data, offsets = raw_bytes(rows["bigrams"])
-        bigrams, lengths = data.view("<u4").astype(np.int64), np.diff(offsets) // 4
-        owners = np.repeat(np.arange(len(rows)), lengths)
-        starts = run_starts(owners, bigrams)
-        own, owners, bigrams = np.diff(starts, append=len(bigrams)), owners[starts], bigrams[starts]
-        places, firsts = known.get_indexer(bigrams), run_starts(owners)
+    keys, firsts = np.unique(np.append(vocabulary.common, counts["key"].to_numpy()), return_index=True)
+    known = pd.Index(keys)
+    # A key that is not known has the place -1, where these hold a zero.
+    seen = [np.append(np.append(common, counts[name])[firsts], 0) for name, common in zip(_MODELS, vocabulary.counts.T)]
+    for rows in slices(asked.to_batches(), "codes", 2**18):
+        bigrams, lengths = vocabulary.unpacked(rows), np.diff(raw_bytes(rows["codes"])[1]) // 4
+        owners, keys = np.repeat(np.arange(len(rows)), lengths), _pair_keys(*bigrams.T)
+        in_document = pd.factorize(_pair_keys(owners, keys))[0]
+        own = np.bincount(in_document)[in_document]
+        pair, context, word = map(known.get_indexer, (keys, *bigrams.T))
         result = {"doc_id": rows["doc_id"], "n_tokens": lengths}
-        for model, counted in enumerate([own * rows["in_target"].to_numpy(zero_copy_only=False)[owners], own]):
-            following = (seen[model][places] - counted).clip(0) / vocabulary.counts[model][bigrams >> 16].clip(1)
-            loss = -np.log2(weight * following + (1 - weight) * alone[model][bigrams & 0xFFFF])
-            result[_MODELS[model]] = np.add.reduceat(np.rint(loss * _PER_BIT).astype(np.int64) * own, firsts)
+        memberships = (rows["in_target"].to_numpy(zero_copy_only=False)[owners], True)
+        for name, count, total, is_member in zip(_MODELS, seen, vocabulary.totals, memberships):
+            following = (count[pair] - own * is_member).clip(0) / count[context].clip(1)
+            share = (count[word] - is_member) / total if total else 1 / vocabulary.size
+            alone = (1 - uniform_weight) * share + uniform_weight / vocabulary.size
+            loss = -np.log2(bigram_weight * following + (1 - bigram_weight) * alone)
+            result[name] = np.add.reduceat(np.rint(loss * _PER_BIT).astype(np.int64), np.cumsum(lengths) - lengths)
         yield pa.record_batch(result)
 
 
-def _losses(docs: DataFrame, vocabulary: Broadcast, bigram_weight: float, tokens_per_task: int) -> DataFrame:
-    tokens = int(vocabulary.value.counts[1].sum())
-    shards = min(max(math.ceil(tokens / tokens_per_task), _MIN_SHARDS), _MAX_SHARDS)
-    count, ask = (partial(step, vocabulary=vocabulary, shards=shards) for step in (_count_bigrams, _ask))
-    counts = docs.mapInArrow(count, "part bigint, counted binary").groupBy("part")
-    counts = counts.applyInArrow(_merge_part, "shard bigint, bigram bigint, target bigint, background bigint")
-    counts = staged(counts, "bigram-counts")
+def _losses(docs: DataFrame, words: DataFrame, vocabulary: Broadcast, tokens_per_task: int, **weights) -> DataFrame:
+    shards = max(math.ceil(vocabulary.value.totals[1] / tokens_per_task), _MIN_SHARDS)
+    bigrams = _repeated_bigrams(docs, vocabulary, shards)
 
     # A shard that is asked about too many tokens, as that of a very frequent bigram is, is copied to several tasks.
-    loads = dict(counts.groupBy("shard").sum("background").collect())
-    unlisted = (tokens - sum(loads.values())) / shards
-    copies = [max(1, round((loads.get(shard, 0) + unlisted) / tokens_per_task)) for shard in range(shards)]
-    copies = f"array({', '.join(f'{number}L' for number in copies)})[int(shard)]"
-    asked = docs.mapInArrow(ask, "doc_id bigint, in_target boolean, shard bigint, bigrams binary")
-    asked = asked.selectExpr("*", f"pmod(xxhash64(doc_id, bigrams), {copies}) AS copy").groupBy("shard", "copy")
-    counts = counts.selectExpr("*", f"explode(sequence(0L, {copies} - 1)) AS copy").groupBy("shard", "copy")
+    loads = bigrams.groupBy("shard").agg(F.ceil(F.sum("background") / tokens_per_task).alias("copies"))
+    crowded = broadcast_if_few(staged(loads.where("copies > 1"), "crowded-shards"))
+    ask = partial(_ask, vocabulary=vocabulary, shards=shards)
+    asked = (
+        docs.mapInArrow(ask, "doc_id bigint, in_target boolean, shard bigint, codes binary, hashes binary")
+        .join(crowded, "shard", "left")
+        .withColumn("copy", F.expr("coalesce(pmod(xxhash64(doc_id, codes), copies), 0)"))
+        .drop("copies")
+    )
+    counts = (
+        _sharded_counts(words, bigrams, shards)
+        .join(crowded, "shard", "left")
+        .withColumn("copy", F.expr("explode(sequence(0L, coalesce(copies, 1) - 1))"))
+        .drop("copies")
+    )
     columns = ("doc_id", "n_tokens", *_MODELS)
 
     def answer(asking: pa.Table, listed: pa.Table) -> pa.Table:
-        batches = _answer(asking, listed, vocabulary.value, bigram_weight)
+        batches = _answer(asking, listed, vocabulary.value, **weights)
         return pa.Table.from_batches(batches, pa.schema([(name, pa.int64()) for name in columns]))
 
-    return asked.cogroup(counts).applyInArrow(answer, ", ".join(f"{name} bigint" for name in columns))
+    tasks = asked.groupBy("shard", "copy").cogroup(counts.groupBy("shard", "copy"))
+    return tasks.applyInArrow(answer, ", ".join(f"{name} bigint" for name in columns))
 
 
 def cross_entropy_difference(
     docs: DataFrame,
     target_ids: DataFrame,
-    vocabulary_size: int = MAX_VOCABULARY,
     bigram_weight: float = 0.5,
-    tokens_per_task: int = 2**22,
+    uniform_weight: float = 0.05,
+    common_words: int = MAX_COMMON_WORDS,
+    tokens_per_task: int = 2**21,
 ) -> DataFrame:
     """Score every whole ``text`` by how like it is to the documents whose ``doc_id`` is in ``target_ids``.
 
     Returns per ``doc_id`` its ``n_tokens``, its mean ``target_loss`` and ``background_loss`` in bits per token, and
     their difference ``score``: the lower, the more like the target.
 
-    Tokens are the words with A-Z lowered, and one that ends the text. The ``vocabulary_size`` tokens with the greatest
-    share of either corpus keep their identity, and all others are counted and scored as one unknown token. A model
-    gives ``bigram_weight`` to the bigram's relative frequency and the rest to the token's own, with one added to every
-    count. A document's own occurrences of a bigram are taken out of that bigram's count, so it cannot vouch for itself.
+    Tokens are the words with A-Z lowered, and one that ends the text. However rare, each keeps its identity. A model
+    gives ``bigram_weight`` to the bigram's relative frequency and the rest to the token's own, of which
+    ``uniform_weight`` is spread evenly over the vocabulary. That floor is the same in both models, so the smaller one
+    gains nothing from words that it has never seen. A document cannot vouch for itself: all its occurrences of a bigram
+    are taken out of the bigram's count, and the token being scored out of its word's count. ``common_words`` and
+    ``tokens_per_task`` divide the work and never change the result.
 
     A null or wordless text is scored on its end alone. Without any target the target model is uniform. Rows that share
     an id, or the null id, are counted one by one and reported together. Other columns are ignored, and an empty table
     gives an empty result.
     """
-    if not (0 <= vocabulary_size <= MAX_VOCABULARY and 0 <= bigram_weight < 1):
-        raise ValueError(f"the vocabulary has at most {MAX_VOCABULARY} words, and the bigram weight is under 1")
+    if not (0 <= bigram_weight < 1 and 0 < uniform_weight <= 1):
+        raise ValueError("the weights are shares, and must leave some probability to a word that was never seen")
+    if not 0 <= common_words <= MAX_COMMON_WORDS:
+        raise ValueError(f"at most {MAX_COMMON_WORDS} words can be broadcast")
     targets = target_ids.select(F.col("doc_id").cast("bigint"), F.lit(True).alias("in_target")).distinct()
     docs = id_and_text(docs).join(broadcast_if_few(targets), "doc_id", "left").fillna({"in_target": False})
-    with short_lived_scratch(docs.sparkSession):
-        vocabulary = broadcast_object(docs.sparkSession, _learn_vocabulary(docs, vocabulary_size))
+    words = docs.mapInArrow(_count_words, "key bigint, target bigint, background bigint")
+    words = staged(words.groupBy("key").agg(*(F.sum(model).alias(model) for model in _MODELS)), "word-counts")
+    vocabulary = broadcast_object(docs.sparkSession, _describe_vocabulary(words, common_words))
     means = [(F.sum(model) / F.sum("n_tokens") / _PER_BIT).alias(f"{model}_loss") for model in _MODELS]
     return (
-        _losses(docs, vocabulary, bigram_weight, tokens_per_task)
+        _losses(docs, words, vocabulary, tokens_per_task, bigram_weight=bigram_weight, uniform_weight=uniform_weight)
         .groupBy("doc_id")
         .agg(F.sum("n_tokens").alias("n_tokens"), *means)
         .withColumn("score", F.expr("target_loss - background_loss"))

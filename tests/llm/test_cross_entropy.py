@@ -10,44 +10,37 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from citytide.llm.cross_entropy import cross_entropy_difference
+from citytide.llm.cross_entropy import MAX_COMMON_WORDS, cross_entropy_difference
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 
 
-def plain_losses(rows, target_ids, vocabulary_size: int) -> dict:
-    texts = [(row[0], [*words_of(row[1], lower=True), " end"]) for row in rows]
-    corpora = [[text for text in texts if text[0] in target_ids], texts]
-    counts = [Counter(word for _, words in corpus for word in words) for corpus in corpora]
-    totals = [max(counted.total(), 1) for counted in counts]
-    share = {word: max(counted[word] / total for counted, total in zip(counts, totals)) for word in counts[1]}
-    too_rare = max(sorted(share.values(), reverse=True)[vocabulary_size:], default=0)
-
-    def bigrams(words: list[str]) -> list[tuple]:
-        return list(pairwise(word if share[word] > too_rare else " unknown" for word in [" end", *words]))
-
-    size, losses = 1 + sum(value > too_rare for value in share.values()), defaultdict(lambda: ([], []))
-    for model, corpus in enumerate(corpora):
-        pairs = Counter(pair for _, words in corpus for pair in bigrams(words))
-        singles = Counter(word for _, word in pairs.elements())
-        for doc_id, words in texts:
-            own = Counter(bigrams(words) if model or doc_id in target_ids else [])
-            for before, word in bigrams(words):
+def plain_losses(rows, target_ids) -> dict:
+    texts = [(row[0], list(pairwise([" end", *words_of(row[1], lower=True), " end"]))) for row in rows]
+    size = len({word for _, bigrams in texts for _, word in bigrams})
+    losses = defaultdict(lambda: ([], []))
+    for model, members in enumerate([target_ids, {doc_id for doc_id, _ in texts}]):
+        pairs = Counter(pair for doc_id, bigrams in texts if doc_id in members for pair in bigrams)
+        singles, total = Counter(word for _, word in pairs.elements()), pairs.total()
+        for doc_id, bigrams in texts:
+            own = Counter(bigrams if doc_id in members else [])
+            for before, word in bigrams:
                 following = (pairs[before, word] - own[before, word]) / max(singles[before], 1)
-                losses[doc_id][model].append(
-                    -math.log2((following + (singles[word] + 1) / (singles.total() + size)) / 2)
-                )
+                share = (singles[word] - (doc_id in members)) / total if total else 1 / size
+                losses[doc_id][model].append(-math.log2((following + 0.95 * share + 0.05 / size) / 2))
     return {doc_id: (len(target), np.mean(target), np.mean(rest)) for doc_id, (target, rest) in losses.items()}
 
 
-@pytest.mark.parametrize("targets, vocabulary_size, tokens_per_task", [(20, 65_535, 2**22), (0, 300, 5000)])
-def test_losses_of_ordinary_and_odd_rows(spark, targets, vocabulary_size, tokens_per_task):
+@pytest.mark.parametrize(
+    "targets, common_words, tokens_per_task", [(20, 65_535, 2**22), (0, 300, 5000), (20, 300, 5000), (20, 0, 5000)]
+)
+def test_losses_of_ordinary_and_odd_rows(spark, targets, common_words, tokens_per_task):
     pick = random.Random(7)
     rows = [(n, prose(pick, 150, "aa" if n < 40 else "bb")) for n in range(80)] + [(80, "hot pair " * 9000), *ODD_ROWS]
     target_ids = spark.range(targets).toDF("doc_id")
     scored = cross_entropy_difference(
-        documents(spark, rows), target_ids, vocabulary_size, 0.5, tokens_per_task
+        documents(spark, rows), target_ids, common_words=common_words, tokens_per_task=tokens_per_task
     ).collect()
-    expected = plain_losses(rows, range(targets), vocabulary_size)
+    expected = plain_losses(rows, range(targets))
     assert len(scored) == len(expected)
     for doc_id, *figures, score in scored:
         assert figures == pytest.approx(expected[doc_id], abs=1e-6) and score == figures[1] - figures[2]
@@ -56,5 +49,15 @@ def test_losses_of_ordinary_and_odd_rows(spark, targets, vocabulary_size, tokens
         assert max(scores[n] for n in range(20, 40)) < min(scores[n] for n in range(40, 80))
 
 
+def test_rare_words_count_in_a_vocabulary_too_large_to_broadcast(spark):
+    frequent = " ".join(f"w{n}" for n in range(MAX_COMMON_WORDS + 5000))
+    rows = [(n, frequent) for n in range(3)] + [(3, "alder birch"), (4, "cobalt zinc")]
+    rows += [(5, "birch alder"), (6, "zinc cobalt"), (7, "nowhere else")]
+    scored = cross_entropy_difference(documents(spark, rows), spark.range(4).toDF("doc_id")).collect()
+    losses, expected = {row.doc_id: row[1:4] for row in scored}, plain_losses(rows, range(4))
+    assert losses == {doc_id: pytest.approx(figures, abs=1e-6) for doc_id, figures in expected.items()}
+    assert losses[5][1] < losses[6][1] and losses[6][2] < losses[7][2]
+
+
 def test_no_documents(spark):
     assert cross_entropy_difference(documents(spark, []), documents(spark, [])).collect() == []
