@@ -30,7 +30,8 @@ from citytide.operators.workers import broadcast_object, run_starts, ship_with_t
 # A common word travels as a code of 16 bits. The code 0 stands for any other word, which travels as its whole hash.
 MAX_COMMON_WORDS = 2**16 - 1
 
-_MIN_SHARDS = 2**4
+# One number per shard is broadcast. A corpus that would need more shards gets fuller ones.
+_MIN_SHARDS, _MAX_SHARDS = 2**4, 2**22
 
 # Counting holds the bigrams that occur once too, so it takes a shard in this many parts.
 _PARTS = 8
@@ -42,6 +43,11 @@ _BOUNDARY = 0
 _PER_BIT = 2**24
 
 _MODELS = ("target", "background")
+_SUMS = ("n_tokens", *_MODELS)
+
+_REQUESTS = """shard bigint, copy bigint, block bigint, doc_ids array<bigint>, in_target array<boolean>,
+    lengths array<int>, codes binary, hashes binary"""
+_ANSWERS = pa.schema({"block": pa.int64(), "doc_ids": pa.list_(pa.int64()), "sums": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -170,72 +176,93 @@ def _sharded_counts(words: DataFrame, bigrams: DataFrame, shards: int) -> DataFr
     return bigrams.drop("context").unionByName(contexts).unionByName(own)
 
 
-def _ask(batches: Iterable[pa.RecordBatch], vocabulary: Broadcast, shards: int) -> Iterator[pa.RecordBatch]:
-    """One row for each document and shard, with the document's bigrams of that shard."""
+def _ask(batches: Iterable[pa.RecordBatch], vocabulary: Broadcast, copies: Broadcast) -> Iterator[pa.RecordBatch]:
+    """One request for each block of documents and copy of a shard, with their bigrams of that shard.
+
+    The document alone decides which copy it asks, so a task that is run again sends every copy the same bigrams.
+    """
+    shards = len(copies.value)
     for docs in slices(batches):
         bigrams, rows = _bigrams(docs["text"])
         codes = vocabulary.value.codes(bigrams)
-        homes = rows * shards + _shard_of(bigrams, codes, shards)
+        shard = _shard_of(bigrams, codes, shards)
+        salts = _pair_keys(docs["doc_id"].fill_null(0).to_numpy(), np.bincount(rows))
+        homes = shard + shards * (salts[rows] % copies.value[shard])
         order = np.argsort(homes, kind="stable")
-        starts = run_starts(homes[order])
-        rows, homes = np.divmod(homes[order[starts]], shards)
-        columns = {"doc_id": docs["doc_id"].take(rows), "in_target": docs["in_target"].take(rows), "shard": homes}
-        yield pa.record_batch(columns | _packed(bigrams, codes, order, starts))
+        homes, rows = homes[order], rows[order]
+        starts = run_starts(homes, rows)
+        requests = run_starts(homes[starts])
+        copy, shard = np.divmod(homes[starts[requests]], shards)
+        of_documents = {
+            "doc_ids": docs["doc_id"].take(rows[starts]),
+            "in_target": docs["in_target"].take(rows[starts]),
+            "lengths": np.diff(starts, append=len(rows)).astype(np.int32),
+        }
+        columns = {"shard": shard, "copy": copy, "block": np.full(len(requests), salts[0])}
+        for name, values in of_documents.items():
+            columns[name] = pa.ListArray.from_arrays(np.append(requests, len(starts)), values)
+        yield pa.record_batch(columns | _packed(bigrams, codes, order, starts[requests]))
 
 
 def _answer(
     asked: pa.Table, counts: pa.Table, vocabulary: _Vocabulary, bigram_weight: float, uniform_weight: float
 ) -> Iterator[pa.RecordBatch]:
-    """The number of tokens in each asking row, and their loss under both models."""
+    """For each document of each request, its number of tokens there and their loss under both models."""
     keys, firsts = np.unique(np.append(vocabulary.common, counts["key"].to_numpy()), return_index=True)
     known = pd.Index(keys)
     # A key that is not known has the place -1, where these hold a zero.
     seen = [np.append(np.append(common, counts[name])[firsts], 0) for name, common in zip(_MODELS, vocabulary.counts.T)]
     for rows in slices(asked.to_batches(), "codes", 2**18):
-        bigrams, lengths = vocabulary.unpacked(rows), np.diff(raw_bytes(rows["codes"])[1]) // 4
-        owners, keys = np.repeat(np.arange(len(rows)), lengths), _pair_keys(*bigrams.T)
+        bigrams, lengths = vocabulary.unpacked(rows), rows["lengths"].flatten().to_numpy()
+        owners, keys = np.repeat(np.arange(len(lengths)), lengths), _pair_keys(*bigrams.T)
         in_document = pd.factorize(_pair_keys(owners, keys))[0]
         own = np.bincount(in_document)[in_document]
         pair, context, word = map(known.get_indexer, (keys, *bigrams.T))
-        result = {"doc_id": rows["doc_id"], "n_tokens": lengths}
-        memberships = (rows["in_target"].to_numpy(zero_copy_only=False)[owners], True)
-        for name, count, total, is_member in zip(_MODELS, seen, vocabulary.totals, memberships):
+        sums = [lengths]
+        memberships = (rows["in_target"].flatten().to_numpy(zero_copy_only=False)[owners], True)
+        for count, total, is_member in zip(seen, vocabulary.totals, memberships):
             following = (count[pair] - own * is_member).clip(0) / count[context].clip(1)
             share = (count[word] - is_member) / total if total else 1 / vocabulary.size
             alone = (1 - uniform_weight) * share + uniform_weight / vocabulary.size
             loss = -np.log2(bigram_weight * following + (1 - bigram_weight) * alone)
-            result[name] = np.add.reduceat(np.rint(loss * _PER_BIT).astype(np.int64), np.cumsum(lengths) - lengths)
-        yield pa.record_batch(result)
+            sums.append(np.add.reduceat(np.rint(loss * _PER_BIT).astype(np.int64), np.cumsum(lengths) - lengths))
+        documents = rows["doc_ids"].value_lengths().to_numpy()
+        packed = pack(np.column_stack(sums), np.cumsum(documents) - documents)
+        yield pa.record_batch([rows["block"], rows["doc_ids"], packed], schema=_ANSWERS)
+
+
+def _add_up(answers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the shards have answered about a block, summed by document."""
+    for rows in slices(answers, "sums", 2**24):
+        sums = raw_bytes(rows["sums"])[0].view(np.int64).reshape(-1, len(_SUMS))
+        parts = pa.table({"doc_id": rows["doc_ids"].flatten(), **dict(zip(_SUMS, sums.T))})
+        totals = parts.group_by("doc_id", use_threads=False).aggregate([(name, "sum") for name in _SUMS])
+        yield from totals.rename_columns({f"{name}_sum": name for name in _SUMS}).to_batches()
 
 
 def _losses(docs: DataFrame, words: DataFrame, vocabulary: Broadcast, tokens_per_task: int, **weights) -> DataFrame:
-    shards = max(math.ceil(vocabulary.value.totals[1] / tokens_per_task), _MIN_SHARDS)
+    shards = min(max(math.ceil(vocabulary.value.totals[1] / tokens_per_task), _MIN_SHARDS), _MAX_SHARDS)
     bigrams = _repeated_bigrams(docs, vocabulary, shards)
 
     # A shard that is asked about too many tokens, as that of a very frequent bigram is, is copied to several tasks.
     loads = bigrams.groupBy("shard").agg(F.ceil(F.sum("background") / tokens_per_task).alias("copies"))
-    crowded = broadcast_if_few(staged(loads.where("copies > 1"), "crowded-shards"))
-    ask = partial(_ask, vocabulary=vocabulary, shards=shards)
-    asked = (
-        docs.mapInArrow(ask, "doc_id bigint, in_target boolean, shard bigint, codes binary, hashes binary")
-        .join(crowded, "shard", "left")
-        .withColumn("copy", F.expr("coalesce(pmod(xxhash64(doc_id, codes), copies), 0)"))
-        .drop("copies")
-    )
+    crowded = staged(loads.where("copies > 1"), "crowded-shards")
+    copies, fetched = np.ones(shards, np.int32), crowded.toArrow()
+    copies[fetched["shard"].to_numpy()] = fetched["copies"].to_numpy()
     counts = (
         _sharded_counts(words, bigrams, shards)
-        .join(crowded, "shard", "left")
+        .join(broadcast_if_few(crowded), "shard", "left")
         .withColumn("copy", F.expr("explode(sequence(0L, coalesce(copies, 1) - 1))"))
         .drop("copies")
     )
-    columns = ("doc_id", "n_tokens", *_MODELS)
 
     def answer(asking: pa.Table, listed: pa.Table) -> pa.Table:
-        batches = _answer(asking, listed, vocabulary.value, **weights)
-        return pa.Table.from_batches(batches, pa.schema([(name, pa.int64()) for name in columns]))
+        return pa.Table.from_batches(_answer(asking, listed, vocabulary.value, **weights), _ANSWERS)
 
-    tasks = asked.groupBy("shard", "copy").cogroup(counts.groupBy("shard", "copy"))
-    return tasks.applyInArrow(answer, ", ".join(f"{name} bigint" for name in columns))
+    ask = partial(_ask, vocabulary=vocabulary, copies=docs.sparkSession.sparkContext.broadcast(copies))
+    tasks = docs.mapInArrow(ask, _REQUESTS).groupBy("shard", "copy").cogroup(counts.groupBy("shard", "copy"))
+    answers = tasks.applyInArrow(answer, "block bigint, doc_ids array<bigint>, sums binary")
+    return answers.groupBy("block").applyInArrow(_add_up, ", ".join(f"{name} bigint" for name in ("doc_id", *_SUMS)))
 
 
 def cross_entropy_difference(
