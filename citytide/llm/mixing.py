@@ -3,6 +3,9 @@
 Every document of a source is due the same number of copies, which is rarely whole. Rounding each by its own coin would
 let the source's total drift. Here documents meet in pairs, and the words that their fractions stand for move at random
 from one to the other until one of the two is whole. That keeps each document's expectation and the source's total.
+
+One document is always left undecided, and a long one outlasts short ones. So the documents are rounded in *tiers* from
+long to short, and what rounding a tier's last document adds or leaves out is made up by the tiers after it.
 """
 
 from __future__ import annotations
@@ -19,6 +22,9 @@ from citytide.llm.words import WORD_PATTERN
 from citytide.operators.joins import null_safe_join
 from citytide.operators.ordering import cumulative_sum, number_rows
 
+# The sizes at which one tier ends and the next begins, as multiples of the mean size in the source.
+_TIER_LIMITS = (1.0, 0.4)
+
 
 def repeating_weights(docs: DataFrame, cycle: Sequence[int] = (1, 2, 3)) -> DataFrame:
     """Deal the weights of ``cycle`` in turn to the sources, taken by code point with the null source last."""
@@ -65,18 +71,21 @@ def _duel(state: Column, challenger: Column, draw: Column) -> Column:
     return F.when(pivot_wins, after(pivot, challenger)).otherwise(after(challenger, pivot))
 
 
-def _rounded_up(fractions: DataFrame, leaves: int, fan_in: int, seed: int) -> DataFrame:
-    """The ``source`` and ``doc_id`` of the documents whose fraction becomes a whole copy.
+def _draw(*keys: Column | str) -> Column:
+    """A number from 0 to below 1 that looks random and depends on the ``keys`` alone."""
+    return F.shiftrightunsigned(F.xxhash64(*keys), 11) / 2**53
+
 
-    Each ``node`` of a source's tree settles all its documents but one, which moves up to the parent. The largest meet
-    first, so that the one left over tends to be small. At the root it is rounded to the nearer whole number.
+def _tournament(fractions: DataFrame, leaves: int, fan_in: int, seed: int) -> tuple[list[DataFrame], DataFrame]:
+    """The documents that are filled at each level of their source's tree, and the ``pivot`` left at its root.
+
+    Each ``node`` settles all its documents but one, which moves up to the parent.
     """
     chosen = []
     while True:
 
         def meet(state: Column, challenger: Column) -> Column:
-            draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(len(chosen)), challenger["doc_id"]), 11) / 2**53
-            return _duel(state, challenger, draw)
+            return _duel(state, challenger, _draw(F.lit(seed), F.lit(len(chosen)), challenger["doc_id"]))
 
         entrants = F.sort_array(F.collect_list(F.struct("size", "doc_id", "mass")), asc=False)
         start = F.expr("struct(entrants[0] AS pivot, CAST(array() AS array<bigint>) AS chosen)")
@@ -84,12 +93,56 @@ def _rounded_up(fractions: DataFrame, leaves: int, fan_in: int, seed: int) -> Da
         nodes = fractions.groupBy("source", "node").agg(entrants.alias("entrants"))
         nodes = staged(nodes.select("source", "node", outcome.alias("outcome")), "rounding-level")
         chosen.append(nodes.select("source", F.explode("outcome.chosen").alias("doc_id")))
-        fractions = nodes.selectExpr("source", f"node DIV {fan_in} AS node", "outcome.pivot.*")
         if leaves <= 1:
-            return reduce(DataFrame.union, chosen, fractions.where("2 * mass >= size").select("source", "doc_id"))
+            return chosen, nodes.select("source", "outcome.pivot")
+        fractions = nodes.selectExpr("source", f"node DIV {fan_in} AS node", "outcome.pivot.*")
         leaves = math.ceil(leaves / fan_in)
 
 
+def _settle(roots: DataFrame, seed: int) -> DataFrame:
+    """Decide whether each source's ``pivot`` ``is_filled``, and change the ``fraction`` of its later tiers to match.
+
+    Those hold ``room`` words. If they can make up for either outcome, the pivot is filled with its own probability.
+    Otherwise the outcome is the one that misses the target by less, which after the last tier is plain rounding.
+    """
+    size, mass, room = F.col("pivot.size"), F.col("pivot.mass"), F.col("room")
+    owed = F.col("fraction") * room + mass
+    miss_up, miss_down = (F.greatest(-words, words - room, F.lit(0)) for words in (owed - size, owed))
+    by_chance = _draw(F.lit(seed), "source", "pivot.doc_id") * size < mass
+    is_filled = F.when(miss_up == miss_down, by_chance).otherwise(miss_up < miss_down)
+    fraction = F.least(F.greatest(F.try_divide(owed - size * is_filled.cast("int"), room), F.lit(0)), F.lit(1))
+    has_pivot = F.isnotnull("pivot")
+    return roots.select(
+        "source",
+        "pivot.doc_id",
+        (has_pivot & is_filled).alias("is_filled"),
+        F.when(has_pivot, fraction).otherwise(F.col("fraction")).alias("fraction"),
+    )
+
+
+def _rounded_up(undecided: DataFrame, fan_in: int, seed: int) -> DataFrame:
+    """The ``source`` and ``doc_id`` of the documents whose ``fraction`` becomes a whole copy."""
+    numbers = range(len(_TIER_LIMITS) + 1)
+    tiers = undecided.groupBy("source").agg(
+        F.max("fraction").alias("fraction"),
+        F.array(*(F.expr(f"ceil(count_if(tier = {tier}) / {fan_in})") for tier in numbers)).alias("leaves"),
+        F.array(*(F.expr(f"sum(if(tier > {tier}, size, 0))") for tier in numbers)).alias("room"),
+    )
+    tiers = shares = staged(tiers, "source-tiers")
+    chosen = []
+    for tier, most_leaves in enumerate(tiers.agg(*(F.max(F.col("leaves")[tier]) for tier in numbers)).first()):
+        sources = tiers.selectExpr("source", f"leaves[{tier}] AS leaves", f"room[{tier}] AS room")
+        sources = null_safe_join(sources, shares.select("source", "fraction"), ["source"])
+        members = null_safe_join(undecided.where(f"tier = {tier}").drop("fraction"), sources, ["source"])
+        fractions = members.selectExpr(
+            "source", f"pmod(xxhash64({seed}, doc_id), leaves) AS node", "size", "doc_id", "fraction * size AS mass"
+        )
+        filled, pivots = _tournament(fractions, most_leaves or 1, fan_in, seed)
+        shares = staged(_settle(null_safe_join(sources, pivots, ["source"], "left"), seed), "settled-tier")
+        chosen += [*filled, shares.where("is_filled").select("source", "doc_id")]
+    return reduce(DataFrame.union, chosen)
+
+
 def mix_sources(
     docs: DataFrame, weights: DataFrame, budget_share: float = 1.0, max_copies: int = 3, seed: int = 0, fan_in: int = 64
 ) -> DataFrame:
@@ -98,32 +151,28 @@ def mix_sources(
     The mix has ``budget_share`` times the words of all documents, shared by the whole-number ``weight`` that
     ``weights`` gives each source; an unlisted source gets none. No ``target`` is above ``max_copies`` times the
     ``source_size``, and what that frees is shared again by weight. Returns per document these three, its ``size`` in
-    words and the words ``taken``. A source misses its target by at most half of one document. The result depends only
-    on the rows and the ``seed``. About ``fan_in`` documents meet in one place, however large their source.
+    words and the words ``taken``. A source misses its target by at most half of one document, and that is a short one
+    unless a long one outweighs the shorter tiers together. The result depends only on the rows and the ``seed``. About
+    ``fan_in`` documents meet in one place, however large their source.
 
     The null source is a source like any other. A null or wordless text has the size 0 and no copies. Rows that share
     their ``doc_id`` (null too) and source are one document of their summed size. Other columns are ignored, and an
     empty table gives an empty result.
     """
+    if fan_in < 2:
+        raise ValueError("at least two documents must meet in a node of the tree")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0))
     sized = id_and_text(docs, "source").groupBy("doc_id", "source").agg(F.sum(size).alias("size"))
     sized = staged(sized, "document-sizes")
-    sources = sized.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.ceil(F.count("*") / fan_in).alias("leaves")
-    )
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
     weights = weights.groupBy("source").agg(F.max(F.col("weight").cast("bigint")).alias("weight"))
     sources = null_safe_join(sources, weights, ["source"], "left").withColumn("weight", F.expr("greatest(weight, 0)"))
-    sources = _with_targets(staged(sources, "source-sizes"), budget_share, max_copies)
+    sources = staged(_with_targets(staged(sources, "source-sizes"), budget_share, max_copies), "source-targets")
 
     due = null_safe_join(sized, sources, ["source"]).withColumn("due", F.expr("if(size > 0, target / source_size, 0)"))
-    fractions = due.where("due > floor(due)").selectExpr(
-        "source",
-        f"pmod(xxhash64({seed}, doc_id), leaves) AS node",
-        "size",
-        "doc_id",
-        "(due - floor(due)) * size AS mass",
-    )
-    extra = _rounded_up(fractions, sources.agg(F.max("leaves")).first()[0] or 1, fan_in, seed)
+    tier = sum(F.expr(f"int(size <= source_size / documents * {limit}D)") for limit in _TIER_LIMITS)
+    undecided = due.select("source", "doc_id", "size", tier.alias("tier"), F.expr("due - floor(due) AS fraction"))
+    extra = _rounded_up(undecided.where("fraction > 0"), fan_in, seed)
     return (
         null_safe_join(due, extra.withColumn("extra", F.lit(1)), ["doc_id", "source"], "left")
         .withColumn("copies", F.expr("floor(due) + coalesce(extra, 0)"))

@@ -58,6 +58,23 @@ def test_long_and_short_documents_have_the_same_chance(spark):
     assert np.array(mix[1:])[:, 1].reshape(-1, 3).mean(axis=0) == pytest.approx([0.3] * 3, abs=0.025)
 
 
+def test_short_documents_make_up_for_rounding_a_long_one(spark):
+    sizes = [900] + [61] * 12 + [11] * 200
+    rows = [(1000 * s + n, "w " * size, None, f"s{s}") for s in range(300) for n, size in enumerate(sizes)]
+    weights = spark.range(300).selectExpr("concat('s', id) AS source", "1 AS weight")
+    mix = mix_sources(documents(spark, rows), weights, budget_share=0.4).toPandas()
+    assert (mix.groupby("source")["taken"].sum() - 0.4 * sum(sizes)).abs().max() <= 11 / 2 + 1e-6
+    chances = mix.groupby("size")["copies"].mean()
+    assert chances[900] == pytest.approx(0.4, abs=0.09)
+    assert chances[[11, 61]].tolist() == pytest.approx([0.4, 0.4], abs=0.03)
+
+
+def test_a_tree_that_cannot_narrow_is_refused(spark):
+    docs = documents(spark, ODD_ROWS[:2])
+    with pytest.raises(ValueError, match="at least two"):
+        mix_sources(docs, docs.selectExpr("source", "1 AS weight"), fan_in=1)
+
+
 def test_no_documents(spark):
     docs = documents(spark, [])
     assert mix_sources(docs, repeating_weights(docs)).collect() == []
