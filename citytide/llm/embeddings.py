@@ -32,6 +32,9 @@ _ROUNDING = 1e-9
 _USABLE = """vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
 
+# Equal vectors are known by a 128-bit fingerprint, so that finding and counting them moves no components.
+_SAME_VECTOR = ["label", "print_1", "print_2"]
+
 
 def _unit_rows(vectors: pa.ListArray, width: int) -> np.ndarray:
     """Vectors scaled to length 1 and then cut or padded to ``width``, which never moves two of them apart."""
@@ -135,18 +138,25 @@ def embedding_groups(
     size of the largest label) and ``tile_rows`` only divide the work.
 
     An ``embedding`` that is null, empty, zero or holds a null or non-finite value links with nothing, nor does one
-    with a null label or id. Vectors of different lengths are not linked. Rows that share an id count as one vector,
-    the greatest of them. Other columns are ignored, and an empty table gives an empty result.
+    with a null label or id. Vectors of different lengths are not linked. Rows that share an id count as one vector:
+    a usable one if there is any, chosen by label and fingerprint. Other columns are ignored, and an empty table gives
+    an empty result.
     """
-    rows = (
-        vectors.groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-        .agg(F.max(F.struct("label", "embedding")).alias("vector"))
-        .select("vec_id", "vector.*")
+    rows = vectors.selectExpr(
+        "CAST(vec_id AS bigint) AS vec_id",
+        f"if({_USABLE}, label, NULL) AS label",
+        "xxhash64(embedding) AS print_1",
+        "xxhash64(1, embedding) AS print_2",
+        "embedding",
     )
-    rows = staged(rows.withColumn("label", F.when(F.expr(_USABLE), F.col("label"))), "vectors")
-    usable = rows.where("label IS NOT NULL")
-    distinct = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    distinct = staged(distinct.withColumn("width", F.size("embedding")), "distinct-vectors")
+    members = rows.groupBy("vec_id").agg(F.max(F.struct(*_SAME_VECTOR)).alias("vector")).select("vec_id", "vector.*")
+    members = staged(members, "vector-members")
+    usable = members.where("label IS NOT NULL")
+    nodes = usable.groupBy(*_SAME_VECTOR).agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    nodes = staged(nodes, "vector-nodes")
+    distinct = rows.drop("vec_id").dropDuplicates(_SAME_VECTOR).join(nodes, _SAME_VECTOR)
+    distinct = distinct.select("label", "embedding", "node", "copies", F.size("embedding").alias("width"))
+    distinct = staged(distinct, "distinct-vectors")
 
     found = _find_links(distinct, threshold, reach, cells, tile_rows)
     forest = staged(found.where("node != root").selectExpr("node AS a", "root AS b").distinct(), "vector-forest")
@@ -154,11 +164,11 @@ def embedding_groups(
     groups = with_group_totals(linked, ["component"], F.min("node").alias("least_id"))
 
     compared = (
-        usable.join(distinct, ["label", "embedding"])
+        usable.join(nodes, _SAME_VECTOR)
         .join(groups, "node", "left")
         .selectExpr("vec_id", "copies - 1 + coalesce(links, 0) AS n_links", "coalesce(least_id, node) AS component_id")
     )
-    alone = rows.where("label IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
+    alone = members.where("label IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     return compared.unionByName(alone).withColumn("kept", F.expr("vec_id <=> component_id"))
 
 

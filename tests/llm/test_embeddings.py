@@ -56,5 +56,12 @@ def test_odd_vectors_link_with_nothing(spark):
     assert_same_rows(embedding_groups(table(spark, rows, VECTORS), cells=2), alone + linked)
 
 
+def test_an_id_with_several_rows_is_one_vector(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [9.0, float("nan")], 0), (2, [1.0, 0.0], 0)]
+    rows += [(3, [0.0, 1.0], 0), (3, [0.0, 1.0], 1), (4, [0.0, 1.0], 0), (5, [-0.0, 1.0], 1)]
+    expected = [(1, 1, 1, True), (2, 1, 1, False), (3, 1, 3, True), (4, 0, 4, True), (5, 1, 3, False)]
+    assert_same_rows(embedding_groups(table(spark, rows, VECTORS)), expected)
+
+
 def test_no_vectors(spark):
     assert embedding_groups(table(spark, [], VECTORS)).collect() == []
