@@ -8,15 +8,17 @@ poll, then from poll to poll. Each poll builds on the one before, which is why a
 
 from __future__ import annotations
 
+from collections import Counter, namedtuple
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from operator import attrgetter
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from citytide.operators.workers import ship_with_tasks
+from citytide.operators.workers import run_starts, ship_with_tasks
 
 TRACKED = "journey bigint, stop bigint, due bigint"
 
@@ -36,6 +38,9 @@ _ENDS, _HELD, _MISSING = 0.5, 2.0, 4.0
 # A train that vanished is given up when it has been overdue at its last station for as long as any countdown runs.
 _OVERDUE_S = 3600
 
+# One prediction, or with an array in each field those of a whole stretch. They sort into the order of tracking.
+_Sighting = namedtuple("_Sighting", "poll stop made offset row margin seconds")
+
 
 @dataclass
 class _Train:
@@ -56,18 +61,23 @@ def _match_in_order(left: Sequence, right: Sequence, gain: Callable) -> list[tup
     """The pairs of indexes, ascending on both sides, with the greatest total gain."""
     best = [(0.0, ())] * (len(right) + 1)
     for i, one in enumerate(left):
-        row = [best[0]]
+        diagonal = so_far = best[0]
         for j, other in enumerate(right):
-            total, unpaired = best[j][0] + gain(one, other), max(row[j], best[j + 1])
-            row.append((total, (*best[j][1], (i, j))) if total > unpaired[0] else unpaired)
-        best = row
+            above = best[j + 1]
+            if above > so_far:
+                so_far = above
+            total = diagonal[0] + gain(one, other)
+            if total > so_far[0]:
+                so_far = (total, (*diagonal[1], (i, j)))
+            diagonal, best[j + 1] = above, so_far
     return list(best[-1][1])
 
 
-def _lines(sightings: pd.DataFrame) -> Iterator[list[str]]:
+def _lines(stations: list[str], next_stations: list[str | None]) -> Iterator[list[str]]:
     """The stations in the order of travel, longest stretch first. A station that is never polled ends a stretch."""
-    following = dict(list(sightings.groupby(["station", "next_station"]).size().sort_values(kind="stable").index))
-    remaining = set(sightings["station"])
+    hops = Counter(hop for hop in zip(stations, next_stations) if hop[1] is not None)
+    following = dict(sorted(hops, key=lambda hop: (hops[hop], hop)))
+    remaining = set(stations)
 
     def walk(station: str) -> list[str]:
         path = {}
@@ -81,20 +91,24 @@ def _lines(sightings: pd.DataFrame) -> Iterator[list[str]]:
             yield line
 
 
-def _running_times(sightings: pd.DataFrame, stops: int) -> np.ndarray:
+def _running_times(polls: np.ndarray, stops: np.ndarray, due: np.ndarray, stations: int) -> np.ndarray:
     """The usual seconds from the first station to each, from countdowns at neighbouring stations in one poll."""
-    timed = sightings.assign(due=sightings["made"] + sightings["seconds"]).dropna(subset="due").sort_values("due")
-    here = timed[["poll", "stop", "due"]].assign(earliest=timed["due"] + SHORTEST_HOP_S)
-    there = pd.DataFrame({"poll": timed["poll"], "stop": timed["stop"] - 1, "next_due": timed["due"]})
-    hops = pd.merge_asof(here, there, left_on="earliest", right_on="next_due", by=["poll", "stop"], direction="forward")
-    usual = (hops["next_due"] - hops["due"]).groupby(hops["stop"]).median().reindex(range(stops - 1))
-    return np.append(0, usual.fillna(USUAL_HOP_S).cumsum())
-
-
-def _trains_of_poll(sightings: list) -> list[_Train]:
+    # As complex numbers, countdowns are ordered by their board and then by the time at which they are due.
+    timed = np.sort((polls * (stations + 1) + stops + 1j * due)[~np.isnan(due)])
+    steps = np.append(timed, -1)[np.searchsorted(timed, timed + 1 + 1j * SHORTEST_HOP_S)] - timed
+    hops = np.sort((timed.real % (stations + 1) + 1j * steps.imag)[steps.real == 1])
+    firsts = run_starts(hops.real)
+    counts = np.diff(firsts, append=len(hops))
+    medians = (hops[firsts + (counts - 1) // 2] + hops[firsts + counts // 2]) / 2
+    usual = np.full(stations - 1, float(USUAL_HOP_S))
+    usual[medians.real.astype(int)] = medians.imag
+    return np.append(0, usual.cumsum())
+
+
+def _trains_of_poll(sightings: list[_Sighting]) -> list[_Train]:
     """Chain a poll's predictions from station to station."""
 
-    def gain(train: _Train, sighting) -> float:
+    def gain(train: _Train, sighting: _Sighting) -> float:
         slip = sighting.offset - train.far_offset
         return max(1 - abs(slip) / max(sighting.margin, train.margin), 1e-3 / (1 + slip) if slip > 0 else 0)
 
@@ -107,14 +121,14 @@ def _trains_of_poll(sightings: list) -> list[_Train]:
             if j not in known:
                 known[j] = _Train([], made, stop, sighting.offset, sighting.margin, min(passed, stop - 1))
                 trains.append(known[j])
-            known[j].rows.append(sighting.Index)
+            known[j].rows.append(sighting.row)
             known[j].far_offset = sighting.offset
             known[j].has_countdown |= sighting.seconds >= 0
         passed = stop
     return sorted(trains, key=attrgetter("offset"))
 
 
-def _follow(sightings: pd.DataFrame, running: np.ndarray) -> list[list[int]]:
+def _follow(sightings: _Sighting, running: np.ndarray) -> list[list[int]]:
     """The rows of each journey along one stretch of stations."""
     # The time at which a train passes the station before the first is never.
     before = [-np.inf, *running.tolist()]
@@ -139,9 +153,8 @@ def _follow(sightings: pd.DataFrame, running: np.ndarray) -> list[list[int]]:
         return if_unmatched(old, new) - _MISSING + 1 / (1 + slip) if is_possible else 0
 
     journeys, watched = [], []
-    order = ["poll", "stop", "made", "offset"]
-    ordered = sightings.sort_values(order)[[*order, "margin", "seconds"]]
-    for _, poll in groupby(ordered.itertuples(), attrgetter("poll")):
+    ordered = sorted(map(_Sighting, *(values.tolist() for values in sightings)))
+    for _, poll in groupby(ordered, attrgetter("poll")):
         shown = unknown = _trains_of_poll(list(poll))
         for gain in (moved_on, put_back):
             pairs = dict(_match_in_order(watched, unknown, gain))
@@ -159,28 +172,30 @@ def _follow(sightings: pd.DataFrame, running: np.ndarray) -> list[list[int]]:
     return journeys
 
 
-def track_trains(sightings: pd.DataFrame) -> pd.DataFrame:
+def track_trains(sightings: pa.Table) -> pa.Table:
     """Add to one route's predictions their ``journey``, the number of their ``stop`` and the second they are ``due``.
 
     A prediction has its ``station``, the ``next_station``, the second at which it was ``made``, and either ``seconds``
     to go or the number of ``stops`` that the train is away.
     """
-    sightings = sightings.sort_values(["made", "station", "seconds", "stops", "next_station"], ignore_index=True)
-    sightings["poll"] = (sightings["made"].diff() > POLL_GAP_S).cumsum()
+    order = ("made", "station", "seconds", "stops", "next_station")
+    sightings = sightings.sort_by([(name, "ascending") for name in order])
+    figures = [sightings[name].to_numpy() for name in ("made", "seconds", "stops")]
+    polls = np.cumsum(np.diff(figures[0], prepend=figures[0][:1]) > POLL_GAP_S)
     tracked, count = np.zeros((3, len(sightings)), np.int64), 0
-    for line in _lines(sightings):
-        rows = sightings[sightings["station"].isin(line)]
-        rows = rows.assign(stop=pd.Index(line).get_indexer(rows["station"]))
-        running = _running_times(rows, len(line))
-        place = rows["stop"] - rows["stops"]
-        reached = np.interp(place, range(len(line)), running) + place.clip(upper=0) * USUAL_HOP_S
-        to_go = rows["seconds"].fillna(running[rows["stop"]] - reached)
-        due = rows["made"] + to_go
-        margin = _MARGIN_S * (1 + rows["seconds"].isna()) + _MARGIN_SHARE * rows["seconds"].fillna(0)
-        tracked[1:, rows.index] = rows["stop"], due.round()
-        for journey in _follow(rows.assign(offset=due - running[rows["stop"]], margin=margin), running):
+    for line in _lines(sightings["station"].to_pylist(), sightings["next_station"].to_pylist()):
+        numbers = pc.index_in(sightings["station"], pa.array(line)).fill_null(-1).to_numpy()
+        rows = np.flatnonzero(numbers >= 0)
+        poll, stop, made, seconds, away = (values[rows] for values in (polls, numbers, *figures))
+        running = _running_times(poll, stop, made + seconds, len(line))
+        place, is_position = stop - away, np.isnan(seconds)
+        reached = np.interp(place, range(len(line)), running) + place.clip(max=0) * USUAL_HOP_S
+        due = made + np.where(is_position, running[stop] - reached, seconds)
+        margin = np.where(is_position, 2 * _MARGIN_S, _MARGIN_S + _MARGIN_SHARE * seconds)
+        tracked[1:, rows] = stop, due.round()
+        for journey in _follow(_Sighting(poll, stop, made, due - running[stop], rows, margin, seconds), running):
             tracked[0, journey] = count = count + 1
-    return sightings.drop(columns="poll").assign(journey=tracked[0], stop=tracked[1], due=tracked[2])
+    return pa.table([*sightings.columns, *tracked], [*sightings.column_names, "journey", "stop", "due"])
 
 
 ship_with_tasks(__name__)

@@ -59,18 +59,17 @@ def _sightings(predictions: DataFrame) -> DataFrame:
 def _calls(sightings: DataFrame) -> DataFrame:
     """One row per journey and station. A train arrived when it was first seen standing, or else as last predicted."""
     day = F.expr(f"(made - {SERVICE_DAY_START // SECOND}) DIV {DAY // SECOND}")
-    # As text, a train's number passes through pandas unchanged beside nulls.
-    routes = sightings.withColumns({"day": day, "train_id": F.col("train_id").cast("string")}).drop("unplaced")
+    routes = sightings.withColumn("day", day).drop("unplaced")
     # Tracking costs far more than its rows weigh, so the tasks are not left to be merged by size.
     tasks = int(routes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     days = routes.repartition(tasks, *ROUTE, "day").groupBy(*ROUTE, "day")
-    tracked = days.applyInPandas(track_trains, f"{routes.schema.toNullable().toDDL()}, {TRACKED}")
+    tracked = days.applyInArrow(track_trains, f"{routes.schema.toNullable().toDDL()}, {TRACKED}")
     calls = tracked.groupBy(*_JOURNEY, "stop", "station").agg(
         F.expr("coalesce(min(made) FILTER (WHERE stops = 0), max_by(due, (made, due))) AS arrival"),
         F.expr("min((made, due)) FILTER (WHERE seconds IS NOT NULL) AS first"),
         F.max("made").alias("last_made"),
         F.sum("reports").alias("reports"),
-        F.expr("max(bigint(train_id)) AS train_id"),
+        F.max("train_id").alias("train_id"),
     )
     return calls.withColumn("countdown_error_s", F.expr("IF(first.made < last_made, arrival - first.due, NULL)"))
 
