@@ -47,10 +47,14 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep only the document with the least id of each group of close fingerprints, and only one row of it.
 
-    Null and wordless texts form one group. Rows without an id go.
+    Null and wordless texts form one group. Rows without an id go. Different texts under one id are one document, so
+    each stays once if any of them is the first of its group.
     """
     groups = simhash_groups(docs, shingle_words=3, max_distance=3)
-    firsts = staged(groups.where("doc_id = component_id").groupBy("doc_id").count(), "first-documents")
+    ids = groups.groupBy("doc_id").agg(
+        F.expr("count(*) AS count"), F.expr("bool_or(doc_id = component_id) AS is_first")
+    )
+    firsts = staged(ids.where("is_first"), "first-documents")
     single, repeated = (_only(docs, firsts.where(condition)) for condition in ("count = 1", "count > 1"))
     return single.union(repeated.dropDuplicates(["doc_id", "text"]))
 

@@ -44,6 +44,14 @@ def test_every_stage_takes_odd_rows(spark):
     assert set(kept["packing"]) == {row[0] for row in ODD_ROWS}
 
 
+def test_repeated_rows_go_even_if_their_id_has_another_text(spark):
+    pick = random.Random(13)
+    first, second = prose(pick, 80), prose(pick, 80)
+    docs = documents(spark, [(1, first), (2, first), (2, first), (2, second), (3, second)])
+    kept = corpus_pipeline.remove_near_copies(spark, docs, "")
+    assert Counter(rows_of(kept, "doc_id", "text")) == {(1, first): 1, (2, first): 1, (2, second): 1}
+
+
 def test_no_documents(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
