@@ -4,8 +4,10 @@ Two bigram models with the same smoothing are counted, one over the target docum
 They share one vocabulary: every word of the corpus. A document that the target model predicts better than the
 background model is like the target.
 
-The counts of words and bigrams grow with the corpus and stay tables, divided into shards, to which each document sends
-its bigrams to be scored. The most common words are also broadcast, which keeps them from overloading a shard.
+The counts of words and bigrams grow with the corpus, and no task holds them all. The corpus is cut into blocks of
+documents. Each block sends its own counts to the shards that their keys belong to, gets the corpus's totals back in the
+same order, and scores its documents with them. A block names a key once and no document at all, so neither a frequent
+bigram nor a greater number of shards makes it send more keys.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citytide.llm.arrays import pack, raw_bytes, scramble, slices, tallies
+from citytide.llm.arrays import SLICE_BYTES, chunks, pack, raw_bytes, scramble, slices, tallies
 from citytide.llm.tables import broadcast_if_few, heaviest, id_and_text, staged
 from citytide.llm.words import Words
 from citytide.operators.workers import broadcast_object, run_starts, ship_with_tasks
@@ -30,11 +32,14 @@ from citytide.operators.workers import broadcast_object, run_starts, ship_with_t
 # A common word travels as a code of 16 bits. The code 0 stands for any other word, which travels as its whole hash.
 MAX_COMMON_WORDS = 2**16 - 1
 
-# One number per shard is broadcast. A corpus that would need more shards gets fuller ones.
-_MIN_SHARDS, _MAX_SHARDS = 2**4, 2**22
+_MIN_SHARDS = 2**4
+_TOKENS_AT_ONCE = 2**15
 
-# Counting holds the bigrams that occur once too, so it takes a shard in this many parts.
-_PARTS = 8
+# A count travels as one byte. This value stands for any from here on, which travels as a whole number besides.
+_LARGE = 255
+
+# Blocks and answers are long rows, of which Parquet would otherwise hold a hundred before it looks at their size.
+_LONG_ROWS = {"parquet.block.size": str(2**23), "parquet.page.size.row.check.min": "1"}
 
 # In place of a word's hash, for the token that ends one text and is the context of the next one's first word.
 _BOUNDARY = 0
@@ -45,16 +50,16 @@ _PER_BIT = 2**24
 _MODELS = ("target", "background")
 _SUMS = ("n_tokens", *_MODELS)
 
-_REQUESTS = """shard bigint, copy bigint, block bigint, doc_ids array<bigint>, in_target array<boolean>,
-    lengths array<int>, codes binary, hashes binary"""
-_ANSWERS = pa.schema({"block": pa.int64(), "doc_ids": pa.list_(pa.int64()), "sums": pa.binary()})
+_BLOCKS = "doc_ids array<bigint>, in_target array<boolean>, lengths array<bigint>, codes binary, hashes binary"
+_REQUESTS = "block bigint, shard bigint, keys binary, small binary, large binary"
+_ANSWERS = "block bigint, shard bigint, small binary, large binary"
 
 
 @dataclass(frozen=True)
 class _Vocabulary:
     """What every task knows of the vocabulary: its ``size``, the tokens in each model, and the ``common`` words.
 
-    ``counts`` has a row for each common word and a column for each model. A bigram is a row of two word hashes.
+    ``counts`` has a row for each common word and a column for each model.
     """
 
     size: int
@@ -63,22 +68,7 @@ class _Vocabulary:
     counts: np.ndarray
 
     def codes(self, hashes: np.ndarray) -> np.ndarray:
-        return (self.common.get_indexer(hashes.ravel()) + 1).astype("<u2").reshape(hashes.shape)
-
-    def unpacked(self, rows: pa.RecordBatch) -> np.ndarray:
-        """The bigrams that :func:`_packed` has put into ``rows``."""
-        codes = raw_bytes(rows["codes"])[0].view("<u2")
-        hashes = np.append(0, self.common)[codes]
-        hashes[codes == 0] = raw_bytes(rows["hashes"])[0].view(np.int64)
-        return hashes.reshape(-1, 2)
-
-
-def _packed(bigrams: np.ndarray, codes: np.ndarray, order: np.ndarray, starts: np.ndarray) -> dict[str, pa.Array]:
-    """The runs of the ordered ``bigrams`` as two binary columns: all codes, and the hashes of the words without one."""
-    codes = codes.take(order, axis=0)
-    uncoded = np.flatnonzero(codes.ravel() == 0)
-    hashes = bigrams[order[uncoded // 2], uncoded % 2]
-    return {"codes": pack(codes, starts), "hashes": pack(hashes, np.searchsorted(uncoded, 2 * starts))}
+        return (self.common.get_indexer(hashes) + 1).astype("<u2")
 
 
 def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -88,31 +78,21 @@ def _token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.repeat(np.arange(len(texts)), words.counts + 1)
 
 
-def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    hashes, rows = _token_hashes(texts)
-    return np.column_stack([np.roll(hashes, 1), hashes]), rows
-
-
 def _pair_keys(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
     """One 64-bit key for each ordered pair of a number and a hash."""
     return scramble(~firsts.view(np.uint64)).view(np.int64) ^ seconds
 
 
-def _shard_of(bigrams: np.ndarray, codes: np.ndarray, shards: int) -> np.ndarray:
-    """A bigram lies in the shard of its second word, unless that is common and so known to every shard."""
-    return np.where(codes[:, 1] == 0, bigrams[:, 1], _pair_keys(*bigrams.T)) % shards
-
-
-def _counts_by_model(numbers: np.ndarray, rows: np.ndarray, docs: pa.RecordBatch) -> np.ndarray:
-    in_target = numbers[docs["in_target"].to_numpy(zero_copy_only=False)[rows]]
-    return np.column_stack([np.bincount(chosen, minlength=numbers.max() + 1) for chosen in (in_target, numbers)])
+def _counts_by_model(numbers: np.ndarray, in_target: np.ndarray) -> np.ndarray:
+    background = np.bincount(numbers)
+    return np.column_stack([np.bincount(numbers[in_target], minlength=len(background)), background])
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def counted(docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         hashes, rows = _token_hashes(docs["text"])
         numbers, words = pd.factorize(hashes)
-        return words, _counts_by_model(numbers, rows, docs)
+        return words, _counts_by_model(numbers, docs["in_target"].to_numpy(zero_copy_only=False)[rows])
 
     for words, counts in tallies(map(counted, slices(batches)), 2**19):
         yield pa.record_batch({"key": words, **dict(zip(_MODELS, counts.T))})
@@ -125,144 +105,137 @@ def _describe_vocabulary(words: DataFrame, common_words: int) -> _Vocabulary:
     return _Vocabulary(size, tuple(totals), pd.Index(common["key"].to_numpy()), counts)
 
 
-def _count_bigrams(batches: Iterable[pa.RecordBatch], vocabulary: Broadcast, shards: int) -> Iterator[pa.RecordBatch]:
-    def counted(docs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        bigrams, rows = _bigrams(docs["text"])
-        numbers, keys = pd.factorize(_pair_keys(*bigrams.T))
-        examples = np.empty(len(keys), np.int64)
-        examples[numbers] = np.arange(len(numbers))
-        return keys, _counts_by_model(numbers, rows, docs), bigrams.take(examples, axis=0)
-
-    for keys, counts, bigrams in tallies(map(counted, slices(batches)), 2**18):
-        codes = vocabulary.value.codes(bigrams)
-        parts = _shard_of(bigrams, codes, shards) * _PARTS + (keys >> 48) % _PARTS
-        order = np.argsort(parts)
-        starts = run_starts(parts[order])
-        columns = {"part": parts[order[starts]], "counts": pack(counts.astype("<u4").take(order, axis=0), starts)}
-        yield pa.record_batch(columns | _packed(bigrams, codes, order, starts))
-
-
-def _merge_part(part: int, batches: Iterator[pa.RecordBatch], vocabulary: _Vocabulary) -> Iterator[pa.RecordBatch]:
-    """The counts of a part's bigrams, each with its first word as ``context`` unless that is common.
-
-    A bigram that occurs once needs no row, since its document's own occurrences are not counted for it.
-    """
-
-    def counted(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        bigrams = vocabulary.unpacked(rows)
-        return _pair_keys(*bigrams.T), raw_bytes(rows["counts"])[0].view("<u4").reshape(-1, 2), bigrams[:, 0].copy()
-
-    for keys, counts, contexts in tallies(map(counted, slices(batches, "counts")), math.inf):
-        repeated = np.flatnonzero(counts[:, 1] > 1)
-        contexts = pa.array(contexts[repeated], mask=vocabulary.codes(contexts[repeated]) > 0)
-        columns = {"shard": np.full(len(repeated), part // _PARTS), "key": keys[repeated], "context": contexts}
-        yield pa.record_batch(columns | dict(zip(_MODELS, counts[repeated].T)))
-
-
-def _repeated_bigrams(docs: DataFrame, vocabulary: Broadcast, shards: int) -> DataFrame:
-    def merge(part: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _merge_part(part[0].as_py(), batches, vocabulary.value)
-
-    count = partial(_count_bigrams, vocabulary=vocabulary, shards=shards)
-    parts = docs.mapInArrow(count, "part bigint, counts binary, codes binary, hashes binary").groupBy("part")
-    merged = parts.applyInArrow(merge, "shard bigint, key bigint, context bigint, target bigint, background bigint")
-    return staged(merged, "bigram-counts")
-
-
-def _sharded_counts(words: DataFrame, bigrams: DataFrame, shards: int) -> DataFrame:
-    """The counts that each ``shard`` needs, by ``key``: its bigrams, their first words, and its own words."""
-    contexts = bigrams.selectExpr("shard", "context AS key").dropna().distinct().join(words, "key")
-    own = words.withColumn("shard", F.pmod("key", F.lit(shards)))
-    return bigrams.drop("context").unionByName(contexts).unionByName(own)
+def _encode(batches: Iterable[pa.RecordBatch], vocabulary: Broadcast, block_tokens: int) -> Iterator[pa.RecordBatch]:
+    """A row for each block of whole documents, with the codes of all tokens and the hashes of those without one."""
 
+    def block(held: list[tuple]) -> pa.RecordBatch:
+        doc_ids, in_target, lengths, codes, hashes = zip(*held)
+        lists = [pa.concat_arrays(parts) for parts in (doc_ids, in_target, lengths)]
+        columns = [pa.ListArray.from_arrays([0, len(values)], values) for values in lists]
+        columns += [pack(np.concatenate(parts), np.zeros(1, np.int64)) for parts in (codes, hashes)]
+        return pa.record_batch(columns, ["doc_ids", "in_target", "lengths", "codes", "hashes"])
 
-def _ask(batches: Iterable[pa.RecordBatch], vocabulary: Broadcast, copies: Broadcast) -> Iterator[pa.RecordBatch]:
-    """One request for each block of documents and copy of a shard, with their bigrams of that shard.
-
-    The document alone decides which copy it asks, so a task that is run again sends every copy the same bigrams.
-    """
-    shards = len(copies.value)
-    for docs in slices(batches):
-        bigrams, rows = _bigrams(docs["text"])
-        codes = vocabulary.value.codes(bigrams)
-        shard = _shard_of(bigrams, codes, shards)
-        salts = _pair_keys(docs["doc_id"].fill_null(0).to_numpy(), np.bincount(rows))
-        homes = shard + shards * (salts[rows] % copies.value[shard])
-        order = np.argsort(homes, kind="stable")
-        homes, rows = homes[order], rows[order]
-        starts = run_starts(homes, rows)
-        requests = run_starts(homes[starts])
-        copy, shard = np.divmod(homes[starts[requests]], shards)
-        of_documents = {
-            "doc_ids": docs["doc_id"].take(rows[starts]),
-            "in_target": docs["in_target"].take(rows[starts]),
-            "lengths": np.diff(starts, append=len(rows)).astype(np.int32),
-        }
-        columns = {"shard": shard, "copy": copy, "block": np.full(len(requests), salts[0])}
-        for name, values in of_documents.items():
-            columns[name] = pa.ListArray.from_arrays(np.append(requests, len(starts)), values)
-        yield pa.record_batch(columns | _packed(bigrams, codes, order, starts[requests]))
-
-
-def _answer(
-    asked: pa.Table, counts: pa.Table, vocabulary: _Vocabulary, bigram_weight: float, uniform_weight: float
-) -> Iterator[pa.RecordBatch]:
-    """For each document of each request, its number of tokens there and their loss under both models."""
-    keys, firsts = np.unique(np.append(vocabulary.common, counts["key"].to_numpy()), return_index=True)
-    known = pd.Index(keys)
-    # A key that is not known has the place -1, where these hold a zero.
-    seen = [np.append(np.append(common, counts[name])[firsts], 0) for name, common in zip(_MODELS, vocabulary.counts.T)]
-    for rows in slices(asked.to_batches(), "codes", 2**18):
-        bigrams, lengths = vocabulary.unpacked(rows), rows["lengths"].flatten().to_numpy()
-        owners, keys = np.repeat(np.arange(len(lengths)), lengths), _pair_keys(*bigrams.T)
-        in_document = pd.factorize(_pair_keys(owners, keys))[0]
+    held, tokens = [], 0
+    for docs in slices(batches, limit=min(SLICE_BYTES, block_tokens)):
+        hashes, rows = _token_hashes(docs["text"])
+        codes = vocabulary.value.codes(hashes)
+        held.append((docs["doc_id"], docs["in_target"], pa.array(np.bincount(rows)), codes, hashes[codes == 0]))
+        tokens += len(codes)
+        if tokens >= block_tokens:
+            yield block(held)
+            held, tokens = [], 0
+    if held:
+        yield block(held)
+
+
+class _Block:
+    """The tokens of one row of :func:`_encode`. ``rare`` lists those whose word is not common."""
+
+    def __init__(self, row: pa.RecordBatch):
+        self._row = row
+        self.codes = raw_bytes(row["codes"])[0].view("<u2")
+        self.rare = np.flatnonzero(self.codes == 0)
+        self.lengths = row["lengths"].flatten().to_numpy()
+        self.in_target = row["in_target"].flatten().to_numpy(zero_copy_only=False).repeat(self.lengths)
+
+    def keys(self, vocabulary: _Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+        """The different keys in order, and the place in them of each token's bigram and then of each rare word."""
+        hashes = np.append(0, vocabulary.common)[self.codes]
+        hashes[self.rare] = raw_bytes(self._row["hashes"])[0].view(np.int64)
+        keys = np.append(_pair_keys(np.roll(hashes, 1), hashes), hashes[self.rare])
+        order = np.argsort(keys)
+        keys = keys[order]
+        is_new = np.append(True, keys[1:] != keys[:-1])
+        places = np.empty(len(keys), np.int32)
+        places[order] = np.cumsum(is_new, dtype=np.int32) - 1
+        return keys[is_new], places
+
+
+def _packed_counts(counts: np.ndarray, starts: np.ndarray) -> dict[str, pa.Array]:
+    """The runs of the rows of ``counts`` as two binary columns: a byte for each, and those too large for that."""
+    large = np.flatnonzero(counts >= _LARGE)
+    small = counts.astype(np.uint8)
+    small.put(large, _LARGE)
+    large_starts = np.searchsorted(large, len(_MODELS) * starts)
+    return {"small": pack(small, starts), "large": pack(counts.take(large), large_starts)}
+
+
+def _unpacked_counts(rows: pa.Table) -> np.ndarray:
+    counts = raw_bytes(rows["small"].combine_chunks())[0].astype(np.int64)
+    counts[counts == _LARGE] = raw_bytes(rows["large"].combine_chunks())[0].view(np.int64)
+    return counts.reshape(-1, len(_MODELS))
+
+
+def _ask(batches: Iterable[pa.RecordBatch], vocabulary: Broadcast, shards: int) -> Iterator[pa.RecordBatch]:
+    """One request for each block and shard, with the block's keys in the shard's range and its own counts of them."""
+
+    def requests(row: pa.RecordBatch) -> pa.RecordBatch:
+        block = _Block(row)
+        keys, places = block.keys(vocabulary.value)
+        counts = _counts_by_model(places, np.append(block.in_target, block.in_target[block.rare]))
+        shard = ((keys >> 32) + 2**31) * shards >> 32
+        starts = run_starts(shard)
+        columns = {"block": pa.repeat(row["block"][0], len(starts)), "shard": shard[starts], "keys": pack(keys, starts)}
+        return pa.record_batch(columns | _packed_counts(counts, starts))
+
+    for batch in batches:
+        yield from (requests(batch.slice(index, 1)) for index in range(len(batch)))
+
+
+def _answer(requests: pa.Table) -> pa.Table:
+    """For each request to one shard, the counts of its keys in the whole corpus."""
+    keys, offsets = raw_bytes(requests["keys"].combine_chunks())
+    numbers, different = pd.factorize(keys.view(np.int64))
+    counts = _unpacked_counts(requests)
+    for column in counts.T:
+        totals = np.zeros(len(different), np.int64)
+        np.add.at(totals, numbers, column)
+        column[:] = totals[numbers]
+    addresses = {name: requests[name] for name in ("block", "shard")}
+    return pa.table(addresses | _packed_counts(counts, offsets[:-1] // 8))
+
+
+def _score(
+    row: pa.RecordBatch, answers: pa.Table, vocabulary: _Vocabulary, bigram_weight: float, uniform_weight: float
+) -> pa.Table:
+    """For each document of a block, its number of tokens and their loss under both models."""
+    block = _Block(row)
+    pairs, rare_words = np.split(block.keys(vocabulary)[1] + len(vocabulary.common), [len(block.codes)])
+    words = block.codes.astype(np.int32) - 1
+    words[block.rare] = rare_words
+    counts = np.concatenate([vocabulary.counts, _unpacked_counts(answers.sort_by("shard"))])
+    bounds = np.append(0, np.cumsum(block.lengths))
+    sums = np.empty((len(_MODELS), len(block.lengths)), np.int64)
+    for low, high in chunks(block.lengths, _TOKENS_AT_ONCE):
+        tokens = slice(bounds[low], bounds[high])
+        owners = np.repeat(np.arange(low, high), block.lengths[low:high])
+        in_document = pd.factorize(owners * len(counts) + pairs[tokens])[0]
         own = np.bincount(in_document)[in_document]
-        pair, context, word = map(known.get_indexer, (keys, *bigrams.T))
-        sums = [lengths]
-        memberships = (rows["in_target"].flatten().to_numpy(zero_copy_only=False)[owners], True)
-        for count, total, is_member in zip(seen, vocabulary.totals, memberships):
-            following = (count[pair] - own * is_member).clip(0) / count[context].clip(1)
-            share = (count[word] - is_member) / total if total else 1 / vocabulary.size
+        seen = (counts.take(places[tokens], axis=0).T for places in (pairs, words))
+        memberships = (block.in_target[tokens], True)
+        for summed, pair, word, total, is_member in zip(sums, *seen, vocabulary.totals, memberships):
+            following = (pair - own * is_member) / np.roll(word, 1).clip(1)
+            share = (word - is_member) / total if total else 1 / vocabulary.size
             alone = (1 - uniform_weight) * share + uniform_weight / vocabulary.size
             loss = -np.log2(bigram_weight * following + (1 - bigram_weight) * alone)
-            sums.append(np.add.reduceat(np.rint(loss * _PER_BIT).astype(np.int64), np.cumsum(lengths) - lengths))
-        documents = rows["doc_ids"].value_lengths().to_numpy()
-        packed = pack(np.column_stack(sums), np.cumsum(documents) - documents)
-        yield pa.record_batch([rows["block"], rows["doc_ids"], packed], schema=_ANSWERS)
-
-
-def _add_up(answers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What the shards have answered about a block, summed by document."""
-    for rows in slices(answers, "sums", 2**24):
-        sums = raw_bytes(rows["sums"])[0].view(np.int64).reshape(-1, len(_SUMS))
-        parts = pa.table({"doc_id": rows["doc_ids"].flatten(), **dict(zip(_SUMS, sums.T))})
-        totals = parts.group_by("doc_id", use_threads=False).aggregate([(name, "sum") for name in _SUMS])
-        yield from totals.rename_columns({f"{name}_sum": name for name in _SUMS}).to_batches()
-
-
-def _losses(docs: DataFrame, words: DataFrame, vocabulary: Broadcast, tokens_per_task: int, **weights) -> DataFrame:
-    shards = min(max(math.ceil(vocabulary.value.totals[1] / tokens_per_task), _MIN_SHARDS), _MAX_SHARDS)
-    bigrams = _repeated_bigrams(docs, vocabulary, shards)
-
-    # A shard that is asked about too many tokens, as that of a very frequent bigram is, is copied to several tasks.
-    loads = bigrams.groupBy("shard").agg(F.ceil(F.sum("background") / tokens_per_task).alias("copies"))
-    crowded = staged(loads.where("copies > 1"), "crowded-shards")
-    copies, fetched = np.ones(shards, np.int32), crowded.toArrow()
-    copies[fetched["shard"].to_numpy()] = fetched["copies"].to_numpy()
-    counts = (
-        _sharded_counts(words, bigrams, shards)
-        .join(broadcast_if_few(crowded), "shard", "left")
-        .withColumn("copy", F.expr("explode(sequence(0L, coalesce(copies, 1) - 1))"))
-        .drop("copies")
-    )
+            whole = np.rint(loss * _PER_BIT).astype(np.int64)
+            summed[low:high] = np.add.reduceat(whole, bounds[low:high] - bounds[low])
+    return pa.table([row["doc_ids"].flatten(), block.lengths, *sums], ["doc_id", *_SUMS])
+
+
+def _losses(docs: DataFrame, vocabulary: Broadcast, tokens_per_task: int, **weights) -> DataFrame:
+    shards = max(math.ceil(vocabulary.value.totals[1] / tokens_per_task), _MIN_SHARDS)
+    # Answers are matched to tokens by their order alone, so blocks are stored: a task that is run again sees the same.
+    blocks = docs.mapInArrow(partial(_encode, vocabulary=vocabulary, block_tokens=tokens_per_task), _BLOCKS)
+    blocks = staged(blocks.withColumn("block", F.monotonically_increasing_id()), "token-blocks", **_LONG_ROWS)
+    requests = blocks.drop("doc_ids").mapInArrow(partial(_ask, vocabulary=vocabulary, shards=shards), _REQUESTS)
+    answers = staged(requests.groupBy("shard").applyInArrow(_answer, _ANSWERS), "block-counts", **_LONG_ROWS)
 
-    def answer(asking: pa.Table, listed: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_answer(asking, listed, vocabulary.value, **weights), _ANSWERS)
+    def score(block: pa.Table, answered: pa.Table) -> pa.Table:
+        return _score(block.to_batches()[0], answered, vocabulary.value, **weights)
 
-    ask = partial(_ask, vocabulary=vocabulary, copies=docs.sparkSession.sparkContext.broadcast(copies))
-    tasks = docs.mapInArrow(ask, _REQUESTS).groupBy("shard", "copy").cogroup(counts.groupBy("shard", "copy"))
-    answers = tasks.applyInArrow(answer, "block bigint, doc_ids array<bigint>, sums binary")
-    return answers.groupBy("block").applyInArrow(_add_up, ", ".join(f"{name} bigint" for name in ("doc_id", *_SUMS)))
+    tasks = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    return tasks.applyInArrow(score, ", ".join(f"{name} bigint" for name in ("doc_id", *_SUMS)))
 
 
 def cross_entropy_difference(
@@ -300,7 +273,7 @@ def cross_entropy_difference(
     vocabulary = broadcast_object(docs.sparkSession, _describe_vocabulary(words, common_words))
     means = [(F.sum(model) / F.sum("n_tokens") / _PER_BIT).alias(f"{model}_loss") for model in _MODELS]
     return (
-        _losses(docs, words, vocabulary, tokens_per_task, bigram_weight=bigram_weight, uniform_weight=uniform_weight)
+        _losses(docs, vocabulary, tokens_per_task, bigram_weight=bigram_weight, uniform_weight=uniform_weight)
         .groupBy("doc_id")
         .agg(F.sum("n_tokens").alias("n_tokens"), *means)
         .withColumn("score", F.expr("target_loss - background_loss"))

@@ -52,10 +52,10 @@ def frugal(spark: SparkSession) -> Iterator[None]:
         yield
 
 
-def staged(rows: DataFrame, purpose: str) -> DataFrame:
+def staged(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
     """Compute ``rows`` once, frugally, into a table in the shared folder."""
     with frugal(rows.sparkSession):
-        return scratch_table(rows, purpose)
+        return scratch_table(rows, purpose, **options)
 
 
 def broadcast_if_few(ids: DataFrame) -> DataFrame:

@@ -66,14 +66,14 @@ def keyed_checkpoint(rows: DataFrame) -> DataFrame:
         return checkpoint(rows)
 
 
-def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table in the shared root.
+def scratch_table(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared root, written with any ``options``.
 
     A checkpoint inherits the planner's guess of its size, whereas a table has a measured one. Use this for the side of
     a join that should be broadcast only while it is small, and in loops, where guesses multiply from pass to pass.
     """
     path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     _short_lived.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

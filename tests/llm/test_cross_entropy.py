@@ -6,10 +6,14 @@ import math
 import random
 from collections import Counter, defaultdict
 from itertools import pairwise
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
+from citytide.llm import cross_entropy
 from citytide.llm.cross_entropy import MAX_COMMON_WORDS, cross_entropy_difference
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
 
@@ -61,3 +65,13 @@ def test_rare_words_count_in_a_vocabulary_too_large_to_broadcast(spark):
 
 def test_no_documents(spark):
     assert cross_entropy_difference(documents(spark, []), documents(spark, [])).collect() == []
+
+
+def test_documents_send_no_more_to_the_many_shards_of_a_large_corpus():
+    texts = [" ".join(map(str, words)) for words in np.random.default_rng(2).integers(10**4, size=(1000, 200))]
+    docs = pa.record_batch({"doc_id": np.arange(1000), "text": texts, "in_target": [True] * 1000})
+    nothing_common = cross_entropy._Vocabulary(1, (0, 0), pd.Index([], np.int64), np.zeros((0, 2), np.int64))
+    vocabulary = SimpleNamespace(value=nothing_common)
+    blocks = [row.append_column("block", pa.array([0])) for row in cross_entropy._encode([docs], vocabulary, 2**21)]
+    few, many = (sum(rows.nbytes for rows in cross_entropy._ask(blocks, vocabulary, shards)) for shards in (16, 1024))
+    assert many < 1.05 * few
