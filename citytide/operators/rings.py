@@ -5,11 +5,16 @@ Points are complex numbers here. A side runs from its start to its end with its
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
 from citytide.operators.workers import ranges, run_starts, ship_with_tasks
 
+# Tracing takes some ten times the memory of its sides, so a batch of areas is worked through in steps of this many.
+SIDES_AT_ONCE = 2**14
+
 
 def _without_opposites(areas: np.ndarray, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sides in the order of their area and points, less those that their area has in both directions."""
@@ -69,8 +74,7 @@ def _nested(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
 
 
-def trace_polygons(outlines: pa.Array) -> pa.Array:
-    """For each list of sides, as ``x1, y1, x2, y2`` in turn, the coordinates of its polygons from the largest down."""
+def _trace(outlines: pa.Array) -> pa.Array:
     sides = outlines.flatten().to_numpy().view(np.complex128).reshape(-1, 2)
     areas, sides = _without_opposites(np.arange(len(outlines)).repeat(outlines.value_lengths().to_numpy() // 4), sides)
     # Keeping to the left separates parts that touch in a point. Keeping to the right then separates touching holes.
@@ -93,4 +97,11 @@ def trace_polygons(outlines: pa.Array) -> pa.Array:
     return _nested(nested, np.bincount(areas[order][polygons], minlength=len(outlines)))
 
 
+def trace_polygons(outlines: pa.Array) -> pa.Array:
+    """For each list of sides, as ``x1, y1, x2, y2`` in turn, the coordinates of its polygons from the largest down."""
+    sides = outlines.value_lengths().to_numpy() // 4
+    starts = run_starts((np.cumsum(sides) - sides) // SIDES_AT_ONCE).tolist()
+    return pa.concat_arrays([_trace(outlines[start:stop]) for start, stop in pairwise([0, *starts[1:], len(outlines)])])
+
+
 ship_with_tasks(__name__)

@@ -13,7 +13,7 @@ from citytide.operators.overlay import ENCLOSED_AREA, LENGTH
 from citytide.operators.shapes import SEGMENT
 from citytide.sources.sinks import write_table
 from citytide.sources.tables import Location, read_table
-from citytide.sources.workspace import checkpoint, output_folder, scratch_table
+from citytide.sources.workspace import checkpoint, output_folder, scratch_table, setting
 
 # A gap up to this share of its neighbour's area is taken for a flaw of the borders; a larger one for a missing zone.
 SLIVER_SHARE = 0.25
@@ -155,4 +155,6 @@ def boundary_repair(
     )
     folder = f"{output_folder(spark, out_dir, 'tables')}/repaired"
     write_table(_dropped_rows(boundaries, outlines, ranked, owners, holders), f"{folder}/dropped_boundaries.parquet")
-    return write_table(repaired, f"{folder}/zone_boundaries.parquet")
+    # A row holds all sides of a zone, so the usual batch of ten thousand rows would be a large part of the map.
+    with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4m"):
+        return write_table(repaired, f"{folder}/zone_boundaries.parquet")

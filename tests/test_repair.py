@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 from itertools import pairwise
 
@@ -77,6 +78,20 @@ def test_traced_rings_are_simple_and_enclose_exactly_the_cells_of_a_random_grid(
             assert all(len(set(map(tuple, ring))) == len(ring) - 1 for ring in [shell, *holes])
 
 
+def test_tracing_more_zones_takes_no_more_working_memory():
+    ring = [(np.cos(turn), np.sin(turn)) for turn in np.linspace(0, 2 * np.pi, 100, endpoint=False)]
+    outline = pa.array([[value for a, b in pairwise([*ring, ring[0]]) for value in (*a, *b)]])
+    peaks = []
+    for zones in (400, 2000):
+        copies = np.zeros(zones, np.int64)
+        tracemalloc.start()
+        traced = trace_polygons(outline.take(copies))
+        peaks.append(tracemalloc.get_traced_memory()[1] - traced.nbytes)
+        tracemalloc.stop()
+        assert traced.equals(trace_polygons(outline).take(copies))
+    assert peaks[1] < 1.2 * peaks[0]
+
+
 def test_a_heap_of_tangled_shapes_keeps_its_ground_and_loses_its_overlaps(spark, tables, tmp_path):
     pick = random.Random(8)
     rings = [[(158 + pick.randrange(12) / 1000, 30 + pick.randrange(12) / 1000) for _ in range(7)] for _ in range(9)]
