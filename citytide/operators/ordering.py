@@ -69,14 +69,18 @@ def _hot_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(HOT_GROUP_ROWS)))
 
 
+def task_count(rows: DataFrame, count: int) -> int:
+    """Enough tasks for each to sort or group its share of ``count`` rows in memory, and at least the session's."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, min(math.ceil(count / _hot_limit(rows)), MAX_SLICES))
+
+
 def _tasks_for(rows: DataFrame, count: int) -> int | None:
     """Into how many tasks ``count`` rows have to be spread; ``None`` if they are few enough to leave that to Spark.
 
     Spark sizes tasks by compressed bytes, and would give any number of repeated rows to a single one.
     """
-    limit = _hot_limit(rows)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, min(math.ceil(count / limit), MAX_SLICES)) if count > limit else None
+    return task_count(rows, count) if count > _hot_limit(rows) else None
 
 
 def sort_evenly(rows: DataFrame, order: Order, count: int) -> DataFrame:
@@ -101,6 +105,19 @@ def _find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | No
     return F.broadcast(hot_keys), sum(found["_rows"].to_pylist())
 
 
+def fold_hot_copies(rows: DataFrame, count: int, name: str) -> DataFrame:
+    """Replace each hot group of equal rows by one, and add for how many of the ``count`` rows each stands.
+
+    Rows can then be shuffled first and grouped afterwards, without a mass of copies going to a single task.
+    """
+    single = rows.withColumn(name, F.lit(1).cast("bigint"))
+    hot_rows = _find_hot_keys(rows, rows.columns)[0] if count > _hot_limit(rows) else None
+    if hot_rows is None:
+        return single
+    hot = null_safe_join(single, hot_rows, rows.columns, "left_semi").groupBy(*rows.columns)
+    return null_safe_join(single, hot_rows, rows.columns, "left_anti").unionByName(hot.agg(F.sum(name).alias(name)))
+
+
 def slice_hot_groups(
     rows: DataFrame, keys: Sequence[str], order: Order, sized_by: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from citytide.functions.times import HOUR, minute_text, period_number, period_start
 from citytide.operators.boards import display_rows, number_arrivals
-from citytide.operators.joins import null_safe_join
+from citytide.operators.ordering import fold_hot_copies, task_count
 from citytide.sources.schemas import schema_of
 from citytide.sources.stored import StoredTable, bucket_of
 from citytide.sources.tables import Location, stream_table
@@ -23,6 +23,20 @@ _BOARD_SCHEMA = """
 """
 
 
+def _unknown(marked: DataFrame) -> DataFrame:
+    """The different rows of which no copy ``is_known``.
+
+    Few rows have a copy, so grouping ahead of the shuffle would only spill. The one shuffle is by ranges of date and
+    station, whose rows are alike and compress well, both on their way and in the log.
+    """
+    count = marked.count()
+    columns = marked.drop("is_known").columns
+    dated = fold_hot_copies(marked, count, "copies").select(*marked.columns, F.to_date("event_at").alias("day"))
+    order = dict.fromkeys(["day", "statn_nm", *columns])
+    spread = dated.repartitionByRange(task_count(marked, count), *order)
+    return spread.groupBy(*order).agg(F.max("is_known").alias("is_known")).where("NOT is_known").select(*columns)
+
+
 def stream_arrival_ingest(
     spark: SparkSession, location: Location, out_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -40,12 +54,12 @@ def stream_arrival_ingest(
     def fold(rows: DataFrame, batch: int) -> None:
         quarantine.append(batch, rows.withColumn("reasons", reasons).where("reasons != ''"))
         accepted = rows.dropna(subset=list(REQUIRED.values()))
-        fresh = accepted.distinct()
+        marked = accepted.withColumn("is_known", F.lit(False))
         if dates := log.partitions_of(accepted):
             runs = scratch_table(accepted.select("dag_run_id").distinct(), "runs")
             known = log.read(dates).join(runs, "dag_run_id", "left_semi")
-            fresh = null_safe_join(fresh, known, rows.columns, "left_anti")
-        log.append(batch, fresh)
+            marked = marked.unionByName(scratch_table(known, "known").withColumn("is_known", F.lit(True)))
+        log.append(batch, _unknown(marked))
 
     feed = stream_table(spark, location, "subway_arrivals", pace.files_per_batch)
     run_stream(feed, fold, folder, pace, keep_batch=True)

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from citytide.operators.ordering import HOT_GROUP_SETTING
 from citytide.session import SETTINGS
 from citytide.sources.stored import read_stored
 from citytide.streaming.arrivals import stream_arrival_ingest, stream_latest_station_board, stream_station_hourly_wait
@@ -85,6 +86,16 @@ def test_incomplete_arrivals_are_quarantined_once_with_their_reasons(spark, tmp_
     ]
 
 
+def test_a_large_batch_is_landed_by_tasks_of_bounded_size_despite_masses_of_copies(spark, tmp_path):
+    rows = [arrival("r", at("08:00"), f"station {n % 3}", eta=n) for n in range(1500)]
+    deliver(tmp_path, "subway_arrivals", rows[:1400] + rows[:1] * 300)
+    deliver(tmp_path, "subway_arrivals", rows[1300:] + rows[:1] * 300 + rows[-1:] * 300)
+    with settings(spark, {HOT_GROUP_SETTING: "100"}):
+        log = stream_arrival_ingest(spark, str(tmp_path), str(tmp_path), FILE_BY_FILE)
+    assert rows_of(log, "barvl_dt_sec") == [(n,) for n in range(1500)]
+    assert max(pq.read_metadata(path).num_rows for path in tmp_path.glob("arrival_log/table/*/*/*.parquet")) < 200
+
+
 def test_a_late_row_brings_an_earlier_run_back_with_all_its_trains(spark, tmp_path):
     shown = []
     for run, clock, eta in [("a", "08:00", 1), ("b", "08:10", 2), ("a", "08:05", 3), ("a", "08:20", 4)]:
