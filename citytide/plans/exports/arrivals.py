@@ -105,8 +105,13 @@ def read_archived_run(spark: SparkSession, out_dir: str, run: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/board_archive").where(F.col("dag_run_id") == run)
 
 
-def arrival_records_json_export(spark: SparkSession, location: Location, out_dir: str | None = None) -> DataFrame:
-    """Write the whole log as display records to the JSON lines folder ``arrival_records``, and read it back."""
+def arrival_records_json_export(
+    spark: SparkSession, location: Location, out_dir: str | None = None, compression: str = "gzip"
+) -> DataFrame:
+    """Write the whole log as display records to the JSON lines folder ``arrival_records``, and read it back.
+
+    The files end in ``.json.gz``. With a ``compression`` of ``"none"`` they are plain ``.json``, and far larger.
+    """
     shown = boards.display_rows(read_table(spark, location, "subway_arrivals"))
     records = shown.select("dag_run_id", "event_at", "station", *RECORD_FIELDS)
-    return write_json_lines(records, f"{output_folder(spark, out_dir, 'records')}/arrival_records")
+    return write_json_lines(records, f"{output_folder(spark, out_dir, 'records')}/arrival_records", compression)

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from citytide.functions.jsontext import JSON_OPTIONS, Envelope, json_text
 
+# A compressed file is read by a single task, so a task that has more records than this begins another file.
+_RECORDS_PER_FILE = 10**6
+
 
 def _read_back(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
@@ -26,9 +29,13 @@ def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> DataFr
     return _read_back(rows, path)
 
 
-def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
-    """Write one JSON record per line in place of any earlier folder, keeping nulls and microseconds."""
-    rows.write.mode("overwrite").options(**JSON_OPTIONS).json(path)
+def write_json_lines(rows: DataFrame, path: str, compression: str = "gzip") -> DataFrame:
+    """Write one JSON record per line in place of any earlier folder, keeping nulls and microseconds.
+
+    Every line repeats the names of its fields, so the files are compressed unless ``compression`` is ``"none"``.
+    """
+    writer = rows.write.mode("overwrite").options(**JSON_OPTIONS, maxRecordsPerFile=_RECORDS_PER_FILE)
+    writer.json(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).options(mode="FAILFAST", lineSep="\n").json(path)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import json
 from collections import defaultdict
@@ -232,12 +233,23 @@ def test_json_records_are_compact_complete_and_replace_earlier_ones(spark, table
     arrival_records_json_export(spark, tables(subway_arrivals=[arrival("earlier", None)] * 3), str(tmp_path))
     folder = tables(subway_arrivals=[arrival(None, at("18:00:00.000007"), "가람\n😀")])
     arrival_records_json_export(spark, folder, str(tmp_path))
-    assert "".join(path.read_text() for path in (tmp_path / "arrival_records").glob("*.json")) == (
+    files = (tmp_path / "arrival_records").glob("part-*")
+    assert "".join(gzip.decompress(path.read_bytes()).decode() for path in files) == (
         '{"dag_run_id":null,"event_at":"2026-07-13T18:00:00.000007","station":"가람\\n😀",'
         '"line":"","service":"","updn":"","eta_s":null,"msg":"","dest":"","is_last":false}\n'
     )
 
 
+def test_json_records_are_the_plain_lines_in_a_fraction_of_their_size(spark, tables, tmp_path):
+    folder = tables(subway_arrivals=[arrival(f"run {n // 50}", at("18:00"), eta=n) for n in range(500)])
+    packed = arrival_records_json_export(spark, folder, str(tmp_path / "packed"))
+    plain = arrival_records_json_export(spark, folder, str(tmp_path / "plain"), compression="none")
+    (packed_file,), (plain_file,) = tmp_path.glob("packed/*/*.json.gz"), tmp_path.glob("plain/*/*.json")
+    assert gzip.decompress(packed_file.read_bytes()) == plain_file.read_bytes()
+    assert packed_file.stat().st_size < plain_file.stat().st_size / 10
+    assert rows_of(packed) == rows_of(plain) and packed.count() == 500
+
+
 def test_every_tile_holds_its_zones_in_code_order(spark, city, tmp_path):
     zones, texts = defaultdict(list), defaultdict(list)
     for *tile, code, _ in rows_of(zone_tile_export(spark, city, str(tmp_path))):
