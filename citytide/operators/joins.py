@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from citytide.sources.workspace import scratch_table
 
+# The keys of a selective join are hashed to this many marks, which bounds what is broadcast.
+_MARKS = 2**22
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left equi-join in which null matches null; the keys appear once, as the left side has them."""
@@ -17,6 +20,16 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def selective_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner equi-join on keys of the same types, for which few of the ``rows`` have a match. Reads ``wanted`` twice.
+
+    Rows whose keys hash to a mark that no wanted key has are dropped before the shuffle, however large ``wanted`` is.
+    """
+    mark = F.pmod(F.xxhash64(*keys), F.lit(_MARKS))
+    marks = F.broadcast(wanted.select(mark.alias("_mark")).distinct())
+    return rows.join(marks, mark == F.col("_mark"), "left_semi").join(wanted, list(keys))
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add the aggregates of its group to every row; a row with a null key gets nulls. ``rows`` are read twice.
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citytide.sources.files import Files
-from citytide.sources.workspace import checkpoint
+from citytide.sources.workspace import checkpoint, setting
 
 # The name of a load, the number of a stream's micro-batch (these ascend), or None for a change that is safe to repeat.
 Step = str | int | None
@@ -28,6 +28,9 @@ _LISTING = "_current.json"
 # How many small additions a partition may consist of.
 MAX_APPENDS = 64
 
+# A task appends to this many partitions side by side. Only for more does it sort its rows, which may spill them all.
+_OPEN_FILES = 16
+
 
 def bucket_of(key: str, buckets: int) -> Column:
     """A number below ``buckets`` that is the same for equal keys."""
@@ -98,7 +101,8 @@ class StoredTable:
 
     def append(self, step: Step, rows: DataFrame) -> None:
         """Add rows without a shuffle. A partition that has been added to many times is then rewritten in one piece."""
-        self._write(step, self._placed(rows), set())
+        with setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES)):
+            self._write(step, self._placed(rows), set())
         if scattered := [key for key, folders in self._state()["folders"].items() if len(folders) > MAX_APPENDS]:
             self.replace(None, self.read(scattered), scattered)
 

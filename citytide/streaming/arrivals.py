@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from citytide.functions.times import HOUR, minute_text, period_number, period_start
 from citytide.operators.boards import display_rows, number_arrivals
+from citytide.operators.joins import selective_join
 from citytide.operators.ordering import fold_hot_copies, task_count
 from citytide.sources.schemas import schema_of
 from citytide.sources.stored import StoredTable, bucket_of
@@ -87,16 +88,16 @@ def stream_latest_station_board(
         seen.append(batch, rows)
         runs.append(batch, rows.select("dag_run_id", "day").distinct())
 
-        visits = rows.groupBy(F.col("statn_nm").alias("station"), "dag_run_id")
-        visits = visits.agg(F.max("event_at").alias("newest_at"))
-        standing = boards.read_around(visits).where("arrival_pos = 1").join(visits, "station", "left_semi")
-        heads = visits.unionByName(standing.select(*visits.columns)).groupBy("station")
-        heads = heads.agg(F.expr("max((newest_at, dag_run_id)) AS head")).select("station", "head.*")
-        heads = heads.join(visits, ["station", "dag_run_id"], "left_semi").withColumnRenamed("station", "statn_nm")
+        visits = rows.selectExpr("statn_nm AS station", "dag_run_id", "event_at AS newest_at", "true AS has_grown")
+        standing = boards.read_around(visits).where("arrival_pos = 1").withColumn("has_grown", F.lit(False))
+        visits = visits.unionByName(standing.select(*visits.columns)).groupBy("station", "dag_run_id")
+        visits = visits.agg(F.max("newest_at").alias("newest_at"), F.max("has_grown").alias("has_grown"))
+        heads = visits.groupBy("station").agg(F.expr("max((newest_at, dag_run_id, has_grown)) AS head"))
+        heads = heads.where("head.has_grown").selectExpr("station AS statn_nm", "head.dag_run_id", "head.newest_at")
         heads = scratch_table(heads, "heads")
 
         held = seen.read_around(runs.read_around(heads).join(heads, "dag_run_id", "left_semi"))
-        current = held.join(heads, ["statn_nm", "dag_run_id"]).withColumn("event_at", F.col("newest_at"))
+        current = selective_join(held, heads, ["statn_nm", "dag_run_id"]).withColumn("event_at", F.col("newest_at"))
         times = {"newest_at": F.col("event_at"), "received": minute_text("event_at")}
         boards.upsert(batch, number_arrivals(checkpoint(display_rows(current))).withColumns(times), ["station"])
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from citytide.jobs import all_jobs
+from citytide.operators import joins
 from citytide.operators.boards import DEFAULT_TARGET, newest_event
 from citytide.sources.tables import read_table
 from tests.support import physical_plan, rows_of, settings
@@ -56,3 +57,14 @@ def test_leaders_are_cut_down_before_the_shuffle(spark, city):
 def test_bus_reports_get_their_zones_without_a_shuffle_or_a_sort(spark, city):
     plan = physical_plan(JOBS["bus_position_zones"](spark, city))
     assert "BroadcastHashJoin" in plan and not re.search(r"\bExchange|Sort", plan)
+
+
+@pytest.mark.parametrize("marks", [3, 2**22], ids=["shared marks", "own marks"])
+def test_a_selective_join_drops_rows_before_its_shuffle_and_stays_exact(spark, monkeypatch, marks):
+    monkeypatch.setattr(joins, "_MARKS", marks)
+    rows = spark.range(1000).selectExpr("nullif(id % 100, 0) AS key", "id AS payload")
+    wanted = spark.range(3).selectExpr("nullif(id, 0) AS key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = joins.selective_join(rows, wanted.union(wanted), ["key"])
+        assert re.search(r"Exchange \(\d+\)\n(.*Project.*\n)?.*BroadcastHashJoin LeftSemi", physical_plan(joined))
+        assert rows_of(joined) == sorted((n % 100, n) for n in [*range(1000)] * 2 if n % 100 in (1, 2))
