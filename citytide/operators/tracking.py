@@ -20,7 +20,8 @@ import pyarrow.compute as pc
 
 from citytide.operators.workers import run_starts, ship_with_tasks
 
-TRACKED = "journey bigint, stop bigint, due bigint"
+CALLS = """first_call bigint, stop_no int, previous string, station string, arrival bigint, hop_s bigint,
+    reports bigint, countdown_error_s bigint"""
 
 # A route's stations are polled within seconds, so a longer silence starts a new poll.
 POLL_GAP_S = 20
@@ -198,4 +199,51 @@ def track_trains(sightings: pa.Table) -> pa.Table:
     return pa.table([*sightings.columns, *tracked], [*sightings.column_names, "journey", "stop", "due"])
 
 
+def journey_calls(tracked: pa.Table) -> pa.Table:
+    """The :data:`CALLS` in the result of :func:`track_trains`: one row per journey and station, in that order.
+
+    A train arrived when it was first seen standing, or else as last predicted. A journey is known by the number of its
+    ``first_call``, counting from 1. The greatest ``train_id`` of a call's predictions comes last.
+    """
+    tracked = tracked.sort_by([(name, "ascending") for name in ("journey", "stop", "made", "due")])
+    names = ("journey", "stop", "made", "due", "seconds", "stops", "reports")
+    journey, stop, made, due, seconds, away, reports = (tracked[name].to_numpy() for name in names)
+    starts = run_starts(journey, stop)
+    lasts = np.append(starts[1:], len(tracked)) - 1
+
+    def first_or_last(is_wanted: np.ndarray) -> np.ndarray:
+        """Of each call's predictions the first that is wanted, or the last if none is."""
+        wanted = np.flatnonzero(np.append(is_wanted, True))
+        return np.minimum(wanted[np.searchsorted(wanted, starts)], lasts)
+
+    standing, timed = first_or_last(away == 0), first_or_last(~np.isnan(seconds))
+    arrival = np.where(away[standing] == 0, made[standing], due[lasts])
+    firsts = run_starts(journey[starts])
+    first_call = np.repeat(firsts, np.diff(firsts, append=len(starts)))
+    calls = np.arange(len(starts))
+    is_first = calls == first_call
+    named = pa.table({"call": np.repeat(calls, lasts - starts + 1), "train_id": tracked["train_id"]})
+    named = named.sort_by([("call", "ascending"), ("train_id", "descending")])
+    return pa.table(
+        {
+            "first_call": first_call + 1,
+            "stop_no": (calls - first_call + 1).astype(np.int32),
+            "previous": tracked["station"].take(pa.array(np.roll(starts, 1), mask=is_first)),
+            "station": tracked["station"].take(starts),
+            "arrival": arrival,
+            "hop_s": pa.array(arrival - np.roll(arrival, 1), mask=is_first),
+            "reports": np.add.reduceat(reports, starts),
+            "countdown_error_s": pa.array(arrival - due[timed], mask=made[timed] == made[lasts]),
+            "train_id": named["train_id"].take(starts),
+        }
+    )
+
+
+def route_calls(sightings: pa.Table, keys: Sequence[str]) -> pa.Table:
+    """The :func:`journey_calls` of one route's predictions, after the ``keys`` that these have in common."""
+    calls = journey_calls(track_trains(sightings.drop_columns(list(keys))))
+    common = [pa.repeat(sightings[key][0], len(calls)) for key in keys]
+    return pa.table([*common, *calls.columns], [*keys, *calls.column_names])
+
+
 ship_with_tasks(__name__)

@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from citytide.functions.arrivals import PLAUSIBLE_COUNTDOWN, STANDING_MARK, heading, message_fields, next_station
 from citytide.functions.barriers import once
 from citytide.functions.times import DAY, SECOND, period_number, period_start
-from citytide.operators.joins import with_group_totals
-from citytide.operators.ordering import number_rows
-from citytide.operators.tracking import TRACKED, track_trains
+from citytide.operators.ordering import cumulative_sum, fold_hot_copies, task_count
+from citytide.operators.tracking import CALLS, route_calls
 from citytide.plans.subway.service import SERVICE_DAY_START
 from citytide.sources.tables import Location, read_table
-from citytide.sources.workspace import checkpoint, scratch_table
+from citytide.sources.workspace import scratch_table
 
 # What stays the same along a journey.
 ROUTE = ("subway_id", "updn_line", "heading")
 
-_JOURNEY = (*ROUTE, "day", "journey")
+_ROUTE_DAY = (*ROUTE, "day")
+_HOP = (*ROUTE, "previous", "station")
 
 # Why a row belongs to no journey.
 _UNPLACED = f"""CASE
@@ -33,7 +33,7 @@ _ENTERING_STOPS = 0.15
 
 
 def _sightings(predictions: DataFrame) -> DataFrame:
-    """The different predictions, each with its number of ``reports`` and the reason if it is ``unplaced``."""
+    """What each prediction says of its train, and the reason if it is ``unplaced``."""
     message = F.col("arvl_msg2")
     said = message_fields(message)
     # A message names the last station that the train has reached; unless it stands there, it counts as half way on.
@@ -52,26 +52,30 @@ def _sightings(predictions: DataFrame) -> DataFrame:
         F.when(F.isnull("seconds"), stops).alias("stops"),
         "train_id",
     )
-    counted = read.groupBy(*read.columns[:-1]).agg(F.count("*").alias("reports"), F.max("train_id").alias("train_id"))
-    return counted.withColumn("unplaced", F.expr(_UNPLACED))
+    return read.withColumn("unplaced", F.expr(_UNPLACED))
 
 
-def _calls(sightings: DataFrame) -> DataFrame:
-    """One row per journey and station. A train arrived when it was first seen standing, or else as last predicted."""
+def _calls(sightings: DataFrame, count: int) -> DataFrame:
+    """One row per journey and station. A single shuffle serves to count copies, follow trains and sum up each call."""
     day = F.expr(f"(made - {SERVICE_DAY_START // SECOND}) DIV {DAY // SECOND}")
     routes = sightings.withColumn("day", day).drop("unplaced")
     # Tracking costs far more than its rows weigh, so the tasks are not left to be merged by size.
-    tasks = int(routes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    days = routes.repartition(tasks, *ROUTE, "day").groupBy(*ROUTE, "day")
-    tracked = days.applyInArrow(track_trains, f"{routes.schema.toNullable().toDDL()}, {TRACKED}")
-    calls = tracked.groupBy(*_JOURNEY, "stop", "station").agg(
-        F.expr("coalesce(min(made) FILTER (WHERE stops = 0), max_by(due, (made, due))) AS arrival"),
-        F.expr("min((made, due)) FILTER (WHERE seconds IS NOT NULL) AS first"),
-        F.max("made").alias("last_made"),
-        F.sum("reports").alias("reports"),
-        F.max("train_id").alias("train_id"),
-    )
-    return calls.withColumn("countdown_error_s", F.expr("IF(first.made < last_made, arrival - first.due, NULL)"))
+    spread = fold_hot_copies(routes, count, "reports").repartition(task_count(routes, count), *_ROUTE_DAY)
+    different = spread.groupBy(*routes.columns).agg(F.sum("reports").alias("reports"))
+    keys, train = (routes.select(*names).schema.toNullable().toDDL() for names in (_ROUTE_DAY, ["train_id"]))
+    days = different.groupBy(*_ROUTE_DAY)
+    return days.applyInArrow(lambda rows: route_calls(rows, _ROUTE_DAY), f"{keys}, {CALLS}, {train}")
+
+
+def _with_usual_hops(calls: DataFrame, tasks: int) -> DataFrame:
+    """Add ``usual_s``, the median over all days of the hop that ends in each call. Tasks hold whole days of routes."""
+    hops = calls.where("hop_s IS NOT NULL").repartition(tasks, *_HOP).groupBy(*_HOP)
+    usual = F.median("hop_s").alias("usual_s")  # of whole seconds within a day, so of few different values
+    medians = hops.agg(usual, F.collect_set("day").alias("day")).withColumn("day", F.explode("day"))
+    # A join by hop would tear the journeys apart and cost the calls a second shuffle, so the medians travel with them.
+    both = calls.unionByName(scratch_table(medians, "usual-hops"), allowMissingColumns=True)
+    shared = F.max("usual_s").over(Window.partitionBy(*_HOP, "day"))
+    return both.repartition(tasks, *_ROUTE_DAY).withColumn("usual_s", shared).where("stop_no IS NOT NULL")
 
 
 def link_journeys(predictions: DataFrame) -> DataFrame:
@@ -85,18 +89,14 @@ def link_journeys(predictions: DataFrame) -> DataFrame:
     ``reports`` adds up to the rows that were read.
     """
     sightings = scratch_table(_sightings(predictions), "sightings")
-    calls = number_rows(checkpoint(_calls(sightings.where("unplaced IS NULL"))), [*_JOURNEY, "stop"], "call")
-    journey = Window.partitionBy(*_JOURNEY).orderBy("stop")
-    steps = {
-        "journey_id": F.first("call").over(journey),
-        "stop_no": F.row_number().over(journey),
-        "previous": F.lag("station").over(journey),
-        "hop_s": F.col("arrival") - F.lag("arrival").over(journey),
-    }
-    usual = F.median("hop_s").alias("usual_s")  # of whole seconds within a day, so of few different values
-    hops = with_group_totals(calls.withColumns(steps), [*ROUTE, "previous", "station"], usual)
+    count = sightings.count()
+    calls = scratch_table(_calls(sightings.where("unplaced IS NULL"), count), "calls")
+    days = cumulative_sum(calls.groupBy(*_ROUTE_DAY).count(), _ROUTE_DAY, F.col("count"), "calls_so_far")
+    days = scratch_table(days.selectExpr(*_ROUTE_DAY, "calls_so_far - count AS earlier_calls"), "route-days")
+    hops = _with_usual_hops(calls, task_count(calls, count)).join(days, list(_ROUTE_DAY))
+    journey = Window.partitionBy(*_ROUTE_DAY, "first_call").orderBy("stop_no")
     linked = hops.select(
-        "journey_id",
+        F.expr("earlier_calls + first_call AS journey_id"),
         "stop_no",
         *ROUTE,
         "station",
@@ -107,7 +107,7 @@ def link_journeys(predictions: DataFrame) -> DataFrame:
         "countdown_error_s",
         "train_id",
     )
-    unplaced = sightings.where("unplaced IS NOT NULL").groupBy("unplaced").agg(F.sum("reports").alias("reports"))
+    unplaced = sightings.where("unplaced IS NOT NULL").groupBy("unplaced").agg(F.count("*").alias("reports"))
     return linked.unionByName(unplaced, allowMissingColumns=True)
 
 

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import pairwise
 
 import pytest
 
+from citytide.operators.ordering import HOT_GROUP_SETTING
 from citytide.plans.subway.journeys import dense_feed_journeys, train_journey_linking
 from citytide.sources.tables import read_table
-from tests.support import arrival, at
+from tests.support import arrival, at, physical_plan, rows_of, settings
 
 STATIONS = ["가람", "나루", "다솜", "라온", "마루", "바다"]
 HOPS_S = [100, 150, 130, 180]
@@ -111,3 +113,15 @@ def test_journeys_of_the_dense_feed_agree_with_the_train_numbers_that_they_never
 
     right = pairs_sharing("journey_id", "train_id")
     assert right > 0.95 * pairs_sharing("journey_id") and right > 0.95 * pairs_sharing("train_id")
+
+
+def test_calls_are_shuffled_once_into_tasks_that_grow_in_number_with_the_log(spark, tables):
+    log = [*boards(STATIONS, "상선", 200), *boards(STATIONS[::-1], "하선", 0)]
+    log += log[:1] * 400
+    folder = tables(subway_arrivals=log)
+    expected = rows_of(train_journey_linking(spark, folder))
+    with settings(spark, {HOT_GROUP_SETTING: "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        linked = train_journey_linking(spark, folder)
+        shuffles = re.findall(r"Exchange\nInput .*arrival#.*\nArguments: \w+\(.*, (\d+)\)", physical_plan(linked))
+        assert shuffles == [str(-(-len(log) // 100))]
+        assert rows_of(linked) == expected
