@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from citytide.plans.exports.boundary import BOUNDARY_FILE
 from citytide.plans.exports.profile import PROFILE_FILE
 from citytide.plans.exports.refresh import refresh
 from citytide.sources.files import Files
+from citytide.sources.scripts import PART_BYTES, script_parts
 from citytide.sources.sinks import write_table
 from citytide.sources.tables import InputError, Location
 from citytide.sources.workspace import checkpoint, output_folder
@@ -34,21 +36,35 @@ _ARRIVALS = """source string, snapshot_kst string, stations array<struct<name: s
 _HOURS = "explode(sequence(0, 23)) AS hour_of_day"
 
 
-def _read_document(spark: SparkSession, path: str, name: str, schema: str) -> DataFrame:
-    """The fields of the script at ``path`` as one row. One task reads it whole, as a browser does."""
+def _read_document(spark: SparkSession, path: str, name: str, schema: str, field: str, part_bytes: int) -> DataFrame:
+    """The fields of the script at ``path`` as a row per ``part``, with the number of ``earlier`` items of ``field``."""
     if not Files(spark, path).exists(path):
         raise InputError(f"the document {path} is missing")
     body = F.regexp_extract("value", rf"(?s)\A\s*window\.{name}\s*=\s*(\{{.*\}})\s*;\s*\z", 1)
     parsed = F.from_json(body, f"{schema}, broken string", {"columnNameOfCorruptRecord": "broken"})
-    document = spark.read.text(path, wholetext=True).select(once(parsed).alias("document")).select("document.*")
-    document = checkpoint(document.where(f"broken IS NULL AND {document.columns[-2]} IS NOT NULL").drop("broken"))
-    if document.isEmpty():
+    parts = script_parts(spark, path, name, field, part_bytes).select("part", once(parsed).alias("document"))
+    parts = checkpoint(parts.select("part", "document.*").withColumn("broken", F.isnotnull("broken") | F.isnull(field)))
+    sizes = sorted(parts.selectExpr("part", "broken", f"size({field}) - int(part > 0) AS items").collect())
+    if not sizes or any(size.broken for size in sizes):
         raise InputError(f"the document {path} cannot be read as window.{name}")
-    return document
+    earlier = ", ".join(map(str, accumulate((size["items"] for size in sizes), initial=0)))
+    return parts.withColumn("earlier", F.expr(f"array({earlier})[part]"))
+
+
+def _items(document: DataFrame, field: str, *names: str) -> DataFrame:
+    """A row per item of ``field`` with its ``index`` in the whole document, less the stand-ins that open its parts."""
+    items = document.selectExpr("part", "earlier", f"posexplode({field}) AS (index, {', '.join(names)})")
+    return items.where("part = 0 OR index > 0").selectExpr("earlier + index - int(part > 0) AS index", *names)
+
+
+def _heading(document: DataFrame, name: str, *fields: str) -> DataFrame:
+    """One row with the ``fields`` of a document, from whichever of its parts has them."""
+    found = [F.max_by(field, F.when(F.isnotnull(field), F.col("part"))).alias(field) for field in fields]
+    return document.agg(F.lit(name).alias("document"), *found)
 
 
 def _profile_slots(profile: DataFrame) -> DataFrame:
-    zones = profile.selectExpr("posexplode(dongs) AS (index, code, zone)").selectExpr("*", _HOURS)
+    zones = _items(profile, "dongs", "code", "zone").selectExpr("*", _HOURS)
     return zones.selectExpr(
         *("index + 1 AS zone_pos", "code", "hour_of_day", "zone.name", "zone.gu"),
         *[f"get(zone.m.{metric}, hour_of_day) AS {metric}" for metric in METRICS],
@@ -57,7 +73,7 @@ def _profile_slots(profile: DataFrame) -> DataFrame:
 
 
 def _features(boundary: DataFrame) -> DataFrame:
-    features = boundary.selectExpr("posexplode(features) AS (index, feature)").repartition("index")
+    features = _items(boundary, "features", "feature")
     text, padding = F.col("feature.geometry.coordinates"), 4 - lookup(F.col("feature.geometry.type"), DEPTHS)
     padded = F.concat(F.repeat(F.lit("["), padding), text, F.repeat(F.lit("]"), padding))
     coordinates = F.from_json(
@@ -72,7 +88,7 @@ def _features(boundary: DataFrame) -> DataFrame:
 
 
 def _trains(arrivals: DataFrame) -> DataFrame:
-    stations = arrivals.selectExpr("posexplode(stations) AS (index, board)")
+    stations = _items(arrivals, "stations", "board")
     trains = stations.selectExpr("index", "board.name", "board.received", "posexplode_outer(board.arrivals)")
     trains = trains.selectExpr(
         "index + 1 AS station_pos", "name AS station", "received", "pos + 1 AS arrival_pos", "col.*"
@@ -80,22 +96,25 @@ def _trains(arrivals: DataFrame) -> DataFrame:
     return trains.withColumn("eta_s", F.col("eta_s").cast("int")).withColumnRenamed("last", "is_last")
 
 
-def import_documents(spark: SparkSession, site: str, out_dir: str) -> dict[str, DataFrame]:
+def import_documents(
+    spark: SparkSession, site: str, out_dir: str, part_bytes: int = PART_BYTES
+) -> dict[str, DataFrame]:
     """Store the three documents of the folder ``site`` as tables in ``out_dir``, and return these by name.
 
     ``profile_slots``, ``features`` and ``arrivals`` keep nulls, repeats and positions, and ``headings`` has the other
     fields of each document. A missing or unreadable file raises an error that names it before any table is replaced.
+    Many tasks read a document, in parts of about ``part_bytes``, which never changes the result.
     """
-    profile = _read_document(spark, f"{site}/{PROFILE_FILE}", "PROFILE", _PROFILE)
-    boundary = _read_document(spark, f"{site}/{BOUNDARY_FILE}", "BOUNDARY", _BOUNDARY)
-    arrivals = _read_document(spark, f"{site}/{ARRIVALS_FILE}", "ARRIVALS", _ARRIVALS)
+    profile = _read_document(spark, f"{site}/{PROFILE_FILE}", "PROFILE", _PROFILE, "dongs", part_bytes)
+    boundary = _read_document(spark, f"{site}/{BOUNDARY_FILE}", "BOUNDARY", _BOUNDARY, "features", part_bytes)
+    arrivals = _read_document(spark, f"{site}/{ARRIVALS_FILE}", "ARRIVALS", _ARRIVALS, "stations", part_bytes)
     features = checkpoint(_features(boundary))
     if not features.where("coordinates IS NULL").isEmpty():
         raise InputError(f"the document {site}/{BOUNDARY_FILE} has a geometry that cannot be read")
     headings = [
-        profile.selectExpr("'profile' AS document", "generated", "range", "bigint(days) AS days"),
-        boundary.selectExpr("'boundary' AS document", "type"),
-        arrivals.selectExpr("'arrivals' AS document", "source", "snapshot_kst"),
+        _heading(profile, "profile", "generated", "range", "days").withColumn("days", F.expr("bigint(days)")),
+        _heading(boundary, "boundary", "type"),
+        _heading(arrivals, "arrivals", "source", "snapshot_kst"),
     ]
     tables = {
         "profile_slots": _profile_slots(profile),

@@ -15,9 +15,10 @@ from citytide.plans.exports.tracks import bus_track_geojson_export
 from citytide.plans.maps.apportion import zone_grid_apportionment
 from citytide.plans.steps.boundary import wkt_to_geojson
 from citytide.plans.street.bunching import bus_bunching
+from citytide.sources.scripts import script_parts
 from citytide.sources.tables import InputError
 from tests import plane
-from tests.support import arrival, assert_same_rows, at, fact, polygon, read_script, rows_of, square
+from tests.support import arrival, assert_same_rows, at, fact, polygon, read_script, rows_of, settings, square
 
 
 def test_every_feed_row_is_accounted_for_and_a_rerun_counts_none_twice(spark, tables, tmp_path):
@@ -70,6 +71,46 @@ def test_documents_load_back_however_they_are_spelled(spark, tables, tmp_path):
     assert stored() == before
 
 
+def test_documents_read_in_parts_give_the_tables_of_the_whole(spark, tmp_path):
+    # The names are made up to look like the brackets, quotes and escapes around them.
+    names = [f"{n}{odd}" for n in range(4) for odd in ('"},{"', "\\", '\\"}]', "}}}", '"features":[{', "가😀")]
+    geometry = {"type": "Point", "coordinates": [1, 2]}
+    documents = {
+        "profile": {"range": ["a", "}"], "dongs": {name: {"name": name} for name in ["", *names]}, "days": 2},
+        "boundary": {
+            "other": [{"features": [{}, {}]}] * 9,
+            "features": [{"properties": {"code": name}, "geometry": geometry} for name in names * 2],
+            "type": "FeatureCollection",
+            "more}": {name: {} for name in names},
+        },
+        "arrivals": {"stations": [None, *({"name": name, "arrivals": [{"msg": name}, {}]} for name in names), {}]},
+    }
+    for name, value in documents.items():
+        text = json.dumps(value, indent=1, ensure_ascii=name == "profile").replace('"stations"', '"st\\u0061tions"')
+        (tmp_path / f"{name}.js").write_text(f"window.{name.upper()} = {text};\n", encoding="utf-8")
+
+    def imported(out: str, **options) -> dict:
+        stored = import_documents(spark, str(tmp_path), str(tmp_path / out), **options)
+        return {name: (rows.dtypes, rows_of(rows)) for name, rows in stored.items()}
+
+    whole = imported("whole")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        assert imported("parts", part_bytes=50) == whole
+        parts = script_parts(spark, str(tmp_path / "arrivals.js"), "ARRIVALS", "stations", 50).collect()
+    assert len(parts) > 20 and max(len(part.value) for part in parts) < 400
+
+
+@pytest.mark.parametrize("ending", [",]};", ",,{}]};", "{}]};", "]};}", ',{"name":"}]};', '],"stations":null};'])
+def test_a_flaw_at_a_cut_makes_a_document_unreadable(spark, tmp_path, ending):
+    (tmp_path / "profile.js").write_text('window.PROFILE = {"dongs":{}};')
+    (tmp_path / "boundary.js").write_text('window.BOUNDARY = {"features":[]};')
+    # The endings are deliberately corrupted, and made up for this test.
+    boards = ",".join([json.dumps({"name": "a" * 60})] * 3)
+    (tmp_path / "arrivals.js").write_text('window.ARRIVALS = {"stations":[' + boards + ending)
+    with pytest.raises(InputError, match="arrivals.js cannot be read"):
+        import_documents(spark, str(tmp_path), str(tmp_path / "imported"), part_bytes=50)
+
+
 def test_tracks_keep_their_times_and_are_written_at_their_own_depth(spark, tables, tmp_path):
     reports = [
         (bus, 1, at(clock), 1.000004, 2, 3) for bus in (1, 2) for clock in ("08:20:00.900", "08:30:00.900", "08:45")
