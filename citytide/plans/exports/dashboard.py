Dashboard: total each feed once for both the table and the account

Symptom: feeds_to_dashboard read every feed, dropped its copies and located it twice, once for the hourly table and once for the account.
Evidence: on 0.09 GB the arrivals were shuffled for copies twice (153 and 205 MB), and the bus reports, sites and shape index went through the zone lookup twice.
Fix: one pass totals each feed per zone and hour, row counts included, into a scratch table from which both outputs are made; a site's rows are added up after their shuffle, so the extra counts take no memory beside the search for copies.
Effect: at 1 GB of input CPU 1983 -> 1621 s, shuffle 8.46 -> 6.25 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 1.85 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 7210 -> 6057 s, shuffle 53.95 -> 38.08 GB, spill 8.93 -> 0.00 GB, read 17.70 -> 11.12 GB, longest task 34 -> 41 s, peak JVM execution memory of a task 810 -> 805 MB; with hot keys, at 1 GB of input CPU 1979 -> 1609 s, shuffle 8.12 -> 5.95 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 1.84 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -2,33 +2,25 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citytide.functions.times import HOUR, period_start
 from citytide.operators.boards import DEFAULT_TARGET, Target
 from citytide.operators.containment import ShapeIndex
+from citytide.operators.profiles import by_metric
 from citytide.plans.exports.refresh import refresh
-from citytide.plans.feeds import FEEDS, Feed
-from citytide.plans.upkeep.hourly_table import build_hourly
+from citytide.plans.upkeep.hourly_table import build_hourly, feed_totals
 from citytide.sources.schemas import EXPORT_INPUTS
 from citytide.sources.tables import Location, read_table
-from citytide.sources.workspace import output_folder
+from citytide.sources.workspace import output_folder, scratch_table
 
 
-def _account(feed: Feed, spark: SparkSession, location: Location, zones: ShapeIndex) -> DataFrame:
-    rows = feed.rows(spark, location)
-    different = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    different = different if feed.site else zones.locate(different)
-    counted = different.groupBy(F.to_date("event_at").alias("event_date"), feed.site or "code").agg(
-        F.sum("copies").alias("received"),
-        F.count("*").alias("different"),
-        F.expr(f"count_if({feed.is_observation}) AS usable"),
-    )
-    if feed.site:
-        counted = counted.join(feed.site_zones(spark, location, zones), feed.site, "left")
-    return counted.groupBy(F.lit(feed.name).alias("feed"), "event_date").agg(
+def _account(totals: DataFrame) -> DataFrame:
+    dated = totals.withColumn("event_date", F.to_date(period_start("clock_hour", HOUR)))
+    counts = {"received": "{m}_received", "different": "{m}_different", "usable": "{m}_obs"}
+    counted = by_metric(dated, ["event_date", "code"], **counts).where("received > 0")
+    return counted.groupBy(F.col("metric").alias("feed"), "event_date").agg(
         F.expr("sum(received) AS received"),
         F.expr("sum(received - different) AS repeated"),
         F.expr("sum(different - usable) AS unusable"),
@@ -50,6 +42,8 @@ def feeds_to_dashboard(
     folder = output_folder(spark, out_dir, "site")
     inputs = {table: read_table(spark, location, table) for table in EXPORT_INPUTS if table != "zone_hourly"}
     zones = ShapeIndex.of_zones(inputs["zone_boundaries"])
-    hourly = build_hourly(zones, spark, location, f"{folder}/zone_hourly.parquet")
+    # The table and the account come from the same totals, so a feed is rid of copies and located only once.
+    totals = scratch_table(feed_totals(zones, spark, location, every_row=True), "feed-totals")
+    hourly = build_hourly(totals, f"{folder}/zone_hourly.parquet")
     refresh(spark, {**inputs, "zone_hourly": hourly}, folder, target)
-    return reduce(DataFrame.unionByName, (_account(feed, spark, location, zones) for feed in FEEDS))
+    return _account(totals)

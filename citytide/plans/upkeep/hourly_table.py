@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from citytide.functions.times import HOUR, period_number, period_start
 from citytide.operators.containment import ShapeIndex
-from citytide.operators.profiles import METRICS, added_totals, means_of_totals
+from citytide.operators.profiles import METRICS, added_totals, means_of_totals, per_metric
 from citytide.plans.feeds import FEEDS, Feed
 from citytide.sources.schemas import COLUMNS, schema_of
 from citytide.sources.sinks import replace_partitions
@@ -20,24 +20,44 @@ from citytide.sources.workspace import output_folder, scratch_table
 ZONE_HOUR = ["admin_dong_code", "hour_at"]
 
 
-def _hourly_totals(observations: DataFrame, place: str, feed: Feed) -> DataFrame:
-    return observations.groupBy(place, period_number("event_at", HOUR).alias("clock_hour")).agg(
-        F.expr(f"double(sum({feed.value})) AS {feed.name}_sum"), F.count("*").alias(f"{feed.name}_obs")
+def _hourly_totals(different: DataFrame, place: str, feed: Feed) -> DataFrame:
+    value = F.expr(f"IF({feed.is_observation}, {feed.value}, NULL) AS value")
+    rows = different.select(place, period_number("event_at", HOUR).alias("clock_hour"), value, "copies")
+    # Dropping copies scatters a site's hour over the tasks, so adding up before the shuffle would only take memory.
+    rows = rows.repartition(place, "clock_hour") if feed.site else rows
+    return rows.groupBy(place, "clock_hour").agg(
+        F.expr(f"double(sum(value)) AS {feed.name}_sum"),
+        F.count("value").alias(f"{feed.name}_obs"),
+        F.sum("copies").alias(f"{feed.name}_received"),
+        F.count("*").alias(f"{feed.name}_different"),
     )
 
 
-def build_hourly(zones: ShapeIndex, spark: SparkSession, location: Location, path: str) -> DataFrame:
-    """Write the hours that the feeds cover to the table at ``path``, and return the whole table."""
+def feed_totals(zones: ShapeIndex, spark: SparkSession, location: Location, every_row: bool = False) -> DataFrame:
+    """Per zone ``code`` and ``clock_hour``, the sum and the number of each feed's different observations.
+
+    Beside them stand how many rows were received and how many of those were different. These take in the rows without a
+    time or a value only with ``every_row``; otherwise such rows are dropped as they are read.
+    """
 
     def totals(feed: Feed) -> DataFrame:
-        observations = feed.rows(spark, location).where(feed.is_observation).distinct()
+        rows = feed.rows(spark, location)
+        rows = rows if every_row else rows.where(feed.is_observation)
+        different = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
         if feed.site is None:
-            return _hourly_totals(zones.locate(observations), "code", feed)
-        by_site = _hourly_totals(observations, feed.site, feed)
+            return _hourly_totals(zones.locate(different), "code", feed)
+        by_site = _hourly_totals(different, feed.site, feed)
         return by_site.join(feed.site_zones(spark, location, zones), feed.site, "left").drop(feed.site)
 
     feeds = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(totals, FEEDS))
-    hours = feeds.groupBy("code", "clock_hour").agg(*added_totals()).select("code", "clock_hour", *means_of_totals())
+    row_counts = per_metric("sum({m}_received) AS {m}_received", "sum({m}_different) AS {m}_different")
+    return feeds.groupBy("code", "clock_hour").agg(*added_totals(), *row_counts)
+
+
+def build_hourly(totals: DataFrame, path: str) -> DataFrame:
+    """Write the hours of :func:`feed_totals` that have an observation to the table at ``path``; return all of it."""
+    observed = totals.where(" OR ".join(f"{feed.name}_obs > 0" for feed in FEEDS))
+    hours = observed.select("code", "clock_hour", *means_of_totals())
     facts = hours.select(
         F.col("code").alias("admin_dong_code"),
         period_start("clock_hour", HOUR).alias("hour_at"),
@@ -57,7 +77,8 @@ def zone_hourly_build(spark: SparkSession, location: Location, out_dir: str | No
     totals, not to its feed rows.
     """
     zones = ShapeIndex.of_zones(read_table(spark, location, "zone_boundaries"))
-    return build_hourly(zones, spark, location, f"{output_folder(spark, out_dir, 'tables')}/zone_hourly.parquet")
+    path = f"{output_folder(spark, out_dir, 'tables')}/zone_hourly.parquet"
+    return build_hourly(feed_totals(zones, spark, location), path)
 
 
 class RevisedHourly:

@@ -15,6 +15,7 @@ from citytide.plans.exports.tracks import bus_track_geojson_export
 from citytide.plans.maps.apportion import zone_grid_apportionment
 from citytide.plans.steps.boundary import wkt_to_geojson
 from citytide.plans.street.bunching import bus_bunching
+from citytide.plans.upkeep.hourly_table import zone_hourly_build
 from citytide.sources.scripts import script_parts
 from citytide.sources.tables import InputError
 from tests import plane
@@ -37,6 +38,33 @@ def test_every_feed_row_is_accounted_for_and_a_rerun_counts_none_twice(spark, ta
     assert (zone["m"]["bus"][8], zone["obs"]["bus"][8]) == (4, 1)
 
 
+def test_the_account_does_not_read_the_feeds_again(spark, tables):
+    folder = tables(bus_positions=[(1, 1, at("08:00"), 0.5, 0.5, 3)])
+    account = feeds_to_dashboard(spark, folder)
+    assert [path for path in account.inputFiles() if folder in path] == []
+    assert rows_of(account) == [("bus", date(2026, 7, 13), 1, 0, 0, 1, 0, 0)]
+
+
+def test_rows_without_a_time_value_or_site_are_accounted_for_but_make_no_hour(spark, tables, tmp_path):
+    readings = [(1, at("23:59:59"), 1, 2), (1, at("09:00"), 1, 0), (1, at("00:00", 14), None, 2), (1, None, 1, 2)]
+    folder = tables(
+        parking_readings=readings * 2,
+        parking_lots=[(1, None, 0.5, 0.5)],
+        subway_arrivals=[arrival(None, at("23:00"), station, eta=eta) for station, eta in [(None, 60), ("가람", 0)]],
+        subway_stations=[(1, "가람", 0.5, 0.5), (2, None, 0.5, 0.5)],
+        zone_boundaries=[("a", None, None, polygon(square(0, 0)))],
+    )
+    assert rows_of(feeds_to_dashboard(spark, folder, str(tmp_path))) == [
+        ("parking", None, 2, 1, 1, 0, 0, 0),
+        ("parking", date(2026, 7, 13), 4, 2, 1, 0, 1, 1),
+        ("parking", date(2026, 7, 14), 2, 1, 1, 0, 0, 0),
+        ("subway", date(2026, 7, 13), 2, 0, 1, 1, 0, 0),
+    ]
+    hourly = spark.read.parquet(str(tmp_path / "zone_hourly.parquet")).drop("day", "hour")
+    expected = [(None, at("23:00"), None, 60, None, 0, 1, 0), ("a", at("23:00"), None, None, 0.5, 0, 0, 1)]
+    assert rows_of(hourly) == rows_of(zone_hourly_build(spark, folder)) == expected
+
+
 def test_documents_load_back_however_they_are_spelled(spark, tables, tmp_path):
     folder = tables(
         zone_hourly=[fact("a", at("08:00"), bus=3)],
