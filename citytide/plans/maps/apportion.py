Grid apportionment: shuffle segments once, by zone and band

Symptom: zone_grid_apportionment shuffled 568 MB for 27 MB of input.
Evidence: the crossing search, the numbering of strips and three joins each shuffled the segments by other keys; one shuffle alone carried 10 million pieces of edges (166 MB).
Fix: no strip reaches over a grid line, so segments are partitioned once by zone and grid column (narrower bands under a detailed zone), in a number of tasks that grows with them, and strips are cut and stacked where they land; nothing is marked for broadcast.
Effect: at 1 GB of input CPU 931 -> 823 s, shuffle 7.80 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.29 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 614 -> 247 MB; at 6 GB of input CPU 3994 -> 3474 s, shuffle 49.38 -> 8.85 GB, spill 3.55 -> 1.36 GB, read 1.66 -> 1.72 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 956 -> 747 MB; with hot keys, at 1 GB of input CPU 950 -> 801 s, shuffle 7.79 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.29 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 614 -> 247 MB.

@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 
 from citytide.operators import shapes
 from citytide.operators.crossings import crossing_pairs, turn
+from citytide.operators.ordering import task_count
 from citytide.operators.profiles import METRICS, SLOT, keyed_facts, metric_values
 from citytide.operators.shapes import SEGMENT
 from citytide.sources.tables import Location, read_table
-from citytide.sources.workspace import checkpoint
+from citytide.sources.workspace import checkpoint, keyed_checkpoint, scratch_table, setting
+
+# A band is a column of the grid. Under a detailed zone the bands are halved, up to so many times, until they have no
+# more than so many of its points on average.
+_BAND_POINTS = 512
+_MOST_HALVINGS = 16
+_ZONE_BAND = ("code", "bands_per_cell", "band")
 
 
 def _height_in_cell(west: str, east: str) -> str:
@@ -21,31 +28,42 @@ def _height_in_cell(west: str, east: str) -> str:
     return f"coalesce(try_divide({swept}, {high} - {low}), {bottom})"
 
 
-def cell_shares(zones: DataFrame, cells_per_degree: int) -> DataFrame:
-    """The share of each grid cell that a ``code``'s ground covers, by the even-odd rule however its rings are tangled.
+def _banded_segments(zones: DataFrame, cells_per_degree: int) -> DataFrame:
+    """The segments that are not upright, once for each ``band`` that they pass through, and partitioned by it."""
+    points_per_cell = f"try_divide(size(xs), (array_max(xs) - array_min(xs)) * {cells_per_degree})"
+    halvings = f"least(greatest(ceil(log2({points_per_cell} / {_BAND_POINTS})), 0), {_MOST_HALVINGS})"
+    sized = zones.withColumn("xs", F.expr("transform(flatten(flatten(coordinates)), point -> point[0])"))
+    sized = sized.withColumn("bands_per_cell", F.expr(f"shiftleft(1, int({halvings}))"))
+    segments = checkpoint(shapes.segments(sized, "code", "bands_per_cell").where("x1 < x2"))
+    west, east = (f"{x} * {cells_per_degree} * bands_per_cell" for x in ("x1", "x2"))
+    banded = segments.withColumn("band", F.expr(f"explode(sequence(floor({west}), ceil({east}) - 1))"))
+    return keyed_checkpoint(banded.repartition(task_count(banded, banded.count()), *_ZONE_BAND))
 
-    A zone is cut into upright strips at its corners, its crossings and the grid lines. No edges cross inside a strip,
-    so from the south they alternately enter and leave the ground, which makes it a stack of trapezoids.
-    """
-    segments = checkpoint(shapes.segments(zones, "code").where("x1 < x2"))
+
+def _band_shares(segments: DataFrame, cells_per_degree: int) -> DataFrame:
+    """The :func:`cell_shares` of :func:`_banded_segments`. Only the closing sum needs a shuffle."""
     share = f"{turn(3, 4, 1)} / ({turn(3, 4, 1)} - {turn(3, 4, 2)})"
-    crossings = crossing_pairs(segments, ["code"]).selectExpr(
-        "code", f"(x1 + (x2 - x1) * {share}) * {cells_per_degree}"
+    crossings = crossing_pairs(segments, _ZONE_BAND).selectExpr(
+        *_ZONE_BAND, f"(x1 + (x2 - x1) * {share}) * {cells_per_degree} AS west"
     )
     edges = segments.withColumns({name: F.col(name) * cells_per_degree for name in SEGMENT})
-    cuts = edges.selectExpr("code", "explode(concat(array(x1, x2), sequence(floor(x1), floor(x2)))) AS west")
-    eastwards = Window.partitionBy("code").orderBy("west")
+    start, end = "band / bands_per_cell", "(band + 1) / bands_per_cell"
+    edges = edges.withColumns({"entry": F.expr(f"greatest(x1, {start})"), "exit": F.expr(f"least(x2, {end})")})
+    cuts = edges.selectExpr(*_ZONE_BAND, "explode(array(entry, exit)) AS west")
+    cuts = cuts.union(crossings.where(f"west BETWEEN {start} AND {end}"))
+    eastwards = Window.partitionBy(*_ZONE_BAND).orderBy("west")
     numbers = {"strip": F.row_number().over(eastwards), "east": F.lead("west").over(eastwards)}
-    strips = checkpoint(cuts.union(crossings).distinct().withColumns(numbers))
+    # A task has about as many strips as edges. Looking them up spares a sort of each edge's many pieces.
+    strips = keyed_checkpoint(cuts.distinct().withColumns(numbers)).hint("shuffle_hash")
 
-    northwards = Window.partitionBy("code", "strip").orderBy(F.expr("at.west + at.east"))
+    northwards = Window.partitionBy(*_ZONE_BAND, "strip").orderBy(F.expr("at.west + at.east"))
     heights = ", ".join(f"y1 + (y2 - y1) * ({side} - x1) / (x2 - x1) AS {side}" for side in ("west", "east"))
     trapezoids = (
-        edges.join(strips.selectExpr("code", "west AS x1", "strip AS first"), ["code", "x1"])
-        .join(strips.selectExpr("code", "west AS x2", "strip - 1 AS last"), ["code", "x2"])
+        edges.join(strips.selectExpr(*_ZONE_BAND, "west AS entry", "strip AS first"), [*_ZONE_BAND, "entry"])
+        .join(strips.selectExpr(*_ZONE_BAND, "west AS exit", "strip - 1 AS last"), [*_ZONE_BAND, "exit"])
         .withColumn("strip", F.expr("explode(sequence(first, last))"))
-        .join(strips, ["code", "strip"])
-        .selectExpr("code", "strip", "floor(west) AS cell_x", "east - west AS width", f"struct({heights}) AS at")
+        .join(strips, [*_ZONE_BAND, "strip"])
+        .selectExpr(*_ZONE_BAND, "strip", "east - west AS width", f"struct({heights}) AS at")
         .withColumns({"place": F.row_number().over(northwards), "above": F.lead("at").over(northwards)})
         .where("place % 2 = 1")
     )
@@ -53,11 +71,26 @@ def cell_shares(zones: DataFrame, cells_per_degree: int) -> DataFrame:
     height = f"{_height_in_cell('above.west', 'above.east')} - {_height_in_cell('at.west', 'at.east')}"
     return (
         trapezoids.withColumn("cell_y", F.expr(rows))
-        .groupBy("code", "cell_x", "cell_y")
+        .groupBy("code", F.expr(f"floor({start})").alias("cell_x"), "cell_y")
         .agg(F.expr(f"sum(width * ({height})) AS weight"))
     )
 
 
+def cell_shares(zones: DataFrame, cells_per_degree: int) -> DataFrame:
+    """The share of each grid cell that a ``code``'s ground covers, by the even-odd rule however its rings are tangled.
+
+    A zone is cut into upright strips at its corners, its crossings and the grid lines. No edges cross inside a strip,
+    so from the south they alternately enter and leave the ground, which makes it a stack of trapezoids.
+
+    No strip reaches beyond its band, so the segments are shuffled once, by zone and band, and the strips are cut and
+    stacked where they land. A wide or detailed zone has many bands, which spreads it over many tasks.
+    """
+    segments = _banded_segments(zones, cells_per_degree)
+    # Unless told otherwise, Spark shuffles both sides of a join again when they are partitioned by only some keys.
+    with setting(zones.sparkSession, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+        return scratch_table(_band_shares(segments, cells_per_degree), "cell-shares")
+
+
 def zone_grid_apportionment(
     spark: SparkSession, location: Location, cells_per_degree: int = 128, least_weight: float = 0.001
 ) -> DataFrame:

@@ -9,17 +9,31 @@ from datetime import date
 import numpy as np
 import pytest
 
+from citytide.operators.shapes import one_shape_per_zone
 from citytide.plans.exports.dashboard import feeds_to_dashboard
 from citytide.plans.exports.reimport import import_documents, published_documents_import
 from citytide.plans.exports.tracks import bus_track_geojson_export
+from citytide.plans.maps import apportion
 from citytide.plans.maps.apportion import zone_grid_apportionment
 from citytide.plans.steps.boundary import wkt_to_geojson
 from citytide.plans.street.bunching import bus_bunching
 from citytide.plans.upkeep.hourly_table import zone_hourly_build
 from citytide.sources.scripts import script_parts
-from citytide.sources.tables import InputError
+from citytide.sources.tables import InputError, read_table
+from citytide.sources.workspace import scratch_table
 from tests import plane
-from tests.support import arrival, assert_same_rows, at, fact, polygon, read_script, rows_of, settings, square
+from tests.support import (
+    arrival,
+    assert_same_rows,
+    at,
+    fact,
+    physical_plan,
+    polygon,
+    read_script,
+    rows_of,
+    settings,
+    square,
+)
 
 
 def test_every_feed_row_is_accounted_for_and_a_rerun_counts_none_twice(spark, tables, tmp_path):
@@ -189,6 +203,43 @@ def test_the_shares_of_a_tangled_zone_match_a_count_of_points(spark, tables):
         assert shares.get(cell, 0) == pytest.approx(plane.inside(plane.rings_of(text), points + cell).mean(), abs=0.002)
 
 
+def test_a_detailed_zone_is_spread_over_bands_whose_strips_need_no_shuffle(spark, tables, monkeypatch):
+    saw = [(1 - n / 4096, 0.25 + n % 2 / 2) for n in range(8193)]
+    folder = tables(zone_boundaries=[("a", None, None, polygon([(-1, 0), (1, 0), *saw]))])
+    zones, plans = one_shape_per_zone(read_table(spark, folder, "zone_boundaries")), []
+    bands = apportion._banded_segments(zones, 1).groupBy("band").count()
+    assert max(band["count"] for band in bands.collect()) < 600
+
+    def recorded(rows, purpose):
+        plans.append(physical_plan(rows))
+        return scratch_table(rows, purpose)
+
+    monkeypatch.setattr(apportion, "scratch_table", recorded)
+    assert_same_rows(apportion.cell_shares(zones, 1), [("a", x, 0, 0.5) for x in (-1, 0)])
+    assert plans[0].count("Exchange (") == 1
+
+
+def test_odd_boundary_rows_leave_one_shape_per_code(spark, tables):
+    # The bow tie crosses itself on a grid line. The last text is deliberately cut off.
+    bow_tie = polygon([(-1, 0), (1, 1), (1, 0), (-1, 1)])
+    texts = [bow_tie, bow_tie, polygon(square(-0.5, 0)), None, "POLYGON EMPTY", "POLYGON ((9"]
+    shapes = [("a", text) for text in texts] + [(None, bow_tie), ("upright", polygon([(0, 0), (0, 1)]))]
+    folder = tables(
+        zone_boundaries=[(code, None, None, text) for code, text in shapes],
+        zone_hourly=[fact(code, at("08:00"), bus=3) for code in ("a", None, "upright")] + [fact("a", None, bus=5)],
+    )
+    expected = [(x, 0, "bus", 8, 1, 0.5, 3.0) for x in (-1, 0)]
+    assert_same_rows(zone_grid_apportionment(spark, folder, cells_per_degree=1), expected)
+
+
+def test_a_zone_with_crowded_crossings_keeps_its_area(spark, tables):
+    # A ring that is drawn an odd number of times encloses what it does once.
+    text = polygon(*[[(0.5, 0), (1.5, 1), (1.5, 0), (0.5, 1)]] * 131)
+    folder = tables(zone_boundaries=[("a", None, None, text)], zone_hourly=[fact("a", at("08:00"), 3)])
+    expected = [(x, 0, "bus", 8, 1, 0.25, 3.0) for x in (0, 1)]
+    assert_same_rows(zone_grid_apportionment(spark, folder, cells_per_degree=1), expected)
+
+
 def test_buses_are_bunched_only_when_close_in_time_and_heading_the_same_way(spark, tables):
     def drive(bus: int, clock: str, start: float, end: float, lon: float = 179.9995, route: int = 1) -> list[tuple]:
         return [(bus, route, at("07:55"), lon, start, 3), (bus, route, at(clock), lon, end, 3)]
