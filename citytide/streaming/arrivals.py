@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citytide.functions.times import HOUR, minute_text, period_number, period_start
@@ -12,12 +12,18 @@ from citytide.operators.ordering import fold_hot_copies, task_count
 from citytide.sources.schemas import schema_of
 from citytide.sources.stored import StoredTable, bucket_of
 from citytide.sources.tables import Location, stream_table
-from citytide.sources.workspace import checkpoint, output_folder, scratch_table
+from citytide.sources.workspace import checkpoint, output_folder, scratch_table, setting
 from citytide.streaming.runner import CATCH_UP, Pace, run_stream
 
 # What a row needs before it can be placed on a board, by the reason given when it is missing.
 REQUIRED = {"no_run": "dag_run_id", "no_time": "event_at", "no_station": "statn_nm"}
 
+# Parquet stores the feed's repeated texts once, so a split of the usual size unpacks to gigabytes of rows. A shuffle to
+# many tasks keeps all rows of a split in memory, or spills them. The cost of opening a file shrinks with the split, so
+# that small files are still read many to a task.
+_SPLIT_BYTES = 4 * 2**20
+_OPEN_COST_BYTES = _SPLIT_BYTES // 32
+
 _BOARD_SCHEMA = """
     station string, arrival_pos int, dag_run_id string, received string, subway_id string, service string, updn string,
     eta_s int, msg string, dest string, is_last boolean, newest_at timestamp_ntz
@@ -28,14 +34,16 @@ def _unknown(marked: DataFrame) -> DataFrame:
     """The different rows of which no copy ``is_known``.
 
     Few rows have a copy, so grouping ahead of the shuffle would only spill. The one shuffle is by ranges of date and
-    station, whose rows are alike and compress well, both on their way and in the log.
+    station, whose rows are alike and compress well, both on their way and in the log. Copies are then found by a sort,
+    which holds each row once; an aggregate would hold it twice, in its partial and its final step.
     """
     count = marked.count()
     columns = marked.drop("is_known").columns
     dated = fold_hot_copies(marked, count, "copies").select(*marked.columns, F.to_date("event_at").alias("day"))
-    order = dict.fromkeys(["day", "statn_nm", *columns])
-    spread = dated.repartitionByRange(task_count(marked, count), *order)
-    return spread.groupBy(*order).agg(F.max("is_known").alias("is_known")).where("NOT is_known").select(*columns)
+    order = dict.fromkeys(["statn_nm", *columns])
+    spread = dated.repartitionByRange(task_count(marked, count), "day", *order)
+    copy_no = F.row_number().over(Window.partitionBy(*order, "day").orderBy(F.desc("is_known")))
+    return spread.withColumn("copy_no", copy_no).where("copy_no = 1 AND NOT is_known").select(*columns)
 
 
 def stream_arrival_ingest(
@@ -44,7 +52,8 @@ def stream_arrival_ingest(
     """Land each different row of the feed exactly once, and quarantine those without a run, time or station.
 
     A copy has the date and run of its original however late it comes, so a batch reads only the stored dates that it
-    has, and is compared only with the rows of its own runs.
+    has, and is compared only with the rows of its own runs. While the stream runs, its session reads files in small
+    splits.
     """
     folder = f"{output_folder(spark, out_dir, 'live')}/arrival_log"
     schema = schema_of("subway_arrivals")
@@ -63,7 +72,11 @@ def stream_arrival_ingest(
         log.append(batch, _unknown(marked))
 
     feed = stream_table(spark, location, "subway_arrivals", pace.files_per_batch)
-    run_stream(feed, fold, folder, pace, keep_batch=True)
+    with (
+        setting(spark, "spark.sql.files.maxPartitionBytes", str(_SPLIT_BYTES)),
+        setting(spark, "spark.sql.files.openCostInBytes", str(_OPEN_COST_BYTES)),
+    ):
+        run_stream(feed, fold, folder, pace, keep_batch=True)
     return log.read()
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import threading
 import time
 from datetime import datetime
@@ -13,14 +14,14 @@ from pyspark.errors import StreamingQueryException
 
 from citytide.operators.ordering import HOT_GROUP_SETTING
 from citytide.session import SETTINGS
-from citytide.sources.stored import read_stored
+from citytide.sources.stored import StoredTable, read_stored
 from citytide.streaming.arrivals import stream_arrival_ingest, stream_latest_station_board, stream_station_hourly_wait
 from citytide.streaming.buses import stream_bus_trips, stream_route_crowding
 from citytide.streaming.hourly import stream_hourly_vs_typical, stream_zone_profile
 from citytide.streaming.parking import stream_parking_alerts
 from citytide.streaming.runner import Pace
 from tests import rough_town
-from tests.support import arrival, arrow_table, assert_matches_sql, at, rows_of, settings, stopping
+from tests.support import arrival, arrow_table, assert_matches_sql, at, physical_plan, rows_of, settings, stopping
 
 # Each job's table, and the position of the time in its rows.
 FEEDS = {
@@ -96,6 +97,32 @@ def test_a_large_batch_is_landed_by_tasks_of_bounded_size_despite_masses_of_copi
     assert max(pq.read_metadata(path).num_rows for path in tmp_path.glob("arrival_log/table/*/*/*.parquet")) < 200
 
 
+def test_arrivals_are_read_in_small_splits_and_held_once_while_copies_are_dropped(spark, tmp_path, monkeypatch):
+    append, splits, plans = StoredTable.append, [], []
+
+    def recorded(table, step, rows):
+        splits.append(rows.rdd.getNumPartitions())
+        plans.append(physical_plan(rows))
+        append(table, step, rows)
+
+    monkeypatch.setattr(StoredTable, "append", recorded)
+    # The messages are made-up noise, which does not compress.
+    noise = random.Random(5)
+    for _ in range(4):
+        deliver(tmp_path, "subway_arrivals", [arrival("r", at("08:00"), msg=noise.randbytes(2**20 + 2**18).hex())])
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.maxPartitionBytes": "64m"}):
+        assert stream_arrival_ingest(spark, str(tmp_path), str(tmp_path)).count() == 4
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "64m"
+    assert splits[0] == 4 and "Aggregate" not in plans[1]
+
+
+def test_arrivals_are_copies_only_if_equal_in_every_null_and_empty_text(spark, tmp_path):
+    rows = [arrival("r", at("08:00"), msg=msg, dest=dest) for msg in (None, "", " ") for dest in (None, "")]
+    deliver(tmp_path, "subway_arrivals", rows[:4] * 2)
+    deliver(tmp_path, "subway_arrivals", rows[2:] * 2 + [arrival(None, None, None)])
+    assert rows_of(stream_arrival_ingest(spark, str(tmp_path), str(tmp_path), FILE_BY_FILE)) == rows
+
+
 def test_a_late_row_brings_an_earlier_run_back_with_all_its_trains(spark, tmp_path):
     shown = []
     for run, clock, eta in [("a", "08:00", 1), ("b", "08:10", 2), ("a", "08:05", 3), ("a", "08:20", 4)]:
